@@ -57,11 +57,12 @@ def salted_join(
     `SALTS` times. Both sides are plain shuffles, so adaptive execution can split a salt that is still large.
     """
     each_salt = F.expr(f"explode(filter(sequence(0, {SALTS - 1}), bit -> getbit(_salts, bit) = 1))")
-    copies, aliases, same_keys = _aliased_keys(groups.withColumn("_salts", each_salt), keys, match_null_keys)
+    copies = groups.withColumn("_copy_salt", each_salt).drop("_salts")
+    copies, aliases, same_keys = _aliased_keys(copies, keys, match_null_keys)
     # The hash comes first because the join sorts on its leading key, and text keys share long prefixes.
     same_hash = f"xxhash64({', '.join(quoted_all(keys))}) = xxhash64({', '.join(aliases)})"
-    condition = F.expr(f"{same_hash} AND _salt = _salts AND {same_keys}")
-    return rows.withColumn("_salt", salt).join(copies, condition, "left").drop("_salt", "_salts", *aliases)
+    condition = F.expr(f"{same_hash} AND _salt = _copy_salt AND {same_keys}")
+    return rows.withColumn("_salt", salt).join(copies, condition, "left").drop("_salt", "_copy_salt", *aliases)
 
 
 def attach_group_stats(

@@ -74,8 +74,10 @@ def cut_into_ranges(df: DataFrame, order_by: Sequence[str], partition_by: Sequen
     group = F.struct(*fields[: len(partition_by)]) if partition_by else F.lit(0)
     n_rows, limit = df.count(), WINDOW_ROWS.of(df.sparkSession)
     ranges = 1 if n_rows <= limit else min(_RANGES_PER_LIMIT * n_rows // limit, MAX_RANGES, n_rows)
-    index = _range_index(key, _cuts(df, key, n_rows, ranges), ranges) if ranges > 1 else F.lit(0)
-    return Ranges(df.withColumns({"_range": index, "_group": group}), order_by, ranges > 1)
+    rows = df.withColumns({"_range": F.lit(0), "_group": group})
+    if ranges > 1:
+        rows = _search_ranges(rows, key, _cuts(df, key, n_rows, ranges), ranges)
+    return Ranges(rows, order_by, ranges > 1)
 
 
 def _cuts(df: DataFrame, key: Column, n_rows: int, ranges: int) -> Column:
@@ -87,14 +89,14 @@ def _cuts(df: DataFrame, key: Column, n_rows: int, ranges: int) -> Column:
     return F.from_json(F.lit(as_json.first()[0]), ArrayType(keys.schema["key"].dataType))
 
 
-def _range_index(key: Column, cuts: Column, ranges: int) -> Column:
-    """The number of cuts at or below the key, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(ranges.bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= key, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+def _search_ranges(rows: DataFrame, key: Column, cuts: Column, ranges: int) -> DataFrame:
+    """Raise ``_range`` to the number of cuts at or below the key, by a binary search unrolled for code generation."""
+    rows = rows.withColumn("_key", key)
+    for power in reversed(range((ranges - 1).bit_length())):
+        further = F.expr(f"_range + {1 << power}")
+        passed = F.try_element_at(cuts, further) <= F.col("_key")
+        rows = rows.withColumn("_range", F.when(passed, further).otherwise(F.col("_range")))
+    return rows.drop("_key")
 
 
 def running_totals(

@@ -29,7 +29,8 @@ DELIVERIES = 3
 
 
 def _deliveries(spark: SparkSession, data_dir: str, table: Table) -> list[DataFrame]:
-    return deliveries(table.load(spark, data_dir), table.arrival_col, DELIVERIES)
+    stored = table.load(spark, data_dir)
+    return deliveries(stored, table.arrival_col, DELIVERIES)
 
 
 def _replay(

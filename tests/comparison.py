@@ -1,9 +1,13 @@
-"""Helpers for comparing Spark results with DuckDB and with literal rows."""
+"""Helpers for building small frames, and for comparing Spark results with DuckDB and with literal rows."""
 
 import math
-from contextlib import contextmanager
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from faultline.limits import BROADCAST_BYTES, TASK_ROWS, WINDOW_ROWS
 
 TABLES = ("obd_readings", "export_lines", "fault_samples", "score_requests", "prediction_log")
 SPARK_TYPES = {
@@ -40,20 +44,22 @@ def assert_rows(df, expected):
         assert _same(got_row, expected_row), f"{got_row} != {expected_row}"
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark, broadcast_bytes=None, window_rows=None, task_rows=None):
+    """A separate session with other size limits."""
+    session = spark.newSession()
+    for limit, value in ((BROADCAST_BYTES, broadcast_bytes), (WINDOW_ROWS, window_rows), (TASK_ROWS, task_rows)):
+        if value is not None:
+            session.conf.set(limit.setting, value)
+    if broadcast_bytes == 0:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def frame(spark, schema, rows):
+    """A small table. Built through Arrow, it needs no Python workers to be read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row if isinstance(row, tuple) else (row,))) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def _is_number(value):

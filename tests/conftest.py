@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from faultline.limits import BROADCAST_BYTES, TASK_ROWS, WINDOW_ROWS
 from faultline.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.comparison import settings
+from tests.comparison import session_with
 
 FLEET_SCALES = ("sf0.001", "sf0.01", "sf0.1", "odd")
 
@@ -38,9 +37,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def tiny_limits(spark):
-    """Make small tables take the paths meant for large ones: ranges, salted joins, trunks and cells."""
-    limits = {BROADCAST_BYTES.setting: 0, WINDOW_ROWS.setting: 40, TASK_ROWS.setting: 60}
-    with settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        yield
+@pytest.fixture(scope="session")
+def cramped_spark(spark):
+    """A session whose limits send small tables down the paths for large ones: ranges, salts, trunks and cells."""
+    return session_with(spark, broadcast_bytes=0, window_rows=40, task_rows=60)
+
+
+@pytest.fixture(params=["spark", "cramped_spark"])
+def any_spark(request):
+    return request.getfixturevalue(request.param)

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state must equal that SQL in DuckDB, in names, types and values."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from faultline.plans import (
@@ -89,16 +91,23 @@ STATED = {
     streams.stream_hourly_fault_counts: streams_sql.HOURLY_COUNTS,
 }
 
-pytestmark = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-
 
-def test_on_the_fleet_tables(spark, fleet_dir, query):
-    assert_matches_sql(query(spark, fleet_dir), STATED[query], fleet_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, cramped_spark, fleet_dir, awkward_dir, empty_dir):
+    """All selected comparisons, run a few at a time because each mostly waits on short Spark stages."""
+    places = {"fleet": (spark, fleet_dir), "awkward": (cramped_spark, awkward_dir), "empty": (spark, empty_dir)}
 
+    def compare(tables, query):
+        session, data_dir = places[tables]
+        assert_matches_sql(query(session, data_dir), STATED[query], data_dir)
 
-def test_on_awkward_rows_with_the_strategies_for_large_data(spark, awkward_dir, tiny_limits, query):
-    assert_matches_sql(query(spark, awkward_dir), STATED[query], awkward_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["query"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATED[query], empty_dir)
+@pytest.mark.parametrize("tables", ["fleet", "awkward", "empty"])
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(comparisons, query, tables):
+    comparisons[tables, query].result()
