@@ -6,6 +6,7 @@ millionths that a double identifies exactly, which is what makes exact means and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -25,14 +26,17 @@ def _unusual_number(text: str) -> str:
         if(abs(double({text})) < 1e-7, 0D, double(try_cast({text} AS decimal(15, 6)))) END"""
 
 
-def parse_number(name: str) -> Column:
-    """The number a text column holds, at six decimals with halves away from zero; otherwise null."""
-    text = quoted(name)
-    return F.expr(f"if({text} RLIKE {_PLAIN_NUMBER}, double({text}) + 0D, {_unusual_number(text)})")
+def parsed_numbers(names: Sequence[str]) -> Column:
+    """An array of the numbers that text columns hold, at six decimals with halves away from zero, or null.
+
+    One lambda serves all columns. A copy of it per column generates a method too large to be compiled well.
+    """
+    number = f"if(text RLIKE {_PLAIN_NUMBER}, double(text) + 0D, {_unusual_number('text')})"
+    return F.expr(f"transform(array({', '.join(f'string({quoted(name)})' for name in names)}), text -> {number})")
 
 
 def holds_number(name: str) -> Column:
-    """Whether `parse_number` would give a value. Never null, and cheaper than parsing."""
+    """Whether `parsed_numbers` would give a value. Never null, and cheaper than parsing."""
     text = quoted(name)
     return F.expr(f"if({text} RLIKE {_PLAIN_NUMBER}, true, {_unusual_number(text)} IS NOT NULL)")
 
@@ -64,6 +68,11 @@ def all_finite(names: Sequence[str]) -> Column:
     return F.expr(f"coalesce({' AND '.join(map(_is_finite, names))}, false)")
 
 
+def finite_elements(vector: Column) -> Column:
+    """True if an array holds only finite numbers; false or null otherwise."""
+    return F.forall(vector, lambda element: F.abs(element) < math.inf)
+
+
 def midpoint(first: str, second: str) -> Column:
     """The mean of two parsed numbers, added in millionths so that equal means are equal doubles."""
     return F.expr(f"(rint({quoted(first)} * 1e6) + rint({quoted(second)} * 1e6)) / 2e6")

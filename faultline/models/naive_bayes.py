@@ -8,7 +8,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.numbers import all_finite
+from faultline.functions.matrices import double_array
+from faultline.functions.numbers import finite_elements
 from faultline.functions.quoting import double_literal, quoted, quoted_all, text_array
 from faultline.models.base import Classifier
 from faultline.models.training import TrainingSet
@@ -97,21 +98,21 @@ class NaiveBayesModel(Classifier):
         return cls(scaler, classes, [repeated[0] for repeated in priors], means, variances)
 
     def _with_verdict(self, df: DataFrame) -> DataFrame:
-        # Non-null inputs keep the generated code small; incomplete rows are blanked at the end.
-        inputs = {f"_x{index}": F.coalesce(value, F.lit(0.0)) for index, value in enumerate(self.scaler.columns())}
+        inputs = {f"_x{index}": value for index, value in enumerate(self.scaler.columns())}
+        # The lambda in this test also makes Spark compile each class's score as a small method of its own.
+        complete = finite_elements(double_array(self.features))
+        scores = F.when(complete, F.array(*map(_log_score, self.priors, self.means, self.variances)))
         odds = "aggregate(_scores, 0D, (total, score) -> total + if(score = _best, 1D, exp(score - _best)))"
-        verdict = F.expr(f"named_struct('label', int(array_position(_scores, _best)) - 1, 'probability', 1 / {odds})")
-        return (
-            df.withColumns(inputs)
-            .withColumn("_scores", F.array(*map(_log_score, self.priors, self.means, self.variances)))
-            .withColumn("_best", F.array_max("_scores"))
-            .withColumn("_verdict", F.when(all_finite(self.features), verdict))
-        )
+        verdict = f"named_struct('label', int(array_position(_scores, _best)) - 1, 'probability', 1 / {odds})"
+        scored = df.withColumns(inputs).withColumn("_scores", scores).withColumn("_best", F.array_max("_scores"))
+        return scored.withColumn("_verdict", F.expr(verdict))
 
 
 def _log_score(prior: float, means: Sequence[float], variances: Sequence[float]) -> Column:
     """One class's log prior plus the log normal densities of the scaled inputs."""
     constant = math.log(prior) - 0.5 * sum(math.log(2 * math.pi * variance) for variance in variances)
-    gaps = [f"(_x{index} - {double_literal(mean)})" for index, mean in enumerate(means)]
-    terms = [f"{gap} * {gap} * {double_literal(0.5 / variance)}" for gap, variance in zip(gaps, variances)]
+    terms = (
+        f"pow(_x{index} - {double_literal(mean)}, 2) * {double_literal(0.5 / variance)}"
+        for index, (mean, variance) in enumerate(zip(means, variances))
+    )
     return F.expr(f"{double_literal(constant)} - ({' + '.join(terms)})")

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.numbers import finite, midpoint, parse_number
+from faultline.functions.numbers import finite, midpoint, parsed_numbers
 from faultline.functions.quoting import column, quoted, quoted_all
 
 
@@ -37,9 +37,12 @@ def strip_percent(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({name: F.expr(f"replace({quoted(name)}, '%')") for name in cols})
 
 
-def parse_numbers(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+def parse_numbers(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Turn text columns into doubles. Text that holds no number becomes null and never fails the job."""
-    return df.withColumns({name: parse_number(name) for name in cols})
+    if not cols:
+        return df
+    numbers = {name: F.expr(f"_numbers[{index}]") for index, name in enumerate(cols)}
+    return df.withColumn("_numbers", parsed_numbers(cols)).withColumns(numbers).drop("_numbers")
 
 
 def null_non_finite(df: DataFrame, cols: Iterable[str]) -> DataFrame:

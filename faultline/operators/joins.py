@@ -59,10 +59,11 @@ def salted_join(
     each_salt = F.expr(f"explode(filter(sequence(0, {SALTS - 1}), bit -> getbit(_salts, bit) = 1))")
     copies = groups.withColumn("_copy_salt", each_salt).drop("_salts")
     copies, aliases, same_keys = _aliased_keys(copies, keys, match_null_keys)
-    # The hash comes first because the join sorts on its leading key, and text keys share long prefixes.
-    same_hash = f"xxhash64({', '.join(quoted_all(keys))}) = xxhash64({', '.join(aliases)})"
-    condition = F.expr(f"{same_hash} AND _salt = _copy_salt AND {same_keys}")
-    return rows.withColumn("_salt", salt).join(copies, condition, "left").drop("_salt", "_copy_salt", *aliases)
+    left = rows.withColumn("_salt", salt).withColumn("_slot", F.xxhash64("_salt", *quoted_all(keys)))
+    right = copies.withColumn("_copy_slot", F.xxhash64("_copy_salt", *aliases))
+    # Only the hash is a join key, so both sides are radix-sorted. IS TRUE keeps the rest a check on each match.
+    condition = F.expr(f"_slot = _copy_slot AND (_salt = _copy_salt AND {same_keys}) IS TRUE")
+    return left.join(right, condition, "left").drop("_salt", "_slot", "_copy_salt", "_copy_slot", *aliases)
 
 
 def attach_group_stats(

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.matrices import double_array
-from faultline.functions.numbers import all_finite, finite_double
-from faultline.functions.quoting import quoted, quoted_all, text_array
+from faultline.functions.numbers import all_finite, finite_double, finite_elements
+from faultline.functions.quoting import column, quoted, quoted_all, text_array
 from faultline.operators.columns import null_non_finite
 
 OK = "ok"
@@ -77,9 +77,8 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features")
 
 
 def is_complete_vector(vector: str, width: int) -> Column:
-    """Whether a feature vector holds exactly ``width`` finite numbers."""
-    elements_finite = f"forall({quoted(vector)}, x -> abs(x) < double('inf'))"
-    return F.expr(f"coalesce(array_size({quoted(vector)}) = {width} AND {elements_finite}, false)")
+    """A filter for the feature vectors that hold exactly ``width`` finite numbers."""
+    return (F.array_size(quoted(vector)) == width) & finite_elements(column(vector))
 
 
 def unpack_features(df: DataFrame, cols: Sequence[str], vector: str = "features") -> DataFrame:
