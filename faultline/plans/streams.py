@@ -12,9 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.models.base import PREDICTION
-from faultline.plans.inputs import published_model
+from faultline.plans.inputs import published_model, raw_readings
 from faultline.sources.csv_files import stream_lines
-from faultline.sources.replay import deliveries, restore_exports
+from faultline.sources.replay import Replay, restore_exports
 from faultline.sources.storage import scratch_folder
 from faultline.sources.tables import EXPORT_LINES, READINGS, REQUESTS, SAMPLES, Table
 from faultline.streaming.cleaning import CleanTableRefresher, VehicleInterpolator
@@ -28,18 +28,17 @@ from faultline.vehicles import CSV_HEADERS
 DELIVERIES = 3
 
 
-def _deliveries(spark: SparkSession, data_dir: str, table: Table) -> list[DataFrame]:
-    stored = table.load(spark, data_dir)
-    return deliveries(stored, table.arrival_col, DELIVERIES)
+def _arrivals(spark: SparkSession, data_dir: str, table: Table) -> Replay:
+    rows = raw_readings(spark, data_dir) if table is READINGS else table.load(spark, data_dir)
+    return Replay(rows, table.arrival_col, DELIVERIES)
 
 
 def _replay(
     spark: SparkSession, data_dir: str, table: Table, new_job: Callable[[SparkSession, str], StreamJob]
 ) -> DataFrame:
-    inbox, job = scratch_folder(spark, "inbox"), new_job(spark, scratch_folder(spark, "stream"))
-    for delivery in _deliveries(spark, data_dir, table):
-        delivery.write.parquet(inbox, mode="append")
-        job.start(table.stream(spark, inbox)).awaitTermination()
+    arrivals, job = _arrivals(spark, data_dir, table), new_job(spark, scratch_folder(spark, "stream"))
+    for _ in arrivals:
+        job.start(table.stream(spark, arrivals.inbox)).awaitTermination()
     return job.result()
 
 
@@ -49,10 +48,10 @@ def _serve(spark: SparkSession, data_dir: str, model: str, job_type: type[Reques
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading the CSV exports as they land, each file once."""
-    inbox, job = scratch_folder(spark, "inbox"), ExportLoader(spark, scratch_folder(spark, "stream"))
-    for delivery in _deliveries(spark, data_dir, EXPORT_LINES):
-        restore_exports(delivery, inbox)
-        job.start(stream_lines(spark, inbox)).awaitTermination()
+    arrivals = Replay(EXPORT_LINES.load(spark, data_dir), EXPORT_LINES.arrival_col, DELIVERIES, restore_exports)
+    job = ExportLoader(spark, scratch_folder(spark, "stream"))
+    for _ in arrivals:
+        job.start(stream_lines(spark, arrivals.inbox)).awaitTermination()
     return job.result().select("file_id", *CSV_HEADERS)
 
 
@@ -108,18 +107,17 @@ def stream_hourly_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's diagnosis and ``model_version``, from a scorer that runs on while the tree is retrained."""
-    sample_inbox, request_inbox = scratch_folder(spark, "inbox"), scratch_folder(spark, "inbox")
+    samples, requests = _arrivals(spark, data_dir, SAMPLES), _arrivals(spark, data_dir, REQUESTS)
     trainer = TreeRetrainer(spark, scratch_folder(spark, "trainer"))
     scorer = SwappingScorer(spark, scratch_folder(spark, "scorer"), trainer.versions.uri)
-    serving = scorer.start(REQUESTS.stream(spark, request_inbox), every="100 milliseconds")
+    serving, next_requests = scorer.start(REQUESTS.stream(spark, requests.inbox), "100 milliseconds"), iter(requests)
     try:
-        for samples, requests in zip(_deliveries(spark, data_dir, SAMPLES), _deliveries(spark, data_dir, REQUESTS)):
-            samples.write.parquet(sample_inbox, mode="append")
-            trainer.start(SAMPLES.stream(spark, sample_inbox)).awaitTermination()
-            requests.write.parquet(request_inbox, mode="append")
+        for _ in samples:
+            trainer.start(SAMPLES.stream(spark, samples.inbox)).awaitTermination()
+            next(next_requests)
             serving.processAllAvailable()
     finally:
         serving.stop()
     # A poll that began just before the last files landed can report "no new data", so the rest is drained.
-    scorer.start(REQUESTS.stream(spark, request_inbox)).awaitTermination()
+    scorer.start(REQUESTS.stream(spark, requests.inbox)).awaitTermination()
     return scorer.result().select("request_id", "vehicle_id", "status", PREDICTION, "model_version")

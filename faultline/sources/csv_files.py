@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 # Standard quote doubling, ordinary backslashes and untrimmed text, so that values survive a round trip.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A line ends with LF or CR LF. A lone CR, which adapter dumps are full of, belongs to its line.
+_LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def read_csv(spark: SparkSession, uri: str, schema: StructType | str | None = None) -> DataFrame:
@@ -17,8 +19,8 @@ def read_csv(spark: SparkSession, uri: str, schema: StructType | str | None = No
 
 def write_csv(df: DataFrame, uri: str) -> DataFrame:
     """Write a CSV folder with headers over any earlier one, and return what it now holds."""
-    df.write.csv(uri, mode="overwrite", **_DIALECT)
-    return read_csv(df.sparkSession, uri, df.schema)
+    df.write.csv(uri, mode="overwrite", lineSep="\n", **_DIALECT)
+    return df.sparkSession.read.csv(uri, df.schema, lineSep="\n", **_DIALECT)
 
 
 def read_lines(spark: SparkSession, uri: str) -> DataFrame:
@@ -27,12 +29,12 @@ def read_lines(spark: SparkSession, uri: str) -> DataFrame:
     Columns: ``source_file``, ``file_id`` (from a ``file_id=N`` folder in the path, else null),
     ``split_start`` (the byte offset of the line's split) and ``line_text``.
     """
-    return _with_origin(spark.read.text(uri, recursiveFileLookup=True))
+    return _with_origin(spark.read.options(**_LINE_OPTIONS).text(uri))
 
 
 def stream_lines(spark: SparkSession, uri: str, max_files: int | None = None) -> DataFrame:
     """`read_lines` for files as they land. A file always lies whole in one batch."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    reader = spark.readStream.options(**_LINE_OPTIONS)
     return _with_origin((reader.option("maxFilesPerTrigger", max_files) if max_files else reader).text(uri))
 
 
@@ -43,5 +45,5 @@ def _with_origin(text: DataFrame) -> DataFrame:
         path.alias("source_file"),
         F.when(path.contains("/file_id="), file_id.try_cast("bigint")).alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        F.expr("if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text"),
     )

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.concurrency import run_together
 from faultline.operators.joins import attach_group_stats
+from faultline.sources.storage import move, scratch_folder
 
 LINES_PER_VOLUME = 100_000
 
@@ -24,25 +30,58 @@ def restore_exports(lines: DataFrame, uri: str, lines_per_volume: int = LINES_PE
     progress = "(double(line_no) - first_line) / (double(last_line) - first_line)"
     own_volume = f"array(least(floor(volumes * {progress}), volumes - 1))"
     volumes = F.expr(f"explode(if(line_no = first_line, sequence(0L, volumes - 1), {own_volume}))")
+    # Readers strip one byte order mark and one CR, so writing both gives back every line exactly as archived.
+    text = F.when(F.expr("line_no = first_line"), F.concat(F.lit("\ufeff"), "line_text")).otherwise(F.col("line_text"))
     (
         attach_group_stats(lines, exports, ["file_id"], salt_by=["line_no"])
         .withColumn("volume", volumes)
         .withColumn("volume", F.lpad(F.col("volume").cast("string"), 9, "0"))
         .repartition("file_id", "volume")
         .sortWithinPartitions("file_id", "volume", "line_no")
-        .select("file_id", "volume", "line_text")
+        .select("file_id", "volume", text.alias("text"))
         .write.partitionBy("file_id", "volume")
         .mode("append")
-        .text(uri)
+        .text(uri, lineSep="\r\n")
     )
 
 
-def deliveries(df: DataFrame, arrival_col: str, count: int) -> list[DataFrame]:
-    """Cut a table into ``count`` consecutive, about equal deliveries by a never-null time or number."""
+def write_parquet(rows: DataFrame, uri: str) -> None:
+    """Write a delivery as Parquet files."""
+    rows.write.parquet(uri)
+
+
+class Replay:
+    """Lets a stored table arrive again in a new folder, ``inbox``, as consecutive and about equal deliveries.
+
+    Iterating moves one staged delivery after the other into the inbox, so a running stream never sees half a file.
+    """
+
+    def __init__(
+        self,
+        table: DataFrame,
+        arrival_col: str,
+        deliveries: int,
+        write: Callable[[DataFrame, str], None] = write_parquet,
+    ) -> None:
+        self._spark = table.sparkSession
+        self.inbox, self._staging = scratch_folder(self._spark, "inbox"), scratch_folder(self._spark, "staging")
+        parts = {f"delivery-{index}": rows for index, rows in enumerate(_by_arrival(table, arrival_col, deliveries))}
+        run_together(self._spark, {name: partial(write, parts[name], f"{self._staging}/{name}") for name in parts})
+        self._waiting = list(parts)
+
+    def __iter__(self) -> Iterator[str]:
+        while self._waiting:
+            name = self._waiting.pop(0)
+            move(self._spark, f"{self._staging}/{name}", f"{self.inbox}/{name}")
+            yield name
+
+
+def _by_arrival(df: DataFrame, arrival_col: str, count: int) -> list[DataFrame]:
+    """Cut a table into ``count`` parts at the quantiles of a never-null time or number."""
     is_time = dict(df.dtypes)[arrival_col].startswith("timestamp")
     arrival = F.col(arrival_col)
     moment = (arrival.cast("timestamp") if is_time else arrival).cast("double")
     shares = [index / count for index in range(1, count)]
     cuts = df.select(moment.alias("moment")).approxQuantile("moment", shares, 0.01) or [0.0] * len(shares)
     edges = [float("-inf"), *cuts, float("inf")]
-    return [df.where((moment > start) & (moment <= end)) for start, end in zip(edges, edges[1:])]
+    return [df.where((moment > start) & (moment <= end)) for start, end in pairwise(edges)]

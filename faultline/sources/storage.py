@@ -48,6 +48,13 @@ def make_folder(spark: SparkSession, uri: str) -> None:
     files.mkdirs(path)
 
 
+def move(spark: SparkSession, source_uri: str, target_uri: str) -> None:
+    """Give a file or folder a new, unused location on the same file system."""
+    files, source = _locate(spark, source_uri)
+    if not files.rename(source, _locate(spark, target_uri)[1]):
+        raise OSError(f"Could not move {source_uri} to {target_uri}")
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether there is a file or folder at the location."""
     files, path = _locate(spark, uri)

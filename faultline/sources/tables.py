@@ -28,8 +28,8 @@ class Table:
         return f"{data_dir}/{self.name}.parquet"
 
     def stream(self, spark: SparkSession, uri: str, max_files: int | None = None) -> DataFrame:
-        """Read Parquet files of this layout as they land in a folder, at most ``max_files`` per batch."""
-        reader = spark.readStream.schema(self.schema)
+        """Read Parquet files of this layout as they land under a folder, at most ``max_files`` per batch."""
+        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(uri)
 
 

@@ -11,7 +11,7 @@ from faultline.sources.tables import EXPORT_LINES, PREDICTION_LOG, READINGS, REQ
 from faultline.vehicles import CSV_HEADERS, FEATURES, KEYS, MEASURES, WHOLE_FEATURES
 
 START = datetime(2024, 3, 30, 22, 0)
-CODES = ["NIL", "NIL", "NIL", "P0171", "p0171", " P0171 ", "", "Zé,ß", "\U0001f697", "Ａ"]
+CODES = ["NIL", "NIL", "NIL", "P0171", "p0171", " P0171 ", "", "Zé,ß", "\U0001f697", "Ａ", "a\rb\r"]
 NUMBER_TEXTS = ["20", "20.0", "2e1", " 20 ", "+21", "10.1", "10.2", "-1", "-2.7", "-0", ".5", "7.", "2.996", "0.0000005"]
 EXTREME_TEXTS = ["999999999.9999994", "999999999.9999995", "-1e9", "1e-30", "33.3%", "%3%3", "4 %"]
 # Deliberately corrupted sensor text.
@@ -95,10 +95,11 @@ def export_lines(draw):
         5: lambda header: header + ',"open',
         6: lambda header: "",
         7: lambda header: header.replace("MAF", " MAF"),
+        9: lambda header: "\ufeffMAF," + header.replace("MAF", "other"),
         -2: str.lower,
     }
     rows = []
-    for file_id, count in {1: 150, -2: 60, 3: 5, 4: 5, 5: 5, 6: 5, 7: 5, 8: 0, 2**40: 80}.items():
+    for file_id, count in {1: 150, -2: 60, 3: 5, 4: 5, 5: 5, 6: 5, 7: 5, 8: 0, 9: 5, 2**40: 80}.items():
         columns = draw.sample([*CSV_HEADERS, "extra"], len(CSV_HEADERS) + 1)
         header = header_faults.get(file_id, str)(",".join(field(CSV_HEADERS.get(name, name)) for name in columns))
         lines = [header]

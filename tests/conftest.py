@@ -40,7 +40,10 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def cramped_spark(spark):
     """A session whose limits send small tables down the paths for large ones: ranges, salts, trunks and cells."""
-    return session_with(spark, broadcast_bytes=0, window_rows=40, task_rows=60)
+    session = session_with(spark, broadcast_bytes=0, window_rows=40, task_rows=60)
+    # The awkward tables have clock times that this zone skips, and no result may depend on that.
+    session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    return session
 
 
 @pytest.fixture(params=["spark", "cramped_spark"])
