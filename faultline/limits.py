@@ -19,8 +19,11 @@ class Limit:
         return int(spark.conf.get(self.setting, str(self.default)))
 
 
-# A lookup table or a model is measured before it is broadcast. A larger one is joined instead.
-BROADCAST_BYTES = Limit("spark.faultline.broadcastBytes", 64 << 20)
+# A lookup table is measured before it is broadcast. A larger one is joined under a salt instead.
+BROADCAST_BYTES = Limit("spark.faultline.broadcastBytes", 32 << 20)
+
+# Likewise for fitted trees. Rows are shuffled to the subtrees of a larger model.
+MODEL_BYTES = Limit("spark.faultline.modelBytes", 256 << 20)
 
 # A table with more rows is cut into ranges before any window runs over it.
 WINDOW_ROWS = Limit("spark.faultline.windowRows", 25_000)

@@ -58,9 +58,14 @@ def smoothed_parameters(moments: DataFrame, label: str, by: Sequence[str] = ())
 def parameter_table(train: TrainingSet, label: str = "code") -> DataFrame:
     """Per class and feature: the class's size and prior, and the scaled feature's mean and variance."""
     values = train.points().select("label", F.posexplode_outer("point").alias("feature", "value"))
-    names = {"label": text_array(train.classes)[F.col("label")], "feature": text_array(train.features)[F.col("feature")]}
-    parameters = smoothed_parameters(class_moments(values, ["label"]), "label")
-    return parameters.withColumns(names).withColumnRenamed("label", label)
+    return smoothed_parameters(class_moments(values, ["label"]), "label").select(
+        text_array(train.classes)[F.col("label")].alias(label),
+        text_array(train.features)[F.col("feature")].alias("feature"),
+        "n_rows",
+        "prior",
+        "mean",
+        "variance",
+    )
 
 
 def gaussian_nb(train: TrainingSet) -> NaiveBayesModel:

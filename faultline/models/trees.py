@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from faultline.functions.gini import ROOT, Router, leaf_shares
 from faultline.functions.matrices import double_array, restore_nulls, to_matrix
 from faultline.functions.numbers import all_finite
+from faultline.limits import MODEL_BYTES
 from faultline.models.base import Classifier
 from faultline.models.fragments import TRUNK, fragments_by_tree, merged_fragment
 from faultline.models.training import TrainingSet
@@ -45,7 +46,7 @@ def random_forest(train: TrainingSet, trees: int = 100, max_depth: int = 30, see
 class TreeModel(Classifier):
     """Predicts the class with the highest leaf share averaged over the trees, and gives that ``probability``.
 
-    A model within the broadcast limit is applied where the rows lie. Of a larger one only the trunks are
+    A model within `MODEL_BYTES` is applied where the rows lie. Of a larger one only the trunks are
     broadcast, and the rows travel to the subtrees they fall into.
     """
 
@@ -65,7 +66,8 @@ class TreeModel(Classifier):
 
     def leaves(self) -> DataFrame:
         """One row per leaf and class in it: ``tree``, ``path``, the class number ``label`` and its ``weight``."""
-        return self.fragments.selectExpr("tree", "inline(arrays_zip(leaf_path, label, weight)) AS (path, label, weight)")
+        rows = "inline(arrays_zip(leaf_path, label, weight)) AS (path, label, weight)"
+        return self.fragments.selectExpr("tree", rows)
 
     def leaf_visits(self, rows: DataFrame, id_col: str) -> DataFrame:
         """Per complete row, tree and class of the leaf reached: ``id``, ``path``, ``label`` and its ``votes``.
@@ -81,15 +83,15 @@ class TreeModel(Classifier):
                 points = to_matrix(batch["point"], width)
                 for tree in range(n_trees):
                     anchors = routers[tree].descend(points) if tree in routers else np.full(len(points), ROOT)
-                    yield batch.append_column("tree", pa.array(np.full(len(points), tree))).append_column(
-                        "anchor", pa.array(anchors)
-                    )
+                    columns = [*batch.columns, np.full(len(points), tree), anchors]
+                    yield pa.record_batch(columns, ["id", "point", "tree", "anchor"])
 
         def to_leaves(visitors: pa.Table, subtrees: pa.Table) -> pa.Table:
             subtree = merged_fragment(subtrees)
             paths = Router.of(subtree).descend(to_matrix(visitors["point"], width), subtrees["anchor"][0].as_py())
             row, label, share = leaf_shares(subtree, paths)
-            return pa.table({"id": visitors["id"].take(row), "path": paths[row], "label": label, "votes": _votes(share)})
+            ids = visitors["id"].take(row)
+            return pa.table({"id": ids, "path": paths[row], "label": label, "votes": _votes(share)})
 
         points = rows.select(F.col(id_col).alias("id"), self._point().alias("point")).where("point IS NOT NULL")
         visitors = points.mapInArrow(to_anchors, "id bigint, point array<double>, tree bigint, anchor bigint")
@@ -101,7 +103,7 @@ class TreeModel(Classifier):
         return F.when(all_finite(self.features), double_array(self.features))
 
     def _with_verdict(self, df: DataFrame) -> DataFrame:
-        if self._shared is None and fits_broadcast(self.fragments.drop("gain")):
+        if self._shared is None and fits_broadcast(self.fragments.drop("gain"), MODEL_BYTES):
             self._shared = _broadcast_trees(self.fragments)
         if self._shared is not None:
             return df.withColumn("_verdict", self._vote_in_place(self._shared))

@@ -11,15 +11,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from faultline.functions.quoting import quoted, quoted_all
-from faultline.limits import BROADCAST_BYTES, TASK_ROWS
+from faultline.limits import BROADCAST_BYTES, TASK_ROWS, Limit
 from faultline.operators.partitioning import compute_partitions
 from faultline.sources.storage import materialize
 
 SALTS = 64
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a stored table of scalars, text and numeric arrays, and compare it with the broadcast limit."""
+def fits_broadcast(df: DataFrame, limit: Limit = BROADCAST_BYTES) -> bool:
+    """Measure a stored table of scalars, text and numeric arrays, and compare it with a limit in bytes."""
     sizes = [f"{8 * (len(df.columns) + 1)}L"]
     for field in df.schema:
         if isinstance(field.dataType, StringType | BinaryType):
@@ -27,7 +27,7 @@ def fits_broadcast(df: DataFrame) -> bool:
         elif isinstance(field.dataType, ArrayType):
             sizes.append(f"8L * coalesce(array_size({quoted(field.name)}), 0)")
     size = df.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
-    return size <= BROADCAST_BYTES.of(df.sparkSession)
+    return size <= limit.of(df.sparkSession)
 
 
 def salt_of(*values: Column | str) -> Column:

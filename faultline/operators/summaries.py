@@ -40,11 +40,16 @@ def distinct_values(df: DataFrame, col: str, *extra: Column) -> DataFrame:
     return df.groupBy(quoted(col)).agg(F.count("*").alias("n_rows"), *extra)
 
 
-def missing_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Per column, ``n_rows`` and how many of them are null, NaN or infinite."""
-    n_rows = F.count("*")
-    present = _present_values(df, cols)
-    return aggregate_columns(df, cols, lambda name: {"n_rows": n_rows, "n_missing": n_rows - F.count(present[name])})
+def missing_counts(df: DataFrame, cols: Sequence[str], nan_text: bool = False) -> DataFrame:
+    """Per column, ``n_rows`` and how many are null, NaN or infinite. With ``nan_text`` the text 'NaN' counts too."""
+    n_rows, present = F.count("*"), _present_values(df, cols)
+    if nan_text:
+        present = {name: F.when(F.lower(F.trim(value)) != "nan", value) for name, value in present.items()}
+
+    def counts(name: str) -> dict[str, Column]:
+        return {"n_rows": n_rows, "n_missing": n_rows - F.count(present[name])}
+
+    return aggregate_columns(df, cols, counts)
 
 
 def all_truthy(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -80,11 +85,8 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     deviation = F.expr("sqrt(try_divide(sum(n_rows * pow(number - mean, 2)), n_numeric - 1)) AS stddev")
     described = texts.join(F.broadcast(overview), "column_name").groupBy(overview.columns).agg(deviation)
     types = F.create_map(*(F.lit(part) for name, kind in df.dtypes if name in cols for part in (name, kind)))
-    return with_every_name(described, "column_name", cols).select(
-        "column_name",
-        types[F.col("column_name")].alias("data_type"),
-        *("n", "n_numeric", "mean", "stddev", "min_text", "max_text"),
-    )
+    typed = with_every_name(described, "column_name", cols).withColumn("data_type", types[F.col("column_name")])
+    return typed.select("column_name", "data_type", "n", "n_numeric", "mean", "stddev", "min_text", "max_text")
 
 
 def approx_cardinality(df: DataFrame, cols: Sequence[str]) -> DataFrame:

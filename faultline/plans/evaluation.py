@@ -30,4 +30,6 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairwise_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two models of a run on the same cases: where they agree, and where only one is right."""
     log = PREDICTION_LOG.load(spark, data_dir)
-    return evaluation.paired_outcomes(log, *_CLASSES, model="model_name", case="case_id", made_at="logged_at", by=["run_id"])
+    return evaluation.paired_outcomes(
+        log, *_CLASSES, model="model_name", case="case_id", made_at="logged_at", by=["run_id"]
+    )

@@ -9,5 +9,13 @@ FROM export_rows GROUP BY ALL"""
 
 INGESTED_READINGS = f"WITH {EXPORTS} SELECT * EXCLUDE (row_id) FROM ingested"
 
+QUARANTINED_LINES = f"""WITH {EXPORTS}
+SELECT file_id,
+    CASE WHEN header_ok THEN 'bad_quotes' WHEN names = [] THEN 'header_has_bad_quotes'
+        WHEN missing_columns = '' THEN 'header_repeats_columns' ELSE 'header_lacks_columns' END AS reason,
+    missing_columns, line_text
+FROM export_rows WHERE NOT header_ok OR kind = 'bad_quotes'
+"""
+
 CLEAN_EXPORT = f"""WITH {EXPORTS}, {cleaning_steps("ingested")}
 SELECT {each("{0}::DOUBLE AS {0}")}, trouble_codes FROM clean"""

@@ -112,7 +112,8 @@ clean AS (SELECT min(row_id) AS row_id, {FEATURE_LIST}, trouble_codes FROM filte
 
 def in_model_units(table: str) -> str:
     """A query that truncates the whole-number features and turns percent into fractions."""
-    whole, fractions = each("trunc({0})::DOUBLE AS {0}", WHOLE_FEATURES), each("{0}::DOUBLE / 100 AS {0}", FRACTION_FEATURES)
+    whole = each("trunc({0})::DOUBLE AS {0}", WHOLE_FEATURES)
+    fractions = each("{0}::DOUBLE / 100 AS {0}", FRACTION_FEATURES)
     return f"SELECT * REPLACE (engine_power::DOUBLE AS engine_power, {whole}, {fractions}) FROM {table}"
 
 

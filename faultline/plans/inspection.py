@@ -33,6 +33,11 @@ def describe_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.describe_columns(labelled, RAW_TEXT_COLUMNS)
 
 
+def raw_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of every raw text column are absent or say NaN, before anything is parsed or filled."""
+    return summaries.missing_counts(raw_readings(spark, data_dir), RAW_TEXT_COLUMNS, nan_text=True)
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each raw column's distinct values, to tell ids and constants from useful sensors."""
     return summaries.approx_cardinality(READINGS.load(spark, data_dir), RAW_TEXT_COLUMNS)

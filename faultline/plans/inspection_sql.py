@@ -1,6 +1,6 @@
 """DuckDB SQL for the first look at the raw readings."""
 
-from faultline.plans.inputs_sql import CLEANING, NUMBER_PATTERN, long_form
+from faultline.plans.inputs_sql import CLEANING, NUMBER_PATTERN, each, long_form
 from faultline.vehicles import MEASURES, RAW_TEXT_COLUMNS
 
 # Every measure of every reading, as its raw text and as the number that it holds.
@@ -28,6 +28,13 @@ SELECT column_name, 'string' AS data_type, count(value) AS n, count(number) AS n
 FROM (SELECT unnest({list(RAW_TEXT_COLUMNS)}) AS column_name) LEFT JOIN numbers USING (column_name)
 GROUP BY column_name"""
 
+RAW_MISSING_COUNTS = each(
+    """SELECT '{0}' AS column_name, count(*) AS n_rows,
+    count(*) FILTER ({0} IS NULL OR regexp_full_match({0}, ' *[nN][aA][nN] *')) AS n_missing FROM obd_readings""",
+    RAW_TEXT_COLUMNS,
+    " UNION ALL ",
+)
+
 UNPARSABLE_TEXTS = f"""WITH {TEXTS_AND_NUMBERS}
 SELECT measure, row_number() OVER (PARTITION BY measure ORDER BY count(*) DESC, value)::INTEGER AS place,
     value AS raw_text, count(*) AS n_rows, sum(count(*)) OVER (PARTITION BY measure)::BIGINT AS n_unparsable

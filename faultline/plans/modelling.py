@@ -101,7 +101,8 @@ def vehicle_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all five models, and return what the published copies predict for the held-out samples."""
     models = train_and_publish(training_set(spark, data_dir), scratch_folder(spark, "published"))
-    return predict_with_all(validation_rows(spark, data_dir), models).select("model_name", "sample_id", LABEL, PREDICTION)
+    predictions = predict_with_all(validation_rows(spark, data_dir), models)
+    return predictions.select("model_name", "sample_id", LABEL, PREDICTION)
 
 
 def compare_five_models(spark: SparkSession, data_dir: str) -> DataFrame:

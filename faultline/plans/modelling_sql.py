@@ -38,7 +38,8 @@ def parameter_step(rows: str = "train") -> str:
 parameters AS (
     SELECT trouble_codes, feature, count(*) AS n_rows, count(*) / (SELECT count(*) FROM {rows}) AS prior,
         avg(value) AS mean,
-        var_pop(value) + 1e-9 * (SELECT coalesce(nullif(greatest({each("var_pop({0})")}), 0), 1) FROM {rows}) AS variance
+        var_pop(value) + 1e-9 * (SELECT coalesce(nullif(greatest({each("var_pop({0})")}), 0), 1) FROM {rows})
+            AS variance
     FROM ({long_form(rows, "trouble_codes")}) GROUP BY trouble_codes, feature)"""
 
 
@@ -50,7 +51,8 @@ scores AS (
         ln(prior) - sum((ln(2 * pi() * variance) + pow(value - mean, 2) / variance) / 2 ORDER BY feature) AS score
     FROM ({long_form(queries, id_col)}) JOIN parameters USING (feature) GROUP BY {id_col}, trouble_codes, prior),
 posteriors AS (
-    SELECT {id_col}, min(trouble_codes) FILTER (score = best) AS predicted_code, 1 / sum(exp(score - best)) AS probability
+    SELECT {id_col}, min(trouble_codes) FILTER (score = best) AS predicted_code,
+        1 / sum(exp(score - best)) AS probability
     FROM (SELECT *, max(score) OVER (PARTITION BY {id_col}) AS best FROM scores) GROUP BY {id_col})"""
 
 

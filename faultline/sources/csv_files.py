@@ -12,15 +12,17 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
-def read_csv(spark: SparkSession, uri: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files that share one header. Without a schema every column is text."""
-    return spark.read.csv(uri, schema=schema, enforceSchema=False, **_DIALECT)
+def read_csv(
+    spark: SparkSession, uri: str, schema: StructType | str | None = None, line_end: str | None = None
+) -> DataFrame:
+    """Read CSV files that share one header. By default every column is text and any line end will do."""
+    return spark.read.csv(uri, schema, lineSep=line_end, enforceSchema=False, **_DIALECT)
 
 
 def write_csv(df: DataFrame, uri: str) -> DataFrame:
     """Write a CSV folder with headers over any earlier one, and return what it now holds."""
     df.write.csv(uri, mode="overwrite", lineSep="\n", **_DIALECT)
-    return df.sparkSession.read.csv(uri, df.schema, lineSep="\n", **_DIALECT)
+    return read_csv(df.sparkSession, uri, df.schema, line_end="\n")
 
 
 def read_lines(spark: SparkSession, uri: str) -> DataFrame:

@@ -96,17 +96,18 @@ class VehicleInterpolator(StreamJob):
 
     @staticmethod
     def _affected_stretches(history: DataFrame, new: DataFrame) -> DataFrame:
-        spans = new.groupBy("vehicle_id").agg(F.min("taken_at").alias("first_new"), F.max("taken_at").alias("last_new"))
+        spans = new.groupBy("vehicle_id").agg(F.expr("min(taken_at) AS first_new"), F.expr("max(taken_at) AS last_new"))
+        # On each side of the span, the nearest of the samples that have the most sensors.
+        opening = "max(struct(sensors, taken_at, sample_id)) FILTER (WHERE taken_at < first_new)"
+        closing = "min(struct(-sensors AS lacking, taken_at, sample_id)) FILTER (WHERE taken_at > last_new)"
         shields = (
             attach_group_stats(history, spans, ["vehicle_id"], salt_by=["sample_id"])
             .where("first_new IS NOT NULL")
             .groupBy("vehicle_id")
             .agg(
                 F.bit_or("sensors").alias("reported"),
-                F.expr("max(struct(sensors, taken_at, sample_id)) FILTER (WHERE taken_at < first_new) AS opening"),
-                F.expr(
-                    "min(struct(-sensors AS lacking, taken_at, sample_id)) FILTER (WHERE taken_at > last_new) AS closing"
-                ),
+                F.expr(opening).alias("opening"),
+                F.expr(closing).alias("closing"),
             )
             .selectExpr(
                 "vehicle_id",

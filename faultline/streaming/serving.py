@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from faultline.jobs.score import distinct_requests
 from faultline.models.base import PREDICTION
@@ -50,6 +51,11 @@ class RequestScorer(StreamJob):
         return self.diagnoses.append(self.model.transform(fresh), batch_id)
 
 
+def score_stream(requests: DataFrame, model_uri: str, output_uri: str, every: str | None = None) -> StreamingQuery:
+    """Start a `RequestScorer` on a stream of requests from any source."""
+    return RequestScorer(requests.sparkSession, output_uri, model_uri).start(requests, every)
+
+
 class VehicleStatus(RequestScorer):
     """Keeps each vehicle's current diagnosis. An older reading that arrives later never replaces a newer one."""
 
@@ -92,7 +98,9 @@ class HourlyFaultCounts(RequestScorer):
 
     def __init__(self, spark: SparkSession, output_uri: str, model_uri: str) -> None:
         super().__init__(spark, output_uri, model_uri)
-        schema = f"hour_start timestamp_ntz, {PREDICTION} string, n_requests bigint, n_vehicles bigint, hour_share double"
+        schema = (
+            f"hour_start timestamp_ntz, {PREDICTION} string, n_requests bigint, n_vehicles bigint, hour_share double"
+        )
         self.counts = KeyedTable(spark, f"{output_uri}/hourly_counts", schema, ["hour_start", PREDICTION])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -12,10 +12,11 @@ from faultline.vehicles import CSV_HEADERS, FEATURES, KEYS, MEASURES, WHOLE_FEAT
 
 START = datetime(2024, 3, 30, 22, 0)
 CODES = ["NIL", "NIL", "NIL", "P0171", "p0171", " P0171 ", "", "Zé,ß", "\U0001f697", "Ａ", "a\rb\r"]
-NUMBER_TEXTS = ["20", "20.0", "2e1", " 20 ", "+21", "10.1", "10.2", "-1", "-2.7", "-0", ".5", "7.", "2.996", "0.0000005"]
-EXTREME_TEXTS = ["999999999.9999994", "999999999.9999995", "-1e9", "1e-30", "33.3%", "%3%3", "4 %"]
+NUMBER_TEXTS = ["20", "20.0", "2e1", " 20 ", "+21", "10.1", "10.2", "-1", "-2.7", "-0", ".5", "7.", "2.996"]
+EXTREME_TEXTS = ["0.0000005", "999999999.9999994", "999999999.9999995", "-1e9", "1e-30", "33.3%", "%3%3", "4 %"]
 # Deliberately corrupted sensor text.
-BROKEN_TEXTS = ["", " ", "NaN", "Infinity", "48,6%", "88°C", "４２", "00:03:28", "1d", "0x10", "5\t", "1e", "-", "a\\"]
+BROKEN_TEXTS = ["", " ", "NaN", "Infinity", "48,6%", "88°C", "４２", "00:03:28"]
+BROKEN_TEXTS += ["1d", "0x10", "5\t", "1e", "-", "a\\"]
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

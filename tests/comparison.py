@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from faultline.limits import BROADCAST_BYTES, TASK_ROWS, WINDOW_ROWS
+from faultline.limits import BROADCAST_BYTES, MODEL_BYTES, TASK_ROWS, WINDOW_ROWS
 
 TABLES = ("obd_readings", "export_lines", "fault_samples", "score_requests", "prediction_log")
 SPARK_TYPES = {
@@ -51,6 +51,7 @@ def session_with(spark, broadcast_bytes=None, window_rows=None, task_rows=None):
         if value is not None:
             session.conf.set(limit.setting, value)
     if broadcast_bytes == 0:
+        session.conf.set(MODEL_BYTES.setting, 0)
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 

@@ -27,7 +27,9 @@ def test_new_rows_never_move_old_ones_between_splits(spark):
     assert before == {row_id for row_id in after if row_id < 5_000}
 
 
-@pytest.mark.parametrize(("n", "fraction", "size"), [(10_000, 0.3, 3_000), (1, 0.3, 1), (50, 0.14, 7), (9, 0, 0), (9, 1, 9)])
+@pytest.mark.parametrize(
+    ("n", "fraction", "size"), [(10_000, 0.3, 3_000), (1, 0.3, 1), (50, 0.14, 7), (9, 0, 0), (9, 1, 9)]
+)
 def test_the_exact_split_takes_the_lowest_digests(spark, n, fraction, size):
     ids = session_with(spark, window_rows=2).range(n).repartition(3)
     expected = sorted(range(n), key=lambda row_id: hashlib.md5(f"20:{row_id}".encode()).hexdigest())[:size]

@@ -27,10 +27,12 @@ from tests.comparison import assert_matches_sql
 STATED = {
     ingestion.validate_csv_files: ingestion_sql.FILE_VALIDATION,
     ingestion.ingest_readings_csv: ingestion_sql.INGESTED_READINGS,
+    ingestion.quarantined_export_lines: ingestion_sql.QUARANTINED_LINES,
     ingestion.clean_csv_export: ingestion_sql.CLEAN_EXPORT,
     inspection.preview_readings: inspection_sql.FIRST_READINGS,
     inspection.trouble_code_domain: inspection_sql.CODE_DOMAIN,
     inspection.describe_raw_columns: inspection_sql.COLUMN_DESCRIPTIONS,
+    inspection.raw_missing_counts: inspection_sql.RAW_MISSING_COUNTS,
     inspection.unparsable_values: inspection_sql.UNPARSABLE_TEXTS,
     inspection.sensor_coverage_by_car_model: inspection_sql.SENSOR_COVERAGE,
     cleaning.parse_readings: cleaning_sql.PARSED_READINGS,

@@ -50,7 +50,8 @@ def test_the_sketched_box_statistics(spark, data_dir):
 def test_the_estimated_cardinalities(spark, data_dir):
     estimates = {row.column_name: row for row in inspection.approx_column_cardinality(spark, data_dir).collect()}
     for name in RAW_TEXT_COLUMNS:
-        ((present, distinct),) = duck(f"SELECT count({name}), count(DISTINCT {name}) FROM obd_readings", data_dir).fetchall()
+        counts = duck(f"SELECT count({name}), count(DISTINCT {name}) FROM obd_readings", data_dir)
+        ((present, distinct),) = counts.fetchall()
         assert estimates[name].n_present == present
         assert estimates[name].approx_distinct == pytest.approx(distinct, rel=0.05)
 

@@ -108,12 +108,13 @@ def test_large_nodes_that_cannot_be_split_become_leaves(spark):
     rows = [(i, "same" if i < 100 else "ab"[i % 2], float(min(i, 100)), 7.0) for i in range(200)]
     df = frame(session_with(spark, task_rows=1), "id bigint, code string, x double, constant double", rows)
     tree = decision_tree(TrainingSet(df, ["constant", "x"], "code", "id"))
-    expected = [("", "x", 99.5, 200, 0.625, "same"), ("L", None, None, 100, 0, "same"), ("R", None, None, 100, 0.5, "a")]
-    assert_rows(tree_nodes(tree), expected)
+    leaves = [("L", None, None, 100, 0, "same"), ("R", None, None, 100, 0.5, "a")]
+    assert_rows(tree_nodes(tree), [("", "x", 99.5, 200, 0.625, "same"), *leaves])
     assert_rows(feature_importance(tree), [("x", 1, 1), ("constant", 0, 2)])
 
 
 def test_a_node_whose_drawn_features_are_constant_tries_the_others(any_spark):
-    df = frame(any_spark, "id bigint, code string, x int, k int, m int", [(i, str(i // 80), i, 0, 0) for i in range(160)])
+    rows = [(i, str(i // 80), i, 0, 0) for i in range(160)]
+    df = frame(any_spark, "id bigint, code string, x int, k int, m int", rows)
     forest = random_forest(TrainingSet(df, ["k", "x", "m"], "code", "id"), trees=8)
     assert_rows(forest.splits().select("tree", "path", "feature"), [(tree, 1, 1) for tree in range(8)])
