@@ -18,7 +18,7 @@ from faultline.models.suite import TRAINERS, compare_models
 from faultline.models.training import TrainingSet
 from faultline.operators.cleaning import feature_table
 from faultline.operators.csv_exports import number_readings
-from faultline.session import DISK_STATE_SETTINGS, build_session
+from faultline.session import build_session
 from faultline.sources.csv_files import stream_lines
 from faultline.sources.tables import READINGS, REQUESTS, SAMPLES, write_table
 from faultline.streaming.cleaning import CleanTableRefresher, VehicleInterpolator
@@ -134,4 +134,4 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job and show the first rows of its result."""
     args = _parser().parse_args(argv)
-    args.run(spark or build_session(args.master, DISK_STATE_SETTINGS), args).show()
+    args.run(spark or build_session(args.master), args).show()

@@ -9,16 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from faultline.functions.quoting import column, quoted, quoted_all
 from faultline.limits import WINDOW_ROWS
+from faultline.operators.partitioning import compute_partitions
 
 MAX_RANGES = 1 << 16
-# Ranges are cut smaller than the limit, so that hashing many of them to each task evens out the load.
-_RANGES_PER_LIMIT = 12
+# Ranges are hashed to tasks, so each task needs several of them for the load to even out.
+_RANGES_PER_TASK = 4
 _KEYS_PER_CUT = 8
 
 
@@ -72,12 +73,17 @@ def cut_into_ranges(df: DataFrame, order_by: Sequence[str], partition_by: Sequen
     fields = [column(name).alias(f"_{index}") for index, name in enumerate([*partition_by, *order_by])]
     key = F.struct(*fields)
     group = F.struct(*fields[: len(partition_by)]) if partition_by else F.lit(0)
-    n_rows, limit = df.count(), WINDOW_ROWS.of(df.sparkSession)
-    ranges = 1 if n_rows <= limit else min(_RANGES_PER_LIMIT * n_rows // limit, MAX_RANGES, n_rows)
-    rows = df.withColumns({"_range": F.lit(0), "_group": group})
-    if ranges > 1:
-        rows = _search_ranges(rows, key, _cuts(df, key, n_rows, ranges), ranges)
-    return Ranges(rows, order_by, ranges > 1)
+    n_rows = df.count()
+    ranges = _range_count(df.sparkSession, n_rows)
+    index = _range_index(key, _cuts(df, key, n_rows, ranges), ranges) if ranges > 1 else F.lit(0)
+    return Ranges(df.withColumns({"_range": index, "_group": group}), order_by, ranges > 1)
+
+
+def _range_count(spark: SparkSession, n_rows: int) -> int:
+    limit = WINDOW_ROWS.of(spark)
+    if n_rows <= limit:
+        return 1
+    return min(max(_RANGES_PER_TASK * compute_partitions(spark), n_rows // limit), MAX_RANGES, n_rows)
 
 
 def _cuts(df: DataFrame, key: Column, n_rows: int, ranges: int) -> Column:
@@ -89,14 +95,15 @@ def _cuts(df: DataFrame, key: Column, n_rows: int, ranges: int) -> Column:
     return F.from_json(F.lit(as_json.first()[0]), ArrayType(keys.schema["key"].dataType))
 
 
-def _search_ranges(rows: DataFrame, key: Column, cuts: Column, ranges: int) -> DataFrame:
-    """Raise ``_range`` to the number of cuts at or below the key, by a binary search unrolled for code generation."""
-    rows = rows.withColumn("_key", key)
-    for power in reversed(range((ranges - 1).bit_length())):
-        further = F.expr(f"_range + {1 << power}")
-        passed = F.try_element_at(cuts, further) <= F.col("_key")
-        rows = rows.withColumn("_range", F.when(passed, further).otherwise(F.col("_range")))
-    return rows.drop("_key")
+def _range_index(key: Column, cuts: Column, ranges: int) -> Column:
+    """The number of cuts at or below the key, by binary search."""
+    steps = F.lit([1 << power for power in reversed(range((ranges - 1).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(cuts, passed + step) <= key, passed + step).otherwise(passed)
+
+    # Marked as never null, or a join on the result would infer a filter that repeats the search.
+    return F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))
 
 
 def running_totals(

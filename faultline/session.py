@@ -13,10 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-}
-
-# Vehicle-minutes never close, so their running totals belong on disk rather than on the heap.
-DISK_STATE_SETTINGS = {
+    # Vehicle-minutes and request ids never expire, so streaming state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

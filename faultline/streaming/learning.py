@@ -14,10 +14,9 @@ from faultline.models.training import TrainingSet, collect_per_class
 from faultline.models.trees import decision_tree
 from faultline.operators.reshape import melt
 from faultline.operators.scaling import RobustScaler
-from faultline.sources.storage import materialize
 from faultline.sources.tables import SAMPLES
 from faultline.streaming.job import StreamJob
-from faultline.streaming.serving import DIAGNOSIS_SCHEMA, unanswered_requests
+from faultline.streaming.serving import DIAGNOSIS_SCHEMA, first_deliveries
 from faultline.streaming.sinks import BatchTable
 from faultline.vehicles import FEATURES, LABEL
 
@@ -37,7 +36,7 @@ class NaiveBayesUpdater(StreamJob):
         return class_moments(melt(stream.where(all_finite(FEATURES)), [LABEL], FEATURES), [LABEL])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parameters = self._parameters.append(smoothed_parameters(materialize(batch), LABEL), batch_id)
+        parameters = self._parameters.append(smoothed_parameters(batch, LABEL), batch_id)
         unscaled = RobustScaler(FEATURES, [0.0] * len(FEATURES), [1.0] * len(FEATURES))
         model = NaiveBayesModel.from_rows(collect_per_class(parameters, len(FEATURES)), unscaled, LABEL)
         self.versions.publish(model, batch_id)
@@ -83,13 +82,16 @@ class SwappingScorer(StreamJob):
         self._loaded: tuple[int, Classifier] | None = None
         self.diagnoses = BatchTable(spark, f"{output_uri}/diagnoses", f"{DIAGNOSIS_SCHEMA}, model_version bigint")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_deliveries(stream)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = self._versions.latest()
         if version is None:
             raise FileNotFoundError(f"No model has been published at {self._versions.uri}")
         if self._loaded is None or self._loaded[0] != version:
             self._loaded = version, self._versions.load(version)
-        scored = self._loaded[1].transform(unanswered_requests(batch, self.diagnoses.read(before=batch_id)))
+        scored = self._loaded[1].transform(batch)
         self.diagnoses.append(scored.withColumn("model_version", F.lit(version).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:

@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faultline.jobs.score import distinct_requests
 from faultline.models.base import PREDICTION
 from faultline.models.store import load_model
 from faultline.operators.joins import rows_with_keys
+from faultline.operators.reshape import unpack_features
+from faultline.sources.storage import materialize
 from faultline.streaming.job import StreamJob
-from faultline.streaming.sinks import BatchTable, KeyedTable, within_range_of
-from faultline.vehicles import NO_FAULT
+from faultline.streaming.sinks import BatchTable, KeyedTable
+from faultline.vehicles import FEATURES, NO_FAULT
 
-DIAGNOSIS_SCHEMA = (
-    "request_id bigint, vehicle_id string, taken_at timestamp_ntz, hour_start timestamp_ntz, status string, "
-    f"{PREDICTION} string"
-)
+DIAGNOSIS_SCHEMA = f"request_id bigint, vehicle_id string, taken_at timestamp_ntz, status string, {PREDICTION} string"
+_HOUR_AND_CODE = ("hour_start", PREDICTION)
 
 
-def unanswered_requests(batch: DataFrame, answered: DataFrame) -> DataFrame:
-    """The batch's requests, each once, without those that an earlier batch has answered.
+def first_deliveries(requests: DataFrame) -> DataFrame:
+    """A stream of each request once, with its ``status`` and named features. The state is one id per request.
 
-    The output table is the memory, so a redelivery is recognised however late it comes and no state grows on
-    the executors. Only the id column of the files in the batch's id range is read.
+    Streaming deduplication has no map-side step, so copies are thinned out before its shuffle. A storm of
+    redeliveries of one request therefore does not land on one task.
     """
-    hour = F.expr("make_timestamp_ntz(year(taken_at), month(taken_at), day(taken_at), hour(taken_at), 0, 0)")
-    known = answered.select("request_id").where(within_range_of(batch, "request_id"))
-    return distinct_requests(batch).join(known, "request_id", "left_anti").withColumn("hour_start", hour)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
+
+    unpacked = unpack_features(requests, FEATURES)
+    return unpacked.mapInArrow(thin_out, unpacked.schema).dropDuplicates(["request_id"])
 
 
 class RequestScorer(StreamJob):
@@ -40,6 +47,9 @@ class RequestScorer(StreamJob):
         evidence = "".join(f", {name} {kind}" for name, kind in self.model.evidence.items())
         self.diagnoses = BatchTable(spark, f"{output_uri}/diagnoses", DIAGNOSIS_SCHEMA + evidence)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_deliveries(stream)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._diagnose(batch, batch_id)
 
@@ -47,8 +57,7 @@ class RequestScorer(StreamJob):
         return self.diagnoses.read()
 
     def _diagnose(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        fresh = unanswered_requests(batch, self.diagnoses.read(before=batch_id))
-        return self.diagnoses.append(self.model.transform(fresh), batch_id)
+        return self.diagnoses.append(self.model.transform(batch), batch_id)
 
 
 def score_stream(requests: DataFrame, model_uri: str, output_uri: str, every: str | None = None) -> StreamingQuery:
@@ -94,22 +103,35 @@ class VehicleStatus(RequestScorer):
 
 
 class HourlyFaultCounts(RequestScorer):
-    """Counts requests and distinct vehicles per hour and code. The hours that a batch touches are recounted."""
+    """Counts requests and distinct vehicles per hour and code, revising the hours that a batch touches.
+
+    Distinct counts can't be added up, so a second table keeps the requests per hour, code and vehicle.
+    """
 
     def __init__(self, spark: SparkSession, output_uri: str, model_uri: str) -> None:
         super().__init__(spark, output_uri, model_uri)
-        schema = (
-            f"hour_start timestamp_ntz, {PREDICTION} string, n_requests bigint, n_vehicles bigint, hour_share double"
+        common = f"hour_start timestamp_ntz, {PREDICTION} string, n_requests bigint"
+        self._per_vehicle = KeyedTable(
+            spark, f"{output_uri}/hourly_vehicles", f"{common}, vehicle_id string", [*_HOUR_AND_CODE, "vehicle_id"]
+        )
+        self.counts = KeyedTable(
+            spark, f"{output_uri}/hourly_counts", f"{common}, n_vehicles bigint, hour_share double", _HOUR_AND_CODE
         )
-        self.counts = KeyedTable(spark, f"{output_uri}/hourly_counts", schema, ["hour_start", PREDICTION])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._diagnose(batch, batch_id).dropna(subset=["hour_start", PREDICTION])
-        recent = self.diagnoses.read(before=batch_id + 1).where(within_range_of(new, "hour_start"))
-        counts = (
-            rows_with_keys(recent.dropna(subset=[PREDICTION]), new, ["hour_start"])
-            .groupBy("hour_start", PREDICTION)
-            .agg(F.count("*").alias("n_requests"), F.count_distinct("vehicle_id").alias("n_vehicles"))
+        hour = "make_timestamp_ntz(year(taken_at), month(taken_at), day(taken_at), hour(taken_at), 0, 0)"
+        scored = self._diagnose(batch, batch_id).dropna(subset=["taken_at", PREDICTION])
+        new = scored.selectExpr(f"{hour} AS hour_start", PREDICTION, "vehicle_id", "1L AS n_requests", "true AS is_new")
+        earlier = self._per_vehicle.read(batch_id, only=lambda rows: rows_with_keys(rows, new, ["hour_start"]))
+        per_vehicle = materialize(
+            new.unionByName(earlier, allowMissingColumns=True)
+            .groupBy(*_HOUR_AND_CODE, "vehicle_id")
+            .agg(F.sum("n_requests").alias("n_requests"), F.bool_or("is_new").alias("is_new"))
+        )
+        self._per_vehicle.upsert(per_vehicle.where("is_new"), batch_id)
+
+        counts = per_vehicle.groupBy(*_HOUR_AND_CODE).agg(
+            F.sum("n_requests").alias("n_requests"), F.count("vehicle_id").alias("n_vehicles")
         )
         share = F.col("n_requests") / F.sum("n_requests").over(Window.partitionBy("hour_start"))
         self.counts.upsert(counts.withColumn("hour_share", share), batch_id)

@@ -33,9 +33,12 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is stored already, and return its stored rows."""
         folder = f"{self._uri}/batch-{batch_id}"
-        if not exists(self._spark, f"{folder}/{_COMMITTED}"):
-            writer = rows.select(quoted_all(self._schema.names)).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="overwrite")
+        writer = rows.select(quoted_all(self._schema.names)).write.mode("overwrite")
+        if exists(self._spark, f"{folder}/{_COMMITTED}"):
+            # A stream's state moves on only if the batch is computed, even when its output is stored already.
+            writer.format("noop").save()
+        else:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return self.read_batches([batch_id])
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -64,10 +67,6 @@ class KeyedTable:
         self._snapshots = BatchTable(spark, f"{uri}/snapshots", versioned)
         self._keys, self._snapshot_every = keys, snapshot_every
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a batch's changes have been stored."""
-        return batch_id in self._changes.batches()
-
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace rows, delete those whose optional `DELETED` flag is set, and return the changes."""
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))

@@ -62,7 +62,7 @@ def test_shuffled_arrival_and_a_crash_before_the_commit_change_nothing(
         inbox.deliver(rows[1::3])
     assert_matches_sql(inbox.deliver(rows[2::3]), sql, awkward_dir)
     if table is REQUESTS:
-        diagnoses = job.diagnoses.read().drop("taken_at", "hour_start")
+        diagnoses = job.diagnoses.read().drop("taken_at")
         assert_matches_sql(diagnoses, streams_sql.BAYES_DIAGNOSES, awkward_dir)
 
 
