@@ -38,7 +38,7 @@ class _Grid:
         return F.col("low") + (index - self._margin_bins) * F.expr("high - low") / self._inner_bins
 
     def bin_of(self, value: Column) -> Column:
-        from_low = self._inner_bins * (value - F.col("low")) / F.expr("high - low") + _EDGE_TOLERANCE
+        from_low = F.try_divide(self._inner_bins * (value - F.col("low")), F.expr("high - low")) + _EDGE_TOLERANCE
         return F.least(F.floor(from_low + self._margin_bins), F.lit(self.bins - 1)).cast("int")
 
 

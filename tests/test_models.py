@@ -11,6 +11,7 @@ from faultline.models.knn import knn
 from faultline.models.naive_bayes import parameter_table
 from faultline.models.store import MANIFEST, load_model, save_model
 from faultline.models.suite import TRAINERS, fit_models, predict_with_all, score_batch
+from faultline.models.svm import linear_svm
 from faultline.models.training import MAX_CLASSES, TrainingSet
 from faultline.plans import inputs, modelling, modelling_sql
 from tests.brute_force import split_rows, svm_minimum_reaches
@@ -96,6 +97,22 @@ def test_absurd_values_still_get_a_code_and_a_probability(spark):
             assert 0 < row.asDict().get("probability", 1) <= 1
 
 
+@pytest.mark.filterwarnings("ignore")
+def test_absurd_training_values_fail_no_model(spark):
+    models = fit_models(on_a_line(spark, [-1e200, *range(10), 1.7e308], "aaaaaabbbbbb"))
+    assert predict_with_all(frame(spark, "x double", [2]), models).where("predicted_code IN ('a', 'b')").count() == 5
+
+
+@pytest.mark.filterwarnings("error:The separators")
+def test_the_svm_converges_despite_far_out_values(spark):
+    random = np.random.default_rng(3)
+    points = random.normal(size=(400, 4)) + np.arange(400)[:, None] % 2
+    points[random.random(points.shape) < 0.03] = 1e9
+    rows = [(at, str(at % 2), *point) for at, point in enumerate(points.tolist())]
+    df = frame(spark, "id bigint, code string, a double, b double, c double, d double", rows)
+    assert linear_svm(TrainingSet(df, list("abcd"), "code", "id")).objectives[0] < 400
+
+
 def test_saving_replaces_a_model_and_a_torn_save_is_refused(spark, tmp_path):
     queries = frame(spark, "x double", [1])
     for code in ("old", "new"):
