@@ -59,11 +59,11 @@ def record_type(width: int) -> np.dtype:
 def sum_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys in order, and each amount's sum per key."""
     index_bits = len(keys).bit_length()
-    if keys.max() < 1 << 63 - index_bits:
+    if keys.max() < 1 << (63 - index_bits):
         # Sorting keys that carry their own index is several times faster than an indirect sort.
         packed = keys << index_bits | np.arange(len(keys))
         packed.sort()
-        keys, order = packed >> index_bits, packed & (1 << index_bits) - 1
+        keys, order = packed >> index_bits, packed & ((1 << index_bits) - 1)
     else:
         order = np.argsort(keys)
         keys = keys[order]
@@ -94,7 +94,8 @@ def best_cuts(series: np.ndarray, slots: int, label: np.ndarray, bins: np.ndarra
     gained, lost = weight * (2 * class_left - weight), weight * (2 * class_right + weight)
 
     bin_mask = (1 << BIN_BITS) - 1
-    steps, *amounts = sum_by_key(cells >> (BIN_BITS + LABEL_BITS) << BIN_BITS | cells & bin_mask, weight, gained, lost)
+    series_and_bin = (cells >> (BIN_BITS + LABEL_BITS) << BIN_BITS) | (cells & bin_mask)
+    steps, *amounts = sum_by_key(series_and_bin, weight, gained, lost)
     (n_left, n_right), (squares_left, squares_rest), (_, squares_right) = _both_sides(steps >> BIN_BITS, *amounts)
 
     cut = np.flatnonzero(n_right > 0)
@@ -110,6 +111,39 @@ def best_cuts(series: np.ndarray, slots: int, label: np.ndarray, bins: np.ndarra
     return Cuts(node[best], slot[best], steps[at] & bin_mask, steps[at + 1] & bin_mask, gain)
 
 
+class _Rows(NamedTuple):
+    """The rows still on their way down: where each one's bins begin, its class, weight and node of the level."""
+
+    offset: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+    node: np.ndarray
+
+    def in_nodes(self, chosen: np.ndarray) -> _Rows:
+        kept = np.flatnonzero(chosen[self.node])
+        return _Rows(*(values.take(kept) for values in self))
+
+
+def _cut_level(bins: np.ndarray, rows: _Rows, wants_cut: np.ndarray, attempts: list[np.ndarray]) -> Cuts:
+    """A cut for each node of a level, from the first of its sets of features that offers one.
+
+    The result has an entry for every node. Its ``slot`` is the feature itself, or -1 for no cut.
+    """
+    n_nodes = len(wants_cut)
+    level = Cuts(np.arange(n_nodes), *np.full((3, n_nodes), -1), np.zeros(n_nodes))
+    for features in attempts:
+        undecided, slots = wants_cut & (level.slot < 0), features.shape[1]
+        if not (slots and undecided.any()):
+            break
+        rows = rows.in_nodes(undecided)
+        series = (rows.node * slots + np.arange(slots)[:, None]).ravel()
+        values = bins.take(features.T.take(rows.node, axis=1) + rows.offset).ravel()
+        found = best_cuts(series, slots, np.tile(rows.label, slots), values, np.tile(rows.weight, slots))
+        for of_level, of_found in zip(level, found._replace(slot=features[found.node, found.slot])):
+            of_level[found.node] = of_found
+    return level
+
+
 def grow(
     records: np.ndarray, root: int, edges: Bins, max_depth: int, tried: int, random: np.random.Generator
 ) -> Fragment:
@@ -117,25 +151,16 @@ def grow(
 
     A node tries ``tried`` random features, and the others only if those offer no cut.
     """
-    bins, label, weight = (np.ascontiguousarray(records[field]) for field in records.dtype.names)
-    paths, node = np.array([root]), np.zeros(len(records), dtype=np.int64)
+    bins, width = records["bins"].ravel(), len(edges.high)
+    offsets = np.arange(len(records)) * width
+    rows, paths = _Rows(offsets, records["label"], records["weight"], np.zeros_like(offsets)), np.array([root])
     levels = []
     while len(paths):
-        classes, class_weight = sum_by_key(node << LABEL_BITS | label, weight)
+        classes, class_weight = sum_by_key(rows.node << LABEL_BITS | rows.label, rows.weight)
         class_node, class_label = np.divmod(classes, 1 << LABEL_BITS)
         wants_cut = (np.bincount(class_node) > 1) & (paths < 1 << max_depth)
-
-        feature, last_left, first_right = np.full((3, len(paths)), -1)
-        gain = np.zeros(len(paths))
-        shuffled = random.permuted(np.tile(np.arange(bins.shape[1]), (len(paths), 1)), axis=1)
-        for drawn in np.hsplit(shuffled, [tried]):
-            rows, slots = np.flatnonzero((wants_cut & (feature < 0))[node]), drawn.shape[1]
-            if len(rows) and slots:
-                series = (node[rows, None] * slots + np.arange(slots)).ravel()
-                values = bins[rows[:, None], drawn[node[rows]]].ravel()
-                cuts = best_cuts(series, slots, label[rows].repeat(slots), values, weight[rows].repeat(slots))
-                feature[cuts.node], gain[cuts.node] = drawn[cuts.node, cuts.slot], cuts.gain
-                last_left[cuts.node], first_right[cuts.node] = cuts.last_left, cuts.first_right
+        shuffled = random.permuted(np.tile(np.arange(width), (len(paths), 1)), axis=1)
+        _, feature, last_left, first_right, gain = _cut_level(bins, rows, wants_cut, np.hsplit(shuffled, [tried]))
 
         is_cut = feature >= 0
         threshold = edges.threshold(feature[is_cut], last_left[is_cut], first_right[is_cut])
@@ -143,10 +168,9 @@ def grow(
         splits = paths[is_cut], feature[is_cut], threshold, gain[is_cut]
         levels.append((*splits, paths[class_node[in_leaf]], class_label[in_leaf], class_weight[in_leaf]))
 
-        rows = np.flatnonzero(is_cut[node])
-        node = node[rows]
-        node = 2 * (np.cumsum(is_cut) - 1)[node] + (bins[rows, feature[node]] > last_left[node])
-        bins, label, weight = bins[rows], label[rows], weight[rows]
+        rows = rows.in_nodes(is_cut)
+        goes_right = bins.take(rows.offset + feature[rows.node]) > last_left[rows.node]
+        rows = rows._replace(node=(2 * np.cumsum(is_cut) - 2)[rows.node] + goes_right)
         paths = (2 * paths[is_cut, None] + [0, 1]).ravel()
     return Fragment(*map(np.concatenate, zip(*levels)))
 

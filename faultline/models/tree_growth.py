@@ -222,7 +222,7 @@ def _choose_splits(blocks: DataFrame, growth: Growth, edges: Bins, trunks: Broad
                 series = run[rows] * width + feature
                 keys = (series << LABEL_BITS | bag["label"][rows]) << BIN_BITS | bag["bins"][rows, feature]
                 keys, weight, records = sum_by_key(keys, bag["weight"][rows], np.ones_like(rows))
-                run, cell = np.divmod(keys, width << LABEL_BITS + BIN_BITS)
+                run, cell = np.divmod(keys, width << (LABEL_BITS + BIN_BITS))
                 columns = [np.full(len(keys), tree, np.int32), paths[starts[run]], cell, weight, records]
                 yield pa.record_batch(columns, ["tree", "path", "cell", "weight", "records"])
 

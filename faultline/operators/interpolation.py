@@ -31,47 +31,53 @@ def interpolate_linear(
     placed = numeric.withColumn("_placed", all_present([*partition_by, *order_by]))
     cut = cut_into_ranges(placed, order_by, ["_placed", *partition_by])
 
-    # An anchor is a present value with its position in the piece.
-    anchors = {
-        f"_anchor_{index}": F.expr(f"if({name} IS NULL, NULL, named_struct('at', _position, 'value', {name}))")
-        for index, name in enumerate(quoted_all(cols))
-    }
-    rows = cut.rows.withColumn("_position", F.row_number().over(cut.within_piece).cast("bigint"))
-    rows = _with_nearest_anchors(rows.withColumns(anchors), cut, len(cols))
+    anchors = {f"_anchor_{index}": F.expr(_anchor("_position", quoted(name))) for index, name in enumerate(cols)}
+    positioned = cut.rows.withColumn("_position", F.row_number().over(cut.within_piece).cast("bigint"))
+    rows = _with_nearest_anchors(positioned.withColumns(anchors), cut, len(cols))
+    if cut.several:
+        rows = _with_anchors_from_other_pieces(rows, cut, len(cols))
 
     filled = {name: _on_the_line(name, index) for index, name in enumerate(cols)}
+    outputs = [filled[name].alias(name) if name in filled else quoted(name) for name in df.columns]
     if count_col:
         gained = (f"int({quoted(name)} IS NULL AND _left_{index} IS NOT NULL)" for index, name in enumerate(cols))
-        filled[count_col] = F.expr(f"if(_placed, {' + '.join(gained)}, 0)")
-    return rows.withColumns(filled).select(quoted_all([*df.columns, *filter(None, [count_col])]))
+        outputs.append(F.expr(f"if(_placed, {' + '.join(gained)}, 0)").alias(count_col))
+    return rows.select(outputs)
+
+
+def _anchor(position: str, value: str) -> str:
+    """SQL for a present value with its position; null for a gap."""
+    return f"if({value} IS NULL, NULL, named_struct('at', {position}, 'value', {value}))"
 
 
 def _with_nearest_anchors(rows: DataFrame, cut: Ranges, width: int) -> DataFrame:
-    """Add each column's nearest anchors ``_left_<i>`` and ``_right_<i>``, however many pieces away they lie."""
-    so_far = cut.within_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within_piece = cut.within_piece
+    """Add ``_left_<i>`` and ``_right_<i>``, each column's nearest anchors within the piece, from a single sort."""
+    in_order = cut.within_piece
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nearest = {}
     for index in range(width):
         nearest[f"_left_{index}"] = F.last(f"_anchor_{index}", ignorenulls=True).over(so_far)
-        nearest[f"_right_{index}"] = F.expr(f"lead(_anchor_{index}) IGNORE NULLS").over(within_piece)
-    rows = rows.withColumns(nearest)
-    if not cut.several:
-        return rows
-
-    # Anchors cross pieces in group-wide positions, and are shifted into those of the piece that takes them.
-    earlier, later = cut.earlier_pieces, cut.later_pieces
-    start = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0))
-    summary, carried, outside = [start.alias("_start")], [], {}
-    for index in range(width):
-        for side, edge, pieces in (("left", "max", earlier), ("right", "min", later)):
+        nearest[f"_right_{index}"] = F.expr(f"lead(_anchor_{index}) IGNORE NULLS").over(in_order)
+    return rows.withColumns(nearest)
+
+
+def _with_anchors_from_other_pieces(rows: DataFrame, cut: Ranges, width: int) -> DataFrame:
+    """Where a piece has no anchor on one side of a row, take the nearest one from however many pieces away.
+
+    Each piece offers its outermost anchors at group-wide positions, which the taking piece shifts by its own start.
+    """
+    start = F.coalesce(F.sum(F.count("*")).over(cut.earlier_pieces), F.lit(0))
+    summary, carried, completed = [start.alias("_start")], [F.col("_start")], {}
+    for side, outermost, other_pieces in (("left", "max", cut.earlier_pieces), ("right", "min", cut.later_pieces)):
+        for index in range(width):
             name, anchor = f"_{side}_{index}", f"_anchor_{index}"
-            summary.append(F.expr(f"{edge}({anchor}.at) AS {name}_at"))
-            summary.append(F.expr(f"{edge}_by({anchor}.value, {anchor}.at) AS {name}_value"))
-            offered = f"if({name}_at IS NULL, NULL, named_struct('at', _start + {name}_at, 'value', {name}_value))"
-            carried.append(F.last(F.expr(offered), ignorenulls=True).over(pieces).alias(f"{name}_outside"))
-            shifted = f"named_struct('at', {name}_outside.at - _start, 'value', {name}_outside.value)"
-            outside[name] = F.expr(f"coalesce({name}, if({name}_outside IS NULL, NULL, {shifted}))")
-    return cut.with_carry(rows, summary, [F.col("_start"), *carried]).withColumns(outside)
+            summary.append(F.expr(f"{outermost}({anchor}.at) AS {name}_at"))
+            summary.append(F.expr(f"{outermost}_by({anchor}.value, {anchor}.at) AS {name}_value"))
+            offered = F.expr(_anchor(f"_start + {name}_at", f"{name}_value"))
+            carried.append(F.last(offered, ignorenulls=True).over(other_pieces).alias(f"{name}_taken"))
+            taken = _anchor(f"{name}_taken.at - _start", f"{name}_taken.value")
+            completed[name] = F.expr(f"coalesce({name}, {taken})")
+    return cut.with_carry(rows, summary, carried).withColumns(completed)
 
 
 def _on_the_line(name: str, index: int) -> Column:

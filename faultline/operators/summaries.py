@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from faultline.sources.storage import materialize
 
 # 2**15 registers give a standard error near 0.6%.
 _SKETCH_BITS = 15
+_NAN_SPELLINGS = ["".join(letters) for letters in product("nN", "aA", "nN")]
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def missing_counts(df: DataFrame, cols: Sequence[str], nan_text: bool = False) -
     """Per column, ``n_rows`` and how many are null, NaN or infinite. With ``nan_text`` the text 'NaN' counts too."""
     n_rows, present = F.count("*"), _present_values(df, cols)
     if nan_text:
-        present = {name: F.when(F.lower(F.trim(value)) != "nan", value) for name, value in present.items()}
+        present = {name: F.when(~F.trim(value).isin(_NAN_SPELLINGS), value) for name, value in present.items()}
 
     def counts(name: str) -> dict[str, Column]:
         return {"n_rows": n_rows, "n_missing": n_rows - F.count(present[name])}

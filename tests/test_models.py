@@ -13,7 +13,7 @@ from faultline.models.store import MANIFEST, load_model, save_model
 from faultline.models.suite import TRAINERS, fit_models, predict_with_all, score_batch
 from faultline.models.svm import linear_svm
 from faultline.models.training import MAX_CLASSES, TrainingSet
-from faultline.plans import inputs, modelling, modelling_sql
+from faultline.plans import modelling, modelling_sql
 from tests.brute_force import split_rows, svm_minimum_reaches
 from tests.comparison import assert_matches_sql, assert_rows, duck, frame, session_with
 

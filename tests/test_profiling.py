@@ -14,7 +14,7 @@ from faultline.operators.interpolation import interpolate_linear
 from faultline.operators.ordering import running_totals
 from faultline.operators.outliers import box_stats, iqr_outliers
 from faultline.operators.quantiles import exact_quartiles, value_counts
-from tests.comparison import assert_rows, frame
+from tests.comparison import assert_rows, frame, session_with
 
 NAME = "x (kPa.)"
 few_examples = settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -108,6 +108,14 @@ def test_interpolation_across_ranges_agrees_with_pandas(cramped_spark, runs):
     assert got.tolist() == pytest.approx(expected.tolist(), nan_ok=True, abs=1e-6)
 
 
+def test_interpolation_is_right_when_its_windows_spill(spark):
+    session = session_with(spark)
+    session.conf.set("spark.sql.windowExec.buffer.in.memory.threshold", 10)
+    session.conf.set("spark.sql.windowExec.buffer.spill.threshold", 100)
+    df = session.range(1001).selectExpr("id", "if(id % 125 IN (0, 1, 5), 2 * id, NULL) AS x")
+    assert_rows(interpolate_linear(df, ["x"], ["id"]), [(at, 2 * at) for at in range(1001)])
+
+
 def test_running_totals_cross_ranges_and_keep_null_groups(cramped_spark):
     rows = [(group, at, at % 7) for group, size in (("hot", 300), (None, 50), ("tiny", 1)) for at in range(size)]
     expected = [

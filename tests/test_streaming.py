@@ -12,7 +12,7 @@ from faultline.sources.tables import READINGS, REQUESTS, SAMPLES
 from faultline.streaming.cleaning import CleanTableRefresher, VehicleInterpolator
 from faultline.streaming.learning import NaiveBayesUpdater, TreeRetrainer
 from faultline.streaming.monitors import MinuteMeans
-from faultline.streaming.serving import HourlyFaultCounts, VehicleStatus
+from faultline.streaming.serving import HourlyFaultCounts, RequestScorer, VehicleStatus, score_stream
 from faultline.streaming.sinks import KeyedTable
 from faultline.vehicles import FEATURES, KEYS
 from tests.awkward_tables import arrow_table, awkward_tables
@@ -108,6 +108,20 @@ def test_a_keyed_table_reads_the_same_across_snapshots_and_ignores_torn_batches(
     assert_rows(table.read(), expected.items())
 
 
+def test_a_running_scorer_answers_a_late_redelivery_only_once(spark, awkward_dir, tmp_path):
+    inbox, model_uri = tmp_path / "inbox", inputs.published_model(spark, awkward_dir, "svm")
+    inbox.mkdir()
+    for name, ids in {"a": [1, 1, 2], "b": [3], "c": [1, 4]}.items():
+        rows = [{"request_id": key, "features": [1.0] * (len(FEATURES) if key < 4 else 2)} for key in ids]
+        pq.write_table(arrow_table(REQUESTS, rows), inbox / f"{name}.parquet")
+    query = score_stream(REQUESTS.stream(spark, str(inbox), max_files=1), model_uri, str(tmp_path / "out"), "1 second")
+    query.processAllAvailable()
+    query.stop()
+    answers = RequestScorer(spark, str(tmp_path / "out"), model_uri).result()
+    expected = [(1, "ok", True), (2, "ok", True), (3, "ok", True), (4, "bad_length", False)]
+    assert_rows(answers.selectExpr("request_id", "status", "predicted_code IS NOT NULL"), expected)
+
+
 def test_the_served_tree_answers_as_the_batch_job_does(spark, fleet_dir):
     assert_rows(streams.serve_tree_stream(spark, fleet_dir), modelling.score_requests_batch(spark, fleet_dir).collect())
 
