@@ -28,6 +28,8 @@ def collect_per_class(df: DataFrame, rows_per_class: int = 1) -> list[Row]:
 class TrainingSet:
     """The labelled rows of a table whose features are all finite, kept in a reliable checkpoint.
 
+    ``id_col`` holds unique whole numbers, which break ties between equally near neighbours.
+
     Attributes:
         features: The feature columns, in model order.
         classes: The distinct labels in code-point order. A class number is a position in this list.
@@ -39,9 +41,8 @@ class TrainingSet:
     def __init__(self, df: DataFrame, features: Sequence[str], label: str, id_col: str) -> None:
         self.spark, self.features = df.sparkSession, list(features)
         usable = df.where(all_finite(features) & F.isnotnull(quoted(label)))
-        self._rows = materialize(
-            usable.select(column(id_col).alias("_id"), column(label).alias("_class"), *quoted_all(features))
-        )
+        ids, codes = column(id_col).cast("bigint"), column(label).cast("string")
+        self._rows = materialize(usable.select(ids.alias("_id"), codes.alias("_class"), *quoted_all(features)))
         sizes = sorted(collect_per_class(self._rows.groupBy("_class").count()))
         self.classes = [name for name, _ in sizes]
         self.class_sizes = [size for _, size in sizes]
@@ -58,5 +59,5 @@ class TrainingSet:
         values = self.scaler.columns() if scaled else [column(name).cast("double") for name in self.features]
         number = F.array_position(text_array(self.classes), F.col("_class")) - 1
         return self._rows.select(
-            F.col("_id").cast("bigint").alias("id"), number.cast("int").alias("label"), F.array(*values).alias("point")
+            F.col("_id").alias("id"), number.cast("int").alias("label"), F.array(*values).alias("point")
         )

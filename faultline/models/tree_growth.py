@@ -135,7 +135,13 @@ def _pack_blocks(train: TrainingSet, edges: Bins) -> DataFrame:
 
 
 class _Trunks:
-    """The splits of all trunks so far, the nodes still to be split, and the large nodes that are leaves."""
+    """The tops of all trees while they grow.
+
+    Attributes:
+        splits: Per tree, the path, feature, threshold and gain of each split so far.
+        open_nodes: The nodes still to be split, each with the sets of features it has left to try.
+        large_leaves: Per tree, the nodes that are too large for a task but can't or needn't be split.
+    """
 
     def __init__(self, growth: Growth, width: int, task_rows: int) -> None:
         self._growth, self._width, self._task_rows = growth, width, task_rows
@@ -144,6 +150,7 @@ class _Trunks:
         self.large_leaves: dict[int, set[int]] = defaultdict(set)
 
     def open_roots(self, n_rows: int) -> None:
+        """Start every tree. One whose rows fit a task has no trunk."""
         for tree in range(self._growth.trees):
             self._place(tree, ROOT, n_rows)
 
@@ -180,6 +187,7 @@ class _Trunks:
         return [(tuple(Router.of(self._fragment(t))), drawn[t], self.large_leaves[t]) for t in trees]
 
     def table(self) -> pa.Table:
+        """The trunks as rows of the fragment table."""
         return pa.concat_tables(fragment_table(tree, TRUNK, self._fragment(tree)) for tree in self.splits)
 
     def _fragment(self, tree: int) -> Fragment:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions.quoting import quoted
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 IDS_PER_BLOCK = 512
 
 
@@ -21,6 +22,13 @@ def spread_scan(scan: DataFrame, id_col: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, id_block(id_col))
 
 
+def partitions_needed(scan: DataFrame) -> int:
+    """The session's shuffle partitions, but no more than the cores or a file scan's splits can make use of."""
+    spark = scan.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions())
+    return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), useful)
+
+
 def compute_partitions(spark: SparkSession) -> int:
     """The partition count for stages bound by CPU, which Spark would merge by their small size in bytes."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), 2 * spark.sparkContext.defaultParallelism)

@@ -35,7 +35,7 @@ def describe_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of every raw text column are absent or say NaN, before anything is parsed or filled."""
-    return summaries.missing_counts(raw_readings(spark, data_dir), RAW_TEXT_COLUMNS, nan_text=True)
+    return summaries.missing_counts(READINGS.load(spark, data_dir), RAW_TEXT_COLUMNS, nan_text=True)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.models.base import PREDICTION
+from faultline.operators.partitioning import partitions_needed
 from faultline.plans.inputs import published_model, raw_readings
 from faultline.sources.csv_files import stream_lines
 from faultline.sources.replay import Replay, restore_exports
@@ -37,8 +38,9 @@ def _replay(
     spark: SparkSession, data_dir: str, table: Table, new_job: Callable[[SparkSession, str], StreamJob]
 ) -> DataFrame:
     arrivals, job = _arrivals(spark, data_dir, table), new_job(spark, scratch_folder(spark, "stream"))
+    partitions = partitions_needed(table.load(spark, data_dir))
     for _ in arrivals:
-        job.start(table.stream(spark, arrivals.inbox)).awaitTermination()
+        job.start(table.stream(spark, arrivals.inbox), partitions=partitions).awaitTermination()
     return job.result()
 
 
@@ -110,7 +112,8 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, requests = _arrivals(spark, data_dir, SAMPLES), _arrivals(spark, data_dir, REQUESTS)
     trainer = TreeRetrainer(spark, scratch_folder(spark, "trainer"))
     scorer = SwappingScorer(spark, scratch_folder(spark, "scorer"), trainer.versions.uri)
-    serving, next_requests = scorer.start(REQUESTS.stream(spark, requests.inbox), "100 milliseconds"), iter(requests)
+    incoming, next_requests = REQUESTS.stream(spark, requests.inbox), iter(requests)
+    serving = scorer.start(incoming, "100 milliseconds", partitions_needed(REQUESTS.load(spark, data_dir)))
     try:
         for _ in samples:
             trainer.start(SAMPLES.stream(spark, samples.inbox)).awaitTermination()
@@ -119,5 +122,5 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         serving.stop()
     # A poll that began just before the last files landed can report "no new data", so the rest is drained.
-    scorer.start(REQUESTS.stream(spark, requests.inbox)).awaitTermination()
+    scorer.start(incoming).awaitTermination()
     return scorer.result().select("request_id", "vehicle_id", "status", PREDICTION, "model_version")

@@ -12,7 +12,7 @@ from faultline.operators.interpolation import interpolate_linear
 from faultline.operators.joins import attach_group_stats, rows_with_keys
 from faultline.sources.storage import materialize
 from faultline.streaming.job import StreamJob
-from faultline.streaming.sinks import DELETED, BatchTable, KeyedTable, within_range_of
+from faultline.streaming.sinks import DELETED, BatchTable, KeyedTable
 from faultline.vehicles import FEATURES, KEYS, LABEL, VEHICLE_SPEC
 
 _SPEC = VEHICLE_SPEC.narrowed()
@@ -42,7 +42,9 @@ class CleanTableRefresher(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = self._parsed.append(batch, batch_id)
         grouped = new.where(all_present(KEYS))
-        same_months = self._parsed.read(before=batch_id).where(within_range_of(grouped, "period"))
+        # A vehicle-minute lies within one month, so Parquet can skip the stored files of other months.
+        first, last = grouped.agg(F.min("period"), F.max("period")).first()
+        same_months = self._parsed.read(before=batch_id).where(F.col("period").between(first, last))
         earlier = materialize(rows_with_keys(same_months, grouped, KEYS))
 
         signed = self._filled(earlier.union(new), 1).union(self._filled(earlier, -1))
