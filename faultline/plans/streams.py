@@ -112,15 +112,15 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, requests = _arrivals(spark, data_dir, SAMPLES), _arrivals(spark, data_dir, REQUESTS)
     trainer = TreeRetrainer(spark, scratch_folder(spark, "trainer"))
     scorer = SwappingScorer(spark, scratch_folder(spark, "scorer"), trainer.versions.uri)
-    incoming, next_requests = REQUESTS.stream(spark, requests.inbox), iter(requests)
-    serving = scorer.start(incoming, "100 milliseconds", partitions_needed(REQUESTS.load(spark, data_dir)))
+    partitions, request_deliveries = partitions_needed(REQUESTS.load(spark, data_dir)), iter(requests)
+    serving = scorer.start(REQUESTS.stream(spark, requests.inbox), "100 milliseconds", partitions)
     try:
         for _ in samples:
             trainer.start(SAMPLES.stream(spark, samples.inbox)).awaitTermination()
-            next(next_requests)
+            next(request_deliveries)
+            # Twice, because a poll that began just before the delivery landed can end the first wait early.
+            serving.processAllAvailable()
             serving.processAllAvailable()
     finally:
         serving.stop()
-    # A poll that began just before the last files landed can report "no new data", so the rest is drained.
-    scorer.start(incoming).awaitTermination()
     return scorer.result().select("request_id", "vehicle_id", "status", PREDICTION, "model_version")
