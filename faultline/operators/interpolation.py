@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.numbers import finite_double
-from faultline.functions.quoting import quoted, quoted_all
+from faultline.functions.quoting import quoted
 from faultline.operators.columns import all_present
 from faultline.operators.ordering import Ranges, cut_into_ranges
+from faultline.operators.partitioning import compute_partitions
 
 
 def interpolate_linear(
@@ -29,13 +30,14 @@ def interpolate_linear(
     """
     numeric = df.withColumns({name: finite_double(name) for name in cols})
     placed = numeric.withColumn("_placed", all_present([*partition_by, *order_by]))
-    cut = cut_into_ranges(placed, order_by, ["_placed", *partition_by])
+    group_cols = ["_placed", *partition_by]
+    cut = cut_into_ranges(placed, order_by, group_cols)
 
-    anchors = {f"_anchor_{index}": F.expr(_anchor("_position", quoted(name))) for index, name in enumerate(cols)}
-    positioned = cut.rows.withColumn("_position", F.row_number().over(cut.within_piece).cast("bigint"))
-    rows = _with_nearest_anchors(positioned.withColumns(anchors), cut, len(cols))
+    # The group's columns travel only inside _group, so that the summary of the pieces can reuse the rows' shuffle.
+    rows = _with_nearest_anchors(cut.rows.drop(*group_cols), cut, cols)
     if cut.several:
         rows = _with_anchors_from_other_pieces(rows, cut, len(cols))
+    rows = rows.withColumns({name: F.col(f"_group._{index}") for index, name in enumerate(group_cols)})
 
     filled = {name: _on_the_line(name, index) for index, name in enumerate(cols)}
     outputs = [filled[name].alias(name) if name in filled else quoted(name) for name in df.columns]
@@ -50,15 +52,20 @@ def _anchor(position: str, value: str) -> str:
     return f"if({value} IS NULL, NULL, named_struct('at', {position}, 'value', {value}))"
 
 
-def _with_nearest_anchors(rows: DataFrame, cut: Ranges, width: int) -> DataFrame:
-    """Add ``_left_<i>`` and ``_right_<i>``, each column's nearest anchors within the piece, from a single sort."""
+def _with_nearest_anchors(rows: DataFrame, cut: Ranges, cols: Sequence[str]) -> DataFrame:
+    """Add ``_position``, and each column's nearest anchors ``_left_<i>`` and ``_right_<i>`` within the piece."""
+    if cut.several:
+        # These windows cost far more than the rows' size suggests, so Spark must not merge their partitions.
+        rows = rows.repartition(compute_partitions(rows.sparkSession), "_range", "_group")
     in_order = cut.within_piece
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    nearest = {}
-    for index in range(width):
+    anchors, nearest = {}, {}
+    for index, name in enumerate(cols):
+        anchors[f"_anchor_{index}"] = F.expr(_anchor("_position", quoted(name)))
         nearest[f"_left_{index}"] = F.last(f"_anchor_{index}", ignorenulls=True).over(so_far)
         nearest[f"_right_{index}"] = F.expr(f"lead(_anchor_{index}) IGNORE NULLS").over(in_order)
-    return rows.withColumns(nearest)
+    positioned = rows.withColumn("_position", F.row_number().over(in_order).cast("bigint"))
+    return positioned.withColumns(anchors).withColumns(nearest)
 
 
 def _with_anchors_from_other_pieces(rows: DataFrame, cut: Ranges, width: int) -> DataFrame:

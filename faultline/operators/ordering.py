@@ -28,7 +28,7 @@ class Ranges:
     """A table cut into ranges. The part of one group that lies in one range is a piece.
 
     Attributes:
-        rows: The table with the helper columns ``_range`` and ``_group``.
+        rows: The table with the helper columns ``_range`` and ``_group``, a struct of fields ``_0``, ``_1``, ...
         order_by: The columns that order a group.
         several: Whether there is more than one range.
     """
