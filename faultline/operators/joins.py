@@ -40,6 +40,11 @@ def salts_in_use(salt: Column) -> Column:
     return F.bit_or(F.call_function("shiftleft", F.expr("1L"), salt)).alias("_salts")
 
 
+def each_salt() -> Column:
+    """A generator of the salts that a group's `salts_in_use` recorded."""
+    return F.expr(f"explode(filter(sequence(0, {SALTS - 1}), bit -> getbit(_salts, bit) = 1))")
+
+
 def _aliased_keys(right: DataFrame, keys: Sequence[str], match_null_keys: bool) -> tuple[DataFrame, list[str], str]:
     """The right side with its keys renamed, their new names, and the condition that equates both sides."""
     aliases = [f"_key_{index}" for index in range(len(keys))]
@@ -56,8 +61,7 @@ def salted_join(
     A group is copied once per salt that its rows really have: an ordinary group once or twice, a hot one
     `SALTS` times. Both sides are plain shuffles, so adaptive execution can split a salt that is still large.
     """
-    each_salt = F.expr(f"explode(filter(sequence(0, {SALTS - 1}), bit -> getbit(_salts, bit) = 1))")
-    copies = groups.withColumn("_copy_salt", each_salt).drop("_salts")
+    copies = groups.withColumn("_copy_salt", each_salt()).drop("_salts")
     copies, aliases, same_keys = _aliased_keys(copies, keys, match_null_keys)
     left = rows.withColumn("_salt", salt).withColumn("_slot", F.xxhash64("_salt", *quoted_all(keys)))
     right = copies.withColumn("_copy_slot", F.xxhash64("_copy_salt", *aliases))

@@ -42,6 +42,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return uri
 
 
+def qualified(spark: SparkSession, uri: str) -> str:
+    """The location as a full URI, so that libraries other than Spark take it to mean the same file system."""
+    files, path = _locate(spark, uri)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, uri: str) -> None:
     """Create a folder and its parents unless they exist."""
     files, path = _locate(spark, uri)
