@@ -22,11 +22,17 @@ class Limit:
 # A lookup table is measured before it is broadcast. A larger one is joined under a salt instead.
 BROADCAST_BYTES = Limit("spark.faultline.broadcastBytes", 32 << 20)
 
-# Likewise for fitted trees. Rows are shuffled to the subtrees of a larger model.
+# Likewise for fitted trees. A larger forest votes in groups, and rows are shuffled to the subtrees of a larger tree.
 MODEL_BYTES = Limit("spark.faultline.modelBytes", 256 << 20)
 
+# The tops of the trees that grow together, which are broadcast. Beyond it their subtrees get more rows instead.
+TRUNK_BYTES = Limit("spark.faultline.trunkBytes", 256 << 20)
+
 # A table with more rows is cut into ranges before any window runs over it.
 WINDOW_ROWS = Limit("spark.faultline.windowRows", 25_000)
 
 # The rows that one NumPy task may hold: those of one subtree, or the targets of one neighbour search.
 TASK_ROWS = Limit("spark.faultline.taskRows", 200_000)
+
+# The partitions of a streaming job's tables that are looked up by key. A job keeps the count it was started with.
+KEY_BUCKETS = Limit("spark.faultline.keyBuckets", 16)

@@ -25,3 +25,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("faultline").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_like(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A separate session with the same settings but these, so that other users of ``spark`` notice nothing."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if initial.get(name) != value:
+            session.conf.set(name, value)
+    return session

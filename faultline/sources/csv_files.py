@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from faultline.sources.arrivals import arriving_files
+
 # Standard quote doubling, ordinary backslashes and untrimmed text, so that values survive a round trip.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A line ends with LF or CR LF. A lone CR, which adapter dumps are full of, belongs to its line.
@@ -36,8 +38,7 @@ def read_lines(spark: SparkSession, uri: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, uri: str, max_files: int | None = None) -> DataFrame:
     """`read_lines` for files as they land. A file always lies whole in one batch."""
-    reader = spark.readStream.options(**_LINE_OPTIONS)
-    return _with_origin((reader.option("maxFilesPerTrigger", max_files) if max_files else reader).text(uri))
+    return _with_origin(arriving_files(spark, max_files).options(**_LINE_OPTIONS).text(uri))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -35,6 +35,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """Materialize the small result of a large shuffle, and let Spark release that shuffle's files at once."""
+    result = materialize(df)
+    df.rdd.cleanShuffleDependencies(blocking=True)
+    return result
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder under the shared root."""
     uri = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -67,6 +74,12 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return files.exists(path)
 
 
+def names_in(spark: SparkSession, uri: str) -> list[str]:
+    """The names of the files and folders directly under a folder."""
+    files, path = _locate(spark, uri)
+    return [status.getPath().getName() for status in files.listStatus(path)]
+
+
 def folders_holding(spark: SparkSession, uri: str, marker: str) -> list[str]:
     """The names of the folders directly under ``uri`` that contain a file called ``marker``."""
     files, pattern = _locate(spark, f"{uri}/*/{marker}")

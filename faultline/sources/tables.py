@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.concurrency import run_together
+from faultline.sources.arrivals import arriving_files
 from faultline.vehicles import FEATURES, LABEL, RAW_TEXT_COLUMNS, WHOLE_FEATURES
 
 
@@ -29,8 +30,7 @@ class Table:
 
     def stream(self, spark: SparkSession, uri: str, max_files: int | None = None) -> DataFrame:
         """Read Parquet files of this layout as they land under a folder, at most ``max_files`` per batch."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(uri)
+        return arriving_files(spark, max_files).schema(self.schema).parquet(uri)
 
 
 _TEXT_FIELDS = ", ".join(f"{name} string" for name in RAW_TEXT_COLUMNS)
@@ -57,9 +57,9 @@ PREDICTION_LOG = Table(
 )
 
 
-def write_table(df: DataFrame, uri: str) -> DataFrame:
+def write_table(df: DataFrame, uri: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table over any earlier one, and return what it now holds."""
-    df.write.parquet(uri, mode="overwrite")
+    df.write.option("partitionOverwriteMode", "static").parquet(uri, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(uri)
 
 
