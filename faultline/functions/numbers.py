@@ -32,7 +32,7 @@ def parsed_numbers(names: Sequence[str]) -> Column:
     One lambda serves all columns. A copy of it per column generates a method too large to be compiled well.
     """
     number = f"if(text RLIKE {_PLAIN_NUMBER}, double(text) + 0D, {_unusual_number('text')})"
-    return F.expr(f"transform(array({', '.join(f'string({quoted(name)})' for name in names)}), text -> {number})")
+    return F.expr(f"transform({_texts(names)}, text -> {number})")
 
 
 def holds_number(name: str) -> Column:
@@ -41,11 +41,14 @@ def holds_number(name: str) -> Column:
     return F.expr(f"if({text} RLIKE {_PLAIN_NUMBER}, true, {_unusual_number(text)} IS NOT NULL)")
 
 
-def parse_unrounded(name: str, limit: float = 1e15) -> Column:
-    """The number a text column holds, at full precision, if it is below ``limit`` in size."""
-    text = quoted(name)
-    number = f"CASE WHEN {text} RLIKE {_ANY_NUMBER} THEN double({text}) END"
-    return F.expr(f"CASE WHEN abs({number}) < {limit:e} THEN double({text}) END")
+def unrounded_numbers(names: Sequence[str], limit: float = 1e15) -> Column:
+    """An array of the numbers that text columns hold, at full precision, or null unless below ``limit`` in size."""
+    numbers = f"transform({_texts(names)}, text -> CASE WHEN text RLIKE {_ANY_NUMBER} THEN double(text) END)"
+    return F.expr(f"transform({numbers}, number -> CASE WHEN abs(number) < {limit:e} THEN number END)")
+
+
+def _texts(names: Sequence[str]) -> str:
+    return f"array({', '.join(f'string({quoted(name)})' for name in names)})"
 
 
 def _is_finite(name: str) -> str:

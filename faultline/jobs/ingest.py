@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.operators.csv_exports import parse_exports
+from faultline.operators.csv_exports import parse_exports, readings_of
 from faultline.sources.csv_files import read_lines
-from faultline.sources.tables import write_tables
+from faultline.sources.tables import write_table
 from faultline.vehicles import CSV_HEADERS
 
 
 def ingest_exports(spark: SparkSession, input_uri: str, output_uri: str) -> DataFrame:
-    """Read a folder of header CSV files, replace ``readings`` and ``quarantine``, and return the readings."""
-    readings, quarantined = parse_exports(read_lines(spark, input_uri), CSV_HEADERS)
-    return write_tables(output_uri, readings=readings, quarantine=quarantined)["readings"]
+    """Read a folder of header CSV files, replace the table ``ingested``, and return its readings.
+
+    One write gives both of its partitions, ``outcome=reading`` and ``outcome=quarantined``.
+    """
+    parsed = parse_exports(read_lines(spark, input_uri), CSV_HEADERS)
+    return readings_of(write_table(parsed, f"{output_uri}/ingested", partition_by="outcome"))

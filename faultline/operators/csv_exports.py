@@ -16,18 +16,25 @@ from faultline.operators.joins import attach_group_stats
 from faultline.operators.ordering import running_totals
 from faultline.sources.storage import materialize
 
-ORIGIN_SCHEMA = "file_id bigint, source_file string, split_start bigint, line_order bigint"
-QUARANTINE_SCHEMA = "file_id bigint, source_file string, reason string, missing_columns string, line_text string"
+READING, QUARANTINED = "reading", "quarantined"
+PARSED_SCHEMA = (
+    "outcome string, file_id bigint, source_file string, split_start bigint, line_order bigint, "
+    "reason string, missing_columns string, line_text string"
+)
+_REFUSAL = """CASE WHEN header_ok THEN 'bad_quotes'
+    WHEN header_width = 0 THEN 'header_has_bad_quotes'
+    WHEN missing_columns != '' THEN 'header_lacks_columns'
+    ELSE 'header_repeats_columns' END"""
 _SPLIT_KEYS = ["file_id", "source_file", "split_start"]
 
 
-def file_layouts(lines: DataFrame, file_col: str, position_col: str, headers: Mapping[str, str]) -> DataFrame:
+def file_layouts(lines: DataFrame, file_cols: list[str], position_col: str, headers: Mapping[str, str]) -> DataFrame:
     """One row per file: its first line, whether that is a usable header, and where each needed field is."""
     header = F.col("header")
     fields = F.when(well_quoted(header), split_fields(ascii_upper(header))).otherwise(text_array([]))
-    first_lines = lines.groupBy(file_col).agg(F.min_by("line_text", position_col).alias("header"))
+    first_lines = lines.groupBy(file_cols).agg(F.min_by("line_text", position_col).alias("header"))
     return first_lines.withColumns({"names": fields, "needed": text_array(headers.values())}).selectExpr(
-        file_col,
+        *file_cols,
         "header",
         "size(names) AS header_width",
         "forall(needed, wanted -> size(filter(names, name -> name = wanted)) = 1) AS header_ok",
@@ -49,7 +56,7 @@ def _classify(lines: DataFrame, layouts: DataFrame, file_col: str) -> DataFrame:
 
 def validate_files(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Per ``file_id`` of an archive of numbered lines: the header's verdict and the lines of each shape."""
-    lines = _classify(lines, file_layouts(lines, "file_id", "line_no", headers), "file_id")
+    lines = _classify(lines, file_layouts(lines, ["file_id"], "line_no", headers), "file_id")
     surplus = F.when(F.col("kind") == "data", F.size(split_fields(F.col("line_text"))) - F.col("header_width"))
     return (
         lines.withColumn("surplus", surplus)
@@ -64,27 +71,49 @@ def validate_files(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     )
 
 
-def parse_exports(lines: DataFrame, headers: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
-    """Split the lines that `read_lines` gives into readings and quarantined lines, without shuffling them.
+def parse_exports(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Give each line of `read_lines` an ``outcome``, in `PARSED_SCHEMA` followed by the needed columns.
 
-    Readings hold `ORIGIN_SCHEMA` and the needed columns as untrimmed text, null where empty or absent.
-    The quarantine holds every line of a file whose header is unusable and every badly quoted line, with
-    its ``reason``. Blank lines and repeated headers are in neither.
+    The lines are read once for the headers and once for the result, and are not shuffled. A reading has the needed
+    columns as untrimmed text, null where empty or absent. Quarantined, with a ``reason``, are all badly quoted
+    lines and the data lines of a file whose header is unusable. Such a header is itself listed once, also if several
+    files of one ``file_id`` start with it. Blank lines and repeated headers are left out.
     """
     ordered = lines.withColumn("line_order", F.monotonically_increasing_id())
-    layouts = file_layouts(ordered.where("split_start = 0"), "source_file", "line_order", headers)
-    classified = _classify(ordered, layouts, "source_file")
-
-    usable = classified.where("header_ok AND kind = 'data'").withColumn("fields", split_fields(F.col("line_text")))
-    values = (f"nullif(get(fields, positions[{index}]), '') AS {quoted(name)}" for index, name in enumerate(headers))
-    readings = usable.selectExpr(*_SPLIT_KEYS, "line_order", *values)
-
-    reason = """CASE WHEN header_ok THEN 'bad_quotes'
-        WHEN header_width = 0 THEN 'header_has_bad_quotes'
-        WHEN missing_columns != '' THEN 'header_lacks_columns'
-        ELSE 'header_repeats_columns' END AS reason"""
-    refused = classified.where("NOT header_ok OR kind = 'bad_quotes'")
-    return readings, refused.selectExpr("file_id", "source_file", reason, "missing_columns", "line_text")
+    first_splits = ordered.where("split_start = 0")
+    layouts = materialize(file_layouts(first_splits, ["file_id", "source_file"], "line_order", headers))
+    refusal = {"reason": _REFUSAL, "missing_columns": "missing_columns", "line_text": "line_text"}
+    parsed = (
+        _classify(ordered, layouts.drop("file_id"), "source_file")
+        .where("kind != 'skipped'")
+        .withColumn("usable", F.expr("header_ok AND kind = 'data'"))
+        .withColumn("fields", F.when(F.col("usable"), split_fields(F.col("line_text"))))
+        .selectExpr(
+            f"if(usable, '{READING}', '{QUARANTINED}') AS outcome",
+            *_SPLIT_KEYS,
+            "line_order",
+            *(f"if(usable, NULL, {value}) AS {name}" for name, value in refusal.items()),
+            *(f"nullif(get(fields, positions[{index}]), '') AS {quoted(name)}" for index, name in enumerate(headers)),
+        )
+    )
+    refused_headers = (
+        layouts.where("NOT header_ok")
+        .withColumns({"export": F.expr("if(file_id IS NULL, source_file, '')"), "reason": F.expr(_REFUSAL)})
+        .groupBy("file_id", "export", "reason", "missing_columns", F.col("header").alias("line_text"))
+        .agg(F.min("source_file").alias("source_file"), F.lit(QUARANTINED).alias("outcome"))
+    )
+    return parsed.unionByName(refused_headers.drop("export"), allowMissingColumns=True)
+
+
+def readings_of(parsed: DataFrame) -> DataFrame:
+    """The readings among `parse_exports`' rows, with the file, split and order they came from."""
+    return parsed.where(F.col("outcome") == READING).drop("outcome", "reason", "missing_columns", "line_text")
+
+
+def quarantine_of(parsed: DataFrame) -> DataFrame:
+    """The lines among `parse_exports`' rows that were set aside."""
+    refused = parsed.where(F.col("outcome") == QUARANTINED)
+    return refused.select("file_id", "source_file", "reason", "missing_columns", "line_text")
 
 
 def number_readings(readings: DataFrame, id_col: str) -> DataFrame:

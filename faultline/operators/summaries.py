@@ -8,10 +8,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.functions.numbers import finite, holds_number, parse_unrounded
+from faultline.functions.numbers import finite, holds_number, unrounded_numbers
 from faultline.functions.quoting import column, quoted, quoted_all
 from faultline.operators.columns import strip_percent
-from faultline.operators.reshape import aggregate_columns, stack_columns, with_every_name
+from faultline.operators.reshape import aggregate_columns, stack_columns
 from faultline.sources.storage import materialize
 
 # 2**15 registers give a standard error near 0.6%.
@@ -73,22 +73,23 @@ def _present_values(df: DataFrame, cols: Sequence[str]) -> dict[str, Column]:
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: type, count, the mean and sample deviation of its numbers, and its extremes as text.
 
-    Sensor columns repeat a few texts very often, so texts are counted first and each is parsed once.
+    All of it is aggregated map-side, so each task shuffles a single row.
     """
-    texts = materialize(_text_counts(df, cols).withColumn("number", parse_unrounded("text")))
-    numeric = "if(number IS NULL, 0, n_rows)"
-    overview = texts.groupBy("column_name").agg(
-        F.sum("n_rows").alias("n"),
-        F.expr(f"sum({numeric}) AS n_numeric"),
-        F.expr(f"if(min(number) = max(number), min(number), try_divide(sum(n_rows * number), sum({numeric}))) AS mean"),
-        F.min("text").alias("min_text"),
-        F.max("text").alias("max_text"),
-    )
-    deviation = F.expr("sqrt(try_divide(sum(n_rows * pow(number - mean, 2)), n_numeric - 1)) AS stddev")
-    described = texts.join(F.broadcast(overview), "column_name").groupBy(overview.columns).agg(deviation)
-    types = F.create_map(*(F.lit(part) for name, kind in df.dtypes if name in cols for part in (name, kind)))
-    typed = with_every_name(described, "column_name", cols).withColumn("data_type", types[F.col("column_name")])
-    return typed.select("column_name", "data_type", "n", "n_numeric", "mean", "stddev", "min_text", "max_text")
+    types = dict(df.dtypes)
+
+    def description(name: str) -> dict[str, Column]:
+        text, number = f"string({quoted(name)})", f"_numbers[{cols.index(name)}]"
+        figures = {
+            "n": f"count({text})",
+            "n_numeric": f"count({number})",
+            "mean": f"avg({number})",
+            "stddev": f"stddev_samp({number})",
+            "min_text": f"min({text})",
+            "max_text": f"max({text})",
+        }
+        return {"data_type": F.lit(types[name]), **{field: F.expr(sql) for field, sql in figures.items()}}
+
+    return aggregate_columns(df.withColumn("_numbers", unrounded_numbers(cols)), cols, description)
 
 
 def approx_cardinality(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -107,7 +108,9 @@ def commonest_unparsable(df: DataFrame, cols: Sequence[str], percent: Sequence[s
     """Each measure's ``top`` most frequent texts that hold no number, and its total of such texts."""
     text = F.col("text")
     bare = F.when(F.col("column_name").isin(list(percent)), F.replace(text, F.lit("%"))).otherwise(text)
-    counts = materialize(_text_counts(df, cols)).withColumn("bare", bare).where(~holds_number("bare"))
+    texts = stack_columns(df, [], cols, "column_name", lambda name: {"text": F.expr(f"string({quoted(name)})")})
+    unparsable = texts.withColumn("bare", bare).where(text.isNotNull() & ~holds_number("bare"))
+    counts = materialize(unparsable.groupBy("column_name", "text").agg(F.count("*").alias("n_rows")))
     # Spark keeps only the top rows of each partition before it shuffles for this window.
     place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "text"))
     totals = counts.groupBy("column_name").agg(F.sum("n_rows").alias("n_unparsable"))
@@ -119,11 +122,6 @@ def commonest_unparsable(df: DataFrame, cols: Sequence[str], percent: Sequence[s
     )
 
 
-def _text_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    texts = stack_columns(df, [], cols, "column_name", lambda name: {"text": F.expr(f"string({quoted(name)})")})
-    return texts.where("text IS NOT NULL").groupBy("column_name", "text").agg(F.count("*").alias("n_rows"))
-
-
 def sensor_coverage(
     df: DataFrame, cols: Sequence[str], percent: Sequence[str], by: Sequence[str], unit: str
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from faultline.jobs.clean import export_clean_csv
 from faultline.jobs.diagnose import diagnose_faults
 from faultline.jobs.ingest import ingest_exports
-from faultline.operators.csv_exports import parse_exports, validate_files
+from faultline.operators.csv_exports import parse_exports, quarantine_of, validate_files
 from faultline.plans.inputs import export_folder
 from faultline.sources.csv_files import read_lines
 from faultline.sources.storage import scratch_folder
@@ -28,8 +28,8 @@ def ingest_readings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that ingestion sets aside, each with its reason, so that the logger at fault can be found."""
-    _, quarantined = parse_exports(read_lines(spark, export_folder(spark, data_dir)), CSV_HEADERS)
-    return quarantined.drop("source_file")
+    parsed = parse_exports(read_lines(spark, export_folder(spark, data_dir)), CSV_HEADERS)
+    return quarantine_of(parsed).drop("source_file")
 
 
 def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ SELECT file_id,
     CASE WHEN header_ok THEN 'bad_quotes' WHEN names = [] THEN 'header_has_bad_quotes'
         WHEN missing_columns = '' THEN 'header_repeats_columns' ELSE 'header_lacks_columns' END AS reason,
     missing_columns, line_text
-FROM export_rows WHERE NOT header_ok OR kind = 'bad_quotes'
+FROM export_rows WHERE kind = 'bad_quotes' OR NOT header_ok AND kind != 'skipped'
 """
 
 CLEAN_EXPORT = f"""WITH {EXPORTS}, {cleaning_steps("ingested")}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.operators.csv_exports import ORIGIN_SCHEMA, QUARANTINE_SCHEMA, parse_exports
+from faultline.operators.csv_exports import PARSED_SCHEMA, parse_exports, quarantine_of, readings_of
 from faultline.streaming.job import StreamJob
 from faultline.streaming.sinks import BatchTable
 from faultline.vehicles import CSV_HEADERS
@@ -16,13 +16,14 @@ class ExportLoader(StreamJob):
     def __init__(self, spark: SparkSession, output_uri: str) -> None:
         super().__init__(spark, output_uri)
         fields = ", ".join(f"{name} string" for name in CSV_HEADERS)
-        self.readings = BatchTable(spark, f"{output_uri}/readings", f"{ORIGIN_SCHEMA}, {fields}")
-        self.quarantine = BatchTable(spark, f"{output_uri}/quarantine", QUARANTINE_SCHEMA)
+        self._ingested = BatchTable(spark, f"{output_uri}/ingested", f"{PARSED_SCHEMA}, {fields}")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        readings, quarantined = parse_exports(batch, CSV_HEADERS)
-        self.quarantine.append(quarantined, batch_id)
-        self.readings.append(readings, batch_id)
+        self._ingested.append(parse_exports(batch, CSV_HEADERS), batch_id)
 
     def result(self) -> DataFrame:
-        return self.readings.read()
+        return readings_of(self._ingested.read())
+
+    def quarantine(self) -> DataFrame:
+        """The lines that were set aside so far, each with its reason."""
+        return quarantine_of(self._ingested.read())
