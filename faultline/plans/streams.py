@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.models.base import PREDICTION
-from faultline.operators.partitioning import partitions_needed
+from faultline.operators.partitioning import SHUFFLE_PARTITIONS, partitions_needed
 from faultline.plans.inputs import published_model, raw_readings
+from faultline.session import session_like
 from faultline.sources.csv_files import stream_lines
 from faultline.sources.replay import Replay, restore_exports
 from faultline.sources.storage import scratch_folder
@@ -34,13 +35,18 @@ def _arrivals(spark: SparkSession, data_dir: str, table: Table) -> Replay:
     return Replay(rows, table.arrival_col, DELIVERIES)
 
 
+def _session_for(spark: SparkSession, data_dir: str, table: Table) -> SparkSession:
+    """A stream's state keeps its first partition count for good, and Spark can't merge partitions that stay small."""
+    return session_like(spark, {SHUFFLE_PARTITIONS: partitions_needed(table.load(spark, data_dir))})
+
+
 def _replay(
     spark: SparkSession, data_dir: str, table: Table, new_job: Callable[[SparkSession, str], StreamJob]
 ) -> DataFrame:
     arrivals, job = _arrivals(spark, data_dir, table), new_job(spark, scratch_folder(spark, "stream"))
-    partitions = partitions_needed(table.load(spark, data_dir))
+    session = _session_for(spark, data_dir, table)
     for _ in arrivals:
-        job.start(table.stream(spark, arrivals.inbox), partitions=partitions).awaitTermination()
+        job.start(table.stream(session, arrivals.inbox)).awaitTermination()
     return job.result()
 
 
@@ -108,12 +114,15 @@ def stream_hourly_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request's diagnosis and ``model_version``, from a scorer that runs on while the tree is retrained."""
+    """Every request's diagnosis and ``model_version``, from a scorer that runs on while the tree is retrained.
+
+    If no sample was ever fit to train on, the requests are still waiting and have neither a code nor a version.
+    """
     samples, requests = _arrivals(spark, data_dir, SAMPLES), _arrivals(spark, data_dir, REQUESTS)
     trainer = TreeRetrainer(spark, scratch_folder(spark, "trainer"))
     scorer = SwappingScorer(spark, scratch_folder(spark, "scorer"), trainer.versions.uri)
-    partitions, request_deliveries = partitions_needed(REQUESTS.load(spark, data_dir)), iter(requests)
-    serving = scorer.start(REQUESTS.stream(spark, requests.inbox), "100 milliseconds", partitions)
+    session, request_deliveries = _session_for(spark, data_dir, REQUESTS), iter(requests)
+    serving = scorer.start(REQUESTS.stream(session, requests.inbox), "100 milliseconds")
     try:
         for _ in samples:
             trainer.start(SAMPLES.stream(spark, samples.inbox)).awaitTermination()
@@ -123,4 +132,5 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
             serving.processAllAvailable()
     finally:
         serving.stop()
-    return scorer.result().select("request_id", "vehicle_id", "status", PREDICTION, "model_version")
+    answers = scorer.result().unionByName(scorer.waiting(), allowMissingColumns=True)
+    return answers.select("request_id", "vehicle_id", "status", PREDICTION, "model_version")

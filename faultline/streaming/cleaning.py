@@ -12,7 +12,7 @@ from faultline.operators.interpolation import interpolate_linear
 from faultline.operators.joins import attach_group_stats, rows_with_keys
 from faultline.sources.storage import materialize
 from faultline.streaming.job import StreamJob
-from faultline.streaming.sinks import DELETED, BatchTable, KeyedTable
+from faultline.streaming.sinks import DELETED, BatchTable, Buckets, KeyedTable
 from faultline.vehicles import FEATURES, KEYS, LABEL, VEHICLE_SPEC
 
 _SPEC = VEHICLE_SPEC.narrowed()
@@ -24,35 +24,35 @@ class CleanTableRefresher(StreamJob):
 
     A batch refills only the vehicle-minutes it touches. The difference between their old and new filled rows
     updates ``members``, the complete readings before deduplication, and only the feature combinations in that
-    difference choose their lowest id again.
+    difference choose their lowest id again. Of the history it reads only its own months, and of ``members`` only
+    the buckets of those combinations.
     """
 
     def __init__(self, spark: SparkSession, output_uri: str) -> None:
         super().__init__(spark, output_uri)
         fields = [*(f"{name} string" for name in (*KEYS, LABEL)), *(f"{name} double" for name in _SPEC.measures)]
         clean_schema = f"row_id bigint, {_FEATURE_FIELDS}, {LABEL} string"
-        self._parsed = BatchTable(spark, f"{output_uri}/parsed", f"row_id bigint, period string, {', '.join(fields)}")
-        self._members = KeyedTable(spark, f"{output_uri}/members", clean_schema, ["row_id", *_SPEC.signature])
+        months, combinations = Buckets.by_period("obs_year, obs_month"), Buckets.by_key(spark, _SPEC.signature)
+        self._parsed = BatchTable(spark, f"{output_uri}/parsed", f"row_id bigint, {', '.join(fields)}", months)
+        self._members = KeyedTable(
+            spark, f"{output_uri}/members", clean_schema, ["row_id", *_SPEC.signature], combinations
+        )
         self.clean = KeyedTable(spark, f"{output_uri}/clean", clean_schema, _SPEC.signature)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        period = F.expr("concat(trim(obs_year), '-', lpad(trim(obs_month), 2, '0'))")
-        return parse_telemetry(stream.select("row_id", *_SPEC.needed_columns), _SPEC).withColumn("period", period)
+        return parse_telemetry(stream.select("row_id", *_SPEC.needed_columns), _SPEC)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = self._parsed.append(batch, batch_id)
         grouped = new.where(all_present(KEYS))
-        # A vehicle-minute lies within one month, so Parquet can skip the stored files of other months.
-        first, last = grouped.agg(F.min("period"), F.max("period")).first()
-        same_months = self._parsed.read(before=batch_id).where(F.col("period").between(first, last))
-        earlier = materialize(rows_with_keys(same_months, grouped, KEYS))
+        earlier = materialize(rows_with_keys(self._parsed.read(batch_id, near=grouped), grouped, KEYS))
 
         signed = self._filled(earlier.union(new), 1).union(self._filled(earlier, -1))
         balance = signed.groupBy("row_id", *_SPEC.signature).agg(F.sum("sign").alias("sign")).where("sign != 0")
         moved = self._members.upsert(balance.withColumn(DELETED, F.expr("sign < 0")), batch_id)
 
         # A combination whose last member has left keeps only its blank row, and is deleted.
-        members = self._members.read(batch_id + 1, only=lambda rows: rows_with_keys(rows, moved, _SPEC.signature))
+        members = self._members.matching(moved, _SPEC.signature, before=batch_id + 1)
         blanks = moved.where(DELETED).select(*_SPEC.signature)
         winners = dedupe(members.unionByName(blanks, allowMissingColumns=True), _SPEC.signature, "row_id")
         self.clean.upsert(winners.withColumn(DELETED, F.isnull("row_id")), batch_id)
@@ -70,14 +70,15 @@ class VehicleInterpolator(StreamJob):
     """Fills each vehicle's gaps as samples arrive, and revises the fills around a sample that comes late.
 
     A sample that has every sensor its vehicle has ever reported shields all that lies beyond it. Only the
-    stretch between the nearest such samples around a batch's new ones is interpolated again.
+    stretch between the nearest such samples around a batch's new ones is interpolated again, and only the buckets of
+    the batch's vehicles are read to find it.
     """
 
     def __init__(self, spark: SparkSession, output_uri: str) -> None:
         super().__init__(spark, output_uri)
         common = f"sample_id bigint, vehicle_id string, {_FEATURE_FIELDS}"
         received = f"{common}, taken_at timestamp_ntz, sensors int, batch bigint"
-        self._samples = BatchTable(spark, f"{output_uri}/samples", received)
+        self._samples = BatchTable(spark, f"{output_uri}/samples", received, Buckets.by_key(spark, ["vehicle_id"]))
         self.filled = KeyedTable(spark, f"{output_uri}/filled", f"{common}, n_filled int", ["sample_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ class VehicleInterpolator(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = self._samples.append(batch.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
         placed = all_present(["vehicle_id", "taken_at"])
-        history = self._samples.read(before=batch_id + 1).where(placed)
+        history = self._samples.read(batch_id + 1, near=new.where(placed)).where(placed)
         rows = materialize(self._affected_stretches(history, new.where(placed)).union(new.where(~placed)))
         filled = interpolate_linear(rows, FEATURES, ["taken_at", "sample_id"], ["vehicle_id"], "n_filled")
         self.filled.upsert(filled.where(f"batch = {batch_id} OR n_filled > 0"), batch_id)

@@ -8,8 +8,6 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from faultline.operators.partitioning import SHUFFLE_PARTITIONS
-
 
 class StreamJob(ABC):
     """A job that folds micro-batches into tables under ``output_uri``.
@@ -23,26 +21,16 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_uri: str) -> None:
         self.spark, self.output_uri = spark, output_uri
 
-    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or with an interval such as ``'10 seconds'`` keep running.
-
-        ``partitions`` replaces the session's shuffle partitions for this job. A stream's state keeps the count
-        of its first start for good, and Spark can't merge its partitions when they turn out small.
-        """
-        writer = (
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Process what has arrived and stop, or with an interval such as ``'10 seconds'`` keep running."""
+        return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_uri}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self.apply_batch)
+            .start()
         )
-        settings = stream.sparkSession.conf
-        usual = settings.get(SHUFFLE_PARTITIONS)
-        settings.set(SHUFFLE_PARTITIONS, partitions or usual)
-        try:
-            return writer.start()
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, usual)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations, such as stateful aggregates, whose output makes the batches."""

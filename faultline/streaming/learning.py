@@ -10,13 +10,13 @@ from faultline.jobs.train import hold_out
 from faultline.models.base import Classifier
 from faultline.models.naive_bayes import NaiveBayesModel, class_moments, smoothed_parameters
 from faultline.models.store import ModelVersions
-from faultline.models.training import TrainingSet, collect_per_class
+from faultline.models.training import TrainingSet
 from faultline.models.trees import decision_tree
 from faultline.operators.reshape import melt
 from faultline.operators.scaling import RobustScaler
 from faultline.sources.tables import SAMPLES
 from faultline.streaming.job import StreamJob
-from faultline.streaming.serving import DIAGNOSIS_SCHEMA, first_deliveries
+from faultline.streaming.serving import DIAGNOSIS_SCHEMA, REQUEST_SCHEMA, first_deliveries
 from faultline.streaming.sinks import BatchTable
 from faultline.vehicles import FEATURES, LABEL
 
@@ -38,33 +38,33 @@ class NaiveBayesUpdater(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         parameters = self._parameters.append(smoothed_parameters(batch, LABEL), batch_id)
         unscaled = RobustScaler(FEATURES, [0.0] * len(FEATURES), [1.0] * len(FEATURES))
-        model = NaiveBayesModel.from_rows(collect_per_class(parameters, len(FEATURES)), unscaled, LABEL)
-        self.versions.publish(model, batch_id)
+        model = NaiveBayesModel.from_rows(parameters.collect(), unscaled, LABEL)
+        if model.classes:
+            self.versions.publish(model, batch_id)
 
     def result(self) -> DataFrame:
-        return self._parameters.read_batches(self._parameters.batches()[-1:])
+        return self._parameters.read_batches([self._parameters.last_batch()])
 
 
 class TreeRetrainer(StreamJob):
-    """Collects the training rows among arriving samples, and publishes a new tree when they have grown enough.
+    """Collects the training rows among arriving samples, and publishes a new tree after each batch that has any.
 
-    Waiting for a share ``min_growth`` of new rows keeps the total cost of all fits linear in the data.
+    The newest version thus always covers every row received, and none is empty. Each fit reads all rows so far, so
+    the interval between batches decides what the job costs.
     """
 
-    def __init__(self, spark: SparkSession, output_uri: str, min_growth: float = 0.1) -> None:
+    def __init__(self, spark: SparkSession, output_uri: str) -> None:
         super().__init__(spark, output_uri)
         self._rows = BatchTable(spark, f"{output_uri}/training_rows", SAMPLES.schema)
-        self._min_growth = min_growth
         self.versions = ModelVersions(spark, f"{output_uri}/versions")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return hold_out(stream, "sample_id")[0]
+        return hold_out(stream.where(F.col(LABEL).isNotNull()), "sample_id")[0]
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._rows.append(batch, batch_id)
-        rows, latest = self._rows.read(before=batch_id + 1), self.versions.latest()
-        if latest is None or rows.count() > (1 + self._min_growth) * self._rows.read(before=latest + 1).count():
-            self.versions.publish(decision_tree(TrainingSet(rows, FEATURES, LABEL, "sample_id")), batch_id)
+        if not self._rows.append(batch, batch_id).isEmpty():
+            train = TrainingSet(self._rows.read(before=batch_id + 1), FEATURES, LABEL, "sample_id")
+            self.versions.publish(decision_tree(train), batch_id)
 
     def result(self) -> DataFrame:
         return self._rows.read()
@@ -73,26 +73,37 @@ class TreeRetrainer(StreamJob):
 class SwappingScorer(StreamJob):
     """Diagnoses each request once with the newest published model, switching versions between batches.
 
-    If no version exists yet the batch fails uncommitted, so its requests are answered after a restart.
+    Requests that come before any model wait in the table ``pending``. A publication starts a batch of its own, so
+    the first version answers them even if no further request arrives.
     """
 
     def __init__(self, spark: SparkSession, output_uri: str, versions_uri: str) -> None:
         super().__init__(spark, output_uri)
         self._versions = ModelVersions(spark, versions_uri)
         self._loaded: tuple[int, Classifier] | None = None
+        features = ", ".join(f"{name} double" for name in FEATURES)
+        self._pending = BatchTable(spark, f"{output_uri}/pending", f"{REQUEST_SCHEMA}, {features}")
         self.diagnoses = BatchTable(spark, f"{output_uri}/diagnoses", f"{DIAGNOSIS_SCHEMA}, model_version bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream)
+        wake_ups = self._versions.announcements(stream.sparkSession).where(F.lit(False)).select()
+        return first_deliveries(stream.unionByName(wake_ups, allowMissingColumns=True))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = self._versions.latest()
         if version is None:
-            raise FileNotFoundError(f"No model has been published at {self._versions.uri}")
+            self._pending.append(batch, batch_id)
+            return
         if self._loaded is None or self._loaded[0] != version:
             self._loaded = version, self._versions.load(version)
+        if not self.diagnoses.holds(batch_id - 1):
+            batch = batch.unionByName(self._pending.read(before=batch_id), allowMissingColumns=True)
         scored = self._loaded[1].transform(batch)
         self.diagnoses.append(scored.withColumn("model_version", F.lit(version).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:
         return self.diagnoses.read()
+
+    def waiting(self) -> DataFrame:
+        """The requests that no model has answered yet."""
+        return self._pending.read(before=None if self.diagnoses.last_batch() < 0 else 0)

@@ -12,22 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faultline.models.base import PREDICTION
 from faultline.models.store import load_model
-from faultline.operators.joins import rows_with_keys
 from faultline.operators.reshape import unpack_features
 from faultline.sources.storage import materialize
 from faultline.streaming.job import StreamJob
-from faultline.streaming.sinks import BatchTable, KeyedTable
+from faultline.streaming.sinks import BatchTable, Buckets, KeyedTable
 from faultline.vehicles import FEATURES, NO_FAULT
 
-DIAGNOSIS_SCHEMA = f"request_id bigint, vehicle_id string, taken_at timestamp_ntz, status string, {PREDICTION} string"
+REQUEST_SCHEMA = "request_id bigint, vehicle_id string, taken_at timestamp_ntz, status string"
+DIAGNOSIS_SCHEMA = f"{REQUEST_SCHEMA}, {PREDICTION} string"
+THIN_REDELIVERIES = "spark.faultline.thinRedeliveries"
 _HOUR_AND_CODE = ("hour_start", PREDICTION)
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
     """A stream of each request once, with its ``status`` and named features. The state is one id per request.
 
-    Streaming deduplication has no map-side step, so copies are thinned out before its shuffle. A storm of
-    redeliveries of one request therefore does not land on one task.
+    Streaming deduplication has no map-side step, so a storm of redeliveries of one request lands on one task. Where
+    that can happen, set `THIN_REDELIVERIES` to thin out copies before the shuffle, at the cost of a Python step.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +36,9 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
             yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
 
     unpacked = unpack_features(requests, FEATURES)
-    return unpacked.mapInArrow(thin_out, unpacked.schema).dropDuplicates(["request_id"])
+    if requests.sparkSession.conf.get(THIN_REDELIVERIES, "false").lower() == "true":
+        unpacked = unpacked.mapInArrow(thin_out, unpacked.schema)
+    return unpacked.dropDuplicates(["request_id"])
 
 
 class RequestScorer(StreamJob):
@@ -74,7 +77,8 @@ class VehicleStatus(RequestScorer):
             "vehicle_id string, last_request_id bigint, last_taken_at timestamp_ntz, current_code string, "
             "n_scored bigint, last_fault_at timestamp_ntz"
         )
-        self.status = KeyedTable(spark, f"{output_uri}/status", schema, ["vehicle_id"])
+        vehicles = Buckets.by_key(spark, ["vehicle_id"])
+        self.status = KeyedTable(spark, f"{output_uri}/status", schema, ["vehicle_id"], vehicles)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         scored = self._diagnose(batch, batch_id).dropna(subset=["vehicle_id", "taken_at", PREDICTION])
@@ -86,7 +90,7 @@ class VehicleStatus(RequestScorer):
             "1L AS n_scored",
             f"if({PREDICTION} = '{NO_FAULT}', NULL, taken_at) AS last_fault_at",
         )
-        earlier = self.status.read(batch_id, only=lambda rows: rows_with_keys(rows, new, ["vehicle_id"]))
+        earlier = self.status.matching(new, ["vehicle_id"], before=batch_id)
         merged = (
             new.unionByName(earlier)
             .groupBy("vehicle_id")
@@ -111,8 +115,9 @@ class HourlyFaultCounts(RequestScorer):
     def __init__(self, spark: SparkSession, output_uri: str, model_uri: str) -> None:
         super().__init__(spark, output_uri, model_uri)
         common = f"hour_start timestamp_ntz, {PREDICTION} string, n_requests bigint"
+        keys, days = [*_HOUR_AND_CODE, "vehicle_id"], Buckets.by_period("date(hour_start)")
         self._per_vehicle = KeyedTable(
-            spark, f"{output_uri}/hourly_vehicles", f"{common}, vehicle_id string", [*_HOUR_AND_CODE, "vehicle_id"]
+            spark, f"{output_uri}/hourly_vehicles", f"{common}, vehicle_id string", keys, days
         )
         self.counts = KeyedTable(
             spark, f"{output_uri}/hourly_counts", f"{common}, n_vehicles bigint, hour_share double", _HOUR_AND_CODE
@@ -122,7 +127,7 @@ class HourlyFaultCounts(RequestScorer):
         hour = "make_timestamp_ntz(year(taken_at), month(taken_at), day(taken_at), hour(taken_at), 0, 0)"
         scored = self._diagnose(batch, batch_id).dropna(subset=["taken_at", PREDICTION])
         new = scored.selectExpr(f"{hour} AS hour_start", PREDICTION, "vehicle_id", "1L AS n_requests", "true AS is_new")
-        earlier = self._per_vehicle.read(batch_id, only=lambda rows: rows_with_keys(rows, new, ["hour_start"]))
+        earlier = self._per_vehicle.matching(new, ["hour_start"], before=batch_id)
         per_vehicle = materialize(
             new.unionByName(earlier, allowMissingColumns=True)
             .groupBy(*_HOUR_AND_CODE, "vehicle_id")

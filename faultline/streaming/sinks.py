@@ -1,55 +1,138 @@
-"""Parquet tables that a micro-batch can be written to twice without harm.
+"""Parquet tables that a micro-batch can be written to twice without harm, and read in part.
 
 Each batch has its own folder, which counts once Spark has marked it with ``_SUCCESS``. A batch that is repeated
-after a failure sees the same earlier batches, and either completes its folder or finds it done.
+after a failure sees the same earlier batches, and either completes its folder or finds it done. Within a folder the
+rows may lie in buckets, so that a later batch reads only the buckets that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faultline.functions.quoting import quoted_all
-from faultline.sources.storage import exists, folders_holding
+from faultline.limits import KEY_BUCKETS
+from faultline.operators.joins import rows_with_keys
+from faultline.sources.storage import exists, folders_holding, names_in
 
 DELETED = "_deleted"
 _COMMITTED = "_SUCCESS"
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """How a table is partitioned: by a hash of the SQL expressions in ``key``, into ``count`` buckets."""
+
+    key: str
+    count: int
+
+    @classmethod
+    def by_period(cls, key: str) -> Buckets:
+        """So many buckets that each day or month has its own, yet dirty dates can't make a folder each."""
+        return cls(key, 4096)
+
+    @classmethod
+    def by_key(cls, spark: SparkSession, key_cols: Sequence[str]) -> Buckets:
+        """The session's `KEY_BUCKETS` buckets, for a key with many values."""
+        return cls(", ".join(quoted_all(key_cols)), KEY_BUCKETS.of(spark))
+
+    @property
+    def name(self) -> str:
+        """The partition column. It holds the count, so that a table is never read with another."""
+        return f"bucket_of_{self.count}"
+
+    @property
+    def number(self) -> Column:
+        """A row's bucket."""
+        return F.expr(f"pmod(xxhash64({self.key}), {self.count})")
+
+
 class BatchTable:
-    """An append-only table."""
+    """An append-only table.
 
-    def __init__(self, spark: SparkSession, uri: str, schema: str) -> None:
-        self._spark, self._uri, self._schema = spark, uri, StructType.fromDDL(schema)
+    Every ``merge_every`` batches are copied into one folder, as are so many such folders, and so on. A reader thus
+    opens few folders however long the stream has run. Merged ones can be left to the store's retention rules.
+    """
 
-    def batches(self) -> list[int]:
-        """The ids of the committed batches, in order."""
-        names = folders_holding(self._spark, self._uri, _COMMITTED)
-        return sorted(int(name.removeprefix("batch-")) for name in names)
+    def __init__(
+        self, spark: SparkSession, uri: str, schema: str, buckets: Buckets | None = None, merge_every: int | None = 32
+    ) -> None:
+        self._spark, self._uri, self._schema = spark, uri, StructType.fromDDL(schema)
+        self._buckets, self._merge_every = buckets, merge_every
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is stored already, and return its stored rows."""
-        folder = f"{self._uri}/batch-{batch_id}"
-        writer = rows.select(quoted_all(self._schema.names)).write.mode("overwrite")
-        if exists(self._spark, f"{folder}/{_COMMITTED}"):
+        if self.holds(batch_id):
             # A stream's state moves on only if the batch is computed, even when its output is stored already.
-            writer.format("noop").save()
+            rows.write.format("noop").mode("overwrite").save()
         else:
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+            self._write(rows, self._folder(batch_id))
+        for span in self._spans_ending_with(batch_id)[1:]:
+            if not self.holds(batch_id, span):
+                self._write(self._scan(self._covering(batch_id + 1 - span, batch_id)), self._folder(batch_id, span))
         return self.read_batches([batch_id])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All committed rows, or those of the batches before the given one."""
-        return self.read_batches([batch for batch in self.batches() if before is None or batch < before])
+    def holds(self, batch_id: int, span: int = 1) -> bool:
+        """Whether a batch, or the merge of the ``span`` batches up to it, is committed."""
+        return exists(self._spark, f"{self._folder(batch_id, span)}/{_COMMITTED}")
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of some committed batches."""
-        if not batch_ids:
+    def last_batch(self) -> int:
+        """The highest committed batch, or -1. This lists the whole table, which a micro-batch never needs to do."""
+        names = folders_holding(self._spark, self._uri, _COMMITTED)
+        return max((int(name.rpartition("-")[2]) for name in names), default=-1)
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """All committed rows, or those of the batches before the given one, or only of the buckets of ``near``."""
+        return self._scan(self._covering(0, self.last_batch() if before is None else before - 1), near)
+
+    def read_batches(self, batch_ids: Iterable[int], near: DataFrame | None = None) -> DataFrame:
+        """The rows of those of some batches that are committed."""
+        return self._scan([self._folder(batch) for batch in batch_ids if self.holds(batch)], near)
+
+    def _folder(self, last: int, span: int = 1) -> str:
+        return f"{self._uri}/batch-{last}" if span == 1 else f"{self._uri}/batches-{last + 1 - span}-{last}"
+
+    def _spans_ending_with(self, last: int) -> list[int]:
+        spans = [1]
+        while self._merge_every and (last + 1) % (spans[-1] * self._merge_every) == 0:
+            spans.append(spans[-1] * self._merge_every)
+        return spans
+
+    def _covering(self, first: int, last: int) -> list[str]:
+        """The fewest folders that hold the committed batches of a range."""
+        folders = []
+        while last >= first:
+            span = max((span for span in self._spans_ending_with(last) if self.holds(last, span)), default=0)
+            folders += [self._folder(last, span)] if span else []
+            last -= span or 1
+        return folders
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows, partition = rows.select(quoted_all(self._schema.names)), None
+        if self._buckets:
+            partition = self._buckets.name
+            rows = rows.withColumn(partition, self._buckets.number).hint("rebalance", partition)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
+        rows.write.options(**options).parquet(folder, mode="overwrite", partitionBy=partition)
+
+    def _scan(self, folders: list[str], near: DataFrame | None = None) -> DataFrame:
+        if folders and near is not None:
+            numbers = near.select(self._buckets.number).distinct().collect()
+            touched = {f"{self._buckets.name}={number}" for (number,) in numbers}
+            folders = [f"{folder}/{name}" for folder in folders for name in self._buckets_in(folder) if name in touched]
+        if not folders:
             return self._spark.range(0).select(F.lit(None).cast(self._schema).alias("row")).select("row.*").limit(0)
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._uri}/batch-{batch}" for batch in batch_ids))
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*folders)
+
+    def _buckets_in(self, folder: str) -> list[str]:
+        names = [name for name in names_in(self._spark, folder) if not name.startswith(("_", "."))]
+        if not all(name.startswith(f"{self._buckets.name}=") for name in names):
+            raise ValueError(f"{folder} was not written with {self._buckets.count} buckets")
+        return names
 
 
 class KeyedTable:
@@ -57,14 +140,21 @@ class KeyedTable:
 
     Every ``snapshot_every`` batches the current rows are written whole, which bounds the versions a reader
     has to merge. Older folders are then no longer read and can be left to the store's retention rules.
+    ``buckets`` must depend on the keys alone.
     """
 
     def __init__(
-        self, spark: SparkSession, uri: str, schema: str, keys: Sequence[str], snapshot_every: int = 50
+        self,
+        spark: SparkSession,
+        uri: str,
+        schema: str,
+        keys: Sequence[str],
+        buckets: Buckets | None = None,
+        snapshot_every: int = 50,
     ) -> None:
         versioned = f"{schema}, _batch bigint, {DELETED} boolean"
-        self._changes = BatchTable(spark, f"{uri}/changes", versioned)
-        self._snapshots = BatchTable(spark, f"{uri}/snapshots", versioned)
+        self._changes = BatchTable(spark, f"{uri}/changes", versioned, buckets, merge_every=None)
+        self._snapshots = BatchTable(spark, f"{uri}/snapshots", versioned, buckets, merge_every=None)
         self._keys, self._snapshot_every = keys, snapshot_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -75,16 +165,20 @@ class KeyedTable:
             self._snapshots.append(self._newest(self._versions(batch_id + 1)), batch_id)
         return changes.drop("_batch")
 
-    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows, or those before a batch. ``only`` filters by key before the versions are merged."""
-        versions = self._versions(before)
-        return self._newest(only(versions) if only else versions).drop("_batch", DELETED)
-
-    def _versions(self, before: int | None) -> DataFrame:
-        end = float("inf") if before is None else before
-        snapshot = [batch for batch in self._snapshots.batches() if batch < end][-1:]
-        later = [batch for batch in self._changes.batches() if max(snapshot, default=-1) < batch < end]
-        return self._changes.read_batches(later).union(self._snapshots.read_batches(snapshot))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those before a batch."""
+        return self._newest(self._versions(before)).drop("_batch", DELETED)
+
+    def matching(self, wanted: DataFrame, on: Sequence[str], before: int) -> DataFrame:
+        """The rows before a batch that equal a wanted row in some of the keys. Only their buckets are read."""
+        return self._newest(rows_with_keys(self._versions(before, wanted), wanted, on)).drop("_batch", DELETED)
+
+    def _versions(self, before: int | None, near: DataFrame | None = None) -> DataFrame:
+        end = self._changes.last_batch() + 1 if before is None else before
+        candidates = reversed(range(self._snapshot_every - 1, end, self._snapshot_every))
+        snapshot = next(filter(self._snapshots.holds, candidates), -1)
+        later = self._changes.read_batches(range(snapshot + 1, end), near)
+        return later.union(self._snapshots.read_batches([snapshot], near))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         keys = quoted_all(self._keys)

@@ -1,24 +1,55 @@
 """Streaming jobs under late rows, redeliveries, restarts and repeated batches."""
 
+import os
 import random
-from datetime import datetime
+import time
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from faultline.plans import cleaning_sql, inputs, modelling, streams, streams_sql
+from faultline.session import session_like
+from faultline.sources.csv_files import stream_lines
 from faultline.sources.tables import READINGS, REQUESTS, SAMPLES
 from faultline.streaming.cleaning import CleanTableRefresher, VehicleInterpolator
-from faultline.streaming.learning import NaiveBayesUpdater, TreeRetrainer
-from faultline.streaming.monitors import MinuteMeans
-from faultline.streaming.serving import HourlyFaultCounts, RequestScorer, VehicleStatus, score_stream
-from faultline.streaming.sinks import KeyedTable
-from faultline.vehicles import FEATURES, KEYS
-from tests.awkward_tables import arrow_table, awkward_tables
+from faultline.streaming.ingestion import ExportLoader
+from faultline.streaming.learning import NaiveBayesUpdater, SwappingScorer, TreeRetrainer
+from faultline.streaming.monitors import MinuteMeans, MissingRates
+from faultline.streaming.serving import THIN_REDELIVERIES, HourlyFaultCounts, RequestScorer, VehicleStatus, score_stream
+from faultline.streaming.sinks import BatchTable, Buckets, KeyedTable
+from faultline.vehicles import CSV_HEADERS, FEATURES, KEYS
+from tests.awkward_tables import START, arrow_table, awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows, frame
 
 
+def backdate(path, days):
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
+@contextmanager
+def crash_before_the_commit(job):
+    apply_batch = job.apply_batch
+
+    def apply_and_crash(batch, batch_id):
+        apply_batch(batch, batch_id)
+        raise RuntimeError("power cut")
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+        patched.setattr(job, "apply_batch", apply_and_crash)
+        yield
+
+
+def samples(ids, **values):
+    return [{"sample_id": key, "trouble_codes": "NIL", **dict.fromkeys(FEATURES, 1), **values} for key in ids]
+
+
+def requests(ids, **values):
+    return [{"request_id": key, "features": [1.0] * len(FEATURES), **values} for key in ids]
+
+
 class Inbox:
     """A folder into which batches of a table are delivered, running a job after each."""
 
@@ -26,9 +57,17 @@ class Inbox:
         self.folder, self.table, self.job = folder / "inbox", table, job
         self.folder.mkdir()
 
-    def deliver(self, rows):
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
-        self.job.start(self.table.stream(self.job.spark, str(self.folder))).awaitTermination()
+    def put(self, rows, days_old=0):
+        path = self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
+        pq.write_table(arrow_table(self.table, rows), path)
+        backdate(path, days_old)
+
+    def start(self, every=None):
+        return self.job.start(self.table.stream(self.job.spark, str(self.folder)), every)
+
+    def deliver(self, rows, days_old=0):
+        self.put(rows, days_old)
+        self.start().awaitTermination()
         return self.job.result()
 
 
@@ -37,6 +76,7 @@ class Inbox:
     [
         (CleanTableRefresher, READINGS, cleaning_sql.CLEAN_READINGS),
         (MinuteMeans, READINGS, cleaning_sql.MINUTE_MEANS),
+        (MissingRates, READINGS, streams_sql.DAILY_MISSING_RATES),
         (VehicleInterpolator, SAMPLES, cleaning_sql.VEHICLE_INTERPOLATION),
         (NaiveBayesUpdater, SAMPLES, streams_sql.UNSCALED_BAYES_PARAMETERS),
         (VehicleStatus, REQUESTS, streams_sql.VEHICLE_STATUS),
@@ -44,23 +84,17 @@ class Inbox:
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_shuffled_arrival_and_a_crash_before_the_commit_change_nothing(
-    spark, awkward_dir, tmp_path, monkeypatch, job_type, table, sql
+def test_shuffled_arrival_old_files_and_a_crash_before_the_commit_change_nothing(
+    spark, awkward_dir, tmp_path, job_type, table, sql
 ):
     model = [inputs.published_model(spark, awkward_dir, "nb")] if table is REQUESTS else []
     job, rows = job_type(spark, str(tmp_path / "out"), *model), awkward_tables()[table]
-    inbox, apply_batch = Inbox(tmp_path, table, job), job.apply_batch
+    inbox = Inbox(tmp_path, table, job)
     random.Random(1).shuffle(rows)
-
-    def apply_and_crash(batch, batch_id):
-        apply_batch(batch, batch_id)
-        raise RuntimeError("power cut")
-
     inbox.deliver(rows[0::3])
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
-        patched.setattr(job, "apply_batch", apply_and_crash)
-        inbox.deliver(rows[1::3])
-    assert_matches_sql(inbox.deliver(rows[2::3]), sql, awkward_dir)
+    with crash_before_the_commit(job):
+        inbox.deliver(rows[1::3], days_old=30)
+    assert_matches_sql(inbox.deliver(rows[2::3], days_old=400), sql, awkward_dir)
     if table is REQUESTS:
         diagnoses = job.diagnoses.read().drop("taken_at")
         assert_matches_sql(diagnoses, streams_sql.BAYES_DIAGNOSES, awkward_dir)
@@ -108,7 +142,9 @@ def test_a_keyed_table_reads_the_same_across_snapshots_and_ignores_torn_batches(
     assert_rows(table.read(), expected.items())
 
 
-def test_a_running_scorer_answers_a_late_redelivery_only_once(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("thinned", ["false", "true"])
+def test_a_running_scorer_answers_a_late_redelivery_only_once(spark, awkward_dir, tmp_path, thinned):
+    spark = session_like(spark, {THIN_REDELIVERIES: thinned})
     inbox, model_uri = tmp_path / "inbox", inputs.published_model(spark, awkward_dir, "svm")
     inbox.mkdir()
     for name, ids in {"a": [1, 1, 2], "b": [3], "c": [1, 4]}.items():
@@ -135,12 +171,101 @@ def test_swapping_models_loses_no_request_and_ends_at_the_full_tree(spark, awkwa
     assert all(row[:4] == batch[row.request_id] for row in served if row.model_version == 2)
 
 
-def test_a_trickle_of_samples_does_not_retrain(spark, tmp_path):
-    def samples(ids):
-        return [{"sample_id": i, "trouble_codes": "NIL", **dict.fromkeys(FEATURES, 1)} for i in ids]
-
-    trainer = TreeRetrainer(spark, str(tmp_path / "out"), min_growth=0.5)
+def test_the_last_tree_covers_every_training_row_and_none_is_empty(spark, tmp_path):
+    trainer = TreeRetrainer(spark, str(tmp_path / "out"))
     inbox = Inbox(tmp_path, SAMPLES, trainer)
-    for ids, version in ((range(100), 0), (range(100, 110), 0), (range(110, 200), 2)):
-        inbox.deliver(samples(ids))
-        assert trainer.versions.latest() == version
+    inbox.deliver(samples(range(-10, 0), speed=None))
+    assert trainer.versions.latest() is None
+    with crash_before_the_commit(trainer):
+        inbox.deliver(samples(range(200)))
+    rows = inbox.deliver(samples(range(200, 205)))
+    assert trainer.versions.latest() == 2 and rows.count() == rows.distinct().count()
+    assert_rows(trainer.versions.load(2).leaves().select("weight"), [(rows.count(),)])
+
+
+def test_requests_that_come_before_any_model_are_answered_once_when_it_appears(spark, tmp_path):
+    trainer = TreeRetrainer(spark, str(tmp_path / "trainer"))
+    scorer = SwappingScorer(spark, str(tmp_path / "scorer"), trainer.versions.uri)
+    inbox = Inbox(tmp_path, REQUESTS, scorer)
+    with crash_before_the_commit(scorer):
+        inbox.deliver(requests([1, 2]))
+    inbox.put(requests([2, 3]))
+    serving = inbox.start("100 milliseconds")
+    serving.processAllAvailable()
+    assert (scorer.waiting().count(), scorer.result().count()) == (3, 0)
+
+    (tmp_path / "samples").mkdir()
+    Inbox(tmp_path / "samples", SAMPLES, trainer).deliver(samples(range(20)))
+    serving.processAllAvailable()
+    serving.processAllAvailable()
+    serving.stop()
+    assert (scorer.waiting().count(), scorer.result().count()) == (0, 3)
+
+    with crash_before_the_commit(scorer):
+        inbox.deliver(requests([1, 4]))
+    answers = inbox.deliver(requests([4, 5])).select("request_id", "predicted_code", "model_version")
+    assert_rows(answers, [(key, "NIL", 0) for key in range(1, 6)])
+
+
+def test_csv_files_load_once_however_old_and_across_a_crash(spark, tmp_path):
+    loader, inbox = ExportLoader(spark, str(tmp_path / "out")), tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(name, days_old):
+        # The last line is deliberately badly quoted.
+        (inbox / name).write_text(f'{",".join(CSV_HEADERS.values())}\n{name}\n{name}"')
+        backdate(inbox / name, days_old)
+        loader.start(stream_lines(spark, str(inbox))).awaitTermination()
+
+    deliver("new", 0)
+    with crash_before_the_commit(loader):
+        deliver("old", 30)
+    deliver("older", 400)
+    assert_rows(loader.result().select("car_mark"), [("new",), ("old",), ("older",)])
+    assert_rows(loader.quarantine().select("line_text"), [('new"',), ('old"',), ('older"',)])
+
+
+def in_partition(table, row_id, key):
+    """A row whose vehicle, month, day and feature combination all follow from ``key``."""
+    place = {"vehicle_id": f"v{key}", "taken_at": START + timedelta(days=key)}
+    sensors = {"engine_power": "1", "short_term_fuel_trim_bank_1": "0", "engine_rpm": str(key)}
+    reading = dict.fromkeys(KEYS, str(key)) | sensors | {"row_id": row_id}
+    return {READINGS: reading, SAMPLES: samples([row_id], **place)[0], REQUESTS: requests([row_id], **place)[0]}[table]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "history"),
+    [
+        (CleanTableRefresher, READINGS, ["parsed", "members/changes"]),
+        (VehicleInterpolator, SAMPLES, ["samples"]),
+        (VehicleStatus, REQUESTS, ["status/changes"]),
+        (HourlyFaultCounts, REQUESTS, ["hourly_vehicles/changes"]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_one_row_batch_reads_only_its_own_partitions(spark, awkward_dir, tmp_path, job_type, table, history):
+    model = [inputs.published_model(spark, awkward_dir, "nb")] if table is REQUESTS else []
+    inbox = Inbox(tmp_path, table, job_type(spark, str(tmp_path / "out"), *model))
+    inbox.deliver([in_partition(table, row_id, 0) for row_id in range(10)])
+    inbox.deliver([in_partition(table, row_id, row_id // 10) for row_id in range(10, 110)])
+    for stored in (tmp_path / "out" / name for name in history):
+        (own,) = stored.glob("batch-0/bucket*")
+        others = [path for path in stored.glob("batch-1/bucket*/*.parquet") if path.parent.name != own.name]
+        assert len(others) >= 5
+        for path in others:
+            path.write_text("deliberately corrupted, so that reading it would fail")
+    inbox.put([in_partition(table, 200, 0)])
+    query = inbox.start()
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2
+
+
+def test_merged_batches_hold_the_same_rows_in_few_folders(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "k int, v int", Buckets("k", 64), merge_every=2)
+    for batch_id in (0, 1, 1, 3, 4):
+        table.append(frame(spark, "k int, v int", [(1, batch_id), (2, batch_id)]), batch_id)
+    assert_rows(table.read(), [(key, batch_id) for key in (1, 2) for batch_id in (0, 1, 3, 4)])
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"batches-0-3", "batch-4"}
+    assert_rows(table.read(before=3, near=frame(spark, "k int", [2])), [(2, 0), (2, 1)])
+    with pytest.raises(ValueError, match="not written with 8 buckets"):
+        BatchTable(spark, str(tmp_path), "k int, v int", Buckets("k", 8)).read(near=frame(spark, "k int", [2]))
