@@ -9,11 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from faultline.functions.matrices import run_starts
+from faultline.functions.matrices import run_starts, scramble
 
 ROOT = 1
 BIN_BITS = 10
-LABEL_BITS = 12
+# Up to this total weight, sums of squared weights fit 64 bits.
+_LIGHT_WEIGHT = 1 << 31
 
 
 class Bins(NamedTuple):
@@ -53,7 +54,7 @@ class Fragment(NamedTuple):
 
 def record_type(width: int) -> np.dtype:
     """The packed form of a training row: a bin per feature, a class number and a number of copies."""
-    return np.dtype([("bins", "<u2", (width,)), ("label", "<u2"), ("weight", "<i8")])
+    return np.dtype([("bins", "<u2", (width,)), ("label", "<u4"), ("weight", "<i8")])
 
 
 def sum_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -72,12 +73,15 @@ def sum_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def _both_sides(runs: np.ndarray, *amounts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per amount: the sums up to and including each element, and after it, within runs of equal values."""
+    """Per amount: the sums up to and including each element, and after it, within runs of equal values.
+
+    The sums are whole numbers, so a run's are the same whatever other runs there are.
+    """
     starts = run_starts(runs)
     lengths = np.diff(starts, append=len(runs))
     sides = []
     for amount in amounts:
-        running = np.cumsum(amount, dtype=np.float64)
+        running = np.cumsum(amount)
         opening, closing = running[starts] - amount[starts], running[starts + lengths - 1]
         sides.append((running - np.repeat(opening, lengths), np.repeat(closing, lengths) - running))
     return sides
@@ -88,15 +92,19 @@ def best_cuts(series: np.ndarray, slots: int, label: np.ndarray, bins: np.ndarra
 
     A side's purity is its sum of squared class weights over its weight. Moving a cell to the left changes
     one square on each side, so running sums give the purity of all cuts, whatever the number of classes.
+    Ties go to the lowest slot and then the lowest bin.
     """
-    cells, weight = sum_by_key((series << LABEL_BITS | label) << BIN_BITS | bins, weight)
+    label_bits = int(label.max()).bit_length()
+    cells, weight = sum_by_key((series << label_bits | label) << BIN_BITS | bins, weight)
+    weight = weight if weight.sum() < _LIGHT_WEIGHT else weight.astype(object)
     ((class_left, class_right),) = _both_sides(cells >> BIN_BITS, weight)
     gained, lost = weight * (2 * class_left - weight), weight * (2 * class_right + weight)
 
     bin_mask = (1 << BIN_BITS) - 1
-    series_and_bin = (cells >> (BIN_BITS + LABEL_BITS) << BIN_BITS) | (cells & bin_mask)
+    series_and_bin = (cells >> (BIN_BITS + label_bits) << BIN_BITS) | (cells & bin_mask)
     steps, *amounts = sum_by_key(series_and_bin, weight, gained, lost)
-    (n_left, n_right), (squares_left, squares_rest), (_, squares_right) = _both_sides(steps >> BIN_BITS, *amounts)
+    sides = np.array(_both_sides(steps >> BIN_BITS, *amounts), dtype=np.float64)
+    (n_left, n_right), (squares_left, squares_rest), (_, squares_right) = sides
 
     cut = np.flatnonzero(n_right > 0)
     purity = squares_left[cut] / n_left[cut] + np.minimum(squares_right[cut] / n_right[cut], n_right[cut])
@@ -144,22 +152,26 @@ def _cut_level(bins: np.ndarray, rows: _Rows, wants_cut: np.ndarray, attempts: l
     return level
 
 
-def grow(
-    records: np.ndarray, root: int, edges: Bins, max_depth: int, tried: int, random: np.random.Generator
-) -> Fragment:
+def feature_orders(tree_key: np.uint64, paths: np.ndarray, width: int) -> np.ndarray:
+    """For each node, the features in a random order that depends on nothing but the tree's key and the path."""
+    node_keys = scramble(scramble(paths.astype(np.uint64)) + tree_key)
+    return np.argsort(scramble(node_keys[:, None] + np.arange(width, dtype=np.uint64)), axis=1)
+
+
+def grow(records: np.ndarray, root: int, edges: Bins, max_depth: int, tried: int, tree_key: np.uint64) -> Fragment:
     """Grow the subtree under ``root`` until its leaves are pure, can't be cut, or lie at ``max_depth``.
 
-    A node tries ``tried`` random features, and the others only if those offer no cut.
+    A node tries the first ``tried`` of its `feature_orders`, and the others only if those offer no cut.
     """
     bins, width = records["bins"].ravel(), len(edges.high)
     offsets = np.arange(len(records)) * width
     rows, paths = _Rows(offsets, records["label"], records["weight"], np.zeros_like(offsets)), np.array([root])
-    levels = []
+    levels, n_labels = [], int(rows.label.max()) + 1
     while len(paths):
-        classes, class_weight = sum_by_key(rows.node << LABEL_BITS | rows.label, rows.weight)
-        class_node, class_label = np.divmod(classes, 1 << LABEL_BITS)
+        classes, class_weight = sum_by_key(rows.node * n_labels + rows.label, rows.weight)
+        class_node, class_label = np.divmod(classes, n_labels)
         wants_cut = (np.bincount(class_node) > 1) & (paths < 1 << max_depth)
-        shuffled = random.permuted(np.tile(np.arange(width), (len(paths), 1)), axis=1)
+        shuffled = feature_orders(tree_key, paths, width)
         _, feature, last_left, first_right, gain = _cut_level(bins, rows, wants_cut, np.hsplit(shuffled, [tried]))
 
         is_cut = feature >= 0

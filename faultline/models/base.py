@@ -55,3 +55,30 @@ class Classifier(Model):
 
     def _scaled_point(self) -> Column:
         return F.when(all_finite(self.features), F.array(*self.scaler.columns()))
+
+
+class ProbabilisticClassifier(Classifier):
+    """A classifier that weighs every class. It predicts the likeliest, the lowest on ties, with its ``probability``."""
+
+    evidence = {"probability": "double"}
+
+    @abstractmethod
+    def _with_odds(self, df: DataFrame) -> DataFrame:
+        """Add ``_odds``: an array in proportion to the classes' probabilities, null for incomplete rows."""
+
+    def with_risk(self, df: DataFrame, harmless: str) -> DataFrame:
+        """Add ``risk``: the total probability of all classes but one. It is null where the prediction would be."""
+        if not self.classes:
+            return df.withColumn("risk", F.lit(None).cast("double"))
+        number = self.classes.index(harmless) if harmless in self.classes else -1
+        risk = F.try_divide(_total(f"filter(_odds, (odds, class) -> class != {number})"), _total("_odds"))
+        return self._with_odds(require_columns(df, self.features)).select(*quoted_all(df.columns), risk.alias("risk"))
+
+    def _with_verdict(self, df: DataFrame) -> DataFrame:
+        label = F.expr("int(array_position(_odds, array_max(_odds))) - 1 AS label")
+        probability = F.try_divide(F.array_max("_odds"), _total("_odds")).alias("probability")
+        return self._with_odds(df).withColumn("_verdict", F.struct(label, probability))
+
+
+def _total(odds: str) -> Column:
+    return F.expr(f"aggregate({odds}, 0D, (total, odds) -> total + odds)")

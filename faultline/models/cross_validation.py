@@ -13,7 +13,6 @@ from faultline.functions.numbers import all_finite
 from faultline.functions.quoting import column, quoted_all
 from faultline.models.base import PREDICTION
 from faultline.models.naive_bayes import NaiveBayesModel, class_moments, pool_moments, smoothed_parameters
-from faultline.models.training import collect_per_class
 from faultline.operators.columns import all_present
 from faultline.operators.quantiles import exact_quartiles, value_counts
 from faultline.operators.reshape import melt
@@ -73,7 +72,7 @@ def _fit_all_folds(rows: DataFrame, features: Sequence[str], folds: int) -> list
             "pooled_variance / scale / scale AS variance",
         )
     )
-    parameters = collect_per_class(smoothed_parameters(scaled_moments, "code", ["fold"]), folds * len(features))
+    parameters = smoothed_parameters(scaled_moments, "code", ["fold"]).collect()
     statistics = scales.collect()
     return [
         NaiveBayesModel.from_rows(

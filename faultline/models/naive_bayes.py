@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from faultline.functions.matrices import double_array
 from faultline.functions.numbers import finite_elements
 from faultline.functions.quoting import double_literal, quoted, quoted_all, text_array
-from faultline.models.base import Classifier
+from faultline.models.base import ProbabilisticClassifier
 from faultline.models.training import TrainingSet
 from faultline.operators.scaling import RobustScaler
 
@@ -73,11 +73,10 @@ def gaussian_nb(train: TrainingSet) -> NaiveBayesModel:
     return NaiveBayesModel.from_rows(parameter_table(train).collect(), train.scaler)
 
 
-class NaiveBayesModel(Classifier):
+class NaiveBayesModel(ProbabilisticClassifier):
     """Predicts the class with the highest posterior, the lowest on ties, and gives that ``probability``."""
 
     kind = "naive_bayes"
-    evidence = {"probability": "double"}
     stored = ("priors", "means", "variances")
 
     def __init__(
@@ -102,15 +101,15 @@ class NaiveBayesModel(Classifier):
         )
         return cls(scaler, classes, [repeated[0] for repeated in priors], means, variances)
 
-    def _with_verdict(self, df: DataFrame) -> DataFrame:
+    def _with_odds(self, df: DataFrame) -> DataFrame:
         inputs = {f"_x{index}": value for index, value in enumerate(self.scaler.columns())}
         # The lambda in this test also makes Spark compile each class's score as a small method of its own.
         complete = finite_elements(double_array(self.features))
         scores = F.when(complete, F.array(*map(_log_score, self.priors, self.means, self.variances)))
-        odds = "aggregate(_scores, 0D, (total, score) -> total + if(score = _best, 1D, exp(score - _best)))"
-        verdict = f"named_struct('label', int(array_position(_scores, _best)) - 1, 'probability', 1 / {odds})"
-        scored = df.withColumns(inputs).withColumn("_scores", scores).withColumn("_best", F.array_max("_scores"))
-        return scored.withColumn("_verdict", F.expr(verdict))
+        scored = df.withColumns(inputs).withColumn("_scores", scores)
+        odds = "(score, best) -> if(score = best, 1D, exp(score - best))"
+        best = "array_repeat(array_max(_scores), size(_scores))"
+        return scored.withColumn("_odds", F.expr(f"zip_with(_scores, {best}, {odds})"))
 
 
 def _log_score(prior: float, means: Sequence[float], variances: Sequence[float]) -> Column:

@@ -4,26 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.gini import LABEL_BITS
 from faultline.functions.numbers import all_finite
 from faultline.functions.quoting import column, quoted, quoted_all, text_array
 from faultline.operators.quantiles import exact_quartiles, value_counts
 from faultline.operators.scaling import RobustScaler, with_scale
 from faultline.sources.storage import materialize
 
-MAX_CLASSES = 1 << LABEL_BITS
-
-
-def collect_per_class(df: DataFrame, rows_per_class: int = 1) -> list[Row]:
-    """Fetch a table with a fixed number of rows per class, refusing a label with over `MAX_CLASSES` values."""
-    rows = df.take(rows_per_class * MAX_CLASSES + 1)
-    if len(rows) > rows_per_class * MAX_CLASSES:
-        raise ValueError(f"The label has more than {MAX_CLASSES} distinct values, too many to be classes")
-    return rows
-
 
 class TrainingSet:
     """The labelled rows of a table whose features are all finite, kept in a reliable checkpoint.
@@ -43,7 +32,7 @@ class TrainingSet:
         usable = df.where(all_finite(features) & F.isnotnull(quoted(label)))
         ids, codes = column(id_col).cast("bigint"), column(label).cast("string")
         self._rows = materialize(usable.select(ids.alias("_id"), codes.alias("_class"), *quoted_all(features)))
-        sizes = sorted(collect_per_class(self._rows.groupBy("_class").count()))
+        sizes = sorted(self._rows.groupBy("_class").count().collect())
         self.classes = [name for name, _ in sizes]
         self.class_sizes = [size for _, size in sizes]
         self.value_counts = value_counts(self._rows, features)

@@ -2,7 +2,8 @@
 
 Nodes with more rows than a task may hold form a tree's trunk. They are split level by level from histograms
 that Spark sums over all rows. Each node below the trunk is an anchor: its rows are shuffled to one task, which
-grows the rest of that subtree. The subtrees, which grow with the data, stay in a table.
+grows the rest of that subtree. The subtrees, which grow with the data, stay in a table. Both phases choose the
+same split for a node, so where the trunk ends changes no tree.
 
 MLlib's trees take a Spark job for every group of nodes and keep the whole forest in one process. That is slow
 at depth 30, and puts a ceiling on an unpruned forest's size.
@@ -12,8 +13,10 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,28 +26,33 @@ from pyspark.sql import functions as F
 
 from faultline.functions.gini import (
     BIN_BITS,
-    LABEL_BITS,
     ROOT,
     Bins,
     Fragment,
     Router,
     best_cuts,
+    feature_orders,
     grow,
     record_type,
     sum_by_key,
 )
 from faultline.functions.matrices import run_starts, to_matrix
 from faultline.functions.quoting import text_array
-from faultline.limits import TASK_ROWS
+from faultline.limits import TASK_ROWS, TRUNK_BYTES
 from faultline.models.fragments import FRAGMENT_SCHEMA, TRUNK, fragment_table
 from faultline.models.training import TrainingSet
 from faultline.operators.ordering import running_totals
 from faultline.operators.partitioning import compute_partitions
-from faultline.sources.storage import materialize
+from faultline.sources.storage import materialize, settled
 
 MAX_DEPTH = 61
-MAX_TRUNK_SPLITS = 2_000_000
 
+# However few the rows, trunks go deep enough to leave about this many subtrees.
+_MIN_SUBTREES = 4
+# Trees grow in groups whose shuffle gives each task about this many full subtrees.
+_SUBTREES_PER_TASK = 8
+# The most that one node of a trunk adds to the broadcast.
+_TRUNK_NODE_BYTES = 64
 _ROWS_PER_BLOCK = 65_536
 _MIN_BLOCKS = 16
 _PARCELS = "tree int, anchor bigint, records binary"
@@ -73,26 +81,36 @@ class Growth:
         drawn["weight"] = weight[weight > 0]
         return drawn
 
-    def node_random(self, tree: int, path: int) -> np.random.Generator:
-        """A node's own random stream, which is the same whichever task draws from it."""
-        return np.random.default_rng([self.seed, 1, tree, path])
+    def tree_key(self, tree: int) -> np.uint64:
+        """What the feature orders of a tree's nodes are derived from."""
+        return np.random.SeedSequence([self.seed, 1, tree]).generate_state(1, np.uint64)[0]
+
+    def feature_order(self, tree: int, path: int, width: int) -> np.ndarray:
+        """The order in which a node tries the features, which also breaks its ties."""
+        return feature_orders(self.tree_key(tree), np.array([path]), width)[0]
 
 
 def grow_trees(train: TrainingSet, growth: Growth) -> DataFrame:
-    """The fragments of all trees. They depend on the rows and the seed, not on partitioning or retries."""
+    """The fragments of all trees. The trees depend on the rows and the seed, not on limits, partitions or retries."""
     if not 0 <= growth.max_depth <= MAX_DEPTH:
         raise ValueError(f"max_depth must lie between 0 and {MAX_DEPTH}")
     edges = _fit_bins(train)
     blocks = _pack_blocks(train, edges)
-    trunks = _Trunks(growth, len(train.features), TASK_ROWS.of(train.spark))
-    trunks.open_roots(train.n_rows)
-    context = train.spark.sparkContext
+    shuffled_rows = _SUBTREES_PER_TASK * TASK_ROWS.of(train.spark) * compute_partitions(train.spark)
+    groups = batched(range(growth.trees), max(1, shuffled_rows // max(train.n_rows, 1)))
+    return reduce(DataFrame.union, [_grow_group(train, blocks, growth, edges, trees) for trees in groups])
+
+
+def _grow_group(train: TrainingSet, blocks: DataFrame, growth: Growth, edges: Bins, trees: Sequence[int]) -> DataFrame:
+    trunks, context = _Trunks(train, growth, trees), train.spark.sparkContext
     while trunks.open_nodes:
-        trunks.apply(_choose_splits(blocks, growth, edges, context.broadcast(trunks.snapshot())))
+        level = context.broadcast(trunks.snapshot())
+        trunks.apply(_choose_splits(blocks, growth, edges, len(train.classes), level))
+        level.destroy()
     subtrees = _grow_subtrees(blocks, growth, edges, context.broadcast(trunks.snapshot()))
     if trunks.splits:
         subtrees = subtrees.union(train.spark.createDataFrame(trunks.table(), FRAGMENT_SCHEMA))
-    return materialize(subtrees)
+    return settled(subtrees)
 
 
 def _fit_bins(train: TrainingSet) -> Bins:
@@ -135,24 +153,24 @@ def _pack_blocks(train: TrainingSet, edges: Bins) -> DataFrame:
 
 
 class _Trunks:
-    """The tops of all trees while they grow.
+    """The tops of a group of trees while they grow. Their nodes are counted and never exceed `TRUNK_BYTES`.
 
     Attributes:
         splits: Per tree, the path, feature, threshold and gain of each split so far.
         open_nodes: The nodes still to be split, each with the sets of features it has left to try.
-        large_leaves: Per tree, the nodes that are too large for a task but can't or needn't be split.
+        large_leaves: Per tree, the nodes of the trunk that can't or needn't be split.
     """
 
-    def __init__(self, growth: Growth, width: int, task_rows: int) -> None:
-        self._growth, self._width, self._task_rows = growth, width, task_rows
+    def __init__(self, train: TrainingSet, growth: Growth, trees: Sequence[int]) -> None:
+        self._growth, self._trees, self._width = growth, trees, len(train.features)
+        self._nodes_left = max(TRUNK_BYTES.of(train.spark) // _TRUNK_NODE_BYTES, 1)
+        # Uneven splits take a few nodes per full subtree. Where that is too many, all subtrees get more rows.
+        self._task_rows = max(TASK_ROWS.of(train.spark), 4 * train.n_rows * len(trees) // self._nodes_left)
         self.splits: dict[int, list[tuple]] = defaultdict(list)
-        self.open_nodes: dict[tuple[int, int], list[np.ndarray]] = {}
+        self.open_nodes: dict[tuple[int, int], list[list[int]]] = {}
         self.large_leaves: dict[int, set[int]] = defaultdict(set)
-
-    def open_roots(self, n_rows: int) -> None:
-        """Start every tree. One whose rows fit a task has no trunk."""
-        for tree in range(self._growth.trees):
-            self._place(tree, ROOT, n_rows)
+        for tree in trees:
+            self._place(tree, ROOT, train.n_rows)
 
     def apply(self, choices: list[Row]) -> None:
         """Take in one pass's verdict on every open node."""
@@ -166,25 +184,24 @@ class _Trunks:
                 self.open_nodes[tree, path] = untried
             else:
                 self.large_leaves[tree].add(path)
-        if sum(map(len, self.splits.values())) > MAX_TRUNK_SPLITS:
-            raise ValueError(f"The trunks exceed {MAX_TRUNK_SPLITS} splits; raise {TASK_ROWS.setting}")
 
     def _place(self, tree: int, path: int, n_records: int) -> None:
-        if n_records <= self._task_rows:
+        near_the_top = path * self._growth.trees < _MIN_SUBTREES
+        if n_records <= (1 if near_the_top else self._task_rows):
             return
         if path >> self._growth.max_depth:
             self.large_leaves[tree].add(path)
-        else:
-            order = self._growth.node_random(tree, path).permutation(self._width)
-            self.open_nodes[tree, path] = [drawn for drawn in np.split(order, [self._growth.tried]) if len(drawn)]
+        elif self._nodes_left:
+            self._nodes_left -= 1
+            attempts = np.split(self._growth.feature_order(tree, path, self._width), [self._growth.tried])
+            self.open_nodes[tree, path] = [drawn.tolist() for drawn in attempts if len(drawn)]
 
-    def snapshot(self) -> list[tuple]:
+    def snapshot(self) -> dict[int, tuple]:
         """Per tree, in plain containers for a broadcast: its router, its open nodes' features, its large leaves."""
         drawn = defaultdict(dict)
         for (tree, path), attempts in sorted(self.open_nodes.items()):
             drawn[tree][path] = attempts[0]
-        trees = range(self._growth.trees)
-        return [(tuple(Router.of(self._fragment(t))), drawn[t], self.large_leaves[t]) for t in trees]
+        return {t: (tuple(Router.of(self._fragment(t))), drawn[t], self.large_leaves[t]) for t in self._trees}
 
     def table(self) -> pa.Table:
         """The trunks as rows of the fragment table."""
@@ -213,12 +230,12 @@ def _bags_at_trunk_ends(
                     yield tree, bag, np.full(len(bag), ROOT)
 
 
-def _choose_splits(blocks: DataFrame, growth: Growth, edges: Bins, trunks: Broadcast) -> list[Row]:
+def _choose_splits(blocks: DataFrame, growth: Growth, edges: Bins, n_classes: int, trunks: Broadcast) -> list[Row]:
     """One pass: sum a class histogram per open node, feature and bin, and pick each node's best cut from it."""
     width = len(edges.high)
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        routers = {tree: router for tree, (router, drawn, _) in enumerate(trunks.value) if drawn}
+        routers = {tree: router for tree, (router, drawn, _) in trunks.value.items() if drawn}
         for tree, bag, paths in _bags_at_trunk_ends(batches, growth, edges, routers):
             starts, drawn = run_starts(paths), trunks.value[tree][1]
             tries = np.zeros((len(starts), width), dtype=bool)
@@ -228,22 +245,24 @@ def _choose_splits(blocks: DataFrame, growth: Growth, edges: Bins, trunks: Broad
             rows, feature = np.nonzero(tries[run])
             if len(rows):
                 series = run[rows] * width + feature
-                keys = (series << LABEL_BITS | bag["label"][rows]) << BIN_BITS | bag["bins"][rows, feature]
+                keys = (series * n_classes + bag["label"][rows]) << BIN_BITS | bag["bins"][rows, feature]
                 keys, weight, records = sum_by_key(keys, bag["weight"][rows], np.ones_like(rows))
-                run, cell = np.divmod(keys, width << (LABEL_BITS + BIN_BITS))
+                run, cell = np.divmod(keys, width * n_classes << BIN_BITS)
                 columns = [np.full(len(keys), tree, np.int32), paths[starts[run]], cell, weight, records]
                 yield pa.record_batch(columns, ["tree", "path", "cell", "weight", "records"])
 
     def choose(key: tuple, cells: pa.Table) -> pa.Table:
-        feature, label, index = np.unravel_index(cells["cell"].to_numpy(), (width, 1 << LABEL_BITS, 1 << BIN_BITS))
-        cut, records = best_cuts(feature, width, label, index, cells["weight"].to_numpy()), cells["records"].to_numpy()
-        mixed = bool(label.min() < label.max())
-        choice = {"tree": key[0].as_py(), "path": key[1].as_py(), "mixed": mixed}
-        if not (mixed and len(cut.node)):
+        tree, path = (part.as_py() for part in key)
+        feature, label, index = np.unravel_index(cells["cell"].to_numpy(), (width, n_classes, 1 << BIN_BITS))
+        order = growth.feature_order(tree, path, width)
+        cut = best_cuts(np.argsort(order)[feature], width, label, index, cells["weight"].to_numpy())
+        choice = {"tree": tree, "path": path, "mixed": bool(label.min() < label.max())}
+        if not (choice["mixed"] and len(cut.node)):
             return pa.Table.from_pylist([choice | {"feature": -1, "threshold": 0.0, "gain": 0.0, "records": [0]}])
-        sides = np.bincount(index[feature == cut.slot] > cut.last_left, records[feature == cut.slot]).astype(np.int64)
-        threshold = edges.threshold(cut.slot, cut.last_left, cut.first_right)
-        split = {"feature": cut.slot[0], "threshold": threshold[0], "gain": cut.gain[0], "records": sides}
+        chosen, records = order[cut.slot], cells["records"].to_numpy()
+        sides = np.bincount(index[feature == chosen] > cut.last_left, records[feature == chosen]).astype(np.int64)
+        threshold = edges.threshold(chosen, cut.last_left, cut.first_right)
+        split = {"feature": chosen[0], "threshold": threshold[0], "gain": cut.gain[0], "records": sides}
         return pa.Table.from_pylist([choice | split])
 
     return (
@@ -261,7 +280,7 @@ def _grow_subtrees(blocks: DataFrame, growth: Growth, edges: Bins, trunks: Broad
     layout = record_type(len(edges.high))
 
     def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        routers = {tree: router for tree, (router, _, _) in enumerate(trunks.value)}
+        routers = {tree: router for tree, (router, _, _) in trunks.value.items()}
         for tree, bag, paths in _bags_at_trunk_ends(batches, growth, edges, routers):
             starts, large_leaves = run_starts(paths), trunks.value[tree][2]
             packed = [
@@ -274,7 +293,7 @@ def _grow_subtrees(blocks: DataFrame, growth: Growth, edges: Bins, trunks: Broad
     def subtree(key: tuple, rows: pa.Table) -> pa.Table:
         tree, anchor = (part.as_py() for part in key)
         records = np.frombuffer(b"".join(rows["records"].to_pylist()), layout)
-        grown = grow(records, anchor, edges, growth.max_depth, growth.tried, growth.node_random(tree, anchor))
+        grown = grow(records, anchor, edges, growth.max_depth, growth.tried, growth.tree_key(tree))
         return fragment_table(tree, anchor, grown)
 
     return (

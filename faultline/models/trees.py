@@ -6,7 +6,8 @@ Scaling a feature changes no split, so trees work in the sensors' own units and
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions.gini import ROOT, Router, leaf_shares
-from faultline.functions.matrices import double_array, restore_nulls, to_matrix
+from faultline.functions.matrices import double_array, restore_nulls, to_lists, to_matrix
 from faultline.functions.numbers import all_finite
-from faultline.limits import MODEL_BYTES
-from faultline.models.base import Classifier
+from faultline.limits import MODEL_BYTES, TRUNK_BYTES
+from faultline.models.base import ProbabilisticClassifier
 from faultline.models.fragments import TRUNK, fragments_by_tree, merged_fragment
 from faultline.models.training import TrainingSet
 from faultline.models.tree_growth import Growth, grow_trees
-from faultline.operators.joins import cogroup_in_blocks, fits_broadcast
+from faultline.operators.joins import cogroup_in_blocks
 from faultline.operators.scaling import RobustScaler
 from faultline.operators.splitting import SEED
-from faultline.sources.storage import materialize
+from faultline.sources.storage import materialize, settled
 
 # Class shares are summed as whole multiples of this fraction, so that the order of the trees can't flip a tie.
 _VOTE_UNIT = 2.0**-40
+# Rows travel to the subtrees of this many oversized trees at a time.
+_ROUTED_TREES = 8
 
 
 def decision_tree(train: TrainingSet, max_depth: int = 30, seed: int = SEED) -> TreeModel:
@@ -43,21 +46,19 @@ def random_forest(train: TrainingSet, trees: int = 100, max_depth: int = 30, see
     return TreeModel(train.scaler, train.classes, trees, grow_trees(train, growth))
 
 
-class TreeModel(Classifier):
+class TreeModel(ProbabilisticClassifier):
     """Predicts the class with the highest leaf share averaged over the trees, and gives that ``probability``.
 
-    A model within `MODEL_BYTES` is applied where the rows lie. Of a larger one only the trunks are
-    broadcast, and the rows travel to the subtrees they fall into.
+    The trees are measured and broadcast in groups within `MODEL_BYTES`, each of which adds its votes where the rows
+    lie. Only of a tree that is too large by itself the trunk alone is broadcast, and rows travel to its subtrees.
     """
 
     kind = "trees"
-    evidence = {"probability": "double"}
     stored = ("n_trees", "fragments")
 
     def __init__(self, scaler: RobustScaler, classes: Sequence[str], n_trees: int, fragments: DataFrame) -> None:
         super().__init__(scaler, classes)
         self.n_trees, self.fragments = n_trees, fragments
-        self._shared: Broadcast | None = None
 
     def splits(self) -> DataFrame:
         """One row per inner node: ``tree``, ``path``, the ``feature`` number, ``threshold`` and ``gain``."""
@@ -69,19 +70,19 @@ class TreeModel(Classifier):
         rows = "inline(arrays_zip(leaf_path, label, weight)) AS (path, label, weight)"
         return self.fragments.selectExpr("tree", rows)
 
-    def leaf_visits(self, rows: DataFrame, id_col: str) -> DataFrame:
-        """Per complete row, tree and class of the leaf reached: ``id``, ``path``, ``label`` and its ``votes``.
+    def leaf_visits(self, rows: DataFrame, id_col: str, trees: Sequence[int] = (0,)) -> DataFrame:
+        """Per complete row, given tree and class of the leaf reached: ``id``, ``path``, ``label`` and its ``votes``.
 
-        This is the way of scoring that works for a model of any size. ``rows`` must be stored or materialized.
+        This is the way of scoring that works for trees of any size. ``rows`` must be stored or materialized.
         """
-        width, n_trees = len(self.features), self.n_trees
-        trunks = _broadcast_trees(self.fragments.where(F.col("anchor") == TRUNK))
+        width, fragments = len(self.features), self._fragments_of(trees)
+        trunks = _broadcast_trees(fragments.where(F.col("anchor") == TRUNK))
 
         def to_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             routers = {tree: Router.of(trunk) for tree, trunk in fragments_by_tree(trunks.value).items()}
             for batch in batches:
                 points = to_matrix(batch["point"], width)
-                for tree in range(n_trees):
+                for tree in trees:
                     anchors = routers[tree].descend(points) if tree in routers else np.full(len(points), ROOT)
                     columns = [*batch.columns, np.full(len(points), tree), anchors]
                     yield pa.record_batch(columns, ["id", "point", "tree", "anchor"])
@@ -95,34 +96,59 @@ class TreeModel(Classifier):
 
         points = rows.select(F.col(id_col).alias("id"), self._point().alias("point")).where("point IS NOT NULL")
         visitors = points.mapInArrow(to_anchors, "id bigint, point array<double>, tree bigint, anchor bigint")
-        subtrees = self.fragments.where(F.col("anchor") != TRUNK).withColumn("id", F.col("anchor"))
+        subtrees = fragments.where(F.col("anchor") != TRUNK).withColumn("id", F.col("anchor"))
         schema = "id bigint, path bigint, label bigint, votes bigint"
-        return cogroup_in_blocks(visitors, subtrees, ["tree", "anchor"], to_leaves, schema)
+        return cogroup_in_blocks(materialize(visitors), subtrees, ["tree", "anchor"], to_leaves, schema)
 
     def _point(self) -> Column:
         return F.when(all_finite(self.features), double_array(self.features))
 
-    def _with_verdict(self, df: DataFrame) -> DataFrame:
-        if self._shared is None and fits_broadcast(self.fragments.drop("gain"), MODEL_BYTES):
-            self._shared = _broadcast_trees(self.fragments)
-        if self._shared is not None:
-            return df.withColumn("_verdict", self._vote_in_place(self._shared))
-
-        rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
-        winner = "min(named_struct('behind', -votes, 'label', int(label))).label"
-        verdicts = (
-            self.leaf_visits(rows, "_row")
-            .groupBy(F.col("id").alias("_row"), "label")
-            .agg(F.sum("votes").alias("votes"))
-            .groupBy("_row")
-            .agg(F.expr(f"named_struct('label', {winner}, 'probability', max(votes) / sum(votes)) AS _verdict"))
-        )
-        return rows.join(verdicts, "_row", "left")
-
-    def _vote_in_place(self, shared: Broadcast) -> Column:
+    def _fragments_of(self, trees: Sequence[int]) -> DataFrame:
+        return self.fragments.where(F.col("tree").isin(list(trees)))
+
+    @cached_property
+    def _groups(self) -> tuple[list[list[int]], list[list[int]]]:
+        """The groups of trees that are broadcast whole, and those of which only the trunks are."""
+        spark, size = self.fragments.sparkSession, "24L * (size(split_path) + size(leaf_path) + 2)"
+        measures = F.expr(f"sum({size})"), F.expr(f"sum(if(anchor = {TRUNK}, {size}, 0))")
+        sizes, limit = sorted(self.fragments.groupBy("tree").agg(*measures).collect()), MODEL_BYTES.of(spark)
+        fitting = {tree: whole for tree, whole, _ in sizes if whole <= limit}
+        oversized = {tree: trunk for tree, whole, trunk in sizes if whole > limit}
+        return _in_groups(fitting, limit, self.n_trees), _in_groups(oversized, TRUNK_BYTES.of(spark), _ROUTED_TREES)
+
+    @cached_property
+    def _whole_model(self) -> Broadcast:
+        return _broadcast_trees(self.fragments)
+
+    def _with_odds(self, df: DataFrame) -> DataFrame:
+        in_place, routed = self._groups
+        if len(in_place) <= 1 and not routed:
+            return df.withColumn("_odds", self._votes_of(self._whole_model))
+
+        no_votes = F.when(all_finite(self.features), F.array_repeat(F.lit(0).cast("bigint"), len(self.classes)))
+        rows = materialize(df.withColumns({"_row": F.monotonically_increasing_id(), "_odds": no_votes}))
+        for trees in in_place:
+            shared = _broadcast_trees(self._fragments_of(trees))
+            summed = F.zip_with("_odds", self._votes_of(shared), lambda earlier, more: earlier + more)
+            rows = materialize(rows.withColumn("_odds", summed))
+            shared.unpersist()
+        return self._add_routed_votes(rows, routed) if routed else rows
+
+    def _add_routed_votes(self, rows: DataFrame, groups: list[list[int]]) -> DataFrame:
+        def per_class(votes: DataFrame) -> DataFrame:
+            return votes.groupBy("id", "label").agg(F.sum("votes").alias("votes"))
+
+        parts = [settled(per_class(self.leaf_visits(rows, "_row", trees))) for trees in groups]
+        by_class = F.expr("map_from_entries(collect_list(struct(label, votes))) AS _more")
+        votes = per_class(reduce(DataFrame.union, parts)).groupBy(F.col("id").alias("_row")).agg(by_class)
+        summed = F.expr("transform(_odds, (earlier, class) -> earlier + coalesce(_more[class], 0))")
+        return rows.join(votes, "_row", "left").withColumn("_odds", summed)
+
+    def _votes_of(self, shared: Broadcast) -> Column:
+        """The votes per class of some broadcast trees."""
         n_classes, width = len(self.classes), len(self.features)
 
-        @F.arrow_udf("label int, probability double")
+        @F.arrow_udf("array<bigint>")
         def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             trees = [(tree, Router.of(tree)) for tree in fragments_by_tree(shared.value).values()]
             for batch in batches:
@@ -131,12 +157,23 @@ class TreeModel(Classifier):
                 for tree, router in trees:
                     row, label, share = leaf_shares(tree, router.descend(points))
                     votes[row, label] += _votes(share)
-                fields = [votes.argmax(axis=1).astype(np.int32), votes.max(axis=1) / votes.sum(axis=1)]
-                yield restore_nulls(pa.StructArray.from_arrays(fields, ["label", "probability"]), batch)
+                yield restore_nulls(to_lists(votes.ravel(), len(points)), batch)
 
         return vote(self._point())
 
 
+def _in_groups(sizes: Mapping[int, int], most_bytes: int, most_trees: int) -> list[list[int]]:
+    """Consecutive groups of trees that keep within both limits."""
+    groups, free = [], -1
+    for tree, size in sizes.items():
+        if size > free or len(groups[-1]) == most_trees:
+            groups.append([])
+            free = most_bytes
+        groups[-1].append(tree)
+        free -= size
+    return groups
+
+
 def _broadcast_trees(fragments: DataFrame) -> Broadcast:
     """Send fragments of a checked size to all executors, without the gains, which scoring does not need."""
     return fragments.sparkSession.sparkContext.broadcast(fragments.withColumn("gain", F.slice("gain", 1, 0)).toArrow())

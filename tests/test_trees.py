@@ -5,11 +5,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from faultline.functions.gini import best_cuts
+from faultline.limits import MODEL_BYTES, TRUNK_BYTES
 from faultline.models.fragments import TRUNK
 from faultline.models.training import TrainingSet
 from faultline.models.tree_reports import feature_importance, tree_nodes
 from faultline.models.trees import TreeModel, decision_tree, random_forest
 from faultline.plans import inputs, modelling
+from faultline.session import session_like
 from faultline.vehicles import FEATURES
 from tests.brute_force import ExactTree, best_split, forest_importance, split_rows, valid_request_rows
 from tests.comparison import assert_rows, frame, session_with
@@ -94,6 +97,44 @@ def test_a_forest_does_not_depend_on_partitioning(spark, awkward_dir):
     assert_rows(first.leaves(), second.leaves().collect())
 
 
+def test_the_tree_is_grown_in_several_tasks_and_is_the_same_for_any_task_size(spark, fleet_dir):
+    fits = []
+    for task_rows in (60, 1_500, 200_000):
+        session = session_with(spark, task_rows=task_rows)
+        tree = decision_tree(inputs.training_set(session, fleet_dir))
+        assert tree.fragments.where(f"anchor != {TRUNK}").count() >= 4
+        predictions = tree.transform(inputs.validation_rows(session, fleet_dir)).select("sample_id", "predicted_code")
+        fits.append([sorted(table.collect()) for table in (tree.splits(), tree.leaves(), predictions)])
+    assert fits[0] == fits[1] == fits[2]
+
+
+def test_a_forest_is_the_same_in_groups_with_deep_trunks_and_with_no_room_for_trunks(spark, awkward_dir):
+    in_groups = session_with(spark, task_rows=5)
+    fits = []
+    for session in (spark, in_groups, session_like(in_groups, {TRUNK_BYTES.setting: 700})):
+        forest = random_forest(inputs.training_set(session, awkward_dir), trees=4, max_depth=6)
+        fits.append([sorted(table.collect()) for table in (forest.splits(), forest.leaves())])
+    assert fits[0] == fits[1] == fits[2]
+    assert forest.fragments.where(f"anchor = {TRUNK} AND size(split_path) > 10").isEmpty()
+
+
+def test_a_cut_does_not_depend_on_heavy_nodes_of_the_same_level():
+    label, bins, weight = np.array([0, 1, 0, 1]), np.arange(4), np.array([3, 1, 2, 5])
+    alone = best_cuts(np.zeros(4, dtype=int), 1, label, bins, weight)
+    beside = best_cuts(np.arange(8) // 4, 1, np.tile(label, 2), np.tile(bins, 2), np.append(weight * 10**12, weight))
+    assert beside.last_left.tolist() == [alone.last_left[0]] * 2 and beside.gain[1] == alone.gain[0]
+
+
+def test_a_forest_whose_single_trees_fit_votes_in_groups_where_the_rows_lie(spark, awkward_dir, monkeypatch):
+    whole = random_forest(inputs.training_set(spark, awkward_dir), trees=7)
+    session = session_like(spark, {MODEL_BYTES.setting: 12_000})
+    grouped = TreeModel(whole.scaler, whole.classes, 7, session.createDataFrame(whole.fragments.toArrow()))
+    for needs_more in ("leaf_visits", "_whole_model"):
+        monkeypatch.setitem(vars(grouped), needs_more, None)
+    expected = whole.transform(inputs.validation_rows(spark, awkward_dir)).collect()
+    assert_rows(grouped.transform(inputs.validation_rows(session, awkward_dir)), expected)
+
+
 def test_a_forest_too_large_to_broadcast_predicts_the_same(spark, cramped_spark, awkward_dir):
     joined = random_forest(inputs.training_set(cramped_spark, awkward_dir), trees=7)
     broadcast = TreeModel(joined.scaler, joined.classes, 7, spark.createDataFrame(joined.fragments.toArrow()))
