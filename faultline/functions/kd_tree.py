@@ -125,8 +125,8 @@ class PointIndex:
         self.members = dict(_by_leaf(np.arange(len(points)), self.tree.home(points)))
         self.lifted = {leaf: lifted[members].T.copy() for leaf, members in self.members.items()}
 
-    def nearest(self, queries: np.ndarray, radius: np.ndarray | float = np.inf, reach: float = 1.0) -> Matches:
-        """Each query's nearest points within ``radius``. A ``reach`` below 1 skips the outermost leaves."""
+    def nearest(self, queries: np.ndarray, radius: np.ndarray | float = np.inf) -> Matches:
+        """Each query's nearest points within ``radius``."""
         rows, home = np.arange(len(queries)), self.tree.home(queries)
         norms = np.einsum("ij,ij->i", queries, queries) * (1 - _FLOAT_MARGIN)
         lifted = np.column_stack([queries, np.ones(len(queries)), norms])
@@ -139,7 +139,7 @@ class PointIndex:
         limit = _squared_reach(radius)
 
         found = [np.empty((2, 0), dtype=np.int64)]
-        for visits in chain([(rows, home)], self.tree.beyond_home(queries, home, radius * reach)):
+        for visits in chain([(rows, home)], self.tree.beyond_home(queries, home, radius)):
             for leaf, visitors in _by_leaf(*visits):
                 members = self.members[leaf]
                 too_far = lifted[visitors] @ self.lifted[leaf] > limit[visitors, None]

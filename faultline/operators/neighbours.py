@@ -2,6 +2,7 @@
 
 Targets that fit in one task are broadcast and searched where the queries lie. Otherwise space is cut into
 cells: a query first meets its own cell, which bounds its radius, and then only the cells within that radius.
+The cells are stored as partitions of a table, so a search reads only those that its queries visit.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from faultline.functions.kd_tree import TIE_DECIMALS, KdTree, PointIndex
 from faultline.functions.matrices import restore_nulls, to_lists, to_matrix
 from faultline.limits import TASK_ROWS
 from faultline.operators.joins import cogroup_in_blocks
-from faultline.operators.partitioning import compute_partitions
-from faultline.sources.storage import materialize
+from faultline.sources.storage import materialize, scratch_folder
+from faultline.sources.tables import write_table
 
-MAX_CELLS = 1 << 16
+MIN_CELLS, MAX_CELLS = 16, 1 << 16
+_TARGETS_PER_CELL = 100_000
 _POINTS_DRAWN_PER_CELL = 32
 _NEIGHBOURS = "array<struct<id: bigint, label: int, distance: double>>"
 _VISITS = "id bigint, point array<double>, radius double, cell bigint"
@@ -51,13 +53,14 @@ class NeighbourSearch:
     def attach(self, df: DataFrame, point: Column, reach: float = 1.0) -> DataFrame:
         """Add ``neighbours``: their ``id``, ``label`` and ``distance``, nearest first; null for a null point.
 
-        The search is exact when ``reach`` is 1. A lower value skips the regions that only the outer part of
-        the radius touches, and no neighbour is then more than ``1 / reach`` times too far.
+        The search is exact when ``reach`` is 1. A lower value skips the cells that only the outer part of
+        the radius touches, and no neighbour is then more than ``1 / reach`` times too far. Either result depends on
+        the data alone.
         """
         if self._n_targets == 0:
             return df.withColumn("neighbours", F.lit(None).cast(_NEIGHBOURS))
-        if self._n_targets <= TASK_ROWS.of(self._spark):
-            return df.withColumn("neighbours", _search_in_place(point, self._shared_targets, self._k, reach))
+        if reach == 1 and self._n_targets <= TASK_ROWS.of(self._spark):
+            return df.withColumn("neighbours", _search_in_place(point, self._shared_targets, self._k))
 
         rows = materialize(df.withColumn("_query", F.monotonically_increasing_id()))
         queries = rows.select(F.col("_query").alias("id"), point.alias("point")).where("point IS NOT NULL")
@@ -84,16 +87,17 @@ class NeighbourSearch:
     def _cells(self) -> tuple[DataFrame, Broadcast]:
         """The targets with their ``cell``, and the tree of cells with boxes that enclose all their targets.
 
-        Borders come from a bounded draw of points. They share out the work and change no exact result.
+        Borders come from a bounded draw of points by a hash of their ids, so they are the same on any cluster.
         """
-        wanted = max(math.ceil(2 * self._n_targets / TASK_ROWS.of(self._spark)), compute_partitions(self._spark))
+        wanted = min(max(math.ceil(self._n_targets / _TARGETS_PER_CELL), MIN_CELLS), MAX_CELLS)
         per_cell = max(_POINTS_DRAWN_PER_CELL, 2 * self._k)
-        share = min(1.0, min(wanted, MAX_CELLS) * per_cell / self._n_targets)
-        drawn = self._targets.select("point").sample(share, seed=0).toArrow()["point"]
+        is_drawn = F.pmod(F.xxhash64("id"), F.lit(self._n_targets)) < wanted * per_cell
+        drawn = self._targets.where(is_drawn).toArrow().sort_by("id")["point"]
         width, context = len(drawn[0]), self._spark.sparkContext
         tree = KdTree.build(to_matrix(drawn, width), per_cell * 3 // 2, self._k)
 
-        targets = materialize(self._targets.withColumn("cell", _home_cell(context.broadcast(tuple(tree)))))
+        placed = self._targets.withColumn("cell", _home_cell(context.broadcast(tuple(tree))))
+        targets = write_table(placed.hint("rebalance", "cell"), scratch_folder(self._spark, "cells"), "cell")
         corners = (F.array(*(edge(F.col("point")[axis]) for axis in range(width))) for edge in (F.min, F.max))
         cell, low, high = targets.groupBy("cell").agg(*corners).toArrow().columns
         tree = tree.enclosing(cell.to_numpy(), to_matrix(low, width), to_matrix(high, width))
@@ -104,14 +108,14 @@ def _points_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return to_matrix(rows["point"], len(rows["point"][0]))
 
 
-def _search_in_place(point: Column, targets: Broadcast, k: int, reach: float) -> Column:
+def _search_in_place(point: Column, targets: Broadcast, k: int) -> Column:
     @F.arrow_udf(_NEIGHBOURS)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids, labels = (targets.value[name].to_numpy() for name in ("id", "label"))
         index = PointIndex(_points_of(targets.value), ids, k)
         for points in batches:
             queries = to_matrix(points, index.points.shape[1])
-            found = index.nearest(queries, reach=reach)
+            found = index.nearest(queries)
             fields = [ids[found.position], labels[found.position], found.distance]
             flat = pa.StructArray.from_arrays(fields, ["id", "label", "distance"])
             yield restore_nulls(to_lists(flat, len(queries)), points)
@@ -133,7 +137,7 @@ def _search_by_cell(queries: DataFrame, targets: DataFrame, cells: Broadcast, k:
 
     def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         index = PointIndex(_points_of(residents), residents["id"].to_numpy(), k)
-        found = index.nearest(_points_of(visitors), visitors["radius"].to_numpy(), reach)
+        found = index.nearest(_points_of(visitors), visitors["radius"].to_numpy())
         return pa.table(
             {
                 "query": visitors["id"].take(found.row),
@@ -151,10 +155,13 @@ def _search_by_cell(queries: DataFrame, targets: DataFrame, cells: Broadcast, k:
             for rows, others in tree.beyond_home(_points_of(batch), home, radius * reach):
                 yield batch.take(rows).drop_columns("cell").append_column("cell", pa.array(others))
 
+    def visit(visitors: DataFrame) -> DataFrame:
+        visited = [row.cell for row in visitors.select("cell").distinct().collect()]
+        return cogroup_in_blocks(visitors, targets.where(F.col("cell").isin(visited)), ["cell"], search, _MATCHES)
+
     queries = materialize(queries.withColumn("cell", _home_cell(cells)))
-    unbounded = queries.withColumn("radius", F.lit(math.inf))
-    at_home = materialize(cogroup_in_blocks(unbounded, targets, ["cell"], search, _MATCHES))
-    radii = at_home.groupBy(F.col("query").alias("id")).agg(F.max("distance").alias("radius"))
+    at_home = materialize(visit(queries.withColumn("radius", F.lit(math.inf))))
+    kth_distance = F.expr(f"array_max(slice(sort_array(collect_list(distance)), 1, {k})) AS radius")
+    radii = at_home.groupBy(F.col("query").alias("id")).agg(kth_distance)
     bounded = queries.join(radii, "id").select("id", "point", "radius", "cell")
-    visitors = materialize(bounded.mapInArrow(visits_beyond_home, _VISITS))
-    return at_home.union(cogroup_in_blocks(visitors, targets, ["cell"], search, _MATCHES))
+    return at_home.union(visit(materialize(bounded.mapInArrow(visits_beyond_home, _VISITS))))

@@ -8,11 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline.functions.means import MeanPolicy
+from faultline.jobs import ingest
 from faultline.operators.imputation import impute_group_mean
 from faultline.operators.joins import attach_group_stats, cogroup_in_blocks
 from faultline.operators.ordering import MAX_RANGES, cut_into_ranges, running_totals
-from faultline.plans import cleaning, evaluation, exploration, inspection, modelling, preparation
+from faultline.operators.summaries import describe_columns
+from faultline.plans import cleaning, evaluation, exploration, inputs, inspection, modelling, preparation
+from faultline.sources.csv_files import read_lines
 from faultline.sources.storage import CHECKPOINT_SETTING, scratch_folder, shared_root
+from faultline.sources.tables import READINGS
+from faultline.vehicles import RAW_TEXT_COLUMNS
 from tests.comparison import session_with
 
 ROWS = 150_000
@@ -51,6 +56,7 @@ def without_adaptation(spark):
         evaluation.confusion_matrix,
         evaluation.pairwise_model_comparison,
         modelling.naive_bayes_predictions,
+        modelling.linear_svm_predictions,
     ],
 )
 def test_statistics_stay_in_the_jvm_and_join_on_keys(cramped_spark, awkward_dir, capsys, query):
@@ -69,6 +75,25 @@ def test_cleaning_reads_only_the_sensors_it_keeps(spark, awkward_dir, capsys):
     assert not any("fuel_pressure" in schema or "epoch_ms" in schema for schema in schemas)
 
 
+def test_describing_columns_shuffles_no_text(spark, awkward_dir, capsys):
+    plan = plan_of(describe_columns(READINGS.load(spark, awkward_dir), RAW_TEXT_COLUMNS), capsys)
+    assert "Scan parquet" in plan and "hashpartitioning" not in plan
+
+
+def test_ingestion_reads_the_text_twice(spark, awkward_dir, tmp_path, monkeypatch):
+    exports, lines_read = inputs.export_folder(spark, awkward_dir), spark.sparkContext.accumulator(0)
+    lines = read_lines(spark, exports)
+
+    def counting(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(ingest, "read_lines", lambda *_: lines.mapInArrow(counting, lines.schema))
+    assert ingest.ingest_exports(spark, exports, str(tmp_path)).count() > 0
+    assert lines_read.value == 2 * lines.count()
+
+
 def test_the_preview_pushes_its_bound_to_the_scan(spark, awkward_dir, capsys):
     assert "LessThanOrEqual(row_id,14)" in plan_of(inspection.preview_readings(spark, awkward_dir), capsys)
 
