@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultline.jobs.backtest import backtest_models
 from faultline.jobs.clean import export_clean_csv, write_clean_table, write_rejected
 from faultline.jobs.diagnose import diagnose_faults
 from faultline.jobs.explore import summarise_profile, write_profile
@@ -17,7 +18,7 @@ from faultline.jobs.train import hold_out, train_and_publish
 from faultline.models.suite import TRAINERS, compare_models
 from faultline.models.training import TrainingSet
 from faultline.operators.cleaning import feature_table
-from faultline.operators.csv_exports import number_readings
+from faultline.operators.csv_exports import number_readings, readings_of
 from faultline.session import build_session
 from faultline.sources.csv_files import stream_lines
 from faultline.sources.tables import READINGS, REQUESTS, SAMPLES, write_table
@@ -40,10 +41,10 @@ def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write the clean table, the rejected readings and the feature table of a raw table."""
+    """Write the clean table, the rejected readings and the feature table of a raw or ingested table."""
     raw = spark.read.parquet(args.input)
     if VEHICLE_SPEC.id_col not in raw.columns:
-        raw = number_readings(raw, VEHICLE_SPEC.id_col)
+        raw = number_readings(readings_of(raw), VEHICLE_SPEC.id_col)
     cleaned = write_clean_table(raw, args.output)
     write_rejected(raw, args.output)
     return write_table(feature_table(cleaned, VEHICLE_SPEC), f"{args.output}/features")
@@ -74,6 +75,11 @@ def score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return score_requests(spark.read.schema(REQUESTS.schema).parquet(args.input), args.model, args.output)
 
 
+def backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score the five published models on each upload month of a raw table."""
+    return backtest_models(spark.read.schema(READINGS.schema).parquet(args.input), args.models, args.output)
+
+
 def diagnose(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run everything, from a folder of CSV exports to five published models and their scores."""
     return diagnose_faults(spark, args.input, args.output)
@@ -86,7 +92,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
-BATCH_JOBS = (ingest, export, clean, explore, prepare, train, score, diagnose)
+BATCH_JOBS = (ingest, export, clean, explore, prepare, train, score, backtest, diagnose)
 STREAMS = {
     "stream-ingest": (ExportLoader, stream_lines),
     "stream-clean": (CleanTableRefresher, READINGS.stream),
@@ -120,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("--id-col", default=VEHICLE_SPEC.id_col, help="the table's unique id column")
         if run is train:
             job.add_argument("--models", nargs="+", choices=TRAINERS, default=list(TRAINERS))
+        if run is backtest:
+            job.add_argument("--models", required=True, help="the folder that holds the five published models")
         if run is score:
             job.add_argument("--model", required=True, help="the folder of a published model")
     for name, (job_type, _) in STREAMS.items():

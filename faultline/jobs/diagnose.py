@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.concurrency import run_together
@@ -15,32 +15,47 @@ from faultline.models.training import TrainingSet
 from faultline.operators.cleaning import clean_table, feature_table
 from faultline.operators.cleaning_audit import missing_by_stage
 from faultline.operators.csv_exports import number_readings
+from faultline.operators.evaluation import headline_scores
 from faultline.operators.histograms import compare_distributions
+from faultline.operators.ordering import running_totals
 from faultline.operators.partitioning import spread_scan
 from faultline.sources.storage import materialize
 from faultline.sources.tables import write_table
 from faultline.vehicles import FEATURES, LABEL, VEHICLE_SPEC
 
+_SCORE_COLUMNS = "model_name n_train n_validation n_classes accuracy macro_f1 weighted_f1 baseline".split()
+
 
 def diagnose_faults(spark: SparkSession, input_uri: str, output_uri: str) -> DataFrame:
     """Ingest, clean, profile, train, publish and evaluate, and return one row of scores per model.
 
     Every output under ``output_uri`` is replaced, so a run that stopped can simply be started again:
-    ``readings``, ``quarantine``, ``missing_counts``, ``clean_csv``, ``profile/*``, ``models/*``,
+    ``ingested``, ``missing_counts``, ``clean_csv``, ``profile/*``, ``models/*``,
     ``classification_reports`` and, last of all, ``scores``.
     """
     spec = VEHICLE_SPEC
     raw = number_readings(ingest_exports(spark, input_uri, output_uri), spec.id_col)
     clean = materialize(clean_table(raw, spec))
-    # Row ids depend on how the files were split for reading. A hash of the content keeps the split repeatable.
-    features = materialize(feature_table(clean.withColumn("sample_id", F.xxhash64(*spec.signature)), spec))
+    features = materialize(feature_table(number_samples(clean), spec))
     steps = {
         "audit": lambda: write_table(missing_by_stage(raw, spec, clean), f"{output_uri}/missing_counts"),
         "export": lambda: write_clean_csv(clean, output_uri),
         "profile": lambda: write_profile(features, spec.id_col, f"{output_uri}/profile"),
         "scores": lambda: _train_and_score(features, output_uri),
     }
-    return write_table(run_together(spark, steps)["scores"], f"{output_uri}/scores")
+    done = run_together(spark, steps)
+    n_classes = done["profile"]["box_stats"].select(LABEL).distinct().count()
+    scores = done["scores"].withColumn("n_classes", F.lit(n_classes))
+    return write_table(scores.select(*_SCORE_COLUMNS), f"{output_uri}/scores")
+
+
+def number_samples(clean: DataFrame) -> DataFrame:
+    """Give a stored clean table a ``sample_id``: each row's position in the order of the files and their lines.
+
+    Row ids have that order too, but their values depend on how the files were split for reading.
+    """
+    counted = running_totals(clean.withColumn("one", F.lit(1)), ["one"], [VEHICLE_SPEC.id_col])
+    return materialize(counted.select(*clean.columns, F.col("one_before").alias("sample_id")))
 
 
 def _train_and_score(features: DataFrame, output_uri: str) -> DataFrame:
@@ -54,17 +69,8 @@ def _train_and_score(features: DataFrame, output_uri: str) -> DataFrame:
     reports = write_table(reports, f"{output_uri}/classification_reports")
 
     commonest = max(zip(train.classes, train.class_sizes), key=lambda entry: entry[1], default=(None,))[0]
-    baseline = validation.agg(F.avg((F.col(LABEL) == commonest).cast("double"))).first()[0]
-
-    def summary(kind: str) -> Column:
-        return F.max(F.when(F.col("row_kind") == kind, F.col("f1_score")))
-
     return reports.groupBy("model_name").agg(
         F.lit(train.n_rows).cast("bigint").alias("n_train"),
         F.max("support").alias("n_validation"),
-        F.lit(features.select(LABEL).distinct().count()).alias("n_classes"),
-        summary("accuracy").alias("accuracy"),
-        summary("macro").alias("macro_f1"),
-        summary("weighted").alias("weighted_f1"),
-        F.lit(baseline).cast("double").alias("baseline"),
+        *headline_scores(LABEL, commonest),
     )

@@ -130,3 +130,27 @@ def running_totals(
         totals.append((earlier + F.coalesce(amount.over(preceding), F.lit(0))).alias(f"{name}_before"))
         totals.append((earlier + amount.over(whole_piece) + later).alias(f"{name}_total"))
     return rows.select(*quoted_all(df.columns), *totals)
+
+
+def with_neighbours(
+    df: DataFrame, cols: Sequence[str], order_by: Sequence[str], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add a row's ``position`` in its group, from 1, and ``cols`` of its ``previous`` and ``following`` row or null."""
+    cut = cut_into_ranges(df, order_by, partition_by)
+    value, key = F.struct(*quoted_all(cols)), F.struct(*quoted_all(order_by))
+    rows, position = cut.rows, F.row_number().over(cut.within_piece).cast("bigint")
+    previous, following = F.lag(value).over(cut.within_piece), F.lead(value).over(cut.within_piece)
+    if cut.several:
+        rows = cut.with_carry(
+            rows,
+            [F.count("*").alias("_n"), F.min_by(value, key).alias("_first"), F.max_by(value, key).alias("_last")],
+            [
+                F.sum("_n").over(cut.earlier_pieces).alias("_n_earlier"),
+                F.last("_last").over(cut.earlier_pieces).alias("_earlier"),
+                F.last("_first").over(cut.later_pieces).alias("_later"),
+            ],
+        )
+        position += F.zeroifnull("_n_earlier")
+        previous, following = F.coalesce(previous, "_earlier"), F.coalesce(following, "_later")
+    added = {"position": position, "previous": previous, "following": following}
+    return rows.select(*quoted_all(df.columns), *(value.alias(name) for name, value in added.items()))

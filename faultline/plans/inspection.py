@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faultline.operators import summaries
 from faultline.operators.cleaning import parse_telemetry
 from faultline.operators.columns import fill_constant
+from faultline.operators.episodes import episodes
 from faultline.operators.outliers import sketched_box_stats
 from faultline.plans.inputs import raw_readings
 from faultline.sources.tables import READINGS
@@ -27,6 +28,18 @@ def trouble_code_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_constant(flagged, {LABEL: NO_FAULT})
 
 
+def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's fault history: when a code appeared, when it cleared and how soon it came back.
+
+    Only readings with a vehicle and a positive logger time count. The others neither join nor break an episode.
+    """
+    clock = F.when(F.col("epoch_ms").rlike(r"^[0-9]{1,18}\z"), F.col("epoch_ms").try_cast("bigint"))
+    labelled = fill_constant(READINGS.load(spark, data_dir), {LABEL: NO_FAULT})
+    timed = labelled.withColumn("time_ms", clock).where("vehicle_id IS NOT NULL AND time_ms > 0")
+    names = {"n_rows": "n_readings", **{name: f"{name}_ms" for name in ("start", "end", "cleared", "since_last")}}
+    return episodes(timed, "vehicle_id", "time_ms", "row_id", LABEL, NO_FAULT).withColumnsRenamed(names)
+
+
 def describe_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, count, mean, deviation and extremes of every raw text column."""
     labelled = fill_constant(raw_readings(spark, data_dir), {LABEL: NO_FAULT})

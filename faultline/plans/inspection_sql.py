@@ -45,3 +45,20 @@ SELECT car_mark, car_model, measure, count(*) AS n_rows, count(number) AS n_pres
     count(number) / count(*) AS coverage, count(DISTINCT vehicle_id) AS n_vehicles,
     count(DISTINCT vehicle_id) - count(DISTINCT vehicle_id) FILTER (number IS NOT NULL) AS n_silent_vehicles
 FROM measured GROUP BY ALL"""
+
+FAULT_EPISODES = """
+WITH timed AS (
+    SELECT vehicle_id, row_id, coalesce(trouble_codes, 'NIL') AS trouble_codes, TRY_CAST(epoch_ms AS BIGINT) AS ms
+    FROM obd_readings WHERE vehicle_id IS NOT NULL AND regexp_full_match(epoch_ms, '[0-9]{1,18}') AND ms > 0),
+placed AS (
+    SELECT *, row_number() OVER history AS place, lead(ms) OVER history AS next_ms,
+        row_number() OVER (PARTITION BY vehicle_id, trouble_codes ORDER BY ms, row_id) AS place_in_code
+    FROM timed WINDOW history AS (PARTITION BY vehicle_id ORDER BY ms, row_id)),
+runs AS (
+    SELECT vehicle_id, trouble_codes, min(place) AS first_place, count(*) AS n_readings, min(ms) AS start_ms,
+        max(ms) AS end_ms, last(next_ms ORDER BY place) AS cleared_ms
+    FROM placed WHERE trouble_codes != 'NIL' GROUP BY vehicle_id, trouble_codes, place - place_in_code)
+SELECT vehicle_id, row_number() OVER (PARTITION BY vehicle_id ORDER BY first_place) AS episode_no, trouble_codes,
+    n_readings, start_ms, end_ms, cleared_ms,
+    start_ms - lag(end_ms) OVER (PARTITION BY vehicle_id, trouble_codes ORDER BY first_place) AS since_last_ms
+FROM runs"""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from faultline.jobs.backtest import backtest_models
 from faultline.jobs.score import diagnose_raw_readings, rank_vehicles, score_requests
 from faultline.jobs.train import train_and_publish
 from faultline.models.base import PREDICTION, Classifier
@@ -14,10 +16,11 @@ from faultline.models.suite import compare_models, fit_models, predict_with_all
 from faultline.models.svm import linear_svm
 from faultline.models.tree_reports import depth_sweep, feature_importance, tree_nodes
 from faultline.models.trees import decision_tree, random_forest
+from faultline.operators.evaluation import alarm_tradeoff
 from faultline.plans.inputs import published_model, raw_readings, training_set, valid_requests, validation_rows
 from faultline.sources.storage import scratch_folder
 from faultline.sources.tables import REQUESTS, SAMPLES
-from faultline.vehicles import FEATURES, LABEL
+from faultline.vehicles import FEATURES, LABEL, NO_FAULT
 
 SWEEP_DEPTHS = (1, 2, 4, 8, 16, 30)
 
@@ -110,6 +113,20 @@ def compare_five_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(validation_rows(spark, data_dir), fit_models(training_set(spark, data_dir)), LABEL)
 
 
+def backtest_published_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published models' scores on each month of the later raw feed, which show whether hold-out scores last."""
+    folder = scratch_folder(spark, "backtest")
+    train_and_publish(training_set(spark, data_dir), folder)
+    return backtest_models(raw_readings(spark, data_dir), f"{folder}/models", folder)
+
+
+def fault_alarm_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out faults caught and the false alarms raised at each risk threshold, by the forest and naive Bayes."""
+    rows, models = validation_rows(spark, data_dir), fit_models(training_set(spark, data_dir), ["rf", "nb"])
+    forest, bayes = (models[name].with_risk(rows, NO_FAULT).withColumn("model_name", F.lit(name)) for name in models)
+    return alarm_tradeoff(forest.union(bayes), "risk", F.col(LABEL) != NO_FAULT, ["model_name"])
+
+
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the decision tree, load it, and diagnose the whole table of requests."""
     model_uri = published_model(spark, data_dir, "dt")

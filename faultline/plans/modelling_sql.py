@@ -104,3 +104,31 @@ SELECT vehicle_id, sum(n)::BIGINT AS n_scored, sum(if(predicted_code = 'NIL', 0,
     first(predicted_code ORDER BY n DESC, predicted_code) FILTER (predicted_code != 'NIL') AS top_code,
     rank() OVER (ORDER BY n_faults DESC) AS place
 FROM per_code GROUP BY vehicle_id"""
+
+BAYES_ALARM_COUNTS = f"""WITH {HOLD_OUT}, {posterior_steps("validation", "sample_id")},
+risks AS (
+    SELECT sample_id, round(sum(if(trouble_codes = 'NIL', 0, exp(score - best))) / sum(exp(score - best)), 6) AS risk
+    FROM (SELECT *, max(score) OVER (PARTITION BY sample_id) AS best FROM scores) GROUP BY sample_id),
+alarms AS (
+    SELECT percent, trouble_codes != 'NIL' AS faulty, risk >= percent / 100 AS alarm
+    FROM validation JOIN risks USING (sample_id), range(101) AS thresholds(percent))
+SELECT percent::INTEGER AS threshold_percent, count(*) FILTER (faulty) AS n_faulty,
+    count(*) FILTER (NOT faulty) AS n_healthy, count(*) FILTER (faulty AND alarm) AS n_caught,
+    count(*) FILTER (NOT faulty AND alarm) AS n_false_alarms, n_caught / nullif(n_faulty, 0) AS detection_rate,
+    n_false_alarms / nullif(n_healthy, 0) AS false_alarm_rate
+FROM alarms GROUP BY percent"""
+
+BAYES_MONTHLY_SCORES = f"""WITH diagnosed AS (
+    SELECT date_trunc('month', loaded_at)::DATE AS load_month, scored.trouble_codes AS truth, predicted_code AS said
+    FROM ({DIAGNOSED_READINGS}) scored JOIN obd_readings USING (row_id)),
+commonest AS (WITH {HOLD_OUT} SELECT trouble_codes AS usual FROM train GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+per_code AS (
+    SELECT load_month, count(*) FILTER (is_truth) AS support, count(*) FILTER (truth = said) / count(*) AS f1
+    FROM (SELECT *, unnest([truth, said]) AS code, unnest([true, false]) AS is_truth FROM diagnosed)
+    WHERE said IS NOT NULL GROUP BY load_month, code),
+averages AS (
+    SELECT load_month, avg(f1) AS macro_f1, sum(f1 * support) / sum(support) AS weighted_f1 FROM per_code GROUP BY 1)
+SELECT load_month, count(said) AS n_scored, count(*) - count(said) AS n_incomplete,
+    avg((truth = said)::INTEGER) AS accuracy, macro_f1, weighted_f1,
+    avg((truth = usual)::INTEGER) FILTER (said IS NOT NULL) AS baseline
+FROM diagnosed LEFT JOIN averages USING (load_month), commonest GROUP BY ALL"""

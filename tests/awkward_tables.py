@@ -80,8 +80,11 @@ def _reading(draw):
 
 
 def readings(draw):
+    clocks = [*map(str, range(1, 30)), "007", "9" * 18, "9" * 19, "0", "-1", " 5", "5\n", "5.0", "５", "", None]
     return [
-        _reading(draw) | {"row_id": row_id, "loaded_at": START + timedelta(hours=draw.randrange(60))}
+        _reading(draw)
+        | {"row_id": row_id, "loaded_at": START + timedelta(hours=draw.randrange(60))}
+        | {"epoch_ms": clocks[row_id % len(clocks)]}
         for row_id in _ids(draw, 400)
     ]
 

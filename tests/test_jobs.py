@@ -2,17 +2,24 @@
 
 from pathlib import Path
 
+import pytest
+
 from faultline.cli import main
+from faultline.jobs.diagnose import number_samples
 from faultline.jobs.ingest import ingest_exports
 from faultline.models.store import load_model
 from faultline.models.suite import TRAINERS
-from faultline.operators.csv_exports import number_readings
+from faultline.operators.cleaning import clean_table
+from faultline.operators.csv_exports import number_readings, parse_exports, quarantine_of
+from faultline.operators.splitting import train_val_split
 from faultline.plans import ingestion, ingestion_sql, inputs
 from faultline.plans.inputs_sql import EXPORTS, HAS_ALL_FEATURES, cleaning_steps, in_model_units, interpolated
-from faultline.sources.csv_files import read_csv, write_csv
+from faultline.session import session_like
+from faultline.sources.csv_files import read_csv, read_lines, write_csv
 from faultline.sources.replay import restore_exports
+from faultline.sources.storage import materialize
 from faultline.sources.tables import EXPORT_LINES
-from faultline.vehicles import CSV_HEADERS
+from faultline.vehicles import CSV_HEADERS, VEHICLE_SPEC
 from tests.comparison import assert_matches_sql, assert_rows, duck, frame
 
 HEADER = ",".join(CSV_HEADERS.values())
@@ -43,7 +50,34 @@ def test_unreadable_files_and_lines_are_quarantined_with_their_reasons(spark, tm
     assert_rows(readings.select("file_id", "car_mark", "car_model", "speed"), [(None, "Acme", "Road,ster", None)])
     expected = [("bad_quotes", ""), ("header_repeats_columns", ""), *[("header_lacks_columns", "MAF")] * 2]
     expected.append(("header_has_bad_quotes", "|".join(sorted(CSV_HEADERS.values()))))
-    assert_rows(spark.read.parquet(str(tmp_path / "out/quarantine")).select("reason", "missing_columns"), expected)
+    quarantine = spark.read.parquet(str(tmp_path / "out/ingested/outcome=quarantined"))
+    assert_rows(quarantine.select("reason", "missing_columns"), expected)
+
+
+@pytest.mark.parametrize("lines_per_volume", [2, 1000])
+def test_the_quarantine_does_not_depend_on_the_size_of_volumes(spark, awkward_dir, tmp_path, lines_per_volume):
+    small_files = EXPORT_LINES.load(spark, awkward_dir).where("file_id BETWEEN 3 AND 9")
+    restore_exports(small_files, str(tmp_path), lines_per_volume)
+    quarantine = quarantine_of(parse_exports(read_lines(spark, str(tmp_path)), CSV_HEADERS))
+    expected = duck(f"FROM ({ingestion_sql.QUARANTINED_LINES}) WHERE file_id BETWEEN 3 AND 9", awkward_dir)
+    assert_rows(quarantine.drop("source_file"), expected.fetchall())
+
+
+def test_rows_that_differ_only_in_where_a_null_is_are_split_exactly_and_repeatably(spark, tmp_path):
+    def line(value, present):
+        known = {"obs_year": 2024, "engine_power": 1, "engine_rpm": 900, "short_term_fuel_trim_bank_1": 0}
+        return ",".join(str((known | {present: value}).get(name, "")) for name in CSV_HEADERS)
+
+    lines = [line(value, present) for value in range(25) for present in ("air_intake_temp", "speed")]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/export.csv").write_text("\n\n".join([HEADER, *lines]))
+    splits = []
+    for split_bytes in (700, 1 << 20):
+        session = session_like(spark, {"spark.sql.files.maxPartitionBytes": split_bytes})
+        raw = number_readings(ingest_exports(session, str(tmp_path / "in"), str(tmp_path / "out")), "row_id")
+        samples = train_val_split(number_samples(materialize(clean_table(raw, VEHICLE_SPEC))), "sample_id", exact=True)
+        splits.append(set(samples.where("split = 'validation'").select("air_intake_temp", "speed").collect()))
+    assert splits[0] == splits[1] and len(splits[0]) == 15
 
 
 def test_readings_keep_their_order_across_volumes_and_splits(spark, awkward_dir, tmp_path):
@@ -91,7 +125,7 @@ def test_the_jobs_chain_through_their_tables(spark, awkward_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / requests.name).write_bytes(requests.read_bytes())
     main(["ingest", exports, out], spark)
-    main(["clean", f"{out}/readings", out], spark)
+    main(["clean", f"{out}/ingested", out], spark)
     main(["prepare", f"{out}/features", out], spark)
     main(["train", f"{out}/features", out, "--models", "dt"], spark)
     main(["score", str(requests), out, "--model", f"{out}/models/dt"], spark)
@@ -101,6 +135,7 @@ def test_the_jobs_chain_through_their_tables(spark, awkward_dir, tmp_path):
         return spark.read.parquet(f"{out}/{name}")
 
     assert_matches_sql(table("clean").drop("row_id"), ingestion_sql.CLEAN_EXPORT, awkward_dir)
-    assert_rows(table("row_counts"), [(table("readings").count(), "raw"), (table("clean").count(), "clean")])
+    n_readings = table("ingested/outcome=reading").count()
+    assert_rows(table("row_counts"), [(n_readings, "raw"), (table("clean").count(), "clean")])
     assert sum(row.n_rows for row in table("split_sizes").collect()) == table("features").count()
     assert_rows(table("diagnoses/batch-0").select(table("predictions").columns), table("predictions").collect())

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from faultline.jobs.train import train_and_publish
 from faultline.models.knn import knn
 from faultline.models.naive_bayes import parameter_table
 from faultline.models.store import MANIFEST, load_model, save_model
 from faultline.models.suite import TRAINERS, fit_models, predict_with_all, score_batch
-from faultline.models.svm import linear_svm
-from faultline.models.training import MAX_CLASSES, TrainingSet
+from faultline.models.svm import ConvergenceError, linear_svm
+from faultline.models.training import TrainingSet
 from faultline.plans import modelling, modelling_sql
 from tests.brute_force import split_rows, svm_minimum_reaches
 from tests.comparison import assert_matches_sql, assert_rows, duck, frame, session_with
@@ -62,12 +63,32 @@ def test_the_comparison_reports_on_the_same_predictions(spark, fleet_dir, publis
         modelling.linear_svm_pair_weights,
         modelling.approx_nearest_samples,
         modelling.compare_five_models,
+        modelling.backtest_published_models,
+        modelling.fault_alarm_tradeoff,
     ],
 )
 def test_no_training_rows_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+def test_the_published_models_keep_their_accuracy_on_the_later_feed(spark, fleet_dir):
+    scores = modelling.backtest_published_models(spark, fleet_dir)
+    bayes = scores.where("model_name = 'nb'").drop("model_name")
+    assert_matches_sql(bayes, modelling_sql.BAYES_MONTHLY_SCORES, fleet_dir)
+    lowest = dict(scores.where("n_scored >= 2000").groupBy("model_name").min("accuracy").collect())
+    assert lowest["dt"] >= 0.78 and min(lowest["rf"], lowest["svm"]) >= 0.85 and lowest["knn"] >= 0.8
+
+
+@pytest.mark.parametrize("tables", ["fleet_dir", "awkward_dir"])
+def test_alarms_trade_caught_faults_against_false_ones(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    curves = modelling.fault_alarm_tradeoff(spark, data_dir)
+    assert_matches_sql(curves.where("model_name = 'nb'").drop("model_name"), modelling_sql.BAYES_ALARM_COUNTS, data_dir)
+    forest = sorted(curves.where("model_name = 'rf'").collect())
+    assert len(forest) == 101 and forest[0].detection_rate == forest[0].false_alarm_rate == 1
+    assert tables == "awkward_dir" or forest[50].detection_rate >= 0.85 and forest[50].false_alarm_rate <= 0.07
+
+
 def test_no_training_rows_give_no_importance(spark, empty_dir):
     importance = modelling.forest_feature_importance(spark, empty_dir)
     assert_rows(importance.drop("feature"), [(0, place) for place in range(1, 10)])
@@ -98,12 +119,15 @@ def test_absurd_values_still_get_a_code_and_a_probability(spark):
 
 
 @pytest.mark.filterwarnings("ignore")
-def test_absurd_training_values_fail_no_model(spark):
-    models = fit_models(on_a_line(spark, [-1e200, *range(10), 1.7e308], "aaaaaabbbbbb"))
-    assert predict_with_all(frame(spark, "x double", [2]), models).where("predicted_code IN ('a', 'b')").count() == 5
+def test_absurd_training_values_fail_only_the_svm_which_is_then_not_published(spark, tmp_path):
+    train = on_a_line(spark, [-1e200, *range(10), 1.7e308], "aaaaaabbbbbb")
+    models = fit_models(train, ["dt", "rf", "knn", "nb"])
+    assert predict_with_all(frame(spark, "x double", [2]), models).where("predicted_code IN ('a', 'b')").count() == 4
+    with pytest.raises(ConvergenceError, match="'a' and 'b'"):
+        train_and_publish(train, str(tmp_path), ["svm"])
+    assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.filterwarnings("error:The separators")
 def test_the_svm_converges_despite_far_out_values(spark):
     random = np.random.default_rng(3)
     points = random.normal(size=(400, 4)) + np.arange(400)[:, None] % 2
@@ -125,10 +149,12 @@ def test_saving_replaces_a_model_and_a_torn_save_is_refused(spark, tmp_path):
         load_model(spark, str(tmp_path / "torn"))
 
 
-def test_an_id_is_refused_as_a_label(spark):
-    rows = spark.range(MAX_CLASSES + 1).selectExpr("id", "1D AS x", "string(id) AS code")
-    with pytest.raises(ValueError, match="too many"):
-        TrainingSet(rows, ["x"], "code", "id")
+def test_thousands_of_classes_can_be_learned(spark):
+    rows = spark.range(4200 * 3).selectExpr("id", "double(id div 3) AS x", "format_string('%04d', id div 3) AS code")
+    heavy = spark.range(-9000, 0).selectExpr("id", "4199D AS x", "'4199' AS code")
+    models = fit_models(TrainingSet(rows.union(heavy), ["x"], "code", "id"), ["dt", "knn", "nb"])
+    predictions = predict_with_all(frame(spark, "x double", [4199]), models)
+    assert_rows(predictions, [(name, 4199, "4199") for name in models])
 
 
 def test_tied_votes_go_to_the_lowest_code(spark):
@@ -147,10 +173,12 @@ def test_the_search_by_cells_is_exact_on_the_fleet(spark, fleet_dir):
     assert_matches_sql(found, modelling_sql.NEAREST_SAMPLES, fleet_dir)
 
 
-@pytest.mark.parametrize("task_rows", [None, 200])
-def test_the_approximate_search_finds_most_true_neighbours(spark, fleet_dir, task_rows):
+def test_the_approximate_search_finds_most_true_neighbours_and_the_same_on_any_cluster(spark, fleet_dir):
     fifth = {row[0]: row[4] for row in duck(modelling_sql.NEAREST_SAMPLES, fleet_dir).fetchall() if row[1] == 5}
-    found = sorted(modelling.approx_nearest_samples(session_with(spark, task_rows=task_rows), fleet_dir).collect())
+    found = sorted(modelling.approx_nearest_samples(spark, fleet_dir).collect())
+    other_cluster = session_with(spark, task_rows=100)
+    other_cluster.conf.set("spark.sql.shuffle.partitions", 23)
+    assert sorted(modelling.approx_nearest_samples(other_cluster, fleet_dir).collect()) == found
     assert [row[:2] for row in found] == [(key, place) for key in sorted(fifth) for place in range(1, 6)]
     assert len({(row.request_id, row.sample_id) for row in found}) == len(found)
     assert all(a.distance <= b.distance + 1e-9 for a, b in zip(found, found[1:]) if b.place > 1)

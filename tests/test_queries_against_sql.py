@@ -31,6 +31,7 @@ STATED = {
     ingestion.clean_csv_export: ingestion_sql.CLEAN_EXPORT,
     inspection.preview_readings: inspection_sql.FIRST_READINGS,
     inspection.trouble_code_domain: inspection_sql.CODE_DOMAIN,
+    inspection.fault_episodes: inspection_sql.FAULT_EPISODES,
     inspection.describe_raw_columns: inspection_sql.COLUMN_DESCRIPTIONS,
     inspection.raw_missing_counts: inspection_sql.RAW_MISSING_COUNTS,
     inspection.unparsable_values: inspection_sql.UNPARSABLE_TEXTS,
