@@ -94,8 +94,8 @@ def _placed(turns: DataFrame) -> DataFrame:
 def _maximal(placed: DataFrame) -> DataFrame:
     """``conv_id`` and ``n_copies`` of the first of all equal conversations that no longer one starts with."""
     terms = {lane: F.xxhash64(F.lit(lane), "place", "digest").cast("decimal(20, 0)") for lane in _LANES}
-    rolled = running_totals(placed.withColumns(terms).select("conv_id", "place", *_LANES), _LANES, ["place"], ["conv_id"])
-    rolled = materialize(rolled)
+    hashed = placed.withColumns(terms).select("conv_id", "place", *_LANES)
+    rolled = materialize(running_totals(hashed, _LANES, ["place"], ["conv_id"]))
     prefixes = rolled.where("place > 0").selectExpr(*[f"{lane}_before AS {lane}" for lane in _LANES]).distinct()
     wholes = (
         rolled.where("place = 0")

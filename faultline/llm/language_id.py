@@ -306,7 +306,7 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _model_of(languages: tuple[str, ...], n_docs: np.ndarray, counts: np.ndarray) -> LanguageModel:
-    grams, scripts = (part / np.maximum(part.sum(axis=1, keepdims=True), 1) for part in np.hsplit(counts, [_N_FEATURES]))
+    grams, scripts = (part / part.sum(axis=1, keepdims=True).clip(min=1) for part in np.hsplit(counts, [_N_FEATURES]))
     mean = grams.sum(axis=0) / max(len(languages), 1)
     ratio = np.divide(grams, mean, out=np.ones_like(grams), where=mean > 0)
     weights = np.log((1 - _SMOOTHING) * ratio + _SMOOTHING)

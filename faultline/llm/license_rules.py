@@ -299,7 +299,7 @@ openrail | openrail | (?:creativeml |bigscience )?openrail(?: m)?
 """
 
 _RESERVATIONS = """
-no-ai-training | train training | may not be used (?:to train|for training) (?:ai|artificial intelligence|machine learning)
+no-ai-training | train training | not be used (?:to train|for training) (?:ai|artificial intelligence|machine learning)
 no-ai-training | mining | rights (?:are )?reserved including (?:those |rights )?for text and data mining
 all-rights-reserved | reserved | all rights (?:are )?reserved
 all-rights-reserved | vorbehalten | alle rechte (?:sind )?vorbehalten

@@ -58,7 +58,8 @@ ahead AS (
 phrases AS (
     SELECT doc_id, place, width, array_to_string(words[1:width], ' ') AS phrase
     FROM ahead JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)),
-hits AS (SELECT doc_id, item, unnest(range(place, place + width)) AS hit FROM phrases JOIN windows USING (width, phrase))
+hits AS (
+    SELECT doc_id, item, unnest(range(place, place + width)) AS hit FROM phrases JOIN windows USING (width, phrase))
 SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
     n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
@@ -66,11 +67,12 @@ FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_
 
 NEAR_COPY_CLASSES = rf"""
 WITH RECURSIVE docs AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
-doc_words AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),
+doc_words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
-    FROM doc_words QUALIFY place <= greatest(n_words - 5, 0)),
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle FROM doc_words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n_words - 5, 0)),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
     SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)

@@ -129,7 +129,8 @@ def _payloads(spark: SparkSession, uri: str) -> DataFrame:
 def _page_header(captured_at: str) -> Column:
     """The WARC fields of a page's record, followed by the HTTP header of its response."""
     revisits = F.expr("original IS NOT NULL AND NOT page_id <=> original")
-    http = _header_block("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")})
+    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")}
+    http = _header_block("HTTP/1.1 200 OK", http_fields)
     target = F.coalesce("url", F.lit("about:blank"))
     for character in " \r\n":
         target = F.replace(target, F.lit(character), F.lit(f"%{ord(character):02X}"))

@@ -6,7 +6,7 @@ import re
 from tests.comparison import frame
 
 # Names that the operators use for their own results and working columns.
-CLASHING = "row name score spans digest salt _salt id part ids words found labelled place member n_words keep_id".split()
+CLASHING = "row name score spans digest salt _salt id part ids words found labelled place member text_hash".split()
 DOCUMENTS = "doc_id bigint, text string"
 
 

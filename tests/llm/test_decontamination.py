@@ -54,7 +54,7 @@ def benchmark(spark, items=ITEMS):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.integers(0, 4), max_size=90), st.integers(1, 3), st.lists(st.integers(-1, 4), min_size=1, max_size=4))
+@given(st.lists(st.integers(0, 4)), st.integers(1, 9), st.lists(st.integers(-1, 4), min_size=1, max_size=4))
 def test_the_index_finds_every_occurrence(symbols, repeats, phrase):
     alphabet, text = np.unique([*symbols * repeats, 9], return_inverse=True)
     phrase = [symbol if symbol < len(alphabet) - 1 else -1 for symbol in phrase]

@@ -1,7 +1,7 @@
 """Language identification: the Viterbi pass against all paths, spans in made-up languages, held-out accuracy."""
 
 import random
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pytest
@@ -38,7 +38,7 @@ def test_viterbi_finds_the_best_of_all_paths():
     paths, cuts = viterbi(scores, sizes, priors, 1.5), np.cumsum(sizes)[:-1]
     for own, path in zip(np.split(scores, cuts), np.split(paths, cuts)):
         totals = {
-            option: priors[option[0]] + own[range(len(own)), option].sum() - 1.5 * sum(a != b for a, b in pairwise(option))
+            option: priors[option[0]] + own[range(len(own)), option].sum() - 1.5 * np.count_nonzero(np.diff(option))
             for option in product(range(3), repeat=len(own))
             if option
         }
@@ -46,7 +46,8 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 
 def test_mixed_text_is_cut_into_spans_at_the_right_characters(spark, model):
-    parts = [("aa", f"{speak('aa', 10)} {speak('bb', 1)} {speak('aa', 9)}"), ("cy", speak("cy", 1)), ("bb", speak("bb", 9))]
+    with_a_loanword = f"{speak('aa', 10)} {speak('bb', 1)} {speak('aa', 9)}"
+    parts = [("aa", with_a_loanword), ("cy", speak("cy", 1)), ("bb", speak("bb", 9))]
     text = "😀 42 " + " --\n".join(part for _, part in parts)
     row = identify_languages(documents(spark, [(1, text)]), model).first()
     assert [(span.lang, text[span.start : span.end]) for span in row.spans] == parts
