@@ -31,6 +31,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def binary_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of consecutive runs of values, one binary value per run."""
+    buffers = [None, pa.py_buffer(bounds_of(sizes) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as one struct column."""
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

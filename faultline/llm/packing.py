@@ -18,7 +18,7 @@ from faultline.functions.quoting import column
 from faultline.llm.arrays import bounds_of, struct_array
 from faultline.llm.stages import stored
 from faultline.llm.texts import text_slices
-from faultline.llm.tokens import Vocabulary, text_encoder
+from faultline.llm.tokens import ENCODER_SLICE_BYTES, Vocabulary, text_encoder
 from faultline.operators.joins import attach_group_stats
 from faultline.sources.storage import materialize
 
@@ -81,7 +81,7 @@ def _tokenized(docs: DataFrame, vocabulary: Vocabulary, id_col: str, text_col: s
     @F.arrow_udf("ids binary, doc_tokens bigint, in_part bigint")
     def tokenize(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         passed = 0
-        for texts in text_slices(columns):
+        for texts in text_slices(columns, ENCODER_SLICE_BYTES):
             ids = encode(texts)
             bounds = passed + bounds_of([len(packed) // id_bytes for packed in ids])
             passed = bounds[-1]

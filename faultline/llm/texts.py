@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from faultline.llm.arrays import bounds_of
+from faultline.llm.arrays import binary_array, bounds_of
 
 SLICE_BYTES = 2 << 20
 # What a row costs apart from its text, so that a slice of empty texts is bounded too.
@@ -106,8 +106,7 @@ def split_words(texts: list[bytes], translation: bytes) -> Words:
     data = np.frombuffer(b" ".join([b"", *texts, b""]).translate(translation), dtype=np.uint8)
     in_word = data != _SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    buffers = [None, pa.py_buffer(bounds_of(edges[1::2] - edges[::2])), pa.py_buffer(data[in_word])]
-    encoded = pa.Array.from_buffers(pa.large_binary(), len(edges) // 2, buffers).dictionary_encode()
+    encoded = binary_array(data[in_word], edges[1::2] - edges[::2]).dictionary_encode()
     text_starts = bounds_of([len(text) + 1 for text in texts]) + 1
     bounds = np.searchsorted(edges[::2], text_starts)
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, data, edges, text_starts)

@@ -11,15 +11,21 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from faultline.llm.arrays import bounds_of
+from faultline.llm.arrays import binary_array
 from faultline.llm.texts import SPACED_WORDS, split_words
 
-CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 512
+CACHED_WORDS = 800_000
+# Each slice is matched against the whole cache, so slices are larger than for other work.
+ENCODER_SLICE_BYTES = 6 << 20
+_WORDS_PER_CALL = 256
+# Precomposed Latin letters, perhaps with a full stop or comma. Neither case nor that mark affects their ids.
+# The dotted capital I is left out, because its lower case ends in a combining dot.
+_SIMPLE_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[.,]?$"
 
 
 @dataclass(frozen=True)
@@ -30,8 +36,8 @@ class Vocabulary:
         definition: The content of the tokenizer's JSON file.
         end_id: The id that follows every document.
         dtype: The little-endian NumPy type of a stored id; two bytes if all ids fit, else four.
-        wordwise: Whether the tokenizer drops white space and never looks across it. Each distinct word is then
-            encoded only once, which gives the same ids several times faster.
+        wordwise: Whether the tokenizer lower-cases, drops white space and splits letters from punctuation. Each
+            distinct word is then encoded only once, which gives the same ids several times faster.
     """
 
     definition: str
@@ -91,7 +97,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._dtype = np.dtype(dtype)
         self._cached_words = cached_words
-        self._cache: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([b""], pa.large_binary())
 
     def whole(self, texts: list[bytes]) -> list[bytes]:
         """Pass each text through the tokenizer."""
@@ -101,21 +107,30 @@ class Encoder:
     def word_by_word(self, texts: list[bytes]) -> list[bytes]:
         """Pass only unseen words through the tokenizer, and put each text together from its words' ids."""
         words = split_words(texts, SPACED_WORDS)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        for unseen in batched([word for word in distinct if word not in self._cache], _WORDS_PER_CALL):
-            self._learn(unseen)
-        in_order = pa.array(map(self._cache.get, distinct), pa.large_binary()).take(words.codes)
-        # The newest words go first: common words were met early.
-        while len(self._cache) > self._cached_words:
-            self._cache.popitem()
+        spelled, nothing = words.vocabulary.view(pa.large_string()), self._words[0]
+        simple = pc.match_substring_regex(spelled, _SIMPLE_WORD)
+        stems = pc.if_else(simple, pc.ascii_lower(pc.ascii_rtrim(spelled, ".,")), spelled).view(pa.large_binary())
+        has_mark = pc.less(pc.binary_length(stems), pc.binary_length(spelled))
+        marks = pc.if_else(has_mark, pc.binary_slice(words.vocabulary, -1), nothing)
+
+        ids = self._ids_of(pa.concat_arrays([stems, marks]))
+        in_order = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], nothing).take(words.codes)
         _, offsets, data = in_order.buffers()
         cuts = np.frombuffer(offsets, dtype=np.int64)[words.bounds].tolist()
         return [data[start:end].to_pybytes() for start, end in pairwise(cuts)]
 
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        n_cached = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        unseen = numbered.dictionary[n_cached:].to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self._ids, *map(self._encode_words, batched(unseen, _WORDS_PER_CALL))])
+        # A full cache forgets its newest words: the common ones were met early.
+        kept = len(ids) if len(ids) <= self._cached_words else self._cached_words * 3 // 4 + 1
+        self._words, self._ids = numbered.dictionary[:kept], ids[:kept]
+        return ids.take(numbered.indices[n_cached:])
+
+    def _encode_words(self, words: tuple[bytes, ...]) -> pa.Array:
+        decoded = b" ".join(words).decode(errors="replace").split(" ")
         encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, dtype=self._dtype).tobytes()
         sizes = np.bincount(np.array(encoding.word_ids, dtype=np.int64), minlength=len(words))
-        cuts = bounds_of(sizes * self._dtype.itemsize).tolist()
-        self._cache.update(zip(words, [packed[start:end] for start, end in pairwise(cuts)]))
+        return binary_array(np.array(encoding.ids, dtype=self._dtype), sizes)

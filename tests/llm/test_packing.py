@@ -19,7 +19,7 @@ from tests.llm.corpora import documents, odd_documents, plan_of, prose
 ROWS = [*[(doc_id, prose(doc_id, doc_id * 3)) for doc_id in range(40)], *odd_documents()]
 VOCABULARY = training_vocabulary()
 ENCODER = Encoder(VOCABULARY.definition, VOCABULARY.dtype, cached_words=20)
-AWKWARD = [" ", "\n", "\x1c", "\x85", " ", "́", "'s", "'", "e", "Σ", "İ", "1", ".", "<|endoftext|>", "😀"]
+AWKWARD = [*" \n\x1c\x85\xa0́̌'eJÉßǅΣİ×1.,😀", "'s", "'S", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -29,6 +29,11 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
     assert ENCODER.word_by_word(encoded) == ENCODER.whole(encoded)
 
 
+def test_every_latin_letter_keeps_its_ids_when_case_and_marks_are_set_aside():
+    texts = [f"A{chr(point)}. {chr(point)}Z, {chr(point)}".encode() for point in range(0x400)]
+    assert ENCODER.word_by_word(texts) == ENCODER.whole(texts)
+
+
 @pytest.mark.parametrize("wide", [False, True])
 def test_the_pieces_tile_both_the_documents_and_the_sequences(spark, cramped_spark, wide):
     vocabulary = load_vocabulary("byte_bpe_50k.json", end_id=70_000) if wide else VOCABULARY
