@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.stages import stored
+from faultline.llm.stages import compact, stored
 from faultline.operators.joins import salt_of, salted_join, salts_in_use
-from faultline.sources.storage import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     salt = salt_of("high", "low")
     while True:
         ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "high", "low")
-        nodes = materialize(
+        nodes = compact(
             ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("degree"), salts_in_use(salt))
         )
         if not nodes.where("parent < node AND degree > 1").count():

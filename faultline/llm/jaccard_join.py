@@ -7,6 +7,9 @@ that pass are expanded to their members, whose whole sets are compared.
 The result is classes, so a pair that is already connected need not be compared. Every group first meets the
 leading group of each token in its prefix, which connects a crowd of near copies with a few pairs per member.
 Then every pair of groups that passes the filter and lies in different classes is compared, so no link is lost.
+
+Joins on a set or a token are salted. Those on a group, a leader or a class are plain shuffles on both sides, so
+that adaptive execution splits the large ones.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from faultline.functions.quoting import column
 from faultline.llm.components import connected_components
 from faultline.llm.shingles import BUCKET_SHINGLES, COMMON_FROM, set_summary, shared_shingles, shingle_sets
-from faultline.llm.stages import settled, stored
+from faultline.llm.stages import compact, stored
 from faultline.operators.joins import each_salt, fits_broadcast, salt_of, salted_join, salts_in_use
 from faultline.sources.storage import materialize
 
@@ -65,7 +68,7 @@ def near_duplicate_classes(
     Other columns are ignored. No rows give no rows.
     """
     classes = _classes(docs.select(_row_name(id_col, text_col), column(text_col).alias("text")), similarity)
-    return classes.selectExpr("name.id AS doc_id", "size AS n_shingles", "head.id AS component_id", "name = head AS kept")
+    return classes.selectExpr("name.id doc_id", "size n_shingles", "head.id component_id", "name = head AS kept")
 
 
 def drop_near_duplicates(
@@ -95,44 +98,42 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     width, text = similarity.shingle_words, F.col("text").cast("string")
     summaries = stored(rows.select("name", set_summary(text, width).alias("set")).select("name", "set.*"), "sets")
     salt = salt_of("name")
-    sets = materialize(
+    sets = compact(
         summaries.where("size > 0").groupBy(*_SET, "size", "slack").agg(F.min("name").alias("name"), salts_in_use(salt))
     )
     shared = shared_shingles(rows.select(text), summaries, width, similarity.bucket_shingles, similarity.common_from)
-    members = settled(_with_prefixes(sets.join(shared, "set_key"), similarity))
-
-    texts = _join_by_name(rows, members.select("name", "member"), "inner")
-    shingles = stored(texts.select("member", shingle_sets(text, width).alias("shingles")).distinct(), "shingles")
-    linked = materialize(members.select("member", "name", *_SET).join(_link(members, shingles, similarity), "member"))
+    members = compact(_with_prefixes(sets.join(shared, "set_key"), similarity))
 
-    heads = linked.groupBy("component").agg(F.min("name").alias("head"), salts_in_use(salt))
-    set_heads = salted_join(linked, heads, ["component"], salt).select(*_SET, "head")
-    all_heads = sets.join(set_heads, _SET, "left").selectExpr(*_SET, "coalesce(head, name) AS head", "_salts")
-    classes = salted_join(summaries.select("name", "size", *_SET), all_heads, _SET, salt)
+    texts = _join_by_name(rows, members.selectExpr("member AS name"), "left_semi")
+    shingles = stored(texts.select("name", shingle_sets(text, width).alias("shingles")).distinct(), "shingles")
+    linked = _link(members, shingles, similarity).toDF("name", "head")
+    heads = sets.join(linked, "name", "left").selectExpr(*_SET, "coalesce(head, name) AS head", "_salts")
+    classes = salted_join(summaries.select("name", "size", *_SET), heads, _SET, salt)
     return classes.selectExpr("name", "size", "coalesce(head, name) AS head")
 
 
 def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Number the sets that share enough shingles to link at all, and give each its prefix and group.
+    """The sets that share enough shingles to link at all, each as a ``member`` with its prefix and group.
 
     ``reach`` is the most shingles that a set can have in common with any other. Its unshared shingles come first in
-    the order and match nothing, so they only shorten the prefix. The numbers hold once the result is stored.
+    the order and match nothing, so they only shorten the prefix.
     """
     least_overlap = f"(({similarity.percent} * size + 99) div 100)"
     return (
         sets.withColumn("reach", F.expr("size(tokens) + slack"))
         .where(f"reach >= {least_overlap}")
-        .selectExpr(*_SET, "name", "size", "reach", f"slice(tokens, 1, reach - {least_overlap} + 1) AS prefix")
-        .withColumns({"member": F.monotonically_increasing_id(), "group": F.xxhash64("size", "reach", "prefix")})
+        .selectExpr("name AS member", "size", "reach", f"slice(tokens, 1, reach - {least_overlap} + 1) AS prefix")
+        .withColumn("group", F.xxhash64("size", "reach", "prefix"))
     )
 
 
 def _link(members: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of every ``member``."""
+    """The ``component`` of every ``member``, which is the first member of its class."""
     around_leaders = _verified(_leader_pairs(members, similarity), shingles, similarity)
-    classed = materialize(_relabel(members.withColumn("component", F.col("member")), around_leaders))
+    classed = compact(_relabel(members.withColumn("component", F.col("member")), around_leaders))
     across = _verified(_pairs_across_classes(classed, similarity), shingles, similarity)
-    return _relabel(classed.select("member", "component"), across.select("component", "other_component"))
+    merged = _relabel(classed, across.select("component", "other_component"))
+    return merged.select("member", "component")
 
 
 def _postings(groups: DataFrame) -> DataFrame:
@@ -168,7 +169,7 @@ def _pairs_across_classes(members: DataFrame, similarity: Similarity) -> DataFra
     The smaller set of a pair is indexed only under tokens early enough to link it with a set of its own size. A
     probe first meets one summary per class under its token, so pairs within a class are never formed.
     """
-    postings = _postings(members.select("group", "component", "size", "reach", "prefix").distinct())
+    postings = _postings(compact(members.select("group", "component", "size", "reach", "prefix").distinct()))
     indexed = postings.where(similarity.reached_by("reach", "size", "size")).select(
         "token",
         salt_of("group").alias("salt"),
@@ -194,20 +195,13 @@ def _pairs_across_classes(members: DataFrame, similarity: Similarity) -> DataFra
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose whole sets reach the threshold. A set with many partners is spread over their salts."""
-    pairs = with_sets = materialize(pairs)
-    for side, partner in (("member", "other"), ("other", "member")):
-        wanted = pairs.groupBy(side).agg(salts_in_use(salt_of(partner)))
-        sets = shingles.toDF(side, f"{side}_set").join(wanted, side)
-        with_sets = salted_join(with_sets, sets, [side], salt_of(partner))
-    links = similarity.reached_by("size(array_intersect(member_set, other_set))", "size(member_set)", "size(other_set)")
-    return settled(with_sets.where(links).select(*pairs.columns))
+    """The pairs whose whole sets reach the threshold."""
+    with_sets = pairs.join(shingles.toDF("member", "own"), "member").join(shingles.toDF("other", "others"), "other")
+    links = similarity.reached_by("size(array_intersect(own, others))", "size(own)", "size(others)")
+    return with_sets.where(links).select(*pairs.columns)
 
 
 def _relabel(members: DataFrame, links: DataFrame) -> DataFrame:
     """Merge the members' components along links between components."""
-    salt = salt_of("member")
-    in_use = members.groupBy("component").agg(salts_in_use(salt))
-    merges = connected_components(links).toDF("component", "merged").join(in_use, "component")
-    merged = salted_join(members, merges, ["component"], salt)
+    merged = members.join(connected_components(links).toDF("component", "merged"), "component", "left")
     return merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.arrays import bounds_of, lists_by_row, scramble, starts_run, struct_array
+from faultline.llm.arrays import bounds_of, lists_by_row, starts_run, struct_array
 from faultline.llm.texts import per_text, text_slices
 from faultline.operators.partitioning import compute_partitions
 
@@ -27,6 +27,7 @@ COMMON_FROM = 1000
 MAX_COMMON = 500_000
 
 _SLICE_BYTES = 4 << 20
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A token is a shingle's frequency, bucket and 32 bits of its hash in one number, so that tokens sort rare first.
 _FREQUENCY_SHIFT, _BUCKET_SHIFT, _TOP_FREQUENCY = 53, 32, 1023
 
@@ -41,7 +42,7 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     n_shingles = max(len(words) - width + 1, 1)
     shingles = hashes[:n_shingles]
     for ahead in range(1, min(width, len(words))):
-        shingles = scramble(shingles) + hashes[ahead : ahead + n_shingles]
+        shingles = shingles * _MULTIPLIER + hashes[ahead : ahead + n_shingles]
     shingles = np.sort(shingles)
     return shingles[starts_run(shingles)]
 

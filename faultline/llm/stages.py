@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from faultline.sources.storage import materialize, scratch_folder
+from faultline.sources.storage import scratch_folder, settled
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -24,11 +24,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(uri)
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """Checkpoint the small result of a large shuffle, and let Spark release that shuffle's files at once."""
-    result = materialize(df)
-    df.rdd.cleanShuffleDependencies(blocking=True)
-    return result
+def compact(df: DataFrame) -> DataFrame:
+    """Checkpoint a table that is small beside the corpus, release its shuffles, and read it with a task per core."""
+    return settled(df).coalesce(df.sparkSession.sparkContext.defaultParallelism)
 
 
 @contextmanager

@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from faultline.llm.arrays import scramble
+from faultline.functions.matrices import scramble
 from faultline.llm.packing import Packed
-from faultline.llm.stages import open_file, settled, task_file
-from faultline.sources.storage import exists, make_folder, qualified, write_text
+from faultline.llm.stages import open_file, task_file
+from faultline.sources.storage import exists, make_folder, qualified, settled, write_text
 
 SHARD_SEQUENCES = 8192
 WAVES = 3
