@@ -24,13 +24,6 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
     return first
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a bijection on unsigned 64-bit numbers in which every bit affects all others."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def binary_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """The bytes of consecutive runs of values, one binary value per run."""
     buffers = [None, pa.py_buffer(bounds_of(sizes) * values.itemsize), pa.py_buffer(values)]

@@ -101,11 +101,18 @@ class Words:
         return chars_before(starts) - origin, chars_before(ends) - origin
 
 
-def split_words(texts: list[bytes], translation: bytes) -> Words:
-    """Translate the bytes of the texts, split them at spaces and number the distinct words."""
+def split_words(
+    texts: list[bytes], translation: bytes, more_cuts: Callable[[np.ndarray], np.ndarray] | None = None
+) -> Words:
+    """Translate the bytes of the texts, split them at spaces and number the distinct words.
+
+    ``more_cuts`` is given the translated bytes, and names offsets inside words at which to split them as well.
+    """
     data = np.frombuffer(b" ".join([b"", *texts, b""]).translate(translation), dtype=np.uint8)
     in_word = data != _SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    if more_cuts:
+        edges = np.sort(np.concatenate([edges, np.repeat(more_cuts(data), 2)]), kind="stable")
     encoded = binary_array(data[in_word], edges[1::2] - edges[::2]).dictionary_encode()
     text_starts = bounds_of([len(text) + 1 for text in texts]) + 1
     bounds = np.searchsorted(edges[::2], text_starts)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +19,23 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from faultline.llm.arrays import binary_array
+from faultline.functions.matrices import scramble
+from faultline.llm.arrays import binary_array, bounds_of, expand_ranges
 from faultline.llm.texts import SPACED_WORDS, split_words
 
-CACHED_WORDS = 800_000
-# Each slice is matched against the whole cache, so slices are larger than for other work.
-ENCODER_SLICE_BYTES = 6 << 20
-_WORDS_PER_CALL = 256
-# Precomposed Latin letters, perhaps with a full stop or comma. Neither case nor that mark affects their ids.
-# The dotted capital I is left out, because its lower case ends in a combining dot.
-_SIMPLE_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[.,]?$"
+CACHE_BYTES = 40 << 20
+_CACHE_SLOTS = 1 << 23
+_BYTE_WEIGHTS = scramble(np.arange(1, 65, dtype=np.uint64))
+
+# A word of precomposed Latin letters. The dotted capital I is left out: its lower case ends in a combining dot.
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+$"
+# In UTF-8, a capital before what may be a combining mark. The two may compose differently in lower case.
+_MARKED_CAPITAL = re.compile(rb"[\xcc-\xff](?<=[A-Z].)")
+# By byte: ASCII punctuation but the apostrophe, small ASCII letters, and the ends of small letters of Latin-1.
+_IS_MARK, _IS_SMALL, _ENDS_SMALL = (
+    np.isin(np.arange(256), [char.encode()[-1] for char in chars])
+    for chars in (string.punctuation.replace("'", ""), string.ascii_lowercase, "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ")
+)
 
 
 @dataclass(frozen=True)
@@ -73,7 +83,7 @@ def text_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[list[
         state = shared.value
         if "encoder" not in state:
             state["encoder"] = Encoder(state["definition"], dtype)
-        encoded = state["encoder"].word_by_word(texts) if wordwise else state["encoder"].whole(texts)
+        encoded = state["encoder"].word_by_word(texts) if wordwise else map(state["encoder"].whole, texts)
         return [ids + end for ids in encoded]
 
     return encode
@@ -91,46 +101,87 @@ def ids_crc32(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 class Encoder:
-    """Encodes UTF-8 texts to packed ids, remembering the ids of a bounded number of words."""
+    """Encodes UTF-8 texts to packed ids, remembering the ids of words in a cache of bounded size.
 
-    def __init__(self, definition: str, dtype: str, cached_words: int = CACHED_WORDS) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._dtype = np.dtype(dtype)
-        self._cached_words = cached_words
-        self._words = self._ids = pa.array([b""], pa.large_binary())
+    The cache is two arrays and a table from a word's hash to its place in them, so that a slice's words are looked
+    up all at once. An entry counts only if its word is the same. A full cache starts again empty.
+    """
 
-    def whole(self, texts: list[bytes]) -> list[bytes]:
-        """Pass each text through the tokenizer."""
-        encodings = (self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, dtype=self._dtype).tobytes() for encoding in encodings]
+    def __init__(self, definition: str, dtype: str, cache_bytes: int = CACHE_BYTES) -> None:
+        self._tokenizer, self._dtype, self._cache_bytes = Tokenizer.from_str(definition), dtype, cache_bytes
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = [token.content.encode().lower() for token in added]
+        self._empty_cache()
+
+    def whole(self, text: bytes) -> bytes:
+        """Pass a text through the tokenizer."""
+        return np.array(self._encode(text.decode(errors="replace")), dtype=self._dtype).tobytes()
 
     def word_by_word(self, texts: list[bytes]) -> list[bytes]:
-        """Pass only unseen words through the tokenizer, and put each text together from its words' ids."""
-        words = split_words(texts, SPACED_WORDS)
-        spelled, nothing = words.vocabulary.view(pa.large_string()), self._words[0]
-        simple = pc.match_substring_regex(spelled, _SIMPLE_WORD)
-        stems = pc.if_else(simple, pc.ascii_lower(pc.ascii_rtrim(spelled, ".,")), spelled).view(pa.large_binary())
-        has_mark = pc.less(pc.binary_length(stems), pc.binary_length(spelled))
-        marks = pc.if_else(has_mark, pc.binary_slice(words.vocabulary, -1), nothing)
-
-        ids = self._ids_of(pa.concat_arrays([stems, marks]))
-        in_order = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], nothing).take(words.codes)
-        _, offsets, data = in_order.buffers()
-        cuts = np.frombuffer(offsets, dtype=np.int64)[words.bounds].tolist()
-        return [data[start:end].to_pybytes() for start, end in pairwise(cuts)]
+        """Pass only unseen words through the tokenizer, and put each text together from its words' ids.
+
+        So that fewer are unseen, a text is lower-cased and its letters are split from its punctuation beforehand,
+        unless that might change an id.
+        """
+        plain = [self._is_plain(text) for text in texts]
+        folded = self._from_words([text.lower() for text, safe in zip(texts, plain) if safe], _marks_after_letters)
+        exact = self._from_words([text for text, safe in zip(texts, plain) if not safe])
+        return [next(folded if safe else exact) for safe in plain]
+
+    def _is_plain(self, text: bytes) -> bool:
+        lowered, may_compose = text.lower(), not text.isascii() and _MARKED_CAPITAL.search(text)
+        return not may_compose and not any(token in lowered for token in self._special)
+
+    def _from_words(self, texts: list[bytes], more_cuts: Callable | None = None) -> Iterator[bytes]:
+        words = split_words(texts, SPACED_WORDS, more_cuts)
+        _, offsets, data = self._ids_of(words.vocabulary).take(words.codes).buffers()
+        for start, end in pairwise(np.frombuffer(offsets, dtype=np.int64)[words.bounds].tolist()):
+            yield data[start:end].to_pybytes()
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        n_cached = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        unseen = numbered.dictionary[n_cached:].to_numpy(zero_copy_only=False)
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, batched(unseen, _WORDS_PER_CALL))])
-        # A full cache forgets its newest words: the common ones were met early.
-        kept = len(ids) if len(ids) <= self._cached_words else self._cached_words * 3 // 4 + 1
-        self._words, self._ids = numbered.dictionary[:kept], ids[:kept]
-        return ids.take(numbered.indices[n_cached:])
-
-    def _encode_words(self, words: tuple[bytes, ...]) -> pa.Array:
-        decoded = b" ".join(words).decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, dtype=np.int64), minlength=len(words))
-        return binary_array(np.array(encoding.ids, dtype=self._dtype), sizes)
+        if self._words.nbytes + self._ids.nbytes > self._cache_bytes:
+            self._empty_cache()
+        slots = _hashes(words) % _CACHE_SLOTS
+        places = self._place_of[slots]
+        unseen = np.flatnonzero(pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False))
+        if len(unseen):
+            self._place_of[slots[unseen]] = places[unseen] = len(self._words) + np.arange(len(unseen))
+            self._words = pa.concat_arrays([self._words, words.take(unseen)])
+            self._ids = pa.concat_arrays([self._ids, self._encode_words(words.take(unseen))])
+        return self._ids.take(places)
+
+    def _empty_cache(self) -> None:
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._place_of = np.zeros(_CACHE_SLOTS, dtype=np.int32)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A word of Latin letters alone is respelled and goes straight to the model, which is much faster."""
+        line = b" ".join(words.to_numpy(zero_copy_only=False)).decode(errors="replace")
+        latin = pc.match_substring_regex(words.view(pa.large_string()), _LATIN_WORD).to_numpy(zero_copy_only=False)
+        tokens_of, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word, respelled, is_latin in zip(line.split(" "), line.translate(self._spelling).split(" "), latin):
+            ids += [token.id for token in tokens_of(respelled)] if is_latin else self._encode(word)
+            ends.append(len(ids))
+        return binary_array(np.array(ids, dtype=self._dtype), np.diff(ends))
+
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """What the tokenizer's normaliser and pre-tokenizer make of each Latin letter."""
+        normalize, split = self._tokenizer.normalizer.normalize_str, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = (char for char in map(chr, range(0x250)) if re.match(_LATIN_WORD, char))
+        return {ord(" "): " "} | {ord(letter): split(normalize(letter))[0][0] for letter in letters}
+
+
+def _marks_after_letters(data: np.ndarray) -> np.ndarray:
+    marks = np.flatnonzero(_IS_MARK.take(data))
+    return marks[_IS_SMALL[data[marks - 1]] | _ENDS_SMALL[data[marks - 1]] & (data[marks - 2] == 0xC3)]
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    sizes = pc.binary_length(words).to_numpy()
+    weights = _BYTE_WEIGHTS.take(expand_ranges(np.zeros_like(sizes), sizes) & (len(_BYTE_WEIGHTS) - 1))
+    data = np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8, count=len(weights))
+    return scramble(np.add.reduceat(weights * data, bounds_of(sizes)[:-1]))

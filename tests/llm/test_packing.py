@@ -18,20 +18,20 @@ from tests.llm.corpora import documents, odd_documents, plan_of, prose
 
 ROWS = [*[(doc_id, prose(doc_id, doc_id * 3)) for doc_id in range(40)], *odd_documents()]
 VOCABULARY = training_vocabulary()
-ENCODER = Encoder(VOCABULARY.definition, VOCABULARY.dtype, cached_words=20)
+ENCODER = Encoder(VOCABULARY.definition, VOCABULARY.dtype, cache_bytes=3000)
 AWKWARD = [*" \n\x1c\x85\xa0́̌'eJÉßǅΣİ×1.,😀", "'s", "'S", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=1000, deadline=None, database=None)
 @given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
     encoded = [text.encode() for text in texts]
-    assert ENCODER.word_by_word(encoded) == ENCODER.whole(encoded)
+    assert ENCODER.word_by_word(encoded) == [ENCODER.whole(text) for text in encoded]
 
 
-def test_every_latin_letter_keeps_its_ids_when_case_and_marks_are_set_aside():
-    texts = [f"A{chr(point)}. {chr(point)}Z, {chr(point)}".encode() for point in range(0x400)]
-    assert ENCODER.word_by_word(texts) == ENCODER.whole(texts)
+def test_no_character_changes_its_ids_when_case_and_marks_are_folded():
+    texts = [f"A{char}. {char}Z, {char} J{char},'s a.{char}".encode() for char in map(chr, range(0x3100))]
+    assert ENCODER.word_by_word(texts) == [ENCODER.whole(text) for text in texts]
 
 
 @pytest.mark.parametrize("wide", [False, True])
