@@ -2,7 +2,8 @@
 
 Services often log a conversation anew after every turn. A rolling hash over the turns identifies each prefix of
 each conversation, and an anti-join keeps the conversations whose whole hash is nobody's proper prefix. Only
-digests take part in that. Long conversations are cut into ranges, so none has to fit in one task.
+digests take part in that, and the texts are shuffled once. Long conversations are cut into ranges and parts, so
+none has to fit in one task.
 """
 
 from __future__ import annotations
@@ -12,17 +13,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.llm.stages import compact
 from faultline.llm.texts import text_or_empty
-from faultline.operators.joins import attach_group_stats
+from faultline.operators.joins import attach_group_stats, fits_broadcast
 from faultline.operators.ordering import running_totals
-from faultline.sources.storage import materialize
 
 PART_CHARS = 1 << 22
 UNKNOWN_ROLE = "unknown"
 
 # The rolling hash has two independent 64-bit lanes. Each sums a hash of every turn together with its place.
 _LANES = ("lane_a", "lane_b")
-_TURN = ["conv_id", "turn", "digest"]
+_ORDER = ["unnumbered", "turn", "digest"]
+_TURN = ["conv_id", *_ORDER]
+# One value that is never null, so that the gathered texts can be joined where they lie.
+_PART_KEY = "concat_ws(':', coalesce(part, 0), conv_id) AS key"
 
 
 @dataclass(frozen=True)
@@ -57,45 +61,37 @@ def format_chats(logs: DataFrame, template: ChatTemplate = ChatTemplate(), part_
     ``conv_id`` are one conversation, whose id comes last. Other columns are ignored. No rows give no rows.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role")
-    turns = logs.select("conv_id", "turn", role, text_or_empty(F.col("text")).alias("text")).select(
-        "conv_id",
-        "turn",
-        F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256).alias("digest"),
-        template.render(F.col("role"), F.col("text")).alias("rendered"),
-        F.when(F.col("role").isin(*template.trained_roles), F.length(template.opening(F.col("role")))).alias("prompt"),
+    turns = logs.select("conv_id", "turn", role, text_or_empty(F.col("text")).alias("text")).selectExpr(
+        "*", "turn IS NULL AS unnumbered", "left(unhex(sha2(concat_ws(':', length(role), role, text), 256)), 16) digest"
     )
-    placed = _placed(turns)
-    kept = attach_group_stats(placed, _maximal(placed), ["conv_id"], salt_by=["place"], match_null_keys=True)
-    kept = kept.where("n_copies IS NOT NULL").select(F.struct(*_TURN).alias("key"), "start", "n_copies")
-    texts = turns.select(F.struct(*_TURN).alias("key"), "rendered", "prompt").dropDuplicates(["key"])
-    parts = (
-        texts.join(kept, "key")
-        .groupBy(F.col("key.conv_id").alias("conv_id"), F.expr(f"start div {part_chars} AS part"), "n_copies")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "rendered", "prompt"))).alias("turns"))
+    placed = _placed(turns, template).withColumn("part", F.expr(f"start div {part_chars}"))
+    maximal = compact(_maximal(placed))
+    parts = _outlines(placed, maximal).join(_gathered(turns, placed, maximal), "key")
+    text = F.array_join(F.transform("turns", lambda turn: template.render(turn["role"], turn["text"])), "")
+    return parts.select("conv_id", "part", "n_turns", "n_copies", text.alias("text"), "loss_spans")
+
+
+def _placed(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each distinct turn, without its text, with its ``place`` and the characters that it will take up."""
+    role = F.col("role")
+    light = turns.select(
+        *_TURN,
+        F.length(template.render(role, F.col("text"))).alias("chars"),
+        F.when(role.isin(*template.trained_roles), F.length(template.opening(role))).alias("opening"),
     )
-    span = "struct(t.start - turns[0].start + t.prompt AS start, t.start - turns[0].start + length(t.rendered) AS end)"
-    return parts.selectExpr(
-        "conv_id",
-        "part",
-        "bigint(size(turns)) AS n_turns",
-        "n_copies",
-        "array_join(turns.rendered, '') AS text",
-        f"transform(filter(turns, t -> t.prompt IS NOT NULL), t -> {span}) AS loss_spans",
+    distinct = compact(light.distinct()).withColumn("one", F.lit(1))
+    return compact(
+        running_totals(distinct, ["one", "chars"], _ORDER, ["conv_id"]).selectExpr(
+            *_TURN, "one_before place", "chars_before start", "start + opening AS trained_from", "start + chars AS end"
+        )
     )
 
 
-def _placed(turns: DataFrame) -> DataFrame:
-    """Each distinct turn, without its text, with its ``place`` and the character at which it ``start``s."""
-    light = turns.selectExpr(*_TURN, "turn IS NULL AS unnumbered", "1L AS one", "bigint(length(rendered)) AS chars")
-    counted = running_totals(materialize(light.distinct()), ["one", "chars"], ["unnumbered", *_TURN[1:]], ["conv_id"])
-    return materialize(counted.selectExpr(*_TURN, "one_before AS place", "chars_before AS start"))
-
-
 def _maximal(placed: DataFrame) -> DataFrame:
     """``conv_id`` and ``n_copies`` of the first of all equal conversations that no longer one starts with."""
     terms = {lane: F.xxhash64(F.lit(lane), "place", "digest").cast("decimal(20, 0)") for lane in _LANES}
     hashed = placed.withColumns(terms).select("conv_id", "place", *_LANES)
-    rolled = materialize(running_totals(hashed, _LANES, ["place"], ["conv_id"]))
+    rolled = compact(running_totals(hashed, _LANES, ["place"], ["conv_id"]).drop(*_LANES))
     prefixes = rolled.where("place > 0").selectExpr(*[f"{lane}_before AS {lane}" for lane in _LANES]).distinct()
     wholes = (
         rolled.where("place = 0")
@@ -103,3 +99,27 @@ def _maximal(placed: DataFrame) -> DataFrame:
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     )
     return wholes.join(prefixes, list(_LANES), "left_anti").select("conv_id", "n_copies")
+
+
+def _outlines(placed: DataFrame, maximal: DataFrame) -> DataFrame:
+    """For each part of a maximal conversation, all but its text."""
+    span = "if(trained_from IS NULL, NULL, struct(trained_from, end))"
+    within_part = "span -> struct(span.trained_from - origin AS start, span.end - origin AS end)"
+    parts = placed.groupBy("conv_id", "part").agg(
+        F.count("*").alias("n_turns"), F.min("start").alias("origin"), F.expr(f"collect_list({span}) AS spans")
+    )
+    kept = attach_group_stats(parts, maximal, ["conv_id"], salt_by=["part"], match_null_keys=True)
+    loss_spans = f"transform(sort_array(spans), {within_part}) AS loss_spans"
+    return kept.where("n_copies IS NOT NULL").selectExpr("*", _PART_KEY, loss_spans)
+
+
+def _gathered(turns: DataFrame, placed: DataFrame, maximal: DataFrame) -> DataFrame:
+    """The ordered ``turns`` of each part. Snapshots go before this shuffle if the others' ids fit a broadcast."""
+    if fits_broadcast(maximal):
+        turns = turns.join(F.broadcast(maximal.selectExpr("conv_id kept")), F.expr("conv_id <=> kept"), "left_semi")
+    later_parts = placed.where("part > 0").select(*_TURN, "part")
+    return (
+        attach_group_stats(turns, later_parts, _TURN, salt_by=["digest"], match_null_keys=True)
+        .groupBy(F.expr(_PART_KEY))
+        .agg(F.expr("sort_array(collect_set(struct(unnumbered, turn, hex(digest), role, text))) AS turns"))
+    )
