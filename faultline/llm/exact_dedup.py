@@ -14,7 +14,7 @@ from faultline.functions.quoting import column
 from faultline.llm.texts import text_or_empty
 from faultline.sources.storage import materialize
 
-# The summary has 1 / SUPPORT counters, which is also the most rows that are ever broadcast.
+# The smallest share that Spark allows. The summary has 1 / SUPPORT counters, and no more rows are ever broadcast.
 SUPPORT = 1e-4
 # Every run of ASCII white space but a lone space, which needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"

@@ -8,8 +8,8 @@ The result is classes, so a pair that is already connected need not be compared.
 leading group of each token in its prefix, which connects a crowd of near copies with a few pairs per member.
 Then every pair of groups that passes the filter and lies in different classes is compared, so no link is lost.
 
-Joins on a set or a token are salted. Those on a group, a leader or a class are plain shuffles on both sides, so
-that adaptive execution splits the large ones.
+The joins back to the copies of a set and to the postings of a token are salted. The others are plain shuffles on
+both sides, so that adaptive execution splits a large group, leader or class.
 """
 
 from __future__ import annotations
