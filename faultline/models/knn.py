@@ -14,7 +14,7 @@ from faultline.operators.neighbours import NeighbourSearch, drop_surplus_copies
 from faultline.operators.scaling import RobustScaler
 from faultline.sources.storage import materialize
 
-# Searching this share of the radius skips most cells and leaves, and still finds about 98% of the neighbours.
+# Searching this share of the radius skips most cells, and still finds over 95% of the neighbours.
 APPROXIMATE_REACH = 0.6
 
 

@@ -66,19 +66,19 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is stored already, and return its stored rows."""
-        if self.holds(batch_id):
+        if self._is_committed(batch_id):
             # A stream's state moves on only if the batch is computed, even when its output is stored already.
             rows.write.format("noop").mode("overwrite").save()
         else:
             self._write(rows, self._folder(batch_id))
         for span in self._spans_ending_with(batch_id)[1:]:
-            if not self.holds(batch_id, span):
+            if not self._is_committed(batch_id, span):
                 self._write(self._scan(self._covering(batch_id + 1 - span, batch_id)), self._folder(batch_id, span))
         return self.read_batches([batch_id])
 
-    def holds(self, batch_id: int, span: int = 1) -> bool:
-        """Whether a batch, or the merge of the ``span`` batches up to it, is committed."""
-        return exists(self._spark, f"{self._folder(batch_id, span)}/{_COMMITTED}")
+    def holds(self, batch_id: int) -> bool:
+        """Whether a batch is committed, in its own folder or as the last of a merged one."""
+        return any(self._is_committed(batch_id, span) for span in self._spans_ending_with(batch_id))
 
     def last_batch(self) -> int:
         """The highest committed batch, or -1. This lists the whole table, which a micro-batch never needs to do."""
@@ -91,14 +91,17 @@ class BatchTable:
 
     def read_batches(self, batch_ids: Iterable[int], near: DataFrame | None = None) -> DataFrame:
         """The rows of those of some batches that are committed."""
-        return self._scan([self._folder(batch) for batch in batch_ids if self.holds(batch)], near)
+        return self._scan([self._folder(batch) for batch in batch_ids if self._is_committed(batch)], near)
 
     def _folder(self, last: int, span: int = 1) -> str:
         return f"{self._uri}/batch-{last}" if span == 1 else f"{self._uri}/batches-{last + 1 - span}-{last}"
 
+    def _is_committed(self, last: int, span: int = 1) -> bool:
+        return exists(self._spark, f"{self._folder(last, span)}/{_COMMITTED}")
+
     def _spans_ending_with(self, last: int) -> list[int]:
         spans = [1]
-        while self._merge_every and (last + 1) % (spans[-1] * self._merge_every) == 0:
+        while self._merge_every and last >= 0 and (last + 1) % (spans[-1] * self._merge_every) == 0:
             spans.append(spans[-1] * self._merge_every)
         return spans
 
@@ -106,7 +109,7 @@ class BatchTable:
         """The fewest folders that hold the committed batches of a range."""
         folders = []
         while last >= first:
-            span = max((span for span in self._spans_ending_with(last) if self.holds(last, span)), default=0)
+            span = max((span for span in self._spans_ending_with(last) if self._is_committed(last, span)), default=0)
             folders += [self._folder(last, span)] if span else []
             last -= span or 1
         return folders

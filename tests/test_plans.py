@@ -4,11 +4,13 @@ import re
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from faultline.functions.means import MeanPolicy
 from faultline.jobs import ingest
+from faultline.operators import neighbours
 from faultline.operators.imputation import impute_group_mean
 from faultline.operators.joins import attach_group_stats, cogroup_in_blocks
 from faultline.operators.ordering import MAX_RANGES, cut_into_ranges, running_totals
@@ -103,6 +105,22 @@ def test_the_neighbour_search_runs_once(spark, awkward_dir, capsys):
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan, re.MULTILINE)) == 1
 
 
+def test_a_search_among_many_targets_reads_only_the_cells_it_visits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbours, "scratch_folder", lambda *_: str(tmp_path))
+    session = session_with(spark, task_rows=500)
+    search = neighbours.NeighbourSearch(session.range(2000).selectExpr("id", "0 label", "array(double(id)) point"), 2)
+
+    def nearest_to_zero():
+        return search.attach(session.range(1), F.array(F.lit(0.0))).select("neighbours.id").first()[0]
+
+    assert nearest_to_zero() == [0, 1]
+    far_cells = [path for path in tmp_path.glob("*/*.parquet") if 0 not in pq.read_table(path)["id"].to_pylist()]
+    assert len(far_cells) >= 8
+    for path in far_cells:
+        path.write_text("deliberately corrupted, so that reading it would fail")
+    assert nearest_to_zero() == [0, 1]
+
+
 def test_imputation_spreads_a_hot_group(without_adaptation):
     imputed = impute_group_mean(with_hot_key(without_adaptation), ["k"], {"x": MeanPolicy.UNROUNDED}, "id")
     assert largest_share(imputed.withColumn("task", F.spark_partition_id()), "task") < 0.2
