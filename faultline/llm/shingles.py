@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.arrays import bounds_of, lists_by_row, starts_run, struct_array
+from faultline.llm.arrays import binary_array, bounds_of, lists_by_row, starts_run, struct_array
 from faultline.llm.texts import per_text, text_slices
 from faultline.operators.partitioning import compute_partitions
 
@@ -108,10 +108,13 @@ def shared_shingles(
         to_buckets = partial(_deal, width, n_buckets, np.sort(common.value), np.argsort(common.value))
         return map(to_buckets, text_slices((batch.column(0) for batch in batches), _SLICE_BYTES))
 
+    # There are only a few buckets per task, so they are dealt in turn; hashing would pile them up.
+    n_tasks = min(compute_partitions(spark), n_buckets)
     return (
         texts.mapInArrow(deal, "bucket bigint, codes binary, set_keys binary")
-        .repartition(compute_partitions(spark), "bucket")
-        .groupBy("bucket")
+        .withColumn("task", F.pmod("bucket", F.lit(n_tasks)).cast("int"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "bucket")
         .applyInArrow(_count_bucket, "set_key bigint, tokens array<bigint>")
         .groupBy("set_key")
         .agg(F.sort_array(F.flatten(F.collect_set("tokens"))).alias("tokens"))
@@ -144,7 +147,7 @@ def _deal(width: int, n_buckets: int, common: np.ndarray, ranks: np.ndarray, tex
     starts = np.flatnonzero(starts_run(buckets[order]))
 
     def packed(values: np.ndarray) -> pa.Array:
-        return pa.array([part.tobytes() for part in np.split(values[order], starts)[1:]], pa.binary())
+        return binary_array(values[order], np.diff(starts, append=len(order))).cast(pa.binary())
 
     return pa.record_batch(
         {"bucket": buckets[order[starts]].astype(np.int64), "codes": packed(codes), "set_keys": packed(owners)}
