@@ -3,7 +3,9 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
+import xxhash
 
 from faultline.llm.components import connected_components
 from faultline.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes
@@ -29,7 +31,7 @@ def corpus():
     texts += [prose(seed, chance.randrange(1, 12), vocabulary=2) for seed in range(60)]
     texts += ["Two Words", "two\twords ", "two words.", "É", "é"]
     chance.shuffle(texts)
-    return [*enumerate(texts), (None, texts[0]), *odd_documents()]
+    return [*enumerate(texts), (None, texts[0]), (None, prose("nested", 201)), *odd_documents()]
 
 
 def smallest_reached(nodes, links):
@@ -69,6 +71,16 @@ def test_the_first_document_of_each_class_stays(spark):
     assert_columns_untouched(kept, docs)
 
 
+def test_shingles_that_get_the_same_token_lose_no_link(spark):
+    hashes = np.array([xxhash.xxh3_64_intdigest(str(word)) for word in range(3_000_000)], dtype=np.uint64)
+    tokens = (hashes >> 32 << 32) + hashes.astype(np.uint32) % (4 * spark.sparkContext.defaultParallelism)
+    order = np.argsort(tokens)
+    one, other = order[np.flatnonzero(np.diff(tokens[order]) == 0)[0] :][:2]
+    rows = [(1, f"{one} {other} a b"), (2, f"{one} {other} a b c"), (3, f"{one}"), (4, f"{other}")]
+    classes = near_duplicate_classes(documents(spark, rows), similarity=Similarity(shingle_words=1))
+    assert_rows(classes.select("doc_id", "component_id"), [(1, 1), (2, 1), (3, 3), (4, 4)])
+
+
 def test_components_of_a_long_path_a_hub_and_a_random_graph(spark):
     chance = random.Random(1)
     path = chance.sample(range(100), 100)
