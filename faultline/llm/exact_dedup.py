@@ -66,16 +66,22 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """Keep the rows that `exact_duplicates` keeps, with all their columns whatever these are called.
 
-    Copies of a frequent text are removed before the shuffle. Exactly one row stays per text, also when rows are
-    repeated or have no id; of rows that tie in id and text but differ elsewhere, it is any one.
+    Copies of a frequent text are removed before the shuffle; if they tie for its smallest id, all but one per task
+    are. Exactly one row stays per text, also when rows are repeated or have no id; of rows that tie in id and text
+    but differ elsewhere, it is any one.
     """
-    winners = heavy_winners(materialize(_digests(docs, id_col, text_col)), support)
+    digests = materialize(_digests(docs, id_col, text_col))
+    winners = F.broadcast(heavy_winners(digests, support))
+    winning = digests.join(winners, "text_sha256").where("doc_id <=> keep_id").groupBy("text_sha256").count()
     by_id = Window.partitionBy("text_sha256").orderBy(F.asc_nulls_last("doc_id"))
-    # A running count rather than a row number, for which Spark would also sort the texts before shuffling them.
-    place = F.count("*").over(by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # For a row number Spark sorts each task's texts to thin them out before the shuffle. Only ties repay that.
+    if winning.where("count > 1").isEmpty():
+        place = F.count("*").over(by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    else:
+        place = F.row_number().over(by_id)
     return (
         _digests(docs, id_col, text_col, F.struct("*").alias("row"))
-        .join(F.broadcast(winners), "text_sha256", "left")
+        .join(winners, "text_sha256", "left")
         .where("group_size IS NULL OR doc_id <=> keep_id")
         .withColumn("place", place)
         .where("place = 1")

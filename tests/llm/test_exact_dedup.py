@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faultline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, heavy_winners
 from tests.comparison import assert_rows
-from tests.llm.corpora import assert_columns_untouched, assert_runs_no_python, documents, odd_documents
+from tests.llm.corpora import assert_columns_untouched, assert_runs_no_python, documents, odd_documents, plan_of
 
 ROWS = [
     *[(index, "a hot" + " \t\n\v\f\r"[index % 6] * (1 + index % 3) + "text") for index in range(100, 200)],
@@ -48,5 +48,12 @@ def test_exactly_the_frequent_digests_are_broadcast(spark):
     assert_rows(heavy_winners(digests, support=0.01), [("third", 1, 10_000), ("some", 5, 1000)])
 
 
+@pytest.mark.parametrize(("hot_ids", "tied"), [(range(300), False), ([0] * 300, True), ([None] * 300, True)])
+def test_copies_that_tie_for_the_smallest_id_are_thinned_before_the_shuffle(spark, hot_ids, tied):
+    kept = drop_exact_duplicates(documents(spark, [(500, "another"), *[(doc_id, "hot") for doc_id in hot_ids]]))
+    assert bool(re.search("WindowGroupLimit.*Partial", plan_of(kept))) == tied
+    assert_rows(kept.select("doc_id", "text"), [(500, "another"), (hot_ids[0], "hot")])
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
