@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from faultline.functions.quoting import column
 from faultline.llm.components import connected_components
-from faultline.llm.shingles import BUCKET_SHINGLES, COMMON_FROM, set_summary, shared_shingles, shingle_sets
+from faultline.llm.shingles import (
+    BUCKET_SHINGLES,
+    COMMON_FROM,
+    DIRECT_BUCKETS,
+    set_summary,
+    shared_shingles,
+    shingle_sets,
+)
 from faultline.llm.stages import compact, stored
 from faultline.operators.joins import each_salt, fits_broadcast, salt_of, salted_join, salts_in_use
 from faultline.sources.storage import materialize
@@ -38,12 +45,14 @@ class Similarity:
         percent: The least share of the union of two sets that their intersection must have.
         bucket_shingles: About how many occurrences of shingles one task counts. It changes no result.
         common_from: From how many occurrences a shingle is kept out of those tasks. It changes no result.
+        direct_buckets: Up to how many such tasks the shingles reach in one shuffle, not two. It changes no result.
     """
 
     shingle_words: int = 5
     percent: int = 80
     bucket_shingles: int = BUCKET_SHINGLES
     common_from: int = COMMON_FROM
+    direct_buckets: int = DIRECT_BUCKETS
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
@@ -101,7 +110,8 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     sets = compact(
         summaries.where("size > 0").groupBy(*_SET, "size", "slack").agg(F.min("name").alias("name"), salts_in_use(salt))
     )
-    shared = shared_shingles(rows.select(text), summaries, width, similarity.bucket_shingles, similarity.common_from)
+    limits = similarity.bucket_shingles, similarity.common_from, similarity.direct_buckets
+    shared = shared_shingles(rows.select(text), summaries, width, *limits)
     members = compact(_with_prefixes(sets.join(shared, "set_key"), similarity))
 
     texts = _join_by_name(rows, members.selectExpr("member AS name"), "left_semi")

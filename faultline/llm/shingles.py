@@ -1,11 +1,12 @@
 """Sets of hashed word shingles, and the corpus-wide order that puts rare shingles first.
 
 A shingle that only one set has can link nothing, and most shingles are of that kind. `shared_shingles` weeds them
-out in one shuffle of packed arrays, so that only the others ever become rows.
+out by shuffling packed arrays, so that only the others ever become rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -25,11 +26,15 @@ BUCKET_SHINGLES = 1_500_000
 # a bucket; any others are counted like the rest.
 COMMON_FROM = 1000
 MAX_COMMON = 500_000
+# With more buckets, a slice of texts would have only a few shingles for each. They then travel in two hops.
+DIRECT_BUCKETS = 1 << 15
 
 _SLICE_BYTES = 4 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A token is a shingle's frequency, bucket and 32 bits of its hash in one number, so that tokens sort rare first.
 _FREQUENCY_SHIFT, _BUCKET_SHIFT, _TOP_FREQUENCY = 53, 32, 1023
+_BUCKETED = "bucket bigint, codes binary, set_keys binary"
+_ROUTED = "route bigint, buckets binary, codes binary, set_keys binary"
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -84,7 +89,7 @@ def set_summary(text: Column, width: int) -> Column:
 
 
 def shared_shingles(
-    texts: DataFrame, summaries: DataFrame, width: int, bucket_shingles: int, common_from: int
+    texts: DataFrame, summaries: DataFrame, width: int, bucket_shingles: int, common_from: int, direct_buckets: int
 ) -> DataFrame:
     """For each ``set_key``, the sorted ``tokens`` of all shingles that another set may have too.
 
@@ -103,16 +108,17 @@ def shared_shingles(
         .limit(MAX_COMMON)
     )
     common = spark.sparkContext.broadcast(commonest.toArrow()["shingle"].to_numpy()[::-1].astype(np.uint64))
+    n_routes = math.isqrt(n_buckets) if n_buckets > direct_buckets else 0
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_buckets = partial(_deal, width, n_buckets, np.sort(common.value), np.argsort(common.value))
+        to_buckets = partial(_deal, width, n_buckets, n_routes, np.sort(common.value), np.argsort(common.value))
         return map(to_buckets, text_slices((batch.column(0) for batch in batches), _SLICE_BYTES))
 
+    dealt = _relayed(texts.mapInArrow(deal, _ROUTED), n_routes) if n_routes else texts.mapInArrow(deal, _BUCKETED)
     # There are only a few buckets per task, so they are dealt in turn; hashing would pile them up.
     n_tasks = min(compute_partitions(spark), n_buckets)
     return (
-        texts.mapInArrow(deal, "bucket bigint, codes binary, set_keys binary")
-        .withColumn("task", F.pmod("bucket", F.lit(n_tasks)).cast("int"))
+        dealt.withColumn("task", F.pmod("bucket", F.lit(n_tasks)).cast("int"))
         .repartitionById(n_tasks, "task")
         .groupBy("task", "bucket")
         .applyInArrow(_count_bucket, "set_key bigint, tokens array<bigint>")
@@ -125,8 +131,10 @@ def _digest(shingles: np.ndarray) -> np.ndarray:
     return np.frombuffer(xxhash.xxh3_128_digest(shingles.tobytes()), dtype=np.int64)
 
 
-def _deal(width: int, n_buckets: int, common: np.ndarray, ranks: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
-    """Pack the shingles of a slice's distinct sets into one row per bucket.
+def _deal(
+    width: int, n_buckets: int, n_routes: int, common: np.ndarray, ranks: np.ndarray, texts: list[bytes]
+) -> pa.RecordBatch:
+    """Pack the shingles of a slice's distinct sets into one row per bucket, or per route if there are routes.
 
     A common shingle would flood its bucket and needs no counting. It is coded as its rank and goes to a negative
     bucket that the slice chooses.
@@ -142,23 +150,41 @@ def _deal(width: int, n_buckets: int, common: np.ndarray, ranks: np.ndarray, tex
         is_common = common[places] == shingles
         codes[is_common] = ranks[places[is_common]]
         buckets[is_common] = -1 - int(np.bitwise_xor.reduce(keys)) % n_buckets
+    if n_routes:
+        return _packed("route", buckets % n_routes, buckets=buckets.astype(np.int32), codes=codes, set_keys=owners)
+    return _packed("bucket", buckets, codes=codes, set_keys=owners)
 
-    order = np.argsort(buckets, kind="stable")
-    starts = np.flatnonzero(starts_run(buckets[order]))
 
-    def packed(values: np.ndarray) -> pa.Array:
-        return binary_array(values[order], np.diff(starts, append=len(order))).cast(pa.binary())
+def _relayed(routed: DataFrame, n_routes: int) -> DataFrame:
+    """Bring together many slices' shares of a route, which leads to few buckets, and pack them again by bucket."""
 
-    return pa.record_batch(
-        {"bucket": buckets[order[starts]].astype(np.int64), "codes": packed(codes), "set_keys": packed(owners)}
-    )
+    def repack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, owners = _unpacked(batch["codes"], np.uint32), _unpacked(batch["set_keys"], np.int64)
+            yield _packed("bucket", _unpacked(batch["buckets"], np.int32), codes=codes, set_keys=owners)
+
+    lanes = -(-compute_partitions(routed.sparkSession) // n_routes)
+    task = F.expr(f"int(route * {lanes} + pmod(xxhash64(set_keys), {lanes}))")
+    return routed.repartitionById(n_routes * lanes, task).mapInArrow(repack, _BUCKETED)
+
+
+def _packed(key_name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per distinct key, with the bytes of its values in each column."""
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(starts_run(keys[order]))
+    sizes = np.diff(starts, append=len(order))
+    packed = {name: binary_array(values[order], sizes).cast(pa.binary()) for name, values in columns.items()}
+    return pa.record_batch({key_name: keys[order[starts]].astype(np.int64), **packed})
+
+
+def _unpacked(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype=dtype)
 
 
 def _count_bucket(rows: pa.Table) -> pa.Table:
     """Count the distinct sets of each shingle in a bucket, and return the shared shingles to their sets."""
     bucket = rows["bucket"][0].as_py()
-    codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), dtype=np.uint32)
-    owners = np.frombuffer(b"".join(rows["set_keys"].to_pylist()), dtype=np.int64)
+    codes, owners = _unpacked(rows["codes"], np.uint32), _unpacked(rows["set_keys"], np.int64)
     if bucket >= 0:
         order = np.argsort(codes)
         order = order[_run_sizes(codes[order]) > 1]

@@ -6,11 +6,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from faultline.llm.components import connected_components
 from faultline.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes
+from faultline.llm.shingles import set_summary, shared_shingles
+from faultline.llm.stages import stored
 from tests.comparison import assert_rows, frame
-from tests.llm.corpora import assert_columns_untouched, documents, odd_documents, prose
+from tests.llm.corpora import assert_columns_untouched, documents, odd_documents, plan_of, prose
 
 
 def edited(text, chance, n_edits):
@@ -71,6 +74,14 @@ def test_the_first_document_of_each_class_stays(spark):
     assert_columns_untouched(kept, docs)
 
 
+def test_shingles_reach_the_same_buckets_in_two_hops(spark):
+    texts = documents(spark, corpus()).select("text")
+    summaries = stored(texts.select(set_summary(F.col("text"), 5).alias("set")).select("set.*"), "sets")
+    direct, relayed = (shared_shingles(texts, summaries, 5, 300, 30, limit) for limit in (1000, 10))
+    assert (plan_of(direct).count("MapInArrow"), plan_of(relayed).count("MapInArrow")) == (1, 2)
+    assert dict(relayed.collect()) == dict(direct.collect()) != {}
+
+
 def test_shingles_that_get_the_same_token_lose_no_link(spark):
     hashes = np.array([xxhash.xxh3_64_intdigest(str(word)) for word in range(3_000_000)], dtype=np.uint64)
     tokens = (hashes >> 32 << 32) + hashes.astype(np.uint32) % (4 * spark.sparkContext.defaultParallelism)
