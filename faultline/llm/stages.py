@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,10 +30,15 @@ def compact(df: DataFrame) -> DataFrame:
     return settled(df).coalesce(df.sparkSession.sparkContext.defaultParallelism)
 
 
+def arrow_uri(uri: str) -> str:
+    """A location of Spark's as PyArrow names it. Hadoop has schemes of its own for S3."""
+    return re.sub("^s3[an]://", "s3://", uri)
+
+
 @contextmanager
 def task_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file from inside a task. It appears under its name only when whole, so tasks may be repeated."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = FileSystem.from_uri(arrow_uri(uri))
     folder, name = posixpath.split(path)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
@@ -42,5 +48,5 @@ def task_file(uri: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any offset, without a Spark session."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = FileSystem.from_uri(arrow_uri(uri))
     return files.open_input_file(path)

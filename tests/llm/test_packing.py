@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from faultline.llm.corpus import training_vocabulary
 from faultline.llm.packing import pack_documents
+from faultline.llm.stages import arrow_uri
 from faultline.llm.tokens import Encoder, ids_crc32, load_vocabulary
 from faultline.llm.training_order import FeistelPermutation, read_layout, read_sequences, write_training_shards
 from tests.llm.corpora import documents, odd_documents, plan_of, prose
@@ -95,6 +96,11 @@ def test_shards_hold_every_sequence_at_its_slot_and_resume_anywhere(spark, tmp_p
         write_training_shards(packed, uri, "another key")
 
 
+def test_tasks_reach_object_stores_by_their_hadoop_names():
+    assert arrow_uri("s3a://bucket/shards") == arrow_uri("s3://bucket/shards") == "s3://bucket/shards"
+    assert arrow_uri("hdfs://cluster/s3a://shards") == "hdfs://cluster/s3a://shards"
+
+
 def test_no_rows_give_no_sequences_and_no_shards(spark, tmp_path):
     packed = pack_documents(documents(spark, []), VOCABULARY)
     assert packed.n_sequences == 0 and packed.pieces.isEmpty()
