@@ -6,7 +6,8 @@ import re
 from tests.comparison import frame
 
 # Names that the operators use for their own results and working columns.
-CLASHING = "row name score spans digest salt _salt id part ids words found labelled place member text_hash".split()
+CLASHING = """row name score spans digest salt _salt id part ids words found labelled place member text_hash text_sha256
+    keep_id group_size kept lang_pred language draw count tokens size head contaminated n_words""".split()
 DOCUMENTS = "doc_id bigint, text string"
 
 

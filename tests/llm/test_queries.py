@@ -5,8 +5,9 @@ import pytest
 
 import corpus_pipeline
 from faultline.llm import queries, queries_sql
+from faultline.llm.corpus import load_table
 from tests.comparison import SPARK_TYPES, assert_rows, frame
-from tests.llm.corpora import odd_documents, prose, with_clashing_columns
+from tests.llm.corpora import assert_columns_untouched, odd_documents, prose, with_clashing_columns
 
 
 @pytest.mark.parametrize(
@@ -53,5 +54,27 @@ def test_each_stage_of_the_pipeline_removes_its_planted_case(spark, tmp_path):
     assert_rows(pieces.where("start = 0").select("doc_id"), [(doc_id,) for doc_id in survivors])
 
 
+@pytest.mark.parametrize(
+    ("name", "survivors"),
+    [
+        ("language_id", [9004, 9005, 9006, 9006, 9007, 9007, None]),
+        ("exact_dedup", [9001, 9003, 9004, 9005, 9006, 9007, 9007, None]),
+        ("jaccard_join", [doc_id for doc_id, _ in odd_documents()]),
+        ("decontamination", [9001, 9002, 9003, 9004, 9005, 9006, 9006, 9007, None, None]),
+        ("packing", [doc_id for doc_id, _ in odd_documents()]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, survivors):
+    rows = [(doc_id, text, "en" if doc_id else None) for doc_id, text in odd_documents()]
+    folder = corpus_folder(spark, tmp_path, rows, [(None, "One id!"), (1, None), (1, "")])
+    docs = load_table(spark, folder, "documents")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        assert_columns_untouched(result, docs)
+    assert_rows(result.select("doc_id"), [(doc_id,) for doc_id in survivors])
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [], [])).isEmpty()
