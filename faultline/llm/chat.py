@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.llm.expressions import let
 from faultline.llm.stages import compact
 from faultline.llm.texts import text_or_empty
 from faultline.operators.joins import attach_group_stats, fits_broadcast
@@ -61,14 +62,31 @@ def format_chats(logs: DataFrame, template: ChatTemplate = ChatTemplate(), part_
     ``conv_id`` are one conversation, whose id comes last. Other columns are ignored. No rows give no rows.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role")
-    turns = logs.select("conv_id", "turn", role, text_or_empty(F.col("text")).alias("text")).selectExpr(
-        "*", "turn IS NULL AS unnumbered", "left(unhex(sha2(concat_ws(':', length(role), role, text), 256)), 16) digest"
+    turns = logs.select("conv_id", "turn", role, text_or_empty(F.col("text")).alias("text")).withColumns(
+        {"unnumbered": F.isnull("turn"), "digest": _digest(F.col("role"), F.col("text"))}
     )
     placed = _placed(turns, template).withColumn("part", F.expr(f"start div {part_chars}"))
     maximal = compact(_maximal(placed))
     parts = _outlines(placed, maximal).join(_gathered(turns, placed, maximal), "key")
-    text = F.array_join(F.transform("turns", lambda turn: template.render(turn["role"], turn["text"])), "")
-    return parts.select("conv_id", "part", "n_turns", "n_copies", text.alias("text"), "loss_spans")
+    rendered = F.transform(_in_order(F.col("turns")), lambda turn: template.render(turn["role"], turn["text"]))
+    text = F.array_join(rendered, "").alias("text")
+    return parts.select("conv_id", "part", "n_turns", "n_copies", text, "loss_spans")
+
+
+def _digest(role: Column, text: Column) -> Column:
+    return F.substring(F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)), 1, 16)
+
+
+def _in_order(turns: Column) -> Column:
+    """Sort gathered turns by `_ORDER`. Digests do not compress, so they are computed again for ties, not shuffled."""
+
+    def sortable(turn: Column, tied: Column) -> Column:
+        digest = F.when(tied, _digest(turn["role"], turn["text"]))
+        said = [turn[name].alias(name) for name in ("role", "text")]
+        return F.struct(turn["turn"].isNull(), turn["turn"], digest, *said)
+
+    has_ties = F.size(F.array_distinct(turns["turn"])) < F.size(turns)
+    return let(has_ties, lambda tied: F.sort_array(F.transform(turns, lambda turn: sortable(turn, tied))))
 
 
 def _placed(turns: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -91,11 +109,12 @@ def _maximal(placed: DataFrame) -> DataFrame:
     """``conv_id`` and ``n_copies`` of the first of all equal conversations that no longer one starts with."""
     terms = {lane: F.xxhash64(F.lit(lane), "place", "digest").cast("decimal(20, 0)") for lane in _LANES}
     hashed = placed.withColumns(terms).select("conv_id", "place", *_LANES)
-    rolled = compact(running_totals(hashed, _LANES, ["place"], ["conv_id"]).drop(*_LANES))
+    rolled = running_totals(hashed, _LANES, ["place"], ["conv_id"])
     prefixes = rolled.where("place > 0").selectExpr(*[f"{lane}_before AS {lane}" for lane in _LANES]).distinct()
     wholes = (
-        rolled.where("place = 0")
-        .groupBy(*[F.col(f"{lane}_total").alias(lane) for lane in _LANES])
+        hashed.groupBy("conv_id")
+        .agg(*[F.sum(lane).alias(lane) for lane in _LANES])
+        .groupBy(*_LANES)
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     )
     return wholes.join(prefixes, list(_LANES), "left_anti").select("conv_id", "n_copies")
@@ -114,12 +133,12 @@ def _outlines(placed: DataFrame, maximal: DataFrame) -> DataFrame:
 
 
 def _gathered(turns: DataFrame, placed: DataFrame, maximal: DataFrame) -> DataFrame:
-    """The ordered ``turns`` of each part. Snapshots go before this shuffle if the others' ids fit a broadcast."""
+    """The distinct ``turns`` of each part. Snapshots go before this shuffle if the others' ids fit a broadcast."""
     if fits_broadcast(maximal):
         turns = turns.join(F.broadcast(maximal.selectExpr("conv_id kept")), F.expr("conv_id <=> kept"), "left_semi")
     later_parts = placed.where("part > 0").select(*_TURN, "part")
     return (
         attach_group_stats(turns, later_parts, _TURN, salt_by=["digest"], match_null_keys=True)
         .groupBy(F.expr(_PART_KEY))
-        .agg(F.expr("sort_array(collect_set(struct(unnumbered, turn, hex(digest), role, text))) AS turns"))
+        .agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
     )

@@ -56,6 +56,13 @@ def test_odd_turns_are_rendered_and_long_conversations_come_in_parts(spark):
     }
 
 
+def test_loss_spans_follow_turns_whose_numbers_tie(spark):
+    rows = [(1, [0, 1, None][at % 3], ["user", "assistant"][at % 2], "x" * at) for at in range(40)]
+    row = format_chats(logs(spark, rows), PLAIN).first()
+    trained = [row.text[start - len("[assistant]") : end] for start, end in row.loss_spans]
+    assert sorted(trained) == sorted(f"[{role}]{text};" for _, _, role, text in rows if role == "assistant")
+
+
 def test_the_logged_conversations_are_rendered(spark, fleet_dir):
     conversations = {}
     for row in load_table(spark, fleet_dir, "conversations").orderBy("turn").collect():
