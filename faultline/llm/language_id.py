@@ -70,6 +70,7 @@ _SMOOTHING = 0.01
 # Spelling can count this much against a candidate, so that one odd word never pays for a span of its own.
 _WORST_SPELLING = -8.0
 _NO_CANDIDATE = -1000.0
+_STRIDE, _STRIDES_TO_AGREE = 256, 4
 
 
 class LanguageModel(NamedTuple):
@@ -166,36 +167,49 @@ def filter_languages(
     return rows.where(is_wanted & (F.col("labelled.score") >= min_score)).select("row.*")
 
 
-def viterbi(scores: np.ndarray, sizes: np.ndarray, log_priors: np.ndarray, switch_penalty: float) -> np.ndarray:
+def viterbi(
+    scores: np.ndarray, sizes: np.ndarray, log_priors: np.ndarray, switch_penalty: float, stride: int = _STRIDE
+) -> np.ndarray:
     """The best language for each word, given scores of word by language for texts of these sizes.
 
-    All texts advance together: the words are laid out step by step, with the longest texts first in each step.
+    A text is decoded from every ``stride``-th word at once, which changes no result.
     """
-    by_size = np.argsort(-sizes, kind="stable")
-    place = np.empty_like(by_size)
-    place[by_size] = np.arange(len(sizes))
-    step_of_word = expand_ranges(np.zeros_like(sizes), sizes)
-    edges = bounds_of(np.bincount(step_of_word))
-    cell_of_word = edges[step_of_word] + np.repeat(place, sizes)
-    steps = [slice(start, end) for start, end in zip(edges[:-1].tolist(), edges[1:].tolist())]
-
-    # Each cell becomes how far the best path to its language lies behind the best path of all.
-    behind = np.empty_like(scores)
-    behind[cell_of_word] = scores
-    carried = np.tile(log_priors.astype(scores.dtype), (len(sizes), 1))
-    for step in steps:
-        cells = behind[step]
-        cells += carried[: len(cells)]
-        cells -= np.maximum.reduce(cells, axis=1, keepdims=True)
-        carried = np.maximum(cells, -switch_penalty)
-
-    path, worth_staying, cell = behind.argmax(axis=1), behind >= -switch_penalty, np.arange(len(behind))
-    following = path[:0]
-    for step in reversed(steps):
-        going_on = slice(step.start, step.start + len(following))
-        np.copyto(path[going_on], following, where=worth_staying[cell[going_on], following])
-        following = path[step]
-    return path[cell_of_word]
+    place = expand_ranges(np.zeros_like(sizes), sizes)
+    behind = _distances_behind(scores, place, log_priors, switch_penalty, stride)
+    path, worth_staying = behind.argmax(axis=1), behind >= -switch_penalty
+    # Any other word has its best language whatever follows, so the paths are traced back from all of those at once.
+    in_doubt = (np.count_nonzero(worth_staying, axis=1) > 1) & (np.roll(place, -1) > 0)
+    words = np.flatnonzero(in_doubt & ~np.roll(in_doubt, -1))
+    while len(words):
+        staying = words[worth_staying[words, path[words + 1]]]
+        path[staying] = path[staying + 1]
+        words = words[in_doubt[words - 1]] - 1
+    return path
+
+
+def _distances_behind(
+    scores: np.ndarray, place: np.ndarray, log_priors: np.ndarray, switch_penalty: float, stride: int
+) -> np.ndarray:
+    """Word by language: how far the best path to that language lies behind the best path of all.
+
+    The penalty soon makes a pass forget how it began. So passes start all along a text, and each corrects the one
+    ahead until the two agree (Maleki, Musuvathi and Mytkowicz, 2014). Where they still differ after a few strides,
+    the earliest goes on alone to the end of the text, which keeps the work linear.
+    """
+    behind, has_next = np.full_like(scores, np.nan), np.roll(place, -1) > 0
+    words, carried = np.flatnonzero(place % stride == 0), log_priors.astype(scores.dtype)
+    patience = _STRIDES_TO_AGREE * stride
+    while len(words):
+        cells = np.asfortranarray(scores.take(words, axis=0) + carried)
+        cells -= cells.max(axis=1, keepdims=True)
+        if patience:
+            needed, patience = np.asfortranarray(cells != behind.take(words, axis=0)).any(axis=1), patience - 1
+        else:
+            needed = starts_run(words - place[words])
+        behind[words] = cells
+        going_on = np.flatnonzero(needed & has_next[words])
+        words, carried = words[going_on] + 1, np.maximum(cells, -switch_penalty).take(going_on, axis=0)
+    return behind
 
 
 def _labelled(docs: DataFrame, model: LanguageModel, text_col: str, switch_penalty: float) -> Column:

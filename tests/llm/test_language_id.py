@@ -45,6 +45,26 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert tuple(path) == max(totals, key=totals.get, default=())
 
 
+def word_by_word(scores, priors, penalty):
+    totals, steps = priors + scores[0], []
+    for word in scores[1:]:
+        steps.append(np.where(totals >= totals.max() - penalty, np.arange(len(priors)), totals.argmax()))
+        totals = np.maximum(totals, totals.max() - penalty) + word
+    path = [totals.argmax()]
+    for came_from in reversed(steps):
+        path.append(came_from[path[-1]])
+    return path[::-1]
+
+
+@pytest.mark.parametrize("stride", [1, 7, 256])
+@pytest.mark.parametrize("evidence", [0.05, 0.5, 3.0])
+def test_long_texts_get_the_path_of_a_single_pass(stride, evidence):
+    chance, priors, sizes = np.random.default_rng(1), np.log([0.5, 0.3, 0.2]), np.array([3000, 1, 257, 1500])
+    scores, cuts = chance.normal(0, evidence, (sizes.sum(), 3)), np.cumsum(sizes)[:-1]
+    expected = np.concatenate([word_by_word(own, priors, 4.0) for own in np.split(scores, cuts)])
+    assert viterbi(scores, sizes, priors, 4.0, stride).tolist() == expected.tolist()
+
+
 def test_mixed_text_is_cut_into_spans_at_the_right_characters(spark, model):
     with_a_loanword = f"{speak('aa', 10)} {speak('bb', 1)} {speak('aa', 9)}"
     parts = [("aa", with_a_loanword), ("cy", speak("cy", 1)), ("bb", speak("bb", 9))]
