@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultline.functions.quoting import column
+from faultline.functions.quoting import column, quoted
 from faultline.limits import BROADCAST_BYTES
 from faultline.llm.arrays import expand_ranges, lists_by_row, starts_run, struct_array
 from faultline.llm.expressions import let
@@ -86,8 +86,10 @@ def decontaminate(
     """
     rows = docs.select(F.struct("*").alias("row"), column(text_col).alias("text"))
     clean = _judged(rows, benchmark, window_words, percent, shard_bytes).where("NOT contaminated")
-    replaced = {text_col: without_spans(F.col("text"), F.col("spans"))} if cut_spans else {}
-    return clean.select(*[replaced.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns])
+    if cut_spans:
+        remaining = without_spans(F.col("text"), F.col("spans"))
+        clean = clean.withColumn("row", F.col("row").withField(quoted(text_col), remaining))
+    return clean.select("row.*")
 
 
 def without_spans(text: Column, spans: Column) -> Column:

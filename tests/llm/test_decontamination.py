@@ -86,3 +86,11 @@ def test_empty_tables_hit_nothing(spark):
     found = find_contamination(documents(spark, ROWS), benchmark(spark, []))
     assert_rows(found.groupBy("n_hit", "contaminated").count(), [(0, False, len(ROWS))])
     assert find_contamination(documents(spark, []), benchmark(spark)).isEmpty()
+
+
+def test_extra_columns_may_clash_with_each_other(spark):
+    docs = documents(spark, [(1, f"{prose(1, 50)} leaked")]).selectExpr("*", "1 AS Score", "2 AS score")
+    benchmark = frame(spark, "item_id bigint, text string", [(1, "leaked")])
+    kept = decontaminate(docs, benchmark, cut_spans=True)
+    assert kept.dtypes == docs.dtypes
+    assert kept.collect() == [(1, f"{prose(1, 50)} ", *docs.first()[2:])]
