@@ -39,10 +39,11 @@ def impute_group_mean(
     """Fill the nulls of parsed columns with their group's mean. Rows with a null key stay as they are.
 
     The means are aggregated map-side first and joined back under a salt made from ``id_col``, so a group
-    of any size is spread over many tasks. They grow with the table and get no broadcast hint.
+    of any size is spread over many tasks. They grow with the table and get no broadcast hint. Rows with a
+    null key are not aggregated; they pass through the join, since a way around it would scan the table again.
     """
     salt = salt_of(id_block(id_col))
-    means = group_means(df, keys, policies, salts_in_use(salt)).drop("n_rows")
+    means = group_means(df.where(all_present(keys)), keys, policies, salts_in_use(salt)).drop("n_rows")
     sources = {name: f"mean_{name}" for name in policies}
     return fill_from(salted_join(df, means, keys, salt), sources).drop(*sources.values())
 

@@ -126,6 +126,12 @@ def test_imputation_spreads_a_hot_group(without_adaptation):
     assert largest_share(imputed.withColumn("task", F.spark_partition_id()), "task") < 0.2
 
 
+def test_imputation_computes_no_means_for_null_keys(spark, awkward_dir, capsys):
+    readings = READINGS.load(spark, awkward_dir).selectExpr("row_id", "vehicle_id", "try_cast(speed AS double) AS x")
+    imputed = impute_group_mean(readings, ["vehicle_id"], {"x": MeanPolicy.UNROUNDED}, "row_id")
+    assert "PushedFilters: [IsNotNull(vehicle_id)]" in plan_of(imputed, capsys)
+
+
 def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(without_adaptation, capsys):
     rows = with_hot_key(without_adaptation)
     joined = attach_group_stats(rows, rows.groupBy("k").agg(F.max("x").alias("highest")), ["k"])
