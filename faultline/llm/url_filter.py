@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from faultline.functions.quoting import column
 from faultline.llm.texts import lower_ascii, text_or_empty
-from faultline.operators.joins import salt_of, salted_join, salts_in_use
+from faultline.operators.joins import fits_broadcast, salt_of, salted_join, salts_in_use
 from faultline.operators.partitioning import compute_partitions
 from faultline.sources.storage import materialize
 
 VERDICTS = ALLOW, BLOCK = "allow", "block"
 MAX_CONTEXT = 5
-MAX_GRAMS = 100_000
 
 _START, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
@@ -88,16 +87,16 @@ def judge_urls(
     return scored.select("page_id", "host", "path", "fitting.rule", verdict, "score")
 
 
-def fit_url_model(examples: DataFrame, max_context: int = MAX_CONTEXT, max_grams: int = MAX_GRAMS) -> UrlModel:
+def fit_url_model(examples: DataFrame, max_context: int = MAX_CONTEXT) -> UrlModel:
     """Fit both models to the distinct rows of ``url`` and ``verdict``. Rows with a null in either are left out.
 
     A fifth of the URLs, chosen by hash, is held out to place the threshold where the two verdicts' error rates have
-    the least sum. All n-grams of the others are counted, and the ``max_grams`` commonest that occur twice are kept.
-    So contexts are long only where the data supports it, and the broadcast model has a fixed largest size.
+    the least sum. All n-grams of the others are counted, and every one that occurs at least twice is kept. So
+    contexts are long only where the data supports it. The model is a stored table that grows with the examples.
     """
     labelled = materialize(examples.select("url", "verdict").dropna().distinct())
     held_out = F.pmod(F.xxhash64("url"), F.lit(_HELD_OUT_ONE_IN)) == 0
-    model = UrlModel(materialize(_contexts(labelled.where(~held_out), max_context, max_grams)), max_context)
+    model = UrlModel(materialize(_contexts(labelled.where(~held_out), max_context)), max_context)
     scores = _scores(labelled.where(held_out).withColumn("digest", F.sha2("url", 256)), model)
     # No probability is 0, so scores lie within a few hundred nats and the histogram is small.
     histogram = scores.groupBy(F.floor(F.col("score") * _BINS_PER_NAT)).agg(*_verdict_counts()).collect()
@@ -130,9 +129,9 @@ def _each_gram(max_context: int) -> Column:
     return F.explode(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{max_context + 1}}}))."), 1)).alias("gram")
 
 
-def _contexts(examples: DataFrame, max_context: int, max_grams: int) -> DataFrame:
+def _contexts(examples: DataFrame, max_context: int) -> DataFrame:
     longest = examples.select("verdict", _each_gram(max_context)).groupBy("gram").agg(*_verdict_counts())
-    contexts = F.array(*[_context_of_gram(length, max_context) for length in range(max_context + 1)])
+    contexts = F.array(*_contexts_of_gram(max_context))
     grams = (
         longest.select(F.explode(contexts).alias("context"), F.expr("right(gram, 1) AS character"), *VERDICTS)
         .groupBy("context", "character")
@@ -144,46 +143,82 @@ def _contexts(examples: DataFrame, max_context: int, max_grams: int) -> DataFram
         f"{verdict}_events": F.greatest(F.expr(f"sum({verdict} + least({verdict}, 1))").over(same_context), F.lit(1))
         for verdict in VERDICTS
     }
-    uses = F.col(ALLOW) + F.col(BLOCK)
-    kept = (
-        grams.withColumns(events)
-        .where(uses > 1)
-        .orderBy(uses.desc(), F.length("context"), "context", "character")
-        .limit(max_grams)
-    )
+    kept = grams.withColumns(events).where(F.col(ALLOW) + F.col(BLOCK) > 1)
     direct = F.struct(*[F.expr(f"{verdict} / {verdict}_events AS {verdict}") for verdict in VERDICTS])
     escape = F.struct(*[F.expr(f"1 - sum({verdict}) / max({verdict}_events) AS {verdict}") for verdict in VERDICTS])
     following = F.map_from_entries(F.collect_list(F.struct("character", direct)))
     return kept.groupBy("context").agg(following.alias("next"), escape.alias("escape"))
 
 
-def _context_of_gram(length: int, max_context: int) -> Column:
-    return F.substring("gram", max_context - length + 1, length)
+def _contexts_of_gram(max_context: int) -> list[Column]:
+    """The contexts of a ``gram``'s last character, shortest first."""
+    return [F.substring("gram", max_context - length + 1, length) for length in range(max_context + 1)]
 
 
 def _scores(urls: DataFrame, model: UrlModel) -> DataFrame:
     """Replace the ``url`` of distinct rows, which carry its ``digest``, by its ``score``.
 
-    The rows are dealt out before they are split into characters, so the characters are never shuffled.
+    The model is measured, one row per n-gram. If it fits the broadcast limit the characters are never shuffled.
+    Otherwise each distinct n-gram is scored once and joined back under a salt, with a number standing for its URL.
     """
     keys = [name for name in urls.columns if name != "url"]
-    steps = (
-        urls.repartition(compute_partitions(urls.sparkSession), "digest")
-        .select(*keys, _each_gram(model.max_context))
-        .withColumns({"character": F.expr("right(gram, 1)"), **dict.fromkeys(VERDICTS, F.lit(_UNSEEN_CHARACTER))})
-    )
-    refined = {
-        verdict: F.expr(f"coalesce(next[character].{verdict}, 0) + coalesce(escape.{verdict}, 1) * {verdict}")
-        for verdict in VERDICTS
-    }
-    for length in range(model.max_context + 1):
+    dealt = urls.repartition(compute_partitions(urls.sparkSession), "digest")
+    score = F.avg("log_ratio").alias("score")
+    entries = model.contexts.select("context", "escape", F.explode("next"))
+    if fits_broadcast(entries.select("context", "escape.*", "key", "value.*")):
+        return _broadcast_ratios(dealt.select(*keys, _each_gram(model.max_context)), model).groupBy(*keys).agg(score)
+
+    numbered = materialize(dealt.withColumn("number", F.monotonically_increasing_id()))
+    steps, salt = numbered.select("number", _each_gram(model.max_context)), salt_of("number")
+    ratios = _shuffled_ratios(materialize(steps.groupBy("gram").agg(salts_in_use(salt))), model)
+    scores = salted_join(steps, ratios.hint("merge"), ["gram"], salt).groupBy("number").agg(score)
+    return numbered.join(scores, "number").select(*keys, "score")
+
+
+def _broadcast_ratios(steps: DataFrame, model: UrlModel) -> DataFrame:
+    """Add the ``log_ratio`` of each row's ``gram`` without moving the row."""
+    steps = steps.withColumns(dict.fromkeys(VERDICTS, F.lit(_UNSEEN_CHARACTER)))
+    refined = {verdict: _refined(F.col(verdict), _weights(), verdict) for verdict in VERDICTS}
+    for context in _contexts_of_gram(model.max_context):
         steps = (
-            steps.withColumn("context", _context_of_gram(length, model.max_context))
+            steps.withColumn("context", context)
             .join(F.broadcast(model.contexts), "context", "left")
             .withColumns(refined)
             .drop(*model.contexts.columns)
         )
-    return steps.groupBy(*keys).agg(F.avg(F.log(F.col(BLOCK) / F.col(ALLOW))).alias("score"))
+    return steps.withColumn("log_ratio", F.log(F.col(BLOCK) / F.col(ALLOW)))
+
+
+def _shuffled_ratios(grams: DataFrame, model: UrlModel) -> DataFrame:
+    """Add the ``log_ratio`` to distinct rows of ``gram`` and `salts_in_use`, for a model of any size.
+
+    Short contexts are shared by many n-grams, and the empty one by all, so the join is salted.
+    """
+    contexts = F.posexplode(F.array(*_contexts_of_gram(model.max_context))).alias("length", "context")
+    lookups, salt = grams.select("gram", F.col("_salts").alias("url_salts"), contexts), salt_of("gram")
+    # The planner underestimates tables that come from an explode, and would broadcast them without the hints.
+    wanted = model.contexts.hint("merge").join(lookups.groupBy("context").agg(salts_in_use(salt)), "context")
+    chains = (
+        salted_join(lookups, wanted.hint("merge"), ["context"], salt)
+        .groupBy("gram", "url_salts")
+        .agg(F.sort_array(F.collect_list(F.struct("length", _weights().alias("weights")))).alias("chain"))
+    )
+
+    def probability(verdict: str) -> Column:
+        return F.aggregate("chain.weights", F.lit(_UNSEEN_CHARACTER), lambda last, own: _refined(last, own, verdict))
+
+    log_ratio = F.log(probability(BLOCK) / probability(ALLOW)).alias("log_ratio")
+    return chains.select("gram", log_ratio, F.col("url_salts").alias("_salts"))
+
+
+def _weights() -> Column:
+    """What a joined context says of a ``gram``'s last character: its ``direct`` probability, and the ``escape``."""
+    return F.expr("struct(next[right(gram, 1)] AS direct, escape)")
+
+
+def _refined(shorter: Column, weights: Column, verdict: str) -> Column:
+    """A character's probability after a context, from that after the next shorter one."""
+    return F.coalesce(weights["direct"][verdict], F.lit(0)) + F.coalesce(weights["escape"][verdict], F.lit(1)) * shorter
 
 
 def _best_threshold(histogram: list[tuple[int, int, int]]) -> float:

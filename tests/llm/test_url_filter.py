@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from faultline.llm.queries import URL_RULES
 from faultline.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
-from tests.comparison import assert_rows, frame
-from tests.llm.corpora import assert_runs_no_python, with_clashing_columns
+from tests.comparison import assert_rows, frame, session_with
+from tests.llm.corpora import assert_runs_no_python, plan_of, with_clashing_columns
 
 TOPICS = {ALLOW: "library science garden history recipe".split(), BLOCK: "casino bonus pills jackpot win".split()}
 
@@ -54,9 +55,9 @@ def test_urls_that_no_rule_fits_are_judged_by_their_likeness(spark):
     assert sum(row.verdict == (ALLOW if row.page_id < 100 else BLOCK) for row in judged) >= 195
 
 
-def test_scores_equal_those_of_a_plain_model(spark):
+def test_scores_equal_those_of_a_plain_model(any_spark):
     rows = [(url, verdict) for verdict in TOPICS for url in made_up_urls(verdict, "example", 40)]
-    examples = frame(spark, "url string, verdict string", rows)
+    examples = frame(any_spark, "url string, verdict string", rows)
     trained = examples.where(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).distinct().collect()
 
     def steps(url):
@@ -82,9 +83,39 @@ def test_scores_equal_those_of_a_plain_model(spark):
         return sum(ratios) / len(ratios)
 
     urls = ["https://casino-garden.example/win/7", "https://ünseen.test/😀", "", rows[0][0]]
-    judged = judge_urls(pages(spark, list(enumerate(urls))), [], fit_url_model(examples, max_context=3))
+    judged = judge_urls(pages(any_spark, list(enumerate(urls))), [], fit_url_model(examples, max_context=3))
     assert dict(judged.select("page_id", "score").collect()) == pytest.approx(dict(enumerate(map(score, urls))))
-    assert fit_url_model(examples, max_grams=50).contexts.agg(F.sum(F.size("next"))).first()[0] == 50
+
+
+def test_a_large_model_keeps_every_repeated_gram(spark):
+    chance = random.Random(0)
+    paths = ["".join(chance.choices(string.ascii_lowercase + string.digits, k=50)) for _ in range(1200)]
+    rows = [(f"https://example.test/{path}/{path}", BLOCK if at % 2 else ALLOW) for at, path in enumerate(paths)]
+    examples = frame(spark, "url string, verdict string", rows)
+    counts = Counter()
+    for url, _ in examples.where(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).collect():
+        padded = "\x02" * 5 + url.removeprefix("https://") + "\x03"
+        counts.update(padded[at - length : at + 1] for at in range(5, len(padded)) for length in range(6))
+    repeated = {gram for gram, count in counts.items() if count > 1}
+    kept = fit_url_model(examples).contexts.select("context", F.explode(F.map_keys("next"))).collect()
+    assert len(kept) == len(repeated) > 100_000
+    assert {context + character for context, character in kept} == repeated
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_verdicts(spark):
+    urls = made_up_urls(ALLOW, "a.example", 200) + made_up_urls(BLOCK, "b.example", 60)
+    urls += made_up_urls(ALLOW, "test", 50) + made_up_urls(BLOCK, "test", 50) * 2
+    urls += [None, "", "https://ünseen.test/\n😀", "http://example.net/" + "long" * 5000]
+    rules = [UrlRule(ALLOW, "a.example", "/"), UrlRule(BLOCK, "b.example", "/")]
+    sessions = spark, session_with(spark, broadcast_bytes=1000)
+    broadcast, shuffled = (judge_urls(pages(session, list(enumerate(urls))), rules) for session in sessions)
+    assert "BroadcastHashJoin [context" in plan_of(broadcast)
+    assert "BroadcastHashJoin [context" not in plan_of(shuffled)
+    assert_runs_no_python(shuffled)
+    expected, got = sorted(broadcast.collect()), sorted(shuffled.collect())
+    assert {row.verdict for row in expected if row.rule is None} == {ALLOW, BLOCK}
+    assert [row[:-1] for row in got] == [row[:-1] for row in expected]
+    assert [row.score for row in got] == pytest.approx([row.score for row in expected], rel=1e-9)
 
 
 def test_without_blocked_examples_the_model_blocks_nothing(spark):
