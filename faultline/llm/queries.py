@@ -21,7 +21,7 @@ from faultline.llm.packing import pack_documents
 from faultline.llm.tokens import ids_crc32
 from faultline.llm.training_order import write_training_shards
 from faultline.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
-from faultline.llm.warc import header_field, page_records, read_archive, write_archive
+from faultline.llm.warc import RECORD_END, header_field, page_records, read_archive, write_archive
 from faultline.sources.storage import scratch_folder
 
 # Phrases that are reported wherever they stand, also inside a statement that the signatures read otherwise.
@@ -56,13 +56,18 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every page in a new content-addressed WARC archive, and describe each record as it is read back."""
+    """Store every page in a new content-addressed WARC archive, and describe each record as it is rebuilt.
+
+    A response's payload is measured in the rebuilt record. A revisit holds none, so it has the one it stands for.
+    """
     uri = scratch_folder(spark, "warc-archive")
     write_archive(page_records(load_table(spark, data_dir, "pages")), uri)
-    return read_archive(spark, uri).select(
+    block = f"substring(record, length(header) + 1, length(record) - length(header) - {len(RECORD_END)})"
+    payload = F.expr(f"if(record_type = 'revisit', payload, {block})")
+    return read_archive(spark, uri).withColumn("payload", payload).select(
         header_field(F.col("header"), "Page-ID").cast("bigint").alias("page_id"),
-        "payload_bytes",
-        F.col("payload_sha1").alias("payload_digest"),
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
         "record_type",
         header_field(F.col("header"), "Refers-To-Page-ID").cast("bigint").alias("refers_to"),
     )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from faultline.llm import queries
 from faultline.llm.warc import header_field, page_records, read_archive, write_archive
 from faultline.llm.warc_files import read_warc_files, write_warc_files
 from tests.comparison import assert_rows, frame
@@ -98,5 +99,22 @@ def test_payloads_are_verified(spark, tmp_path, damage, message):
         read_archive(spark, str(tmp_path)).select("record_type").collect()
 
 
+def test_archived_pages_are_described_from_the_rebuilt_bytes(spark, tmp_path, monkeypatch):
+    def described():
+        return queries.archived_pages(spark, str(tmp_path)).select("page_id", "payload_bytes", "payload_digest")
+
+    def description(page_id, payload):
+        return page_id, len(payload), hashlib.sha1(payload).hexdigest()
+
+    frame(spark, "page_id bigint, url string, html string", PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    assert_rows(described(), [description(page_id, (html or "").encode()) for page_id, _, html in PAGES])
+
+    # The rebuilt bytes are deliberately replaced by made-up ones, which the descriptions must follow.
+    replaced = {"record": F.concat("header", F.lit(b"rebuilt\r\n\r\n")), "payload": F.lit(b"joined")}
+    monkeypatch.setattr(queries, "read_archive", lambda *args: read_archive(*args).withColumns(replaced))
+    sources = [(page_id, b"joined" if html == LARGE and page_id != 199 else b"rebuilt") for page_id, _, html in PAGES]
+    assert_rows(described(), [description(*source) for source in sources])
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     assert archived(spark, [], str(tmp_path)).isEmpty()
