@@ -4,9 +4,10 @@ With shingles ordered rare first, two sets that reach the threshold share one in
 are one set, and sets with the same size and prefix are one group. Only groups are joined and filtered; the pairs
 that pass are expanded to their members, whose whole sets are compared.
 
-The result is classes, so a pair that is already connected need not be compared. Every group first meets the
-leading group of each token in its prefix, which connects a crowd of near copies with a few pairs per member.
-Then every pair of groups that passes the filter and lies in different classes is compared, so no link is lost.
+`near_duplicate_links` compares all those pairs and returns every link. Where only classes are wanted, a pair that
+is already connected need not be compared. Every group then first meets the leading group of each token in its
+prefix, which connects a crowd of near copies with a few pairs per member. After that every pair of groups that
+passes the filter and lies in different classes is compared, so the classes are those of all links.
 
 The joins back to the copies of a set and to the postings of a token are salted. The others are plain shuffles on
 both sides, so that adaptive execution splits a large group, leader or class.
@@ -15,6 +16,7 @@ both sides, so that adaptive execution splits a large group, leader or class.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +65,40 @@ class Similarity:
         return F.expr(f"{100 + self.percent}L * {overlap} >= {self.percent}L * ({size} + {other_size})")
 
 
+class Links(NamedTuple):
+    """All pairs of near duplicates. Two rows are a pair if they have the same set, or their sets are linked.
+
+    Attributes:
+        membership: ``doc_id``, ``n_shingles`` and ``set_id`` of every row. Rows with equal shingles share a
+            ``set_id``, a struct whose field ``id`` is the smallest of their ids.
+        links: ``set_id``, a larger ``other_set_id`` and their ``jaccard``, once for every two sets that link.
+    """
+
+    membership: DataFrame
+    links: DataFrame
+
+
+def near_duplicate_links(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: Similarity = Similarity()
+) -> Links:
+    """Find every link between distinct sets of shingles, and the rows that have each set.
+
+    Texts are compared as in `near_duplicate_classes`. Exact copies add no links, but a crowd of different near
+    copies has as many as it has pairs.
+
+    A null, empty or blank text has a null ``set_id`` and links to nothing. Ids may be null or repeated, and
+    repeated rows stay repeated. Other columns are ignored. No rows give no rows.
+    """
+    rows = docs.select(_row_name(id_col, text_col), column(text_col).alias("text"))
+    summaries, sets, members, shingles = _index(rows, similarity)
+    named = salted_join(summaries, sets.selectExpr(*_SET, "name AS set_id", "_salts"), _SET, salt_of("name"))
+    jaccard = F.expr("size(array_intersect(own, others)) / size(array_union(own, others))")
+    links = _verified(_all_pairs(members, similarity), shingles, similarity, jaccard)
+    return Links(
+        named.selectExpr("name.id doc_id", "size n_shingles", "set_id"), links.toDF("set_id", "other_set_id", "jaccard")
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: Similarity = Similarity()
 ) -> DataFrame:
@@ -104,6 +140,15 @@ def _join_by_name(rows: DataFrame, named: DataFrame, how: str) -> DataFrame:
 
 def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """For rows of ``name`` and ``text``: the ``name``, its set's ``size``, and the ``head``, its class's first name."""
+    summaries, sets, members, shingles = _index(rows, similarity)
+    linked = _link(members, shingles, similarity).toDF("name", "head")
+    heads = sets.join(linked, "name", "left").selectExpr(*_SET, "coalesce(head, name) AS head", "_salts")
+    classes = salted_join(summaries.select("name", "size", *_SET), heads, _SET, salt_of("name"))
+    return classes.selectExpr("name", "size", "coalesce(head, name) AS head")
+
+
+def _index(rows: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """A summary of each row's set, the distinct sets, those of them that may link, and the shingles of these."""
     width, text = similarity.shingle_words, F.col("text").cast("string")
     summaries = stored(rows.select("name", set_summary(text, width).alias("set")).select("name", "set.*"), "sets")
     salt = salt_of("name")
@@ -116,10 +161,7 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = _join_by_name(rows, members.selectExpr("member AS name"), "left_semi")
     shingles = stored(texts.select("name", shingle_sets(text, width).alias("shingles")).distinct(), "shingles")
-    linked = _link(members, shingles, similarity).toDF("name", "head")
-    heads = sets.join(linked, "name", "left").selectExpr(*_SET, "coalesce(head, name) AS head", "_salts")
-    classes = salted_join(summaries.select("name", "size", *_SET), heads, _SET, salt)
-    return classes.selectExpr("name", "size", "coalesce(head, name) AS head")
+    return summaries, sets, members, shingles
 
 
 def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -204,11 +246,19 @@ def _pairs_across_classes(members: DataFrame, similarity: Similarity) -> DataFra
     return pairs.select("member", "other", "component", "other_component")
 
 
-def _verified(pairs: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose whole sets reach the threshold."""
+def _all_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every ``member`` and larger ``other`` that pass the filters, within a group or across groups, each pair once."""
+    own = members.select("group", "member")
+    within = own.join(own.toDF("group", "other"), "group").where("member < other").drop("group")
+    across = _pairs_across_classes(members.withColumn("component", F.col("group")), similarity)
+    return within.union(across.selectExpr("least(member, other)", "greatest(member, other)")).distinct()
+
+
+def _verified(pairs: DataFrame, shingles: DataFrame, similarity: Similarity, *measures: Column) -> DataFrame:
+    """The pairs whose whole sets, ``own`` and ``others``, reach the threshold, with any measures of those sets."""
     with_sets = pairs.join(shingles.toDF("member", "own"), "member").join(shingles.toDF("other", "others"), "other")
     links = similarity.reached_by("size(array_intersect(own, others))", "size(own)", "size(others)")
-    return with_sets.where(links).select(*pairs.columns)
+    return with_sets.where(links).select(*pairs.columns, *measures)
 
 
 def _relabel(members: DataFrame, links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from faultline.llm.components import connected_components
-from faultline.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes
+from faultline.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes, near_duplicate_links
 from faultline.llm.shingles import set_summary, shared_shingles
 from faultline.llm.stages import stored
 from tests.comparison import assert_rows, frame
@@ -67,6 +67,36 @@ def test_classes_equal_those_of_all_pairs(request, session, similarity):
     assert_rows(near_duplicate_classes(docs, similarity=similarity), brute_force(corpus(), similarity))
 
 
+@pytest.mark.parametrize(
+    ("session", "similarity"),
+    [("spark", Similarity()), ("cramped_spark", Similarity(3, 87, bucket_shingles=100, common_from=30))],
+)
+def test_links_equal_those_of_all_pairs(request, session, similarity):
+    def shingles_of(text):
+        words, width = (text or "").encode().lower().split(), similarity.shingle_words
+        return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words)
+
+    rows = [(doc_id, shingles_of(text)) for doc_id, text in corpus()]
+    rows.sort(key=lambda row: (row[0] is None, row[0] or 0))
+    first_ids = {}
+    for doc_id, own in rows:
+        if own:
+            first_ids.setdefault(own, doc_id)
+    expected = [
+        (first_ids[a], first_ids[b], len(a & b) / len(a | b))
+        for a, b in combinations(first_ids, 2)
+        if 100 * len(a & b) >= similarity.percent * len(a | b)
+    ]
+    found = near_duplicate_links(documents(request.getfixturevalue(session), corpus()), similarity=similarity)
+    assert_rows(found.links.selectExpr("set_id.id AS one", "other_set_id.id AS other", "jaccard"), expected)
+    members = [(doc_id, len(own), first_ids.get(own), not own) for doc_id, own in rows]
+    assert_rows(found.membership.selectExpr("doc_id", "n_shingles", "set_id.id", "set_id IS NULL"), members)
+
+
+def test_no_documents_give_no_links(spark):
+    assert all(table.isEmpty() for table in near_duplicate_links(documents(spark, [])))
+
+
 def test_the_first_document_of_each_class_stays(spark):
     docs = documents(spark, corpus())
     kept = drop_near_duplicates(docs, similarity=Similarity(common_from=50))
