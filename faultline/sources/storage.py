@@ -74,12 +74,6 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return files.exists(path)
 
 
-def names_in(spark: SparkSession, uri: str) -> list[str]:
-    """The names of the files and folders directly under a folder."""
-    files, path = _locate(spark, uri)
-    return [status.getPath().getName() for status in files.listStatus(path)]
-
-
 def folders_holding(spark: SparkSession, uri: str, marker: str) -> list[str]:
     """The names of the folders directly under ``uri`` that contain a file called ``marker``."""
     files, pattern = _locate(spark, f"{uri}/*/{marker}")

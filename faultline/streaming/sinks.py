@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from faultline.functions.quoting import quoted_all
 from faultline.limits import KEY_BUCKETS
 from faultline.operators.joins import rows_with_keys
-from faultline.sources.storage import exists, folders_holding, names_in
+from faultline.sources.storage import exists, folders_holding
 
 DELETED = "_deleted"
 _COMMITTED = "_SUCCESS"
@@ -54,8 +55,8 @@ class Buckets:
 class BatchTable:
     """An append-only table.
 
-    Every ``merge_every`` batches are copied into one folder, as are so many such folders, and so on. A reader thus
-    opens few folders however long the stream has run. Merged ones can be left to the store's retention rules.
+    Every ``merge_every`` batches Spark rewrites all rows so far into one folder. A reader thus opens few folders
+    however long the stream has run. Older ones can be left to the store's retention rules.
     """
 
     def __init__(
@@ -71,14 +72,13 @@ class BatchTable:
             rows.write.format("noop").mode("overwrite").save()
         else:
             self._write(rows, self._folder(batch_id))
-        for span in self._spans_ending_with(batch_id)[1:]:
-            if not self._is_committed(batch_id, span):
-                self._write(self._scan(self._covering(batch_id + 1 - span, batch_id)), self._folder(batch_id, span))
+        if self._merges_after(batch_id) and not self._is_committed(batch_id, batch_id + 1):
+            self._write(self.read(batch_id + 1), self._folder(batch_id, batch_id + 1))
         return self.read_batches([batch_id])
 
     def holds(self, batch_id: int) -> bool:
         """Whether a batch is committed, in its own folder or as the last of a merged one."""
-        return any(self._is_committed(batch_id, span) for span in self._spans_ending_with(batch_id))
+        return self._span_ending_with(batch_id) > 0
 
     def last_batch(self) -> int:
         """The highest committed batch, or -1. This lists the whole table, which a micro-batch never needs to do."""
@@ -87,7 +87,7 @@ class BatchTable:
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """All committed rows, or those of the batches before the given one, or only of the buckets of ``near``."""
-        return self._scan(self._covering(0, self.last_batch() if before is None else before - 1), near)
+        return self._scan(self._covering(self.last_batch() if before is None else before - 1), near)
 
     def read_batches(self, batch_ids: Iterable[int], near: DataFrame | None = None) -> DataFrame:
         """The rows of those of some batches that are committed."""
@@ -99,17 +99,19 @@ class BatchTable:
     def _is_committed(self, last: int, span: int = 1) -> bool:
         return exists(self._spark, f"{self._folder(last, span)}/{_COMMITTED}")
 
-    def _spans_ending_with(self, last: int) -> list[int]:
-        spans = [1]
-        while self._merge_every and last >= 0 and (last + 1) % (spans[-1] * self._merge_every) == 0:
-            spans.append(spans[-1] * self._merge_every)
-        return spans
+    def _merges_after(self, batch_id: int) -> bool:
+        return bool(self._merge_every) and (batch_id + 1) % self._merge_every == 0
 
-    def _covering(self, first: int, last: int) -> list[str]:
-        """The fewest folders that hold the committed batches of a range."""
+    def _span_ending_with(self, last: int) -> int:
+        """How many batches the longest committed folder that ends with this one holds, or 0."""
+        merged = range(last + 1, 0, -self._merge_every) if self._merges_after(last) else ()
+        return next((span for span in (*merged, 1) if self._is_committed(last, span)), 0)
+
+    def _covering(self, last: int) -> list[str]:
+        """The fewest folders that hold the committed batches up to one."""
         folders = []
-        while last >= first:
-            span = max((span for span in self._spans_ending_with(last) if self._is_committed(last, span)), default=0)
+        while last >= 0:
+            span = self._span_ending_with(last)
             folders += [self._folder(last, span)] if span else []
             last -= span or 1
         return folders
@@ -123,19 +125,22 @@ class BatchTable:
         rows.write.options(**options).parquet(folder, mode="overwrite", partitionBy=partition)
 
     def _scan(self, folders: list[str], near: DataFrame | None = None) -> DataFrame:
-        if folders and near is not None:
-            numbers = near.select(self._buckets.number).distinct().collect()
-            touched = {f"{self._buckets.name}={number}" for (number,) in numbers}
-            folders = [f"{folder}/{name}" for folder in folders for name in self._buckets_in(folder) if name in touched]
         if not folders:
             return self._spark.range(0).select(F.lit(None).cast(self._schema).alias("row")).select("row.*").limit(0)
-        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*folders)
-
-    def _buckets_in(self, folder: str) -> list[str]:
-        names = [name for name in names_in(self._spark, folder) if not name.startswith(("_", "."))]
-        if not all(name.startswith(f"{self._buckets.name}=") for name in names):
+        if near is None:
+            return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*folders)
+        touched = [number for (number,) in near.select(self._buckets.number).distinct().collect()]
+        rows = reduce(DataFrame.union, map(self._partitioned, folders))
+        return rows.where(F.col(self._buckets.name).isin(touched)).drop(self._buckets.name)
+
+    def _partitioned(self, folder: str) -> DataFrame:
+        """A folder's rows with the bucket column, which Spark finds unless the folder is empty."""
+        rows = self._spark.read.schema(self._schema).parquet(folder)
+        if self._buckets.name in rows.columns:
+            return rows
+        if rows.inputFiles():
             raise ValueError(f"{folder} was not written with {self._buckets.count} buckets")
-        return names
+        return rows.withColumn(self._buckets.name, F.lit(None).cast("int"))
 
 
 class KeyedTable:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -23,6 +24,7 @@ from faultline.streaming.sinks import BatchTable, Buckets, KeyedTable
 from faultline.vehicles import CSV_HEADERS, FEATURES, KEYS
 from tests.awkward_tables import START, arrow_table, awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows, frame
+from tests.llm.corpora import plan_of
 
 
 def backdate(path, days):
@@ -269,3 +271,23 @@ def test_merged_batches_hold_the_same_rows_in_few_folders(spark, tmp_path):
     assert_rows(table.read(before=3, near=frame(spark, "k int", [2])), [(2, 0), (2, 1)])
     with pytest.raises(ValueError, match="not written with 8 buckets"):
         BatchTable(spark, str(tmp_path), "k int, v int", Buckets("k", 8)).read(near=frame(spark, "k int", [2]))
+
+
+def test_each_rewrite_takes_in_all_earlier_folders(spark, tmp_path):
+    for name, values in {"batches-0-3": [0, 1, 2, 3], "batches-4-5": [4, 5]}.items():
+        frame(spark, "v int", values).write.parquet(str(tmp_path / name))
+    table = BatchTable(spark, str(tmp_path), "v int", merge_every=2)
+    for batch_id in (6, 7, 8, 9, 9):
+        table.append(frame(spark, "v int", [batch_id]), batch_id)
+    assert_rows(table.read(), [(value,) for value in range(10)])
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batches-0-9"}
+
+
+def test_spark_prunes_the_buckets_also_beside_an_empty_batch(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "k int, v int", Buckets("k", 64))
+    for batch_id, rows in enumerate([[(1, 0), (2, 0)], [], [(2, 2), (None, 2)]]):
+        table.append(frame(spark, "k int, v int", rows), batch_id)
+    near = table.read(near=frame(spark, "k int", [2]))
+    assert len(re.findall(r"PartitionFilters: \[[^\]]*bucket_of_64", plan_of(near))) == 2
+    assert_rows(near, [(2, 0), (2, 2)])
+    assert table.read(near=frame(spark, "k int", [])).isEmpty()
