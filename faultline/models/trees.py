@@ -18,20 +18,22 @@ from pyspark.sql import functions as F
 from faultline.functions.gini import ROOT, Router, leaf_shares
 from faultline.functions.matrices import double_array, restore_nulls, to_lists, to_matrix
 from faultline.functions.numbers import all_finite
+from faultline.functions.voting import PACKED_TREE, as_votes, count_votes, pack_tree
 from faultline.limits import MODEL_BYTES, TRUNK_BYTES
 from faultline.models.base import ProbabilisticClassifier
 from faultline.models.fragments import TRUNK, fragments_by_tree, merged_fragment
 from faultline.models.training import TrainingSet
 from faultline.models.tree_growth import Growth, grow_trees
 from faultline.operators.joins import cogroup_in_blocks
+from faultline.operators.partitioning import compute_partitions
 from faultline.operators.scaling import RobustScaler
 from faultline.operators.splitting import SEED
-from faultline.sources.storage import materialize, settled
+from faultline.sources.storage import materialize, scratch_folder, settled
+from faultline.sources.tables import write_table
 
-# Class shares are summed as whole multiples of this fraction, so that the order of the trees can't flip a tie.
-_VOTE_UNIT = 2.0**-40
 # Rows travel to the subtrees of this many oversized trees at a time.
 _ROUTED_TREES = 8
+_BALLOTS = "block bigint, ids binary, cells binary, votes binary"
 
 
 def decision_tree(train: TrainingSet, max_depth: int = 30, seed: int = SEED) -> TreeModel:
@@ -92,7 +94,7 @@ class TreeModel(ProbabilisticClassifier):
             paths = Router.of(subtree).descend(to_matrix(visitors["point"], width), subtrees["anchor"][0].as_py())
             row, label, share = leaf_shares(subtree, paths)
             ids = visitors["id"].take(row)
-            return pa.table({"id": ids, "path": paths[row], "label": label, "votes": _votes(share)})
+            return pa.table({"id": ids, "path": paths[row], "label": label, "votes": as_votes(share)})
 
         points = rows.select(F.col(id_col).alias("id"), self._point().alias("point")).where("point IS NOT NULL")
         visitors = points.mapInArrow(to_anchors, "id bigint, point array<double>, tree bigint, anchor bigint")
@@ -114,25 +116,65 @@ class TreeModel(ProbabilisticClassifier):
         sizes, limit = sorted(self.fragments.groupBy("tree").agg(*measures).collect()), MODEL_BYTES.of(spark)
         fitting = {tree: whole for tree, whole, _ in sizes if whole <= limit}
         oversized = {tree: trunk for tree, whole, trunk in sizes if whole > limit}
-        return _in_groups(fitting, limit, self.n_trees), _in_groups(oversized, TRUNK_BYTES.of(spark), _ROUTED_TREES)
+        # A worker may still hold one group while it loads the next.
+        in_place = _in_groups(fitting, limit // 2, self.n_trees)
+        return in_place, _in_groups(oversized, TRUNK_BYTES.of(spark), _ROUTED_TREES)
 
     @cached_property
     def _whole_model(self) -> Broadcast:
-        return _broadcast_trees(self.fragments)
+        return _broadcast_packed(_packed(self.fragments))
+
+    @cached_property
+    def _stored_trees(self) -> DataFrame:
+        """The trees that vote in groups, each in a partition of its own, so that a group reads no others."""
+        fitting = self._fragments_of([tree for trees in self._groups[0] for tree in trees])
+        return write_table(_packed(fitting), scratch_folder(fitting.sparkSession, "trees"), "tree")
 
     def _with_odds(self, df: DataFrame) -> DataFrame:
         in_place, routed = self._groups
         if len(in_place) <= 1 and not routed:
             return df.withColumn("_odds", self._votes_of(self._whole_model))
 
+        rows = materialize(df.withColumn("_row", F.monotonically_increasing_id()).drop("_odds"))
         no_votes = F.when(all_finite(self.features), F.array_repeat(F.lit(0).cast("bigint"), len(self.classes)))
-        rows = materialize(df.withColumns({"_row": F.monotonically_increasing_id(), "_odds": no_votes}))
-        for trees in in_place:
-            shared = _broadcast_trees(self._fragments_of(trees))
-            summed = F.zip_with("_odds", self._votes_of(shared), lambda earlier, more: earlier + more)
-            rows = materialize(rows.withColumn("_odds", summed))
-            shared.unpersist()
-        return self._add_routed_votes(rows, routed) if routed else rows
+        voted = self._add_group_votes(rows, in_place) if in_place else rows.withColumn("_odds", no_votes)
+        return self._add_routed_votes(materialize(voted) if in_place else voted, routed) if routed else voted
+
+    def _add_group_votes(self, rows: DataFrame, groups: list[list[int]]) -> DataFrame:
+        """The points are packed once, and each group stores only the votes that it casts."""
+        n_classes, width = len(self.classes), len(self.features)
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                ids, points = batch["_row"].to_numpy(), to_matrix(batch["point"], width)
+                yield pa.record_batch({"block": ids[:1], "ids": [ids.tobytes()], "points": [points.tobytes()]})
+
+        def ballots_of(trees: list[int]) -> DataFrame:
+            shared = _broadcast_packed(self._stored_trees.where(F.col("tree").isin(trees)))
+
+            def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for block in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+                    points = np.frombuffer(block["points"][0].as_py()).reshape(-1, width)
+                    votes = count_votes(shared.value, points, n_classes).ravel()
+                    cells, ids = np.flatnonzero(votes), block["ids"] if trees == groups[0] else [b""]
+                    columns = [block["block"], ids, [cells.tobytes()], [votes[cells].tobytes()]]
+                    yield pa.record_batch(columns, ["block", "ids", "cells", "votes"])
+
+            ballots = materialize(blocks.mapInArrow(vote, _BALLOTS))
+            shared.destroy()
+            return ballots
+
+        def add_up(ballots: pa.Table) -> pa.Table:
+            ids = np.frombuffer(b"".join(ballots["ids"].to_pylist()), np.int64)
+            totals = np.zeros(len(ids) * n_classes, dtype=np.int64)
+            for cells, votes in zip(ballots["cells"], ballots["votes"]):
+                totals[np.frombuffer(cells.as_buffer(), np.int64)] += np.frombuffer(votes.as_buffer(), np.int64)
+            return pa.table({"_row": ids, "_odds": to_lists(totals, len(ids))})
+
+        complete = rows.where(all_finite(self.features)).select("_row", double_array(self.features).alias("point"))
+        blocks = materialize(complete.mapInArrow(pack, "block bigint, ids binary, points binary"))
+        cast = reduce(DataFrame.union, map(ballots_of, groups))
+        return rows.join(cast.groupBy("block").applyInArrow(add_up, "_row bigint, _odds array<bigint>"), "_row", "left")
 
     def _add_routed_votes(self, rows: DataFrame, groups: list[list[int]]) -> DataFrame:
         def per_class(votes: DataFrame) -> DataFrame:
@@ -150,14 +192,9 @@ class TreeModel(ProbabilisticClassifier):
 
         @F.arrow_udf("array<bigint>")
         def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            trees = [(tree, Router.of(tree)) for tree in fragments_by_tree(shared.value).values()]
             for batch in batches:
-                points = to_matrix(batch, width)
-                votes = np.zeros((len(points), n_classes), dtype=np.int64)
-                for tree, router in trees:
-                    row, label, share = leaf_shares(tree, router.descend(points))
-                    votes[row, label] += _votes(share)
-                yield restore_nulls(to_lists(votes.ravel(), len(points)), batch)
+                votes = count_votes(shared.value, to_matrix(batch, width), n_classes)
+                yield restore_nulls(to_lists(votes.ravel(), len(votes)), batch)
 
         return vote(self._point())
 
@@ -179,5 +216,17 @@ def _broadcast_trees(fragments: DataFrame) -> Broadcast:
     return fragments.sparkSession.sparkContext.broadcast(fragments.withColumn("gain", F.slice("gain", 1, 0)).toArrow())
 
 
-def _votes(shares: np.ndarray) -> np.ndarray:
-    return np.rint(shares / _VOTE_UNIT).astype(np.int64)
+def _packed(fragments: DataFrame) -> DataFrame:
+    """One row per ``tree`` of a checked size, ready to vote."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([{"tree": rows["tree"][0].as_py(), **pack_tree(merged_fragment(rows))}])
+
+    schema = ", ".join(["tree bigint", *(f"`{name}` binary" for name in PACKED_TREE)])
+    dealt = fragments.withColumn("gain", F.slice("gain", 1, 0))
+    return dealt.repartition(compute_partitions(dealt.sparkSession), "tree").groupBy("tree").applyInArrow(pack, schema)
+
+
+def _broadcast_packed(trees: DataFrame) -> Broadcast:
+    """Send packed trees of a checked size to all executors, whose workers use them without making a copy."""
+    return trees.sparkSession.sparkContext.broadcast([tuple(row) for row in trees.select(*PACKED_TREE).collect()])

@@ -42,3 +42,13 @@ def test_queries_visit_the_cells_in_parcels_and_get_their_exact_neighbours(spark
     expected = [(at, [at // 10 + (at % 10 >= 5), at // 10 + (at % 10 < 5)]) for at in range(20_000)]
     assert_rows(found.selectExpr("id", "neighbours.id AS nearest"), expected)
     assert sum(parcels.count() for parcels in visits) < 200
+
+
+def test_rows_are_stored_once_however_many_groups_of_trees_vote(spark, awkward_dir, monkeypatch):
+    whole = trees.random_forest(inputs.training_set(spark, awkward_dir), trees=4)
+    session = session_like(spark, {MODEL_BYTES.setting: 12_000})
+    grouped = trees.TreeModel(whole.scaler, whole.classes, 4, session.createDataFrame(whole.fragments.toArrow()))
+    stored = first_arguments(monkeypatch, trees, "materialize")
+    expected = whole.with_risk(SAMPLES.load(spark, awkward_dir), "NIL").drop(*FEATURES).collect()
+    assert_rows(grouped.with_risk(SAMPLES.load(session, awkward_dir), "NIL").drop(*FEATURES), expected)
+    assert len(stored) > 2 and sum("sample_id" in table.columns for table in stored) == 1
