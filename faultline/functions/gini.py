@@ -5,6 +5,7 @@ A node is named by its path: the root is 1, and the children of ``p`` are ``2p``
 
 from __future__ import annotations
 
+from collections.abc import Container, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,12 @@ ROOT = 1
 BIN_BITS = 10
 # Up to this total weight, sums of squared weights fit 64 bits.
 _LIGHT_WEIGHT = 1 << 31
+# With this many rows per class, counting into an array of all cells is cheaper than sorting the rows.
+_COUNTED_ROWS_PER_CLASS = 48
+# Smaller nodes grow together, about this many rows at a time.
+_SORTED_ROWS = 1 << 15
+# Comparing whole columns is cheaper than picking rows while a node has one row in this many.
+_MASKED_SHARE = 16
 
 
 class Bins(NamedTuple):
@@ -158,14 +165,121 @@ def feature_orders(tree_key: np.uint64, paths: np.ndarray, width: int) -> np.nda
     return np.argsort(scramble(node_keys[:, None] + np.arange(width, dtype=np.uint64)), axis=1)
 
 
-def grow(records: np.ndarray, root: int, edges: Bins, max_depth: int, tried: int, tree_key: np.uint64) -> Fragment:
+class Cells(NamedTuple):
+    """Weighted training rows by column. ``codes`` has a row per feature, of ``bin * n_classes + label``."""
+
+    codes: np.ndarray
+    weight: np.ndarray
+    n_classes: int
+
+    @staticmethod
+    def code_type(n_classes: int) -> np.dtype:
+        """The narrowest type that holds every code."""
+        return np.min_scalar_type(n_classes << BIN_BITS)
+
+    def take(self, rows: np.ndarray) -> Cells:
+        """Some of the rows."""
+        return Cells(self.codes.take(rows, axis=1), self.weight.take(rows), self.n_classes)
+
+    def class_totals(self) -> Cells:
+        """One row per class. That is all a leaf needs, however many rows it has."""
+        labels, weight = sum_by_key(self.codes[0].astype(np.int64) % self.n_classes, self.weight.astype(np.int64))
+        return Cells(np.tile(labels.astype(self.codes.dtype), (len(self.codes), 1)), weight, self.n_classes)
+
+    def is_large(self, rows: np.ndarray) -> bool:
+        """Whether a node's rows are worth counting by themselves."""
+        return len(rows) >= _COUNTED_ROWS_PER_CLASS * self.n_classes
+
+    def histogram(self, rows: np.ndarray, features: np.ndarray, count_rows: bool = False) -> np.ndarray:
+        """A column per cell that a node fills: its number, its weight and, if asked for, its number of rows.
+
+        A cell's number is ``(slot << BIN_BITS | bin) * n_classes + label``, where a slot is a place in ``features``.
+        """
+        weight, parts = self.weight.take(rows).astype(np.float64), []
+        for slot, feature in enumerate(features):
+            codes = self.codes[feature].take(rows).astype(np.int64)
+            if self.is_large(rows):
+                sums = [np.bincount(codes, weight), *([np.bincount(codes)] if count_rows else [])]
+                filled = np.flatnonzero(sums[0] > 0)
+                sums = [amount[filled] for amount in sums]
+            else:
+                filled, *sums = sum_by_key(codes, weight, *([np.ones_like(codes)] if count_rows else []))
+            parts.append(np.array([filled + (slot * self.n_classes << BIN_BITS), *sums], dtype=np.int64))
+        return np.concatenate(parts, axis=1)
+
+    def ends(self, cuts: Mapping[int, tuple[int, int]], entered: Container[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """Where the rows with weight leave ``cuts``, a feature and first right bin per path, within some nodes."""
+        pending = [(ROOT, self.weight > 0)]
+        while pending:
+            path, inside = pending.pop()
+            if inside.dtype == bool and (path not in cuts or np.count_nonzero(inside) * _MASKED_SHARE < len(inside)):
+                inside = np.flatnonzero(inside)
+            if not len(inside):
+                continue
+            if path not in cuts:
+                yield path, inside
+                continue
+            (feature, first_right), is_mask = cuts[path], inside.dtype == bool
+            codes = self.codes[feature] if is_mask else self.codes[feature].take(inside)
+            goes_right = codes >= first_right * self.n_classes
+            for child, goes in ((2 * path, ~goes_right), (2 * path + 1, goes_right)):
+                if child in entered:
+                    pending.append((child, inside & goes if is_mask else inside.compress(goes)))
+
+
+def histogram_cuts(histograms: list[np.ndarray], slots: int, n_classes: int) -> Cuts:
+    """The `best_cuts` of nodes from their `Cells.histogram`."""
+    node = np.repeat(np.arange(len(histograms)), [histogram.shape[1] for histogram in histograms])
+    cell, weight, *_ = np.concatenate(histograms, axis=1)
+    step, label = np.divmod(cell, n_classes)
+    return best_cuts(node * slots + (step >> BIN_BITS), slots, label, step & ((1 << BIN_BITS) - 1), weight)
+
+
+def grow(cells: Cells, root: int, edges: Bins, max_depth: int, tried: int, tree_key: np.uint64) -> Fragment:
     """Grow the subtree under ``root`` until its leaves are pure, can't be cut, or lie at ``max_depth``.
 
     A node tries the first ``tried`` of its `feature_orders`, and the others only if those offer no cut.
+    Large nodes are cut from their histograms, so only the rows of small ones are ever sorted.
     """
-    bins, width = records["bins"].ravel(), len(edges.high)
-    offsets = np.arange(len(records)) * width
-    rows, paths = _Rows(offsets, records["label"], records["weight"], np.zeros_like(offsets)), np.array([root])
+    level, small, parts = {root: np.arange(len(cells.weight))}, {}, []
+    labels, no_rows = cells.codes[0] % cells.n_classes, np.empty(0, dtype=np.int64)
+    while level:
+        small |= {path: rows for path, rows in level.items() if not cells.is_large(rows)}
+        uncut, level = {path: rows for path, rows in level.items() if cells.is_large(rows)}, {}
+        mixed = [path for path, rows in uncut.items() if not path >> max_depth and np.ptp(labels.take(rows))]
+        for attempt in (slice(tried), slice(tried, None)):
+            paths = np.array([path for path in mixed if path in uncut], dtype=np.int64)
+            drawn = feature_orders(tree_key, paths, len(cells.codes))[:, attempt]
+            if not drawn.size:
+                break
+            histograms = [cells.histogram(uncut[path], features) for path, features in zip(paths.tolist(), drawn)]
+            cuts = histogram_cuts(histograms, drawn.shape[1], cells.n_classes)
+            paths, chosen = paths[cuts.node], drawn[cuts.node, cuts.slot]
+            threshold = edges.threshold(chosen, cuts.last_left, cuts.first_right)
+            parts.append((paths, chosen, threshold, cuts.gain, *[no_rows] * 3))
+            for path, feature, first_right in zip(paths.tolist(), chosen, cuts.first_right.tolist()):
+                rows = uncut.pop(path)
+                goes_right = cells.codes[feature].take(rows) >= first_right * cells.n_classes
+                level[2 * path], level[2 * path + 1] = rows.compress(~goes_right), rows.compress(goes_right)
+        for path, rows in uncut.items():
+            weight = np.bincount(labels.take(rows), cells.weight.take(rows)).astype(np.int64)
+            present = np.flatnonzero(weight)
+            parts.append((*[no_rows] * 4, np.full(len(present), path), present, weight[present]))
+
+    paths, sizes = np.array(list(small)), np.array([len(rows) for rows in small.values()])
+    for some in np.split(np.arange(len(small)), run_starts(np.cumsum(sizes) // _SORTED_ROWS))[1:]:
+        inside = cells.take(np.concatenate([small[path] for path in paths[some].tolist()]))
+        parts += _grow_by_sorting(inside, paths[some], sizes[some], edges, max_depth, tried, tree_key)
+    return Fragment(*map(np.concatenate, zip(*parts)))
+
+
+def _grow_by_sorting(
+    cells: Cells, paths: np.ndarray, sizes: np.ndarray, edges: Bins, max_depth: int, tried: int, tree_key: np.uint64
+) -> list[tuple]:
+    """The levels under some nodes, whose rows follow each other, in the form of fragments."""
+    bins, labels = np.divmod(cells.codes.T, cells.n_classes)
+    bins, width, node = bins.ravel(), len(cells.codes), np.repeat(np.arange(len(paths)), sizes)
+    rows = _Rows(np.arange(len(node)) * width, labels[:, 0].astype(np.int64), cells.weight.astype(np.int64), node)
     levels, n_labels = [], int(rows.label.max()) + 1
     while len(paths):
         classes, class_weight = sum_by_key(rows.node * n_labels + rows.label, rows.weight)
@@ -184,7 +298,7 @@ def grow(records: np.ndarray, root: int, edges: Bins, max_depth: int, tried: int
         goes_right = bins.take(rows.offset + feature[rows.node]) > last_left[rows.node]
         rows = rows._replace(node=(2 * np.cumsum(is_cut) - 2)[rows.node] + goes_right)
         paths = (2 * paths[is_cut, None] + [0, 1]).ravel()
-    return Fragment(*map(np.concatenate, zip(*levels)))
+    return levels
 
 
 class Router(NamedTuple):

@@ -20,7 +20,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -28,15 +28,15 @@ from faultline.functions.gini import (
     BIN_BITS,
     ROOT,
     Bins,
+    Cells,
     Fragment,
-    Router,
-    best_cuts,
     feature_orders,
     grow,
+    histogram_cuts,
     record_type,
     sum_by_key,
 )
-from faultline.functions.matrices import run_starts, to_matrix
+from faultline.functions.matrices import to_matrix
 from faultline.functions.quoting import text_array
 from faultline.limits import TASK_ROWS, TRUNK_BYTES
 from faultline.models.fragments import FRAGMENT_SCHEMA, TRUNK, fragment_table
@@ -51,12 +51,18 @@ MAX_DEPTH = 61
 _MIN_SUBTREES = 4
 # Trees grow in groups whose shuffle gives each task about this many full subtrees.
 _SUBTREES_PER_TASK = 8
+# Every level of a trunk is a pass over all rows, so a large table's subtrees get up to this many times `TASK_ROWS`.
+_MOST_SUBTREE_FACTOR = 5
 # The most that one node of a trunk adds to the broadcast.
 _TRUNK_NODE_BYTES = 64
 _ROWS_PER_BLOCK = 65_536
 _MIN_BLOCKS = 16
-_PARCELS = "tree int, anchor bigint, records binary"
-_HISTOGRAMS = "tree int, path bigint, cell bigint, weight bigint, records bigint"
+_BLOCKS_PER_STEP = 16
+# A task adds up a node's histograms from at most this many blocks.
+_BLOCKS_PER_SUM = 1024
+_BAGS = "block bigint, codes binary, weights binary"
+_PARCELS = "tree bigint, anchor bigint, codes binary, weights binary"
+_HISTOGRAMS = "tree bigint, path bigint, block bigint, cells binary"
 _CHOICES = (
     "tree bigint, path bigint, mixed boolean, feature bigint, threshold double, gain double, records array<bigint>"
 )
@@ -72,14 +78,10 @@ class Growth:
     bootstrap: bool
     seed: int
 
-    def bag(self, records: np.ndarray, tree: int, block: int) -> np.ndarray:
-        """A block's records as one tree sees them. Poisson weights are the distributed form of a bootstrap."""
-        if not self.bootstrap:
-            return records
-        weight = np.random.default_rng([self.seed, 0, tree, block]).poisson(records["weight"])
-        drawn = records.compress(weight > 0)
-        drawn["weight"] = weight[weight > 0]
-        return drawn
+    def bag(self, copies: np.ndarray, tree: int, block: int) -> np.ndarray:
+        """The weights of a block's records in one tree. Poisson weights are the distributed form of a bootstrap."""
+        weight = np.random.default_rng([self.seed, 0, tree, block]).poisson(copies) if self.bootstrap else copies
+        return weight.astype(np.min_scalar_type(-1 - weight.max()))
 
     def tree_key(self, tree: int) -> np.uint64:
         """What the feature orders of a tree's nodes are derived from."""
@@ -96,21 +98,39 @@ def grow_trees(train: TrainingSet, growth: Growth) -> DataFrame:
         raise ValueError(f"max_depth must lie between 0 and {MAX_DEPTH}")
     edges = _fit_bins(train)
     blocks = _pack_blocks(train, edges)
-    shuffled_rows = _SUBTREES_PER_TASK * TASK_ROWS.of(train.spark) * compute_partitions(train.spark)
+    shuffled_rows = _SUBTREES_PER_TASK * max(
+        TASK_ROWS.of(train.spark) * compute_partitions(train.spark),
+        _subtree_rows(train) * 2 * train.spark.sparkContext.defaultParallelism,
+    )
     groups = batched(range(growth.trees), max(1, shuffled_rows // max(train.n_rows, 1)))
     return reduce(DataFrame.union, [_grow_group(train, blocks, growth, edges, trees) for trees in groups])
 
 
+def _subtree_rows(train: TrainingSet) -> int:
+    limit = TASK_ROWS.of(train.spark)
+    return min(max(train.n_rows // _MIN_SUBTREES, limit), _MOST_SUBTREE_FACTOR * limit)
+
+
+def _block_count(train: TrainingSet) -> int:
+    return max(math.ceil(train.n_rows / _ROWS_PER_BLOCK), _MIN_BLOCKS)
+
+
 def _grow_group(train: TrainingSet, blocks: DataFrame, growth: Growth, edges: Bins, trees: Sequence[int]) -> DataFrame:
     trunks, context = _Trunks(train, growth, trees), train.spark.sparkContext
-    while trunks.open_nodes:
-        level = context.broadcast(trunks.snapshot())
-        trunks.apply(_choose_splits(blocks, growth, edges, len(train.classes), level))
-        level.destroy()
-    subtrees = _grow_subtrees(blocks, growth, edges, context.broadcast(trunks.snapshot()))
-    if trunks.splits:
-        subtrees = subtrees.union(train.spark.createDataFrame(trunks.table(), FRAGMENT_SCHEMA))
-    return settled(subtrees)
+    bags = _draw_bags(train, blocks, growth, trees)
+    if trunks.open_nodes:
+        bags.persist(StorageLevel.DISK_ONLY)
+    try:
+        while trunks.open_nodes:
+            level = context.broadcast(trunks.snapshot(edges))
+            trunks.apply(_choose_splits(_node_histograms(train, bags, level), edges, len(train.classes), level))
+            level.destroy()
+        subtrees = _grow_subtrees(train, bags, growth, edges, context.broadcast(trunks.snapshot(edges)))
+        if trunks.splits:
+            subtrees = subtrees.union(train.spark.createDataFrame(trunks.table(), FRAGMENT_SCHEMA))
+        return settled(subtrees)
+    finally:
+        bags.unpersist()
 
 
 def _fit_bins(train: TrainingSet) -> Bins:
@@ -129,8 +149,8 @@ def _fit_bins(train: TrainingSet) -> Bins:
 
 def _pack_blocks(train: TrainingSet, edges: Bins) -> DataFrame:
     """The distinct rows with their copies, binned and packed into blocks that depend on the data alone."""
-    width = len(train.features)
-    n_blocks = max(math.ceil(train.n_rows / _ROWS_PER_BLOCK), _MIN_BLOCKS)
+    width, n_blocks, cores = len(train.features), _block_count(train), train.spark.sparkContext.defaultParallelism
+    tasks = min(n_blocks, cores * math.ceil(n_blocks / (cores * _BLOCKS_PER_STEP)))
 
     def pack(rows: pa.Table) -> pa.Table:
         points = to_matrix(rows["point"], width)
@@ -149,6 +169,7 @@ def _pack_blocks(train: TrainingSet, edges: Bins) -> DataFrame:
         .repartition(min(n_blocks, compute_partitions(train.spark)), "block")
         .groupBy("block")
         .applyInArrow(pack, "block bigint, records binary")
+        .repartitionById(tasks, F.col("block").cast("int"))
     )
 
 
@@ -165,7 +186,7 @@ class _Trunks:
         self._growth, self._trees, self._width = growth, trees, len(train.features)
         self._nodes_left = max(TRUNK_BYTES.of(train.spark) // _TRUNK_NODE_BYTES, 1)
         # Uneven splits take a few nodes per full subtree. Where that is too many, all subtrees get more rows.
-        self._task_rows = max(TASK_ROWS.of(train.spark), 4 * train.n_rows * len(trees) // self._nodes_left)
+        self._task_rows = max(_subtree_rows(train), 4 * train.n_rows * len(trees) // self._nodes_left)
         self.splits: dict[int, list[tuple]] = defaultdict(list)
         self.open_nodes: dict[tuple[int, int], list[list[int]]] = {}
         self.large_leaves: dict[int, set[int]] = defaultdict(set)
@@ -196,12 +217,15 @@ class _Trunks:
             attempts = np.split(self._growth.feature_order(tree, path, self._width), [self._growth.tried])
             self.open_nodes[tree, path] = [drawn.tolist() for drawn in attempts if len(drawn)]
 
-    def snapshot(self) -> dict[int, tuple]:
-        """Per tree, in plain containers for a broadcast: its router, its open nodes' features, its large leaves."""
-        drawn = defaultdict(dict)
+    def snapshot(self, edges: Bins) -> dict[int, tuple]:
+        """Per tree, in plain containers for a broadcast: its cuts, its open nodes' features, its large leaves."""
+        cuts, drawn = defaultdict(dict), defaultdict(dict)
+        for tree, splits in self.splits.items():
+            for path, feature, threshold, _ in splits:
+                cuts[tree][path] = feature, int(edges.high[feature].searchsorted(threshold, "right"))
         for (tree, path), attempts in sorted(self.open_nodes.items()):
             drawn[tree][path] = attempts[0]
-        return {t: (tuple(Router.of(self._fragment(t))), drawn[t], self.large_leaves[t]) for t in self._trees}
+        return {tree: (cuts[tree], drawn[tree], self.large_leaves[tree]) for tree in self._trees}
 
     def table(self) -> pa.Table:
         """The trunks as rows of the fragment table."""
@@ -212,101 +236,119 @@ class _Trunks:
         return Fragment(*(splits[name].copy() for name in splits.dtype.names), *np.empty((3, 0), dtype=np.int64))
 
 
-def _bags_at_trunk_ends(
-    batches: Iterator[pa.RecordBatch], growth: Growth, edges: Bins, routers: dict[int, tuple]
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per block and tree: the bagged records and the paths at which they leave the trunk, sorted by path."""
-    width = len(edges.high)
+def _draw_bags(train: TrainingSet, blocks: DataFrame, growth: Growth, trees: Sequence[int]) -> DataFrame:
+    """Each block's `Cells` codes and a row of weights per tree, drawn once for all passes."""
+    layout, n_classes = record_type(len(train.features)), len(train.classes)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, packed in zip(batch["block"].to_pylist(), batch["records"]):
+                records = np.frombuffer(packed.as_buffer(), layout)
+                codes = records["bins"].T.astype(np.int64) * n_classes + records["label"]
+                codes = codes.astype(Cells.code_type(n_classes))
+                weights = np.array([growth.bag(records["weight"], tree, block) for tree in trees])
+                yield pa.record_batch({"block": [block], "codes": [codes.tobytes()], "weights": [weights.tobytes()]})
+
+    return blocks.mapInArrow(draw, _BAGS)
+
+
+def _unpack(rows: pa.Table | pa.RecordBatch, width: int, n_classes: int, n_trees: int = 1) -> Iterator[Cells]:
+    """Bags or parcels joined into one, as each of their trees sees them."""
+    codes = [np.frombuffer(part.as_buffer(), Cells.code_type(n_classes)).reshape(width, -1) for part in rows["codes"]]
+    weights = [
+        np.frombuffer(part.as_buffer(), f"i{len(part.as_buffer()) // n_trees // own.shape[1]}").reshape(n_trees, -1)
+        for part, own in zip(rows["weights"], codes)
+    ]
+    codes = np.concatenate(codes, axis=1)
+    return (Cells(codes, np.concatenate(parts), n_classes) for parts in zip(*weights))
+
+
+def _bags_by_tree(
+    batches: Iterator[pa.RecordBatch], trees: Sequence[int], width: int, n_classes: int
+) -> Iterator[tuple[int, int, Cells]]:
+    """For several blocks at a time and each tree: the first block's number, the tree and its rows."""
     for batch in batches:
-        for block, packed in zip(batch["block"].to_pylist(), batch["records"]):
-            records = np.frombuffer(packed.as_buffer(), record_type(width))
-            for tree, router in routers.items():
-                bag, router = growth.bag(records, tree, block), Router(*router)
-                if len(router.path):
-                    paths = router.descend(edges.high[np.arange(width), bag["bins"]])
-                    order = np.argsort(paths)
-                    yield tree, bag.take(order), paths[order]
-                else:
-                    yield tree, bag, np.full(len(bag), ROOT)
-
-
-def _choose_splits(blocks: DataFrame, growth: Growth, edges: Bins, n_classes: int, trunks: Broadcast) -> list[Row]:
-    """One pass: sum a class histogram per open node, feature and bin, and pick each node's best cut from it."""
-    width = len(edges.high)
-
-    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        routers = {tree: router for tree, (router, drawn, _) in trunks.value.items() if drawn}
-        for tree, bag, paths in _bags_at_trunk_ends(batches, growth, edges, routers):
-            starts, drawn = run_starts(paths), trunks.value[tree][1]
-            tries = np.zeros((len(starts), width), dtype=bool)
-            for run, path in enumerate(paths[starts].tolist()):
-                tries[run, drawn.get(path, [])] = True
-            run = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(paths)))
-            rows, feature = np.nonzero(tries[run])
-            if len(rows):
-                series = run[rows] * width + feature
-                keys = (series * n_classes + bag["label"][rows]) << BIN_BITS | bag["bins"][rows, feature]
-                keys, weight, records = sum_by_key(keys, bag["weight"][rows], np.ones_like(rows))
-                run, cell = np.divmod(keys, width * n_classes << BIN_BITS)
-                columns = [np.full(len(keys), tree, np.int32), paths[starts[run]], cell, weight, records]
-                yield pa.record_batch(columns, ["tree", "path", "cell", "weight", "records"])
-
-    def choose(key: tuple, cells: pa.Table) -> pa.Table:
+        for start in range(0, len(batch), _BLOCKS_PER_STEP):
+            step = batch.slice(start, _BLOCKS_PER_STEP)
+            for tree, cells in zip(trees, _unpack(step, width, n_classes, len(trees))):
+                yield step["block"][0].as_py(), tree, cells
+
+
+def _summed(histograms: pa.Table) -> np.ndarray:
+    parts = [np.frombuffer(part.as_buffer(), np.int64).reshape(3, -1) for part in histograms["cells"]]
+    return np.array(sum_by_key(*np.concatenate(parts, axis=1)))
+
+
+def _node_histograms(train: TrainingSet, bags: DataFrame, trunks: Broadcast) -> DataFrame:
+    """One pass: a bounded number of packed class histograms per open node, which add up to the node's own."""
+    width, n_classes = len(train.features), len(train.classes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, tree, cells in _bags_by_tree(batches, list(trunks.value), width, n_classes):
+            cuts, drawn, _ = trunks.value[tree]
+            on_the_way = {path >> up for path in drawn for up in range(path.bit_length())}
+            found = [
+                dict(tree=tree, path=path, block=block, cells=cells.histogram(rows, drawn[path], True).tobytes())
+                for path, rows in cells.ends(cuts, on_the_way)
+                if path in drawn
+            ]
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        return rows.select(["tree", "path", "block"])[:1].append_column("cells", [[_summed(rows).tobytes()]])
+
+    histograms, n_blocks = bags.mapInArrow(count, _HISTOGRAMS), _block_count(train)
+    while n_blocks > _BLOCKS_PER_SUM:
+        merged = histograms.withColumn("block", F.expr(f"block div {_BLOCKS_PER_SUM}"))
+        histograms = merged.groupBy("tree", "path", "block").applyInArrow(add_up, _HISTOGRAMS)
+        n_blocks = math.ceil(n_blocks / _BLOCKS_PER_SUM)
+    return histograms
+
+
+def _choose_splits(histograms: DataFrame, edges: Bins, n_classes: int, trunks: Broadcast) -> list[Row]:
+    """Pick each open node's best cut from its histograms."""
+
+    def choose(key: tuple, rows: pa.Table) -> pa.Table:
         tree, path = (part.as_py() for part in key)
-        feature, label, index = np.unravel_index(cells["cell"].to_numpy(), (width, n_classes, 1 << BIN_BITS))
-        order = growth.feature_order(tree, path, width)
-        cut = best_cuts(np.argsort(order)[feature], width, label, index, cells["weight"].to_numpy())
+        histogram, drawn = _summed(rows), np.array(trunks.value[tree][1][path])
+        slot, index, label = np.unravel_index(histogram[0], (len(drawn), 1 << BIN_BITS, n_classes))
+        cut = histogram_cuts([histogram], len(drawn), n_classes)
         choice = {"tree": tree, "path": path, "mixed": bool(label.min() < label.max())}
         if not (choice["mixed"] and len(cut.node)):
             return pa.Table.from_pylist([choice | {"feature": -1, "threshold": 0.0, "gain": 0.0, "records": [0]}])
-        chosen, records = order[cut.slot], cells["records"].to_numpy()
-        sides = np.bincount(index[feature == chosen] > cut.last_left, records[feature == chosen]).astype(np.int64)
+        chosen, records = drawn[cut.slot], histogram[2]
+        sides = np.bincount(index[slot == cut.slot] > cut.last_left, records[slot == cut.slot]).astype(np.int64)
         threshold = edges.threshold(chosen, cut.last_left, cut.first_right)
         split = {"feature": chosen[0], "threshold": threshold[0], "gain": cut.gain[0], "records": sides}
         return pa.Table.from_pylist([choice | split])
 
-    return (
-        blocks.mapInArrow(histograms, _HISTOGRAMS)
-        .groupBy("tree", "path", "cell")
-        .agg(F.sum("weight").alias("weight"), F.sum("records").alias("records"))
-        .groupBy("tree", "path")
-        .applyInArrow(choose, _CHOICES)
-        .collect()
-    )
+    return histograms.groupBy("tree", "path").applyInArrow(choose, _CHOICES).collect()
 
 
-def _grow_subtrees(blocks: DataFrame, growth: Growth, edges: Bins, trunks: Broadcast) -> DataFrame:
-    """Shuffle each anchor's records to one task, in packed parcels, and grow its subtree there."""
-    layout = record_type(len(edges.high))
+def _grow_subtrees(train: TrainingSet, bags: DataFrame, growth: Growth, edges: Bins, trunks: Broadcast) -> DataFrame:
+    """Shuffle each anchor's rows to one task, in packed parcels, and grow its subtree there."""
+    width, n_classes = len(train.features), len(train.classes)
 
     def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        routers = {tree: router for tree, (router, _, _) in trunks.value.items()}
-        for tree, bag, paths in _bags_at_trunk_ends(batches, growth, edges, routers):
-            starts, large_leaves = run_starts(paths), trunks.value[tree][2]
-            packed = [
-                (_class_totals(records) if anchor in large_leaves else records).tobytes()
-                for anchor, records in zip(paths[starts].tolist(), np.split(bag, starts[1:]))
-            ]
-            columns = [np.full(len(starts), tree, np.int32), paths[starts], pa.array(packed, pa.binary())]
-            yield pa.record_batch(columns, ["tree", "anchor", "records"])
+        for _, tree, cells in _bags_by_tree(batches, list(trunks.value), width, n_classes):
+            (cuts, _, large_leaves), packed = trunks.value[tree], []
+            for anchor, rows in cells.ends(cuts, {2 * path + side for path in cuts for side in (0, 1)}):
+                codes, weight, _ = cells.take(rows).class_totals() if anchor in large_leaves else cells.take(rows)
+                packed.append({"tree": tree, "anchor": anchor, "codes": codes.tobytes(), "weights": weight.tobytes()})
+            if packed:
+                yield pa.RecordBatch.from_pylist(packed)
 
     def subtree(key: tuple, rows: pa.Table) -> pa.Table:
         tree, anchor = (part.as_py() for part in key)
-        records = np.frombuffer(b"".join(rows["records"].to_pylist()), layout)
-        grown = grow(records, anchor, edges, growth.max_depth, growth.tried, growth.tree_key(tree))
+        (cells,) = _unpack(rows, width, n_classes)
+        grown = grow(cells, anchor, edges, growth.max_depth, growth.tried, growth.tree_key(tree))
         return fragment_table(tree, anchor, grown)
 
+    full_subtrees = train.n_rows * len(trunks.value) // max(_subtree_rows(train), _ROWS_PER_BLOCK)
     return (
-        blocks.mapInArrow(parcels, _PARCELS)
-        .repartition(compute_partitions(blocks.sparkSession), "tree", "anchor")
+        bags.mapInArrow(parcels, _PARCELS)
+        .repartition(max(compute_partitions(train.spark), full_subtrees // _MIN_SUBTREES), "tree", "anchor")
         .groupBy("tree", "anchor")
         .applyInArrow(subtree, FRAGMENT_SCHEMA)
     )
-
-
-def _class_totals(records: np.ndarray) -> np.ndarray:
-    """One record per class. That is all a leaf needs, however many rows it has."""
-    labels, weights = sum_by_key(records["label"].astype(np.int64), records["weight"])
-    totals = np.zeros(len(labels), records.dtype)
-    totals["label"], totals["weight"] = labels, weights
-    return totals

@@ -52,3 +52,21 @@ def test_rows_are_stored_once_however_many_groups_of_trees_vote(spark, awkward_d
     expected = whole.with_risk(SAMPLES.load(spark, awkward_dir), "NIL").drop(*FEATURES).collect()
     assert_rows(grouped.with_risk(SAMPLES.load(session, awkward_dir), "NIL").drop(*FEATURES), expected)
     assert len(stored) > 2 and sum("sample_id" in table.columns for table in stored) == 1
+
+
+def grown_on_noisy_rows(n_rows):
+    random = np.random.default_rng(0)
+    bins = random.integers(100, size=(4, n_rows), dtype=np.uint16)
+    labels = (bins[0] + bins[1] + random.integers(10, size=n_rows, dtype=np.uint16)) // 70
+    cells = gini.Cells(bins * 3 + labels, random.integers(1, 4, n_rows, dtype=np.int8), 3)
+    return gini.grow(cells, gini.ROOT, gini.Bins(*np.tile(np.arange(100.0), (2, 4, 1))), 12, 2, np.uint64(1))
+
+
+def test_large_nodes_are_counted_instead_of_sorted_and_give_the_same_tree(monkeypatch):
+    sorted_keys = first_arguments(monkeypatch, gini, "sum_by_key")
+    counted, n_sorted = grown_on_noisy_rows(100_000), sum(map(len, sorted_keys))
+    monkeypatch.setattr(gini, "_COUNTED_ROWS_PER_CLASS", 10**9)
+    by_sorting = grown_on_noisy_rows(100_000)
+    assert 3 * n_sorted < sum(map(len, sorted_keys)) - n_sorted
+    for part in (slice(4), slice(4, None)):
+        assert sorted(zip(*counted[part])) == sorted(zip(*by_sorting[part]))
