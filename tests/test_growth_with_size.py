@@ -70,3 +70,21 @@ def test_large_nodes_are_counted_instead_of_sorted_and_give_the_same_tree(monkey
     assert 3 * n_sorted < sum(map(len, sorted_keys)) - n_sorted
     for part in (slice(4), slice(4, None)):
         assert sorted(zip(*counted[part])) == sorted(zip(*by_sorting[part]))
+
+
+def test_a_deep_trunk_draws_each_bootstrap_once_and_may_add_histograms_in_stages(spark, awkward_dir, monkeypatch):
+    whole = trees.random_forest(inputs.training_set(spark, awkward_dir), trees=4, max_depth=4, seed=1)
+    draws, bag = spark.sparkContext.accumulator(0), tree_growth.Growth.bag
+
+    class CountedGrowth(tree_growth.Growth):
+        def bag(self, *arguments):
+            draws.add(1)
+            return bag(self, *arguments)
+
+    monkeypatch.setattr(tree_growth, "_BLOCKS_PER_SUM", 4)
+    train = inputs.training_set(session_with(spark, task_rows=5), awkward_dir)
+    fragments = tree_growth.grow_trees(train, CountedGrowth(4, 4, tried=3, bootstrap=True, seed=1))
+    deep = trees.TreeModel(train.scaler, train.classes, 4, fragments)
+    assert_rows(deep.splits(), whole.splits().collect())
+    assert_rows(deep.leaves(), whole.leaves().collect())
+    assert 0 < draws.value <= 4 * 16
