@@ -88,3 +88,7 @@ def test_a_deep_trunk_draws_each_bootstrap_once_and_may_add_histograms_in_stages
     assert_rows(deep.splits(), whole.splits().collect())
     assert_rows(deep.leaves(), whole.leaves().collect())
     assert 0 < draws.value <= 4 * 16
+
+
+def test_a_large_subtree_grows_in_little_memory():
+    assert peak_megabytes(lambda: grown_on_noisy_rows(500_000)) < 50
