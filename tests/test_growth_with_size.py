@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions import gini
 from faultline.functions.kd_tree import PointIndex
+from faultline.functions.voting import count_votes
 from faultline.limits import MODEL_BYTES
 from faultline.models import tree_growth, trees
 from faultline.models.store import load_model, save_model
@@ -92,3 +93,11 @@ def test_a_deep_trunk_draws_each_bootstrap_once_and_may_add_histograms_in_stages
 
 def test_a_large_subtree_grows_in_little_memory():
     assert peak_megabytes(lambda: grown_on_noisy_rows(500_000)) < 50
+
+
+def test_a_published_forest_votes_without_a_copy_of_its_trees(spark, awkward_dir, tmp_path):
+    forest = trees.random_forest(inputs.training_set(spark, awkward_dir))
+    packed = load_model(spark, save_model(spark, forest, str(tmp_path), "rf"))._whole_model.value
+    point, megabytes = np.zeros((1, len(FEATURES))), sum(len(array) for tree in packed for array in tree) / 2**20
+    assert round(count_votes(packed, point, len(forest.classes)).sum() / 2**40) == 100
+    assert peak_megabytes(lambda: count_votes(packed, point, len(forest.classes))) < megabytes / 2
