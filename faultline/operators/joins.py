@@ -93,9 +93,17 @@ def attach_group_stats(
 
 
 def rows_with_keys(df: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``wanted``, where null is a key value like any other."""
-    found = wanted.select(quoted_all(keys)).distinct().withColumn("_found", F.lit(True))
-    return attach_group_stats(df, found, keys, match_null_keys=True).where("_found").drop("_found")
+    """The rows whose keys occur in ``wanted``, where null is a key value like any other.
+
+    ``df`` is read once. If the keys are too many to broadcast, both sides are plain shuffles, so adaptive
+    execution splits the rows of a hot key.
+    """
+    found = materialize(wanted.select(quoted_all(keys)).distinct())
+    right, aliases, same_keys = _aliased_keys(found, keys, match_null_keys=True)
+    # As in `salted_join`, only the hash is a join key, and the keys themselves are checked on each match.
+    same_hash = F.xxhash64(*quoted_all(keys)) == F.xxhash64(*aliases)
+    condition = same_hash & F.expr(f"({same_keys}) IS TRUE")
+    return df.join(F.broadcast(right) if fits_broadcast(found) else right, condition, "left_semi")
 
 
 def cogroup_in_blocks(

@@ -101,3 +101,13 @@ def test_a_published_forest_votes_without_a_copy_of_its_trees(spark, awkward_dir
     point, megabytes = np.zeros((1, len(FEATURES))), sum(len(array) for tree in packed for array in tree) / 2**20
     assert round(count_votes(packed, point, len(forest.classes)).sum() / 2**40) == 100
     assert peak_megabytes(lambda: count_votes(packed, point, len(forest.classes))) < megabytes / 2
+
+
+def test_rows_with_many_wanted_keys_are_read_once_and_nulls_match(cramped_spark, tmp_path, capsys):
+    rows = [(1, "a", None), (1, "a", None), (2, None, "a"), (3, None, None), (4, "a", "b")]
+    frame(cramped_spark, "id int, x string, y string", rows).write.parquet(str(tmp_path / "rows"))
+    wanted = frame(cramped_spark, "x string, y string", [("a", None), ("a", None), (None, None), ("b", "a")])
+    found = rows_with_keys(cramped_spark.read.parquet(str(tmp_path / "rows")), wanted, ["x", "y"])
+    found.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+    assert_rows(found, [rows[0], rows[1], rows[3]])
