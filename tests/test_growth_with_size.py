@@ -111,3 +111,18 @@ def test_rows_with_many_wanted_keys_are_read_once_and_nulls_match(cramped_spark,
     found.explain()
     assert capsys.readouterr().out.count("FileScan parquet") == 1
     assert_rows(found, [rows[0], rows[1], rows[3]])
+
+
+def test_a_crowd_of_queries_is_searched_in_little_memory():
+    random = np.random.default_rng(0)
+    index, queries = PointIndex(random.normal(size=(380, 3)), np.arange(380), 5), random.normal(size=(60_000, 3))
+    assert peak_megabytes(lambda: index.nearest(queries)) < 60
+
+
+def test_sifting_candidates_loses_no_tied_or_far_out_neighbour():
+    random = np.random.default_rng(0)
+    for scale, shift in ((1, 0), (0.01, 1e4), (1e-12, 0), (2.0**70, 0)):
+        points, queries = (random.integers(9, size=(n, 3)) * float(scale) + shift for n in (2000, 200))
+        distances = np.sqrt(((queries[:, None] - points) ** 2).sum(axis=2)).round(9)
+        expected = np.argsort(distances, axis=1, kind="stable")[:, :5]
+        assert PointIndex(points, np.arange(2000), 5).nearest(queries).position.tolist() == expected.ravel().tolist()
