@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from faultline.functions.quoting import quoted
 from faultline.operators.columns import all_present
 from faultline.operators.ordering import Ranges, cut_into_ranges
 from faultline.operators.partitioning import compute_partitions
+from faultline.sources.storage import materialize
 
 
 def interpolate_linear(
@@ -33,18 +34,28 @@ def interpolate_linear(
     group_cols = ["_placed", *partition_by]
     cut = cut_into_ranges(placed, order_by, group_cols)
 
-    # The group's columns travel only inside _group, so that the summary of the pieces can reuse the rows' shuffle.
-    rows = _with_nearest_anchors(cut.rows.drop(*group_cols), cut, cols)
-    if cut.several:
-        rows = _with_anchors_from_other_pieces(rows, cut, len(cols))
-    rows = rows.withColumns({name: F.col(f"_group._{index}") for index, name in enumerate(group_cols)})
-
     filled = {name: _on_the_line(name, index) for index, name in enumerate(cols)}
-    outputs = [filled[name].alias(name) if name in filled else quoted(name) for name in df.columns]
-    if count_col:
-        gained = (f"int({quoted(name)} IS NULL AND _left_{index} IS NOT NULL)" for index, name in enumerate(cols))
-        outputs.append(F.expr(f"if(_placed, {' + '.join(gained)}, 0)").alias(count_col))
-    return rows.select(outputs)
+    gained = (f"int({quoted(name)} IS NULL AND _left_{index} IS NOT NULL)" for index, name in enumerate(cols))
+    n_filled = F.expr(f"if(_placed, {' + '.join(gained) or 0}, 0)")
+
+    def result(rows: DataFrame, values: Mapping[str, Column], count: Column) -> DataFrame:
+        rows = rows.withColumns({name: F.col(f"_group._{index}") for index, name in enumerate(group_cols)})
+        outputs = [values[name].alias(name) if name in values else quoted(name) for name in df.columns]
+        return rows.select(*outputs, *([count.alias(count_col)] if count_col else []))
+
+    # The group's columns travel only inside _group.
+    rows = _by_piece(cut.rows.drop(*group_cols), cut)
+    rows = rows.withColumn("_position", F.row_number().over(cut.within_piece).cast("bigint"))
+    if not cut.several:
+        return result(_with_nearest_anchors(rows, cut, cols), filled, n_filled)
+
+    # An anchor that is used borders on a gap or on the end of its piece. All other rows skip the costly windows.
+    has_gap = [shift("_has_gap", 1, True).over(cut.within_piece) for shift in (F.lag, F.lead)]
+    rows = rows.withColumn("_has_gap", ~all_present(cols))
+    rows = materialize(rows.withColumn("_near_gap", F.greatest("_has_gap", *has_gap)).drop("_has_gap"))
+    near_gaps = _with_nearest_anchors(_by_piece(rows.where("_near_gap"), cut), cut, cols)
+    near_gaps = _with_anchors_from_other_pieces(near_gaps, cut, len(cols))
+    return result(near_gaps, filled, n_filled).union(result(rows.where("NOT _near_gap"), {}, F.lit(0)))
 
 
 def _anchor(position: str, value: str) -> str:
@@ -52,11 +63,13 @@ def _anchor(position: str, value: str) -> str:
     return f"if({value} IS NULL, NULL, named_struct('at', {position}, 'value', {value}))"
 
 
+def _by_piece(rows: DataFrame, cut: Ranges) -> DataFrame:
+    """The windows cost far more than the rows' size suggests, so Spark must not merge their partitions."""
+    return rows.repartition(compute_partitions(rows.sparkSession), "_range", "_group") if cut.several else rows
+
+
 def _with_nearest_anchors(rows: DataFrame, cut: Ranges, cols: Sequence[str]) -> DataFrame:
-    """Add ``_position``, and each column's nearest anchors ``_left_<i>`` and ``_right_<i>`` within the piece."""
-    if cut.several:
-        # These windows cost far more than the rows' size suggests, so Spark must not merge their partitions.
-        rows = rows.repartition(compute_partitions(rows.sparkSession), "_range", "_group")
+    """Add each column's nearest anchors ``_left_<i>`` and ``_right_<i>`` within the piece."""
     in_order = cut.within_piece
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     anchors, nearest = {}, {}
@@ -64,8 +77,7 @@ def _with_nearest_anchors(rows: DataFrame, cut: Ranges, cols: Sequence[str]) ->
         anchors[f"_anchor_{index}"] = F.expr(_anchor("_position", quoted(name)))
         nearest[f"_left_{index}"] = F.last(f"_anchor_{index}", ignorenulls=True).over(so_far)
         nearest[f"_right_{index}"] = F.expr(f"lead(_anchor_{index}) IGNORE NULLS").over(in_order)
-    positioned = rows.withColumn("_position", F.row_number().over(in_order).cast("bigint"))
-    return positioned.withColumns(anchors).withColumns(nearest)
+    return rows.withColumns(anchors).withColumns(nearest)
 
 
 def _with_anchors_from_other_pieces(rows: DataFrame, cut: Ranges, width: int) -> DataFrame:
@@ -73,7 +85,7 @@ def _with_anchors_from_other_pieces(rows: DataFrame, cut: Ranges, width: int) ->
 
     Each piece offers its outermost anchors at group-wide positions, which the taking piece shifts by its own start.
     """
-    start = F.coalesce(F.sum(F.count("*")).over(cut.earlier_pieces), F.lit(0))
+    start = F.coalesce(F.sum(F.max("_position")).over(cut.earlier_pieces), F.lit(0))
     summary, carried, completed = [start.alias("_start")], [F.col("_start")], {}
     for side, outermost, other_pieces in (("left", "max", cut.earlier_pieces), ("right", "min", cut.later_pieces)):
         for index in range(width):

@@ -126,3 +126,12 @@ def test_sifting_candidates_loses_no_tied_or_far_out_neighbour():
         distances = np.sqrt(((queries[:, None] - points) ** 2).sum(axis=2)).round(9)
         expected = np.argsort(distances, axis=1, kind="stable")[:, :5]
         assert PointIndex(points, np.arange(2000), 5).nearest(queries).position.tolist() == expected.ravel().tolist()
+
+
+def test_only_rows_near_a_gap_look_for_anchors(spark, monkeypatch):
+    searched = first_arguments(monkeypatch, interpolation, "_with_nearest_anchors")
+    gap = "id < 3 OR id BETWEEN 5000 AND 6000 OR id % 997 = 0 OR id > 19990"
+    rows = session_with(spark, window_rows=500).range(20_000).selectExpr("id", f"if({gap}, NULL, 2 * id) AS x")
+    filled = interpolation.interpolate_linear(rows, ["x"], ["id"])
+    assert_rows(filled, [(at, None if at < 3 else 2 * min(at, 19_990)) for at in range(20_000)])
+    assert searched[0].count() < 2000
