@@ -49,7 +49,11 @@ MAX_DEPTH = 61
 
 # However few the rows, trunks go deep enough to leave about this many subtrees.
 _MIN_SUBTREES = 4
-# Trees grow in groups whose shuffle gives each task about this many full subtrees.
+# The trunks of this many trees share their passes, however many rows there are.
+_TREES_PER_PASS = 100
+# At least this many of them share one copy of the rows.
+_TREES_PER_BAG = 20
+# Subtrees grow in shuffles that give each task about this many full ones.
 _SUBTREES_PER_TASK = 8
 # Every level of a trunk is a pass over all rows, so a large table's subtrees get up to this many times `TASK_ROWS`.
 _MOST_SUBTREE_FACTOR = 5
@@ -92,18 +96,30 @@ class Growth:
         return feature_orders(self.tree_key(tree), np.array([path]), width)[0]
 
 
+@dataclass(frozen=True)
+class _Bags:
+    """Some trees, and a table of each block's `Cells` codes with a row of weights for each of them."""
+
+    trees: Sequence[int]
+    table: DataFrame
+
+
 def grow_trees(train: TrainingSet, growth: Growth) -> DataFrame:
     """The fragments of all trees. The trees depend on the rows and the seed, not on limits, partitions or retries."""
     if not 0 <= growth.max_depth <= MAX_DEPTH:
         raise ValueError(f"max_depth must lie between 0 and {MAX_DEPTH}")
     edges = _fit_bins(train)
     blocks = _pack_blocks(train, edges)
+    groups = batched(range(growth.trees), _TREES_PER_PASS)
+    return reduce(DataFrame.union, [_grow_group(train, blocks, growth, edges, trees) for trees in groups])
+
+
+def _trees_per_shuffle(train: TrainingSet) -> int:
     shuffled_rows = _SUBTREES_PER_TASK * max(
         TASK_ROWS.of(train.spark) * compute_partitions(train.spark),
         _subtree_rows(train) * 2 * train.spark.sparkContext.defaultParallelism,
     )
-    groups = batched(range(growth.trees), max(1, shuffled_rows // max(train.n_rows, 1)))
-    return reduce(DataFrame.union, [_grow_group(train, blocks, growth, edges, trees) for trees in groups])
+    return max(1, shuffled_rows // max(train.n_rows, 1))
 
 
 def _subtree_rows(train: TrainingSet) -> int:
@@ -116,21 +132,32 @@ def _block_count(train: TrainingSet) -> int:
 
 
 def _grow_group(train: TrainingSet, blocks: DataFrame, growth: Growth, edges: Bins, trees: Sequence[int]) -> DataFrame:
+    """Grow all trunks in the same passes, and then the subtrees of as many trees at a time as one shuffle holds."""
     trunks, context = _Trunks(train, growth, trees), train.spark.sparkContext
-    bags = _draw_bags(train, blocks, growth, trees)
-    if trunks.open_nodes:
-        bags.persist(StorageLevel.DISK_ONLY)
+    per_shuffle = _trees_per_shuffle(train)
+    per_bag = per_shuffle * math.ceil(_TREES_PER_BAG / per_shuffle)
+    all_bags = [_draw_bags(train, blocks, growth, some) for some in batched(trees, per_bag)]
     try:
-        while trunks.open_nodes:
+        if trunks.open_nodes:
+            for bags in all_bags:
+                bags.table.persist(StorageLevel.DISK_ONLY)
+        while growing := {tree for tree, _ in trunks.open_nodes}:
             level = context.broadcast(trunks.snapshot(edges))
-            trunks.apply(_choose_splits(_node_histograms(train, bags, level), edges, len(train.classes), level))
+            counted = [_node_histograms(train, bags, level) for bags in all_bags if growing.intersection(bags.trees)]
+            trunks.apply(_choose_splits(reduce(DataFrame.union, counted), edges, len(train.classes), level))
             level.destroy()
-        subtrees = _grow_subtrees(train, bags, growth, edges, context.broadcast(trunks.snapshot(edges)))
+        grown = context.broadcast(trunks.snapshot(edges))
+        parts = [
+            _grow_subtrees(train, bags, some, growth, edges, grown)
+            for bags in all_bags
+            for some in batched(bags.trees, per_shuffle)
+        ]
         if trunks.splits:
-            subtrees = subtrees.union(train.spark.createDataFrame(trunks.table(), FRAGMENT_SCHEMA))
-        return settled(subtrees)
+            parts[-1] = parts[-1].union(train.spark.createDataFrame(trunks.table(), FRAGMENT_SCHEMA))
+        return reduce(DataFrame.union, map(settled, parts))
     finally:
-        bags.unpersist()
+        for bags in all_bags:
+            bags.table.unpersist()
 
 
 def _fit_bins(train: TrainingSet) -> Bins:
@@ -236,8 +263,8 @@ class _Trunks:
         return Fragment(*(splits[name].copy() for name in splits.dtype.names), *np.empty((3, 0), dtype=np.int64))
 
 
-def _draw_bags(train: TrainingSet, blocks: DataFrame, growth: Growth, trees: Sequence[int]) -> DataFrame:
-    """Each block's `Cells` codes and a row of weights per tree, drawn once for all passes."""
+def _draw_bags(train: TrainingSet, blocks: DataFrame, growth: Growth, trees: Sequence[int]) -> _Bags:
+    """The rows as some trees see them, drawn once for all passes."""
     layout, n_classes = record_type(len(train.features)), len(train.classes)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +276,7 @@ def _draw_bags(train: TrainingSet, blocks: DataFrame, growth: Growth, trees: Seq
                 weights = np.array([growth.bag(records["weight"], tree, block) for tree in trees])
                 yield pa.record_batch({"block": [block], "codes": [codes.tobytes()], "weights": [weights.tobytes()]})
 
-    return blocks.mapInArrow(draw, _BAGS)
+    return _Bags(trees, blocks.mapInArrow(draw, _BAGS))
 
 
 def _unpack(rows: pa.Table | pa.RecordBatch, width: int, n_classes: int, n_trees: int = 1) -> Iterator[Cells]:
@@ -279,12 +306,12 @@ def _summed(histograms: pa.Table) -> np.ndarray:
     return np.array(sum_by_key(*np.concatenate(parts, axis=1)))
 
 
-def _node_histograms(train: TrainingSet, bags: DataFrame, trunks: Broadcast) -> DataFrame:
+def _node_histograms(train: TrainingSet, bags: _Bags, trunks: Broadcast) -> DataFrame:
     """One pass: a bounded number of packed class histograms per open node, which add up to the node's own."""
-    width, n_classes = len(train.features), len(train.classes)
+    width, n_classes, in_bags = len(train.features), len(train.classes), bags.trees
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, tree, cells in _bags_by_tree(batches, list(trunks.value), width, n_classes):
+        for block, tree, cells in _bags_by_tree(batches, in_bags, width, n_classes):
             cuts, drawn, _ = trunks.value[tree]
             on_the_way = {path >> up for path in drawn for up in range(path.bit_length())}
             found = [
@@ -298,7 +325,7 @@ def _node_histograms(train: TrainingSet, bags: DataFrame, trunks: Broadcast) ->
     def add_up(rows: pa.Table) -> pa.Table:
         return rows.select(["tree", "path", "block"])[:1].append_column("cells", [[_summed(rows).tobytes()]])
 
-    histograms, n_blocks = bags.mapInArrow(count, _HISTOGRAMS), _block_count(train)
+    histograms, n_blocks = bags.table.mapInArrow(count, _HISTOGRAMS), _block_count(train)
     while n_blocks > _BLOCKS_PER_SUM:
         merged = histograms.withColumn("block", F.expr(f"block div {_BLOCKS_PER_SUM}"))
         histograms = merged.groupBy("tree", "path", "block").applyInArrow(add_up, _HISTOGRAMS)
@@ -326,12 +353,16 @@ def _choose_splits(histograms: DataFrame, edges: Bins, n_classes: int, trunks: B
     return histograms.groupBy("tree", "path").applyInArrow(choose, _CHOICES).collect()
 
 
-def _grow_subtrees(train: TrainingSet, bags: DataFrame, growth: Growth, edges: Bins, trunks: Broadcast) -> DataFrame:
-    """Shuffle each anchor's rows to one task, in packed parcels, and grow its subtree there."""
-    width, n_classes = len(train.features), len(train.classes)
+def _grow_subtrees(
+    train: TrainingSet, bags: _Bags, trees: Sequence[int], growth: Growth, edges: Bins, trunks: Broadcast
+) -> DataFrame:
+    """Shuffle the rows of each anchor of some trees to one task, in packed parcels, and grow its subtree there."""
+    width, n_classes, in_bags = len(train.features), len(train.classes), bags.trees
 
     def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tree, cells in _bags_by_tree(batches, list(trunks.value), width, n_classes):
+        for _, tree, cells in _bags_by_tree(batches, in_bags, width, n_classes):
+            if tree not in trees:
+                continue
             (cuts, _, large_leaves), packed = trunks.value[tree], []
             for anchor, rows in cells.ends(cuts, {2 * path + side for path in cuts for side in (0, 1)}):
                 codes, weight, _ = cells.take(rows).class_totals() if anchor in large_leaves else cells.take(rows)
@@ -345,9 +376,9 @@ def _grow_subtrees(train: TrainingSet, bags: DataFrame, growth: Growth, edges: B
         grown = grow(cells, anchor, edges, growth.max_depth, growth.tried, growth.tree_key(tree))
         return fragment_table(tree, anchor, grown)
 
-    full_subtrees = train.n_rows * len(trunks.value) // max(_subtree_rows(train), _ROWS_PER_BLOCK)
+    full_subtrees = train.n_rows * len(trees) // max(_subtree_rows(train), _ROWS_PER_BLOCK)
     return (
-        bags.mapInArrow(parcels, _PARCELS)
+        bags.table.mapInArrow(parcels, _PARCELS)
         .repartition(max(compute_partitions(train.spark), full_subtrees // _MIN_SUBTREES), "tree", "anchor")
         .groupBy("tree", "anchor")
         .applyInArrow(subtree, FRAGMENT_SCHEMA)

@@ -11,6 +11,7 @@ from faultline.functions.voting import count_votes
 from faultline.limits import MODEL_BYTES
 from faultline.models import tree_growth, trees
 from faultline.models.store import load_model, save_model
+from faultline.models.training import TrainingSet
 from faultline.operators import interpolation, neighbours
 from faultline.operators.joins import rows_with_keys
 from faultline.plans import inputs
@@ -135,3 +136,18 @@ def test_only_rows_near_a_gap_look_for_anchors(spark, monkeypatch):
     filled = interpolation.interpolate_linear(rows, ["x"], ["id"])
     assert_rows(filled, [(at, None if at < 3 else 2 * min(at, 19_990)) for at in range(20_000)])
     assert searched[0].count() < 2000
+
+
+def test_trunks_share_their_passes_however_many_shuffles_the_subtrees_need(spark, monkeypatch):
+    def forest(session):
+        rows = session.range(10 * spark.sparkContext.defaultParallelism)
+        rows = rows.selectExpr("id", "string(id % 3) AS code", "hash(id) AS x", "hash(id, 1) AS y")
+        return trees.random_forest(TrainingSet(rows, ["x", "y"], "code", "id"), trees=30, max_depth=3)
+
+    whole = forest(spark)
+    passes = first_arguments(monkeypatch, tree_growth, "_choose_splits")
+    shuffles = first_arguments(monkeypatch, tree_growth, "_grow_subtrees")
+    in_parts = forest(session_with(spark, task_rows=1))
+    assert (len(passes), len(shuffles)) == (3, 4)
+    assert_rows(in_parts.splits(), whole.splits().collect())
+    assert_rows(in_parts.leaves(), whole.leaves().collect())
