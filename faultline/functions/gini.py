@@ -18,8 +18,13 @@ BIN_BITS = 10
 _LIGHT_WEIGHT = 1 << 31
 # With this many rows per class, counting into an array of all cells is cheaper than sorting the rows.
 _COUNTED_ROWS_PER_CLASS = 48
-# Smaller nodes grow together, about this many rows at a time.
-_SORTED_ROWS = 1 << 15
+# Smaller nodes grow together, with about this many pairs of a row and a tried feature at a time.
+_SORTED_ENTRIES = 1 << 16
+# A larger node is read in steps of this many rows, so that its working arrays stay small and in the cache.
+_ROWS_PER_STEP = 1 << 16
+_ROW_FRACTION = 0.5 / _ROWS_PER_STEP
+# So many of a node's rows usually show that it is mixed, without reading the others.
+_ROWS_GLANCED_AT = 256
 # Comparing whole columns is cheaper than picking rows while a node has one row in this many.
 _MASKED_SHARE = 16
 
@@ -76,7 +81,7 @@ def sum_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]
         order = np.argsort(keys)
         keys = keys[order]
     starts = run_starts(keys)
-    return keys[starts], *(np.add.reduceat(amount[order], starts) for amount in amounts)
+    return keys.take(starts), *(np.add.reduceat(amount.take(order), starts) for amount in amounts)
 
 
 def _both_sides(runs: np.ndarray, *amounts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -165,6 +170,10 @@ def feature_orders(tree_key: np.uint64, paths: np.ndarray, width: int) -> np.nda
     return np.argsort(scramble(node_keys[:, None] + np.arange(width, dtype=np.uint64)), axis=1)
 
 
+def _in_steps(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[start : start + _ROWS_PER_STEP] for start in range(0, len(rows), _ROWS_PER_STEP))
+
+
 class Cells(NamedTuple):
     """Weighted training rows by column. ``codes`` has a row per feature, of ``bin * n_classes + label``."""
 
@@ -195,18 +204,38 @@ class Cells(NamedTuple):
 
         A cell's number is ``(slot << BIN_BITS | bin) * n_classes + label``, where a slot is a place in ``features``.
         """
+        if len(rows) > _ROWS_PER_STEP:
+            steps = [self.histogram(some, features, count_rows) for some in _in_steps(rows)]
+            return np.array(sum_by_key(*np.concatenate(steps, axis=1)))
+        rows = rows.astype(np.intp, copy=False)
         weight, parts = self.weight.take(rows).astype(np.float64), []
+        is_counted = self.is_large(rows) and (not count_rows or weight.sum() < _LIGHT_WEIGHT)
+        if is_counted and count_rows:
+            # Each row adds an exact fraction, so that one sum holds both a cell's weight and its number of rows.
+            weight += _ROW_FRACTION
         for slot, feature in enumerate(features):
             codes = self.codes[feature].take(rows).astype(np.int64)
-            if self.is_large(rows):
-                sums = [np.bincount(codes, weight), *([np.bincount(codes)] if count_rows else [])]
-                filled = np.flatnonzero(sums[0] > 0)
-                sums = [amount[filled] for amount in sums]
+            if is_counted:
+                totals = np.bincount(codes, weight)
+                filled = np.flatnonzero(totals > 0)
+                totals = totals.take(filled)
+                sums = [totals, (totals - np.floor(totals)) / _ROW_FRACTION] if count_rows else [totals]
             else:
                 filled, *sums = sum_by_key(codes, weight, *([np.ones_like(codes)] if count_rows else []))
             parts.append(np.array([filled + (slot * self.n_classes << BIN_BITS), *sums], dtype=np.int64))
         return np.concatenate(parts, axis=1)
 
+    def split(self, rows: np.ndarray, feature: int, first_right: int) -> tuple[np.ndarray, np.ndarray]:
+        """Reorder a node's rows in place, and return the parts of them that go left and right."""
+        n_left, right = 0, []
+        for some in _in_steps(rows):
+            goes_right = self.codes[feature].take(some) >= first_right * self.n_classes
+            right.append(some.compress(goes_right))
+            left = some.compress(~goes_right)
+            rows[n_left : n_left + len(left)] = left
+            n_left += len(left)
+        return rows[:n_left], np.concatenate(right, out=rows[n_left:])
+
     def ends(self, cuts: Mapping[int, tuple[int, int]], entered: Container[int]) -> Iterator[tuple[int, np.ndarray]]:
         """Where the rows with weight leave ``cuts``, a feature and first right bin per path, within some nodes."""
         pending = [(ROOT, self.weight > 0)]
@@ -239,14 +268,21 @@ def grow(cells: Cells, root: int, edges: Bins, max_depth: int, tried: int, tree_
     """Grow the subtree under ``root`` until its leaves are pure, can't be cut, or lie at ``max_depth``.
 
     A node tries the first ``tried`` of its `feature_orders`, and the others only if those offer no cut.
-    Large nodes are cut from their histograms, so only the rows of small ones are ever sorted.
+    Large nodes are cut from their histograms, so only the rows of small ones are ever sorted. All nodes share
+    one array of row numbers.
     """
-    level, small, parts = {root: np.arange(len(cells.weight))}, {}, []
+    n_rows = len(cells.weight)
+    level, small, parts = {root: np.arange(n_rows, dtype=np.min_scalar_type(n_rows))}, {}, []
     labels, no_rows = cells.codes[0] % cells.n_classes, np.empty(0, dtype=np.int64)
+
+    def is_mixed(rows: np.ndarray) -> bool:
+        glance = rows[:: len(rows) // _ROWS_GLANCED_AT + 1]
+        return any((labels.take(some) != labels[rows[0]]).any() for some in (glance, *_in_steps(rows)))
+
     while level:
         small |= {path: rows for path, rows in level.items() if not cells.is_large(rows)}
         uncut, level = {path: rows for path, rows in level.items() if cells.is_large(rows)}, {}
-        mixed = [path for path, rows in uncut.items() if not path >> max_depth and np.ptp(labels.take(rows))]
+        mixed = [path for path, rows in uncut.items() if not path >> max_depth and is_mixed(rows)]
         for attempt in (slice(tried), slice(tried, None)):
             paths = np.array([path for path in mixed if path in uncut], dtype=np.int64)
             drawn = feature_orders(tree_key, paths, len(cells.codes))[:, attempt]
@@ -258,16 +294,15 @@ def grow(cells: Cells, root: int, edges: Bins, max_depth: int, tried: int, tree_
             threshold = edges.threshold(chosen, cuts.last_left, cuts.first_right)
             parts.append((paths, chosen, threshold, cuts.gain, *[no_rows] * 3))
             for path, feature, first_right in zip(paths.tolist(), chosen, cuts.first_right.tolist()):
-                rows = uncut.pop(path)
-                goes_right = cells.codes[feature].take(rows) >= first_right * cells.n_classes
-                level[2 * path], level[2 * path + 1] = rows.compress(~goes_right), rows.compress(goes_right)
+                level[2 * path], level[2 * path + 1] = cells.split(uncut.pop(path), feature, first_right)
         for path, rows in uncut.items():
-            weight = np.bincount(labels.take(rows), cells.weight.take(rows)).astype(np.int64)
+            sums = (np.bincount(labels.take(at), cells.weight.take(at), cells.n_classes) for at in _in_steps(rows))
+            weight = sum(sums).astype(np.int64)
             present = np.flatnonzero(weight)
             parts.append((*[no_rows] * 4, np.full(len(present), path), present, weight[present]))
 
     paths, sizes = np.array(list(small)), np.array([len(rows) for rows in small.values()])
-    for some in np.split(np.arange(len(small)), run_starts(np.cumsum(sizes) // _SORTED_ROWS))[1:]:
+    for some in np.split(np.arange(len(small)), run_starts(np.cumsum(sizes) * tried // _SORTED_ENTRIES))[1:]:
         inside = cells.take(np.concatenate([small[path] for path in paths[some].tolist()]))
         parts += _grow_by_sorting(inside, paths[some], sizes[some], edges, max_depth, tried, tree_key)
     return Fragment(*map(np.concatenate, zip(*parts)))

@@ -151,3 +151,20 @@ def test_trunks_share_their_passes_however_many_shuffles_the_subtrees_need(spark
     assert (len(passes), len(shuffles)) == (3, 4)
     assert_rows(in_parts.splits(), whole.splits().collect())
     assert_rows(in_parts.leaves(), whole.leaves().collect())
+
+
+def test_the_largest_subtree_needs_less_working_memory_than_its_rows_take():
+    random = np.random.default_rng(0)
+    bins = random.integers(100, size=(9, 1_000_000), dtype=np.uint16)
+    cells = gini.Cells(bins * 3 + (bins[0] + bins[1]) // 70, np.ones(bins.shape[1], dtype=np.int8), 3)
+    edges = gini.Bins(*np.tile(np.arange(100.0), (2, 9, 1)))
+    assert peak_megabytes(lambda: gini.grow(cells, gini.ROOT, edges, 6, 3, np.uint64(1))) < cells.codes.nbytes / 2**20
+
+
+def test_a_histogram_counted_in_steps_has_exact_weights_and_numbers_of_rows():
+    random = np.random.default_rng(0)
+    for n_codes, heaviest in ((1, 3), (50, 3), (1, 60_000), (50, 10**10)):
+        codes = random.integers(n_codes, size=(1, 150_000), dtype=np.uint16)
+        weight = random.integers(1, heaviest, 150_000)
+        expected = [[code, weight[codes[0] == code].sum(), (codes == code).sum()] for code in range(n_codes)]
+        assert gini.Cells(codes, weight, 2).histogram(np.arange(150_000), [0], True).T.tolist() == expected
