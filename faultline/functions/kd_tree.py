@@ -24,6 +24,7 @@ _LARGEST_SIFTED = 1e30
 _QUERIES_PER_STEP = 1 << 15
 _PAIRS_PER_STEP = 1 << 17
 _CANDIDATES_PER_MERGE = 1 << 18
+_MEASURED_PER_STEP = 1 << 12
 
 
 class KdTree(NamedTuple):
@@ -135,10 +136,11 @@ class PointIndex:
     def __init__(self, points: np.ndarray, ids: np.ndarray, k: int) -> None:
         self.points, self.ids, self.k = points, ids, min(k, len(points))
         self.tree = KdTree.build(points, _LEAF_ROWS, self.k)
-        # With these columns one matrix product gives a lower bound on all squared distances to a leaf.
-        lifted = _for_sifting(-2 * points, _lowered_norms(points), np.ones(len(points)))
-        self.members = dict(_by_leaf(np.arange(len(points)), self.tree.home(points)))
-        self.lifted = {leaf: lifted[members] for leaf, members in self.members.items()}
+        self.members, self.lifted = dict(_by_leaf(np.arange(len(points)), self.tree.home(points))), {}
+        for leaf, members in self.members.items():
+            inside = points.take(members, axis=0)
+            # With these columns one matrix product gives a lower bound on all squared distances to a leaf.
+            self.lifted[leaf] = _for_sifting(-2 * inside, _lowered_norms(inside), np.ones(len(inside)))
 
     def nearest(self, queries: np.ndarray, radius: np.ndarray | float = np.inf) -> Matches:
         """Each query's nearest points within ``radius``."""
@@ -181,7 +183,10 @@ class PointIndex:
 
     def _narrow(self, queries: np.ndarray, reach: np.ndarray, rows: np.ndarray, positions: np.ndarray) -> Matches:
         """Shrink each row's ``reach`` to its ``k``-th candidate, and drop the candidates beyond it."""
-        distances = self._distances(queries.take(rows, axis=0), positions)
+        distances = np.empty(len(rows))
+        for start in range(0, len(rows), _MEASURED_PER_STEP):
+            some = slice(start, start + _MEASURED_PER_STEP)
+            distances[some] = self._distances(queries.take(rows[some], axis=0), positions[some])
         # Floats without a sign sort as their bits do, so one plain sort ranks the distances of all rows.
         rounded_up = np.where(distances < _LARGEST_SIFTED, distances * (1 + _SIFT_MARGIN), np.inf).astype(np.float32)
         ranked, counts = np.sort(rows << 32 | rounded_up.view(np.uint32)), np.bincount(rows)

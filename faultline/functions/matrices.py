@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ def to_parcels(records: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(records.tobytes())])
 
 
-def from_parcels(parcels: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+def from_parcels(parcels: Iterable[pa.BinaryScalar], layout: np.dtype) -> np.ndarray:
     """The records of all parcels."""
     return np.frombuffer(b"".join(parcel.as_buffer() for parcel in parcels), layout)
 

@@ -31,6 +31,8 @@ _POINTS_DRAWN_PER_CELL = 32
 _NEIGHBOURS = "array<struct<id: bigint, label: int, distance: double>>"
 # A part is this many queries with consecutive numbers. A parcel holds queries of one part, or their matches.
 _QUERIES_PER_PART = 8192
+# A cell opens the parcels of about this many queries at a time.
+_QUERIES_PER_OPENING = 3 * _QUERIES_PER_PART
 _VISITS = "id bigint, cell bigint, n bigint, queries binary"
 _FINDS = "part bigint, queries binary, matches binary"
 _MATCH = np.dtype([("query", "<i8"), ("id", "<i8"), ("label", "<i4"), ("distance", "<f8")])
@@ -150,14 +152,7 @@ def _search_by_cell(queries: DataFrame, targets: DataFrame, cells: Broadcast, k:
 
     def visit(parcels: DataFrame, keep_queries: bool) -> DataFrame:
         def search(arrived: pa.Table, residents: pa.Table) -> pa.Table:
-            visitors, ids = from_parcels(arrived.sort_by("id")["queries"], layout), residents["id"].to_numpy()
-            found = PointIndex(_points_of(residents), ids, k).nearest(visitors["point"], visitors["radius"])
-            labels, parts = residents["label"].to_numpy(), visitors["id"] // _QUERIES_PER_PART
-            fields = [visitors["id"][found.row], ids[found.position], labels[found.position], found.distance]
-            starts = run_starts(parts)
-            matches = to_parcels(np.rec.fromarrays(fields, _MATCH), np.searchsorted(found.row, starts))
-            kept = to_parcels(visitors, starts) if keep_queries else [b""] * len(starts)
-            return pa.table({"part": parts[starts], "queries": kept, "matches": matches})
+            return _search_cell(arrived, residents, layout, k, keep_queries)
 
         visited = [row.cell for row in parcels.select("cell").distinct().collect()]
         return cogroup_in_blocks(parcels, targets.where(F.col("cell").isin(visited)), ["cell"], search, _FINDS, "n")
@@ -187,6 +182,22 @@ def _search_by_cell(queries: DataFrame, targets: DataFrame, cells: Broadcast, k:
     return finds.groupBy("part").applyInArrow(unpack, f"_query bigint, neighbours {_NEIGHBOURS}")
 
 
+def _search_cell(arrived: pa.Table, residents: pa.Table, layout: np.dtype, k: int, keep_queries: bool) -> pa.Table:
+    """The finds of a cell's visitors. Only a few of their parcels are open at a time, however many have arrived."""
+    ids, labels = residents["id"].to_numpy(), residents["label"].to_numpy()
+    index, order, finds = PointIndex(_points_of(residents), ids, k), np.argsort(arrived["id"].to_numpy()), []
+    openings, parcels = np.cumsum(arrived["n"].to_numpy()[order]) // _QUERIES_PER_OPENING, arrived["queries"]
+    for opened in np.split(order, run_starts(openings)[1:]):
+        visitors = from_parcels([parcels[at] for at in opened], layout)
+        found, parts = index.nearest(visitors["point"], visitors["radius"]), visitors["id"] // _QUERIES_PER_PART
+        fields = [visitors["id"][found.row], ids[found.position], labels[found.position], found.distance]
+        starts = run_starts(parts)
+        matches = to_parcels(np.rec.fromarrays(fields, _MATCH), np.searchsorted(found.row, starts))
+        kept = to_parcels(visitors, starts) if keep_queries else [b""] * len(starts)
+        finds.append(pa.table({"part": parts[starts], "queries": kept, "matches": matches}))
+    return pa.concat_tables(finds)
+
+
 def _visits(visitors: np.ndarray, cell: np.ndarray) -> pa.RecordBatch:
     """A parcel per cell and part, named by its first query, of visitors that are sorted by cell and number."""
     starts = np.union1d(run_starts(cell), run_starts(visitors["id"] // _QUERIES_PER_PART))

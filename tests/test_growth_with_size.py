@@ -3,10 +3,12 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from faultline.functions import gini
 from faultline.functions.kd_tree import PointIndex
+from faultline.functions.matrices import from_parcels
 from faultline.functions.voting import count_votes
 from faultline.limits import MODEL_BYTES
 from faultline.models import tree_growth, trees
@@ -168,3 +170,25 @@ def test_a_histogram_counted_in_steps_has_exact_weights_and_numbers_of_rows():
         weight = random.integers(1, heaviest, 150_000)
         expected = [[code, weight[codes[0] == code].sum(), (codes == code).sum()] for code in range(n_codes)]
         assert gini.Cells(codes, weight, 2).histogram(np.arange(150_000), [0], True).T.tolist() == expected
+
+
+def test_candidates_with_many_features_are_measured_in_little_memory():
+    random = np.random.default_rng(0)
+    index, queries = PointIndex(random.normal(size=(3000, 9)), np.arange(3000), 5), random.normal(size=(24_000, 9))
+    assert peak_megabytes(lambda: index.nearest(queries)) < 35
+
+
+def test_a_cell_opens_its_parcels_a_few_at_a_time_and_finds_the_same():
+    random, layout = np.random.default_rng(0), np.dtype([("id", "<i8"), ("radius", "<f8"), ("point", "<f8", (9,))])
+    points, visitors = random.normal(size=(300, 9)), np.empty(200_000, layout)
+    visitors["id"], visitors["radius"], visitors["point"] = np.arange(200_000), np.inf, random.normal(size=(200_000, 9))
+    parcels = [neighbours._visits(some, np.zeros(len(some), dtype=np.int64)) for some in np.split(visitors, 40)]
+    residents = pa.table({"id": np.arange(300), "label": np.arange(300) % 3, "point": points.tolist()})
+
+    def search():
+        return neighbours._search_cell(pa.Table.from_batches(parcels[::-1]), residents, layout, 5, False)
+
+    assert peak_megabytes(search) < 60
+    matches = from_parcels(search()["matches"], neighbours._MATCH)
+    expected = PointIndex(points, np.arange(300), 5).nearest(visitors["point"])
+    assert np.array_equal(matches["query"], expected.row) and np.array_equal(matches["id"], expected.position)
