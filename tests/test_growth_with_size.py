@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from faultline.functions import gini
 from faultline.functions.kd_tree import PointIndex
 from faultline.functions.matrices import from_parcels
-from faultline.functions.voting import count_votes
+from faultline.functions.voting import as_votes, count_votes, pack_tree
 from faultline.limits import MODEL_BYTES
 from faultline.models import tree_growth, trees
 from faultline.models.store import load_model, save_model
@@ -192,3 +192,23 @@ def test_a_cell_opens_its_parcels_a_few_at_a_time_and_finds_the_same():
     matches = from_parcels(search()["matches"], neighbours._MATCH)
     expected = PointIndex(points, np.arange(300), 5).nearest(visitors["point"])
     assert np.array_equal(matches["query"], expected.row) and np.array_equal(matches["id"], expected.position)
+
+
+def test_a_packed_tree_takes_few_bytes_per_node():
+    paths, leaves = np.arange(1, 1 << 14), np.arange(1 << 14, 1 << 15)
+    tree = gini.Fragment(paths, paths % 3, paths % 100 / 100, paths * 0.0, leaves, leaves % 4, leaves % 7 + 1)
+    assert sum(map(len, pack_tree(tree).values())) < 7 * (len(paths) + len(leaves))
+
+
+def test_a_packed_tree_votes_as_its_leaves_say_whatever_its_number_of_rules():
+    random = np.random.default_rng(0)
+    points = random.random((500, 3))
+    for depth in (0, 4, 10, 17):
+        paths, leaves = random.permutation(np.arange(1, 1 << depth)), np.arange(1 << depth, 2 << depth)
+        labels = np.append(random.integers(1, 4, len(leaves)), np.zeros_like(leaves[::3]))
+        splits = paths, paths % 3, random.random(len(paths)), paths * 0.0
+        tree = gini.Fragment(*splits, np.append(leaves, leaves[::3]), labels, random.integers(1, 9, len(labels)))
+        row, label, share = gini.leaf_shares(tree, gini.Router.of(tree).descend(points))
+        expected = np.zeros((len(points), 4), dtype=np.int64)
+        expected[row, label] = as_votes(share)
+        assert count_votes([pack_tree(tree).values()], points, 4).tolist() == expected.tolist()
